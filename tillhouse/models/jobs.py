@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.lineage import MODELS, Lineage
+from tillhouse.sources.base import Source
 from tillhouse.storage.warehouse import Warehouse, or_scratch, without_stamps
 
 
 def build_table(
-    spark: SparkSession, source: str, name: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, name: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build any bronze, silver or gold table by name."""
     warehouse = or_scratch(spark, warehouse)
@@ -23,160 +24,162 @@ def build_table(
     return without_stamps(tables[name])
 
 
-def dim_products(spark: SparkSession, source: str, warehouse: Warehouse | None = None) -> DataFrame:
+def dim_products(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Replace the product dimension, which has labels and zeros for missing attributes."""
     return build_table(spark, source, "dim_products", warehouse)
 
 
 def dim_customers(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the customer dimension: accounts with their address and demographic profile."""
     return build_table(spark, source, "dim_customers", warehouse)
 
 
 def dim_customer_360(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create marketing's trimmed customer profile, unless it exists."""
     return build_table(spark, source, "dim_customer_360", warehouse)
 
 
 def dim_promotion(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create the promotion dimension with its decoded campaign flags, unless it exists."""
     return build_table(spark, source, "dim_promotion", warehouse)
 
 
 def fct_sales_clean(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the store sales fact: valid, dated lines with their store."""
     return build_table(spark, source, "fct_sales_clean", warehouse)
 
 
 def fct_direct_sales_clean(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the web and catalog sales fact: valid, dated lines with default keys."""
     return build_table(spark, source, "fct_direct_sales_clean", warehouse)
 
 
 def fct_inventory_balance(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the stock fact: every dated count with its warehouse, product and value."""
     return build_table(spark, source, "fct_inventory_balance", warehouse)
 
 
 def fct_returns_unified(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the returns fact of all channels, with the reason in words."""
     return build_table(spark, source, "fct_returns_unified", warehouse)
 
 
 def sales_transactions(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create the store sales lines with date, product and store, unless they exist."""
     return build_table(spark, source, "sales_transactions", warehouse)
 
 
 def clean_transactions(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create the valid store sales lines of any date, unless they exist."""
     return build_table(spark, source, "clean_transactions", warehouse)
 
 
 def omnichannel_sales_transactions(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create the one table of valid sales lines of all channels, unless it exists."""
     return build_table(spark, source, "omnichannel_sales_transactions", warehouse)
 
 
 def returns_transactions(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create the refunded store returns with their reason, unless they exist."""
     return build_table(spark, source, "returns_transactions", warehouse)
 
 
 def inventory_snapshot(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create the valued stock counts of 0 or more, unless they exist."""
     return build_table(spark, source, "inventory_snapshot", warehouse)
 
 
 def mart_store_sales_kpis(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the monthly orders, units, revenue, profit, order value and margin per store."""
     return build_table(spark, source, "mart_store_sales_kpis", warehouse)
 
 
 def mart_product_category_kpis(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the monthly store totals and margin per category and brand."""
     return build_table(spark, source, "mart_product_category_kpis", warehouse)
 
 
 def mart_omnichannel_performance(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the month-by-month comparison of store, web and catalog."""
     return build_table(spark, source, "mart_omnichannel_performance", warehouse)
 
 
 def mart_customer_segmentation(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the customers, store orders and spend per state and demographic segment."""
     return build_table(spark, source, "mart_customer_segmentation", warehouse)
 
 
 def mart_inventory_health(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the items, units and value in stock per count date, warehouse and category."""
     return build_table(spark, source, "mart_inventory_health", warehouse)
 
 
 def mart_inventory_sales_velocity(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the monthly days of supply and stock status per category and brand."""
     return build_table(spark, source, "mart_inventory_sales_velocity", warehouse)
 
 
 def mart_product_return_rates(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the monthly return rate and revenue after refunds per category and brand."""
     return build_table(spark, source, "mart_product_return_rates", warehouse)
 
 
 def mart_warehouse_utilization(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create the stock and storage density per warehouse, unless the mart exists."""
     return build_table(spark, source, "mart_warehouse_utilization", warehouse)
 
 
 def mart_returns_analysis(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Create the store returns and refunds per reason, unless the mart exists."""
     return build_table(spark, source, "mart_returns_analysis", warehouse)
 
 
 def mart_promotion_sales_performance(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the sales, return on cost and order value per promotion."""
     return build_table(spark, source, "mart_promotion_sales_performance", warehouse)

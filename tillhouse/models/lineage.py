@@ -18,7 +18,8 @@ from tillhouse.models import (
     return_marts,
     sales_marts,
 )
-from tillhouse.sources.landing import Sources, open_sources
+from tillhouse.sources.base import Source
+from tillhouse.sources.landing import open_sources
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.storage.warehouse import DEV, Layer, Warehouse, WriteMode
 
@@ -123,19 +124,18 @@ class Lineage:
     filters down to the source files. After :meth:`store`, the name means the stored table.
     """
 
-    def __init__(self, spark: SparkSession, source: str | Sources):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.sources = open_sources(spark, source)
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames.setdefault(name, self._compose(name))
+            given = name in SOURCE_SCHEMAS or name in self.sources.built
+            self._frames.setdefault(name, self.sources.read(name) if given else self._compose(name))
         return self._frames[name]
 
     def _compose(self, name: str) -> DataFrame:
-        if name in SOURCE_SCHEMAS:
-            return self.sources.read(name)
         model = MODELS[name]
         rows = model.build(*(self[parent] for parent in model.inputs))
         return model.layer.stamp(rows) if model.layer else rows

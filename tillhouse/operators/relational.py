@@ -19,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _named(expressions: Mapping[str, str]) -> list[str]:
     return [f"({sql}) AS {quoted(name)}" for name, sql in expressions.items()]
 
@@ -43,6 +48,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``fresh`` and those stored rows whose key it does not have."""
+    return stack([fresh, stored.join(fresh, list(key), "left_anti")])
+
+
 def row_counts(tables: Sequence[DataFrame]) -> list[int]:
     """The number of rows of each table, counted in a single job."""
     if not tables:

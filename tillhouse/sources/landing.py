@@ -2,29 +2,18 @@
 
 from __future__ import annotations
 
-from typing import Protocol
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.base import Source, Sources
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.tpcds import TpcdsFolder
 from tillhouse.storage.files import Folder
 from tillhouse.storage.warehouse import Warehouse, plain_name
 
 
-class Sources(Protocol):
-    """Anything that gives the raw tables by name, with their declared columns."""
-
-    spark: SparkSession
-
-    def has(self, name: str) -> bool:
-        """Whether the table is there."""
-
-    def read(self, name: str) -> DataFrame:
-        """All rows of the table."""
-
-
-class LandingFolder:
+class LandingFolder(Sources):
     """A folder in which each raw table is the Parquet file or folder ``<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,8 +28,14 @@ class LandingFolder:
         return self._folder.has(f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            return self.read_as_stored(name)
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """The table with the columns that its files have."""
+        return self.spark.read.parquet(self.path(name))
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table's files as a stream, oldest first."""
         reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
@@ -49,22 +44,34 @@ class LandingFolder:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-class MigratedSources:
-    """Raw tables that were copied into a schema of the warehouse."""
+class StoredTables(Sources):
+    """The tables in some schemas of a warehouse: migrated raw copies, or built layers.
+
+    Raw tables that are in none of the schemas come from ``otherwise``.
+    """
 
-    def __init__(self, warehouse: Warehouse, schema: str):
-        self.spark = warehouse.spark
-        self._warehouse = warehouse
-        self._schema = schema
+    def __init__(
+        self, warehouse: Warehouse, schemas: Sequence[str], otherwise: Sources | None = None
+    ):
+        self._otherwise = otherwise
+        self.built = {
+            name: warehouse.table(schema, name)
+            for wanted in schemas
+            for schema, name in warehouse.table_names(wanted)
+        }
 
     def has(self, name: str) -> bool:
-        return self._warehouse.table(self._schema, name).exists()
+        return name in self.built or bool(self._otherwise and self._otherwise.has(name))
 
     def read(self, name: str) -> DataFrame:
-        return self._warehouse.table(self._schema, name).read()
+        if name in self.built:
+            return self.built[name].read()
+        if self._otherwise is None:
+            raise FileNotFoundError(f"the chosen schemas hold no table {name}")
+        return self._otherwise.read(name)
 
 
-def open_sources(spark: SparkSession, source: str | Sources) -> Sources:
+def open_sources(spark: SparkSession, source: Source) -> Sources:
     """The raw tables in a folder, in the landing layout or the TPC-DS one, or those given."""
     if not isinstance(source, str):
         return source

@@ -48,3 +48,6 @@ SOURCE_SCHEMAS = {
     "ship_mode": """
         sm_ship_mode_sk BIGINT, sm_ship_mode_id STRING, sm_type STRING, sm_carrier STRING""",
 }
+
+# Tables that are taken into bronze where they are delivered, and that nothing else needs.
+OPTIONAL_SOURCES = ("ship_mode",)

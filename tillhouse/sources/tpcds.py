@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import project, stack
+from tillhouse.sources.base import Sources
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.storage.files import Folder
 
@@ -81,7 +82,7 @@ STACKED = {
 }
 
 
-class TpcdsFolder:
+class TpcdsFolder(Sources):
     """A folder with the TPC-DS tables as ``<name>.parquet``.
 
     Blank padding is cut from the right of text. TPC-DS has no arrival times, so a row is
@@ -100,6 +101,8 @@ class TpcdsFolder:
         return all(self._folder.has(f"{table}.parquet") for table in needed)
 
     def read(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            return self._export(name)
         schema = StructType.fromDDL(SOURCE_SCHEMAS[name])
         if name in STACKED:
             return stack(

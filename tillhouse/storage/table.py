@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -42,6 +43,11 @@ class Partitioning(NamedTuple):
         return cls("part_bucket", f"pmod(xxhash64({', '.join(map(quoted, key))}), {count})")
 
 
+def month_range(first: date, last: date) -> range:
+    """The partitions of a table stored by month that hold the days ``first`` to ``last``."""
+    return range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
+
+
 @dataclass(frozen=True)
 class Pointer:
     """What a table consists of after a finished write."""
