@@ -11,7 +11,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillhouse.sources.schemas import MONEY, SOURCE_SCHEMAS
+from tests.support.compare import run_sql
+from tillhouse.sources.schemas import MONEY, OPTIONAL_SOURCES, SOURCE_SCHEMAS
 
 ARROW_TYPES = {
     "BIGINT": pa.int64(),
@@ -43,11 +44,19 @@ def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
 def write_tables(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write a landing folder. Required tables that are not given are written empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SOURCE_SCHEMAS.keys() - {"ship_mode"} | tables.keys():
+    for name in SOURCE_SCHEMAS.keys() - set(OPTIONAL_SOURCES) | tables.keys():
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
+def altered_copy(source: str, folder: Path, **statements: str) -> str:
+    """Copy a landing folder, with some tables replaced by the result of DuckDB SQL over it."""
+    for name in SOURCE_SCHEMAS.keys() - set(OPTIONAL_SOURCES):
+        rows = run_sql(statements.get(name, f"FROM {name}"), source)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 def calendar_row(key: int, day: date, holiday: str = "N") -> tuple:
     months = day.year * 12 + day.month
     quarter = (day.month + 2) // 3

@@ -20,14 +20,18 @@ STORE_LINE = ("order_id", "item_id")
 DELIVERY_CUTOFFS = (midnight_utc(2023, 1, 1), midnight_utc(2024, 1, 1))
 
 
+def as_delivery(rows: DataFrame, batch: int) -> DataFrame:
+    """The rows with their delivery's number and one ingestion time."""
+    return Layer.BRONZE.stamp(project(rows, "*", batch_number=str(batch)))
+
+
 def append_delivery(table: Table, rows: DataFrame, batch: int) -> bool:
-    """Append a delivery with its number and one ingestion time, unless it is already loaded.
+    """Append a numbered and stamped delivery, unless it is already loaded.
 
     Its columns may differ from those of earlier deliveries: they are matched by name, and the
     stored files stay as they are.
     """
-    numbered = project(rows, "*", batch_number=str(batch))
-    return table.append(Layer.BRONZE.stamp(numbered), batch)
+    return table.append(as_delivery(rows, batch), batch)
 
 
 def append_bronze(

@@ -54,8 +54,13 @@ def with_store(lines: DataFrame, dim_stores: DataFrame) -> DataFrame:
     return lines.join(stores, "store_id", "left").fillna(defaults.STORE_ON_LINE)
 
 
-def with_product(lines: DataFrame, stg_item: DataFrame, how: str = "left") -> DataFrame:
-    """Add the product's name, category, brand and price, with defaults where they are missing."""
+def with_product(
+    lines: DataFrame, stg_item: DataFrame, how: str = "left", spread: bool = True
+) -> DataFrame:
+    """Add the product's name, category, brand and price, with defaults where they are missing.
+
+    Rows that are already reduced to a few per item have no hot keys to ``spread``.
+    """
     products = project(
         stg_item,
         "item_id",
@@ -64,7 +69,7 @@ def with_product(lines: DataFrame, stg_item: DataFrame, how: str = "left") -> Da
         product_name="item_desc",
         unit_price="double(current_price)",
     )
-    joined = lookup(lines, products, "item_id", how)
+    joined = (lookup if spread else DataFrame.join)(lines, products, "item_id", how)
     return joined.fillna(defaults.PRODUCT_ON_LINE | {"unit_price": 0.0})
 
 

@@ -38,6 +38,19 @@ def aggregate(rows: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*map(F.expr, _named(measures)))
 
 
+def roll_up(rows: DataFrame, levels: Mapping[str, Sequence[str]], /, **measures: str) -> DataFrame:
+    """The ``measures`` at each named ``level`` of keys; keys that a level lacks are null."""
+    keys = list(dict.fromkeys(key for used in levels.values() for key in used))
+
+    def grouping_id(used: Sequence[str]) -> int:
+        return sum(2**place for place, key in enumerate(reversed(keys)) if key not in used)
+
+    cases = " ".join(f"WHEN {grouping_id(used)} THEN '{name}'" for name, used in levels.items())
+    labelled = {"level": f"CASE grouping_id() {cases} END", **measures}
+    grouped = rows.groupingSets(list(levels.values()), *keys).agg(*map(F.expr, _named(labelled)))
+    return project(grouped, "level", *keys, *measures)
+
+
 def renamed(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Only the columns in ``names``, in that order, under their new names."""
     return project(rows, **{new: quoted(old) for old, new in names.items()})
