@@ -81,7 +81,7 @@ DAYS = [
     date(2024, 10, 1),
     date(2024, 12, 1),
 ]
-LABELS = [None, "", " ", "Alpha", "Alpha ", " Alpha", "ALPHA", "\tAlpha", "Ü", "Ü", "Unknown"]
+LABELS = [None, "", " ", "Alpha", "Alpha ", " Alpha", "ALPHA", "\tA", "Ü", "U\u0308", "Unknown"]
 AMOUNTS = [None, 0, "0.01", "0.05", "1.01", "-1.01", "2.01", "33.33", "-33.33", "9999999.99"]
 QUANTITIES = [None, -2, 0, 1, 1, 2, 3, 8, 40]
 FLAGS = [None, "Y", "N", "y", "Y ", ""]

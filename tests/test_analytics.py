@@ -1,9 +1,26 @@
 """Metrics, KPIs, the scorecard and the other reports."""
 
+import math
+
 import pytest
 
-from tests.support.compare import assert_matches_sql
-from tillhouse.analytics import adhoc, channels, customers, estimates, expected_sql, metrics, products, returns, sales_view, scorecard, stock
+from tests.support.compare import assert_matches_sql, bag, run_sql
+from tillhouse.analytics import (
+    adhoc,
+    channels,
+    customers,
+    estimates,
+    expected_sql,
+    logistics,
+    metrics,
+    products,
+    returns,
+    sales_view,
+    scorecard,
+    stock,
+)
+from tillhouse.models.expected_sql import CHANNEL_SALES, LOCATED_STORE_SALES
+from tillhouse.models.jobs import dim_products, fct_direct_sales_clean
 
 JOBS = [
     metrics.metrics_by_time_grain,
@@ -22,6 +39,7 @@ JOBS = [
     stock.month_end_stock,
     stock.stockout_spells,
     returns.return_lag_by_reason,
+    logistics.ship_mode_performance,
     customers.customer_value_360,
     customers.promotion_sensitivity_by_segment,
     customers.customer_identity_groups,
@@ -34,3 +52,97 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, source, job):
     assert_matches_sql(job(spark, source), getattr(expected_sql, job.__name__.upper()), source)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        scorecard.scorecard_monthly_revenue_trend,
+        scorecard.scorecard_channel_distribution,
+        scorecard.scorecard_top_stores,
+    ],
+)
+def test_scorecard_rows_come_in_order(spark, small, job):
+    sql = getattr(expected_sql, job.__name__.upper())
+    assert_matches_sql(job(spark, small), sql, small, ordered=True)
+
+
+def test_selecting_no_channel_keeps_all(spark, small):
+    everything = scorecard.scorecard_kpis(spark, small, ["Store", "Web", "Catalog"])
+    assert bag(scorecard.scorecard_kpis(spark, small, [])) == bag(everything)
+    assert bag(scorecard.scorecard_kpis(spark, small, ["store"])) == {(None,) * 5: 1}
+    trend = scorecard.scorecard_monthly_revenue_trend(spark, small, ["Web"])
+    assert {row.channel for row in trend.collect()} == {"Web"}
+
+
+def test_metrics_take_names_dimensions_grain_and_filter(spark, awkward):
+    result = metrics.query_metrics(
+        spark, awkward, ["orders", "profit"], ["store_id"], ["week"], "store_state != 'Alpha'"
+    )
+    wanted = f"""
+        SELECT 'week' AS grain, date_trunc('week', d_date)::DATE AS period_start, store_id,
+               count(DISTINCT order_id) AS orders, sum(earned)::DOUBLE AS profit
+        FROM {LOCATED_STORE_SALES} WHERE store_state != 'Alpha' GROUP BY ALL"""
+    assert_matches_sql(result, wanted, awkward)
+
+
+def test_metrics_without_dimensions_give_one_row_even_without_sales(spark, empty):
+    assert bag(metrics.query_metrics(spark, empty, ["orders", "revenue"])) == {(0, None): 1}
+
+
+@pytest.mark.parametrize("asked", [{"metrics": ["joy"]}, {"by": ["joy"]}, {"grains": ["joy"]}])
+def test_unknown_names_are_refused_with_the_choices(spark, small, asked):
+    with pytest.raises(ValueError, match="'joy'; choose from"):
+        metrics.query_metrics(spark, small, **asked)
+
+
+def test_the_sales_view_stores_nothing_and_is_replaced(spark, small, empty):
+    sales_view.semantic_sales_mart(spark, empty)
+    sales_view.semantic_sales_mart(spark, small)
+    through_name = spark.sql(f"SELECT * FROM {sales_view.SALES_VIEW}")
+    assert all(small in file for file in through_name.inputFiles())
+    assert_matches_sql(through_name, expected_sql.SEMANTIC_SALES_MART, small)
+
+
+def test_sql_sees_its_schema_by_bare_names_and_others_by_full_ones(spark, small, warehouse):
+    items = dim_products(spark, small, warehouse).count()
+    web_lines = fct_direct_sales_clean(spark, small, warehouse).where("channel = 'Web'").count()
+    counts = "SELECT (SELECT count(*) FROM {0}DIM_PRODUCTS), count(*) FROM {0}fct_web_sales_clean"
+    for prefix, schema in (("", "retail_silver"), ("retail_silver.", "retail_gold")):
+        result = adhoc.sql_query(spark, warehouse, counts.format(prefix), schema)
+        assert bag(result) == {(items, web_lines): 1}
+    with pytest.raises(Exception, match="TABLE_OR_VIEW_NOT_FOUND"):
+        adhoc.sql_query(spark, warehouse, counts.format(""), "retail_gold")
+
+
+def test_distinct_estimates_are_close_at_every_level(spark, source):
+    exact = f"""
+        SELECT MAP {{0: 'month', 1: 'year', 3: 'channel', 7: 'total'}}
+                   [grouping(channel, d_year, d_moy)],
+               channel, d_year, d_moy, count(*), count(DISTINCT buyer),
+               count(DISTINCT (channel, order_id))
+        FROM {CHANNEL_SALES} GROUP BY ROLLUP (channel, d_year, d_moy) HAVING count(*) > 0"""
+    truth = [tuple(row.values()) for row in run_sql(exact, source).to_pylist()]
+    found = {row[:5]: row[5:] for row in estimates.approx_distinct_rollup(spark, source).collect()}
+    assert found.keys() == {row[:5] for row in truth}
+    for row in truth:
+        assert found[row[:5]] == pytest.approx(row[5:], rel=0.05, abs=2)
+
+
+def test_order_value_quantiles_are_within_half_a_percentile(spark, source):
+    exact = f"""
+        SELECT channel, d_year, list(value ORDER BY value) AS sorted
+        FROM (SELECT channel, d_year, order_id, sum(paid)::DOUBLE AS value
+              FROM {CHANNEL_SALES} GROUP BY ALL)
+        GROUP BY ALL"""
+    truth = {(r["channel"], r["d_year"]): r["sorted"] for r in run_sql(exact, source).to_pylist()}
+    found = estimates.approx_order_value_quantiles(spark, source).collect()
+    assert {row[:2] for row in found} == truth.keys()
+    for row in found:
+        values = truth[row[:2]]
+        assert row.total_orders == len(values)
+        assert row.average_order_value == pytest.approx(math.fsum(values) / len(values))
+        for name, share in estimates.QUANTILES.items():
+            lowest = max(1, math.floor((share - 0.005) * len(values)))
+            highest = min(len(values), math.ceil((share + 0.005) * len(values)))
+            assert values[lowest - 1] <= row[name] <= values[highest - 1]

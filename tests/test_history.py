@@ -1,9 +1,17 @@
 """Slowly changing dimensions."""
 
+from datetime import date
+
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, bag
+from tests.support.datasets import altered_copy, utc, write_tables
+from tests.support.faults import stopped_while_writing
 from tillhouse.history import expected_sql, jobs, reports
+from tillhouse.history.snapshots import apply_snapshot
+from tillhouse.storage.warehouse import Layer
+
+FOREVER = date(9999, 12, 31)
 
 JOBS = [
     jobs.scd0_retain,
@@ -24,3 +32,121 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, source, job):
     assert_matches_sql(job(spark, source), getattr(expected_sql, job.__name__.upper()), source)
+
+
+def change(number, city, tier, took_effect, arrived=None) -> tuple:
+    """A message about one customer, who is made up for the tests."""
+    record = (1, "Mai", city, None, None, tier, None, None)
+    return (number, *record, took_effect, arrived or took_effect)
+
+
+def test_one_move_in_every_style(spark, tmp_path):
+    joined, moved = date(2023, 1, 1), date(2024, 1, 1)
+    source = write_tables(
+        tmp_path,
+        customer_master=[(1, "C1")],
+        customer_updates=[
+            change(1, "Huế", "Silver", utc(2023, 1, 1)),
+            change(2, "Đà Lạt", "Gold", utc(2024, 1, 1, 8)),
+        ],
+    )
+    assert jobs.scd1_overwrite(spark, source).first()[:4] == (1, "C1", "Đà Lạt", "Gold")
+    assert set(bag(jobs.scd2_apply(spark, source))) == {
+        ("SK_1_2023-01-01", 1, "Mai", "Huế", "Silver", joined, moved, False),
+        ("SK_1_2024-01-01", 1, "Mai", "Đà Lạt", "Gold", moved, FOREVER, True),
+    }
+    assert jobs.scd3_shift(spark, source).collect() == [
+        (1, "Mai", "Đà Lạt", "Huế", "Gold", "Silver", moved)
+    ]
+    homes = {date(2022, 12, 31): [], date(2023, 6, 15): ["Huế"], moved: ["Đà Lạt"]}
+    for day, cities in homes.items():
+        assert [r.city for r in reports.scd2_point_in_time(spark, source, day).collect()] == cities
+
+
+def test_a_late_change_revives_a_message_that_had_changed_nothing(spark, tmp_path):
+    updates = [
+        change(1, "Home", "Gold", utc(2022, 1, 1)),
+        change(2, "Home", "Gold", utc(2022, 9, 1)),
+        change(3, "Away", "Gold", utc(2022, 5, 1), arrived=utc(2024, 6, 1)),
+    ]
+    versions = jobs.scd2_apply(spark, write_tables(tmp_path, customer_updates=updates))
+    assert sorted(bag(versions.select("valid_from", "valid_to", "city"))) == [
+        (date(2022, 1, 1), date(2022, 5, 1), "Home"),
+        (date(2022, 5, 1), date(2022, 9, 1), "Away"),
+        (date(2022, 9, 1), FOREVER, "Home"),
+    ]
+
+
+@pytest.fixture(scope="module")
+def scattered_batches(awkward, tmp_path_factory) -> list[str]:
+    """The feed in two parts that ignore time, the first of which then comes again."""
+    return [
+        altered_copy(
+            awkward,
+            tmp_path_factory.mktemp("batch"),
+            customer_updates=f"FROM customer_updates WHERE hash(update_id) % 2 = {part}",
+        )
+        for part in (0, 1, 0)
+    ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.scd1_overwrite, jobs.scd2_apply, jobs.scd3_shift, jobs.scd4_split, jobs.scd6_hybrid],
+)
+def test_cuts_and_replays_of_the_feed_do_not_matter(
+    spark, awkward, scattered_batches, warehouse, job
+):
+    for batch in scattered_batches:
+        dimension = job(spark, batch, warehouse)
+    assert_matches_sql(dimension, getattr(expected_sql, job.__name__.upper()), awkward)
+
+
+def test_merged_batches_give_the_latest_contacts_and_keep_the_inserted_name(
+    spark, awkward, scattered_batches, warehouse
+):
+    first, _, last = (jobs.scd1_merge(spark, batch, warehouse) for batch in scattered_batches)
+    contacts = f"SELECT * EXCLUDE (customer_name) FROM ({expected_sql.SCD1_MERGE})"
+    assert_matches_sql(last.drop("customer_name"), contacts, awkward)
+    names = ("customer_id", "customer_name")
+    assert bag(first.select(*names)) <= bag(last.select(*names))
+
+
+@pytest.mark.parametrize("job", [jobs.scd0_retain, jobs.scd2_snapshot_check])
+def test_a_second_run_changes_nothing(spark, awkward, warehouse, job):
+    assert bag(job(spark, awkward, warehouse)) == bag(job(spark, awkward, warehouse))
+
+
+def test_a_replayed_merge_keeps_its_first_run_time(spark, awkward, warehouse):
+    first = bag(jobs.scd1_merge(spark, awkward, warehouse, run_time=utc(2030, 1, 1)))
+    assert bag(jobs.scd1_merge(spark, awkward, warehouse, run_time=utc(2031, 1, 1))) == first
+
+
+@pytest.mark.parametrize("table", ["customer_scd2", "customer_scd2_changes"])
+def test_a_stopped_batch_leaves_a_sound_dimension(spark, awkward, warehouse, table):
+    with stopped_while_writing(table, write=3):
+        jobs.scd2_apply(spark, awkward, warehouse)
+    stored = warehouse.table(Layer.SILVER, "customer_scd2").read()
+    assert stored.where("is_current").count() == stored.select("customer_id").distinct().count() > 0
+    assert_matches_sql(jobs.scd2_apply(spark, awkward, warehouse), expected_sql.SCD2_APPLY, awkward)
+
+
+def test_snapshots_version_only_checked_columns_and_only_forward(spark, warehouse):
+    table = warehouse.table("tests", "snapshots")
+
+    def apply(year, *rows) -> bool:
+        snapshot = spark.createDataFrame(rows, "code STRING, city STRING, note STRING")
+        return apply_snapshot(table, snapshot, "code", ["city"], utc(year, 6, 1))
+
+    assert apply(2020, ("a", None, "first"), ("b", "Kept", "first"))
+    assert not apply(2021, ("a", None, "only the note differs"))
+    assert apply(2022, ("a", "Moved", "second"))
+    assert not apply(2021, ("a", "Stale", "from an older snapshot"))
+    assert apply(2023, ("a", None, "third"))
+    history = table.read().selectExpr("code", "note", "year(valid_from)", "year(valid_to)")
+    assert set(bag(history)) == {
+        ("a", "first", 2020, 2022),
+        ("a", "second", 2022, 2023),
+        ("a", "third", 2023, None),
+        ("b", "first", 2020, None),
+    }

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.support.compare import assert_matches_sql, bag
-from tests.support.datasets import altered_copy, calendar_row, utc, write_tables
+from tests.support.datasets import altered_copy, calendar_row, write_tables
 from tillhouse.learning import expected_sql
 from tillhouse.learning.forecast import demand_forecast
 from tillhouse.learning.promotions import discount_response, promotion_uplift
@@ -58,7 +58,6 @@ def test_segments_explain_most_of_the_variance(spark, realistic):
     points = (points - points.mean()) / points.std()
     residuals = points - points.groupby(buyers.segment).transform("mean")
     unexplained = (residuals**2).to_numpy().sum() / (points**2).to_numpy().sum()
-    print(f"unexplained variance {unexplained:.3f}")
     assert set(buyers.segment) == set(range(5))
     assert unexplained <= 0.30
 
@@ -73,7 +72,6 @@ def test_forecast_beats_last_years_mean(spark, realistic):
     months = demand_forecast(spark, realistic).toPandas()
     error = (months.forecast_units - months.actual_units).abs().sum()
     baseline_error = (months.baseline_units - months.actual_units).abs().sum()
-    print(f"error against baseline {error / baseline_error:.3f}")
     assert error <= 0.95 * baseline_error
 
 
@@ -96,7 +94,6 @@ def test_return_risk_ranks_and_is_calibrated(spark, realistic):
     rank_sum = lines.return_probability.rank()[lines.was_returned].sum()
     area_under_roc = (rank_sum - returned * (returned + 1) / 2) / (returned * kept)
     bias = lines.return_probability.mean() - lines.was_returned.mean()
-    print(f"area under ROC {area_under_roc:.3f}, bias {bias:.4f}")
     assert area_under_roc >= 0.65
     assert abs(bias) <= 0.03
 
@@ -140,7 +137,7 @@ def test_uplift_recovers_planted_effects_despite_season_and_product_mix(spark, t
         promo = chance.choice([None, *(p for p in campaigns if campaigns[p][0] == day and item)])
         _, charged, boost = campaigns.get(promo, (day, 1.0, 1))
         paid = round(price * charged * wanted * boost, 2)
-        sales.append((ticket, item, None, 1, day, promo, wanted * boost, price, paid, 0, utc(2024, 1, 1)))
+        sales.append((ticket, item, None, 1, day, promo, wanted * boost, price, paid))
         if promo:
             truth[promo] += paid - price * wanted
     source = write_tables(

@@ -1,9 +1,23 @@
 """Jobs that write several tables."""
 
+import logging
+
 import pytest
+import yaml
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, bag
+from tests.support.datasets import altered_copy, write_tables
+from tests.support.faults import stopped_while_writing
+from tillhouse.analytics.expected_sql import SEMANTIC_SALES_MART
+from tillhouse.analytics.views import VIEWS
+from tillhouse.models import expected_sql as table_sql
+from tillhouse.models.lineage import MODELS, Lineage
 from tillhouse.plans import configured, domains, expected_sql, rebuild
+from tillhouse.plans.job_config import ConfigError, JobConfig
+from tillhouse.plans.migration import bulk_table_migration
+from tillhouse.quality.checks import QualityFailure
+from tillhouse.sources.landing import LandingFolder, StoredTables
+from tillhouse.storage.warehouse import Layer, without_stamps
 
 JOBS = [
     rebuild.warehouse_build,
@@ -12,6 +26,7 @@ JOBS = [
     domains.supply_chain_etl,
     domains.customer_promotion_etl,
     domains.omnichannel_etl,
+    domains.all_domains_etl,
     configured.config_sales_summary,
     configured.config_inventory_summary,
     configured.config_returns_total,
@@ -21,3 +36,140 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, source, job):
     assert_matches_sql(job(spark, source), getattr(expected_sql, job.__name__.upper()), source)
+
+
+def test_a_build_replaces_its_own_target_and_no_other(spark, small, awkward, warehouse):
+    rebuild.warehouse_build(spark, small, warehouse, target="dev")
+    dev = {names: warehouse.table(*names).pointer() for names in warehouse.table_names()}
+    rebuild.warehouse_build(spark, small, warehouse)
+    report = rebuild.warehouse_build(spark, awkward, warehouse)
+
+    assert_matches_sql(report, expected_sql.WAREHOUSE_BUILD, awkward)
+    assert {schema for schema, _ in dev} == {"retail_bronze", "retail_silver", "retail_gold"}
+    assert dev == {names: warehouse.table(*names).pointer() for names in dev}
+    for schema, name, _ in report.collect():
+        stored = spark.table(f"{schema}.{name}")
+        assert stored.columns[-1] == MODELS[name].layer.value
+        if hasattr(table_sql, name.upper()):
+            assert_matches_sql(without_stamps(stored), getattr(table_sql, name.upper()), awkward)
+
+    def rows_of(name):
+        return spark.table(f"{MODELS[VIEWS[name].base].layer.schema()}.{name}").count()
+
+    assert_matches_sql(spark.table("stg_gold.semantic_sales_mart"), SEMANTIC_SALES_MART, awkward)
+    assert all(rows_of(name) for name in VIEWS)
+    returns = sum(rows_of(f"stg_{channel}_returns") for channel in ("store", "web", "catalog"))
+    assert returns == spark.table("retail_bronze.stg_channel_returns").count()
+
+
+def test_each_layer_is_built_from_the_stored_one_below(spark, small, warehouse):
+    tables = Lineage(spark, small)
+    rebuild.WAREHOUSE.run(tables, warehouse)
+    for name in (name for step in rebuild.WAREHOUSE.steps[1:] for name in step):
+        allowed = "retail_silver" if MODELS[name].layer is Layer.GOLD else "retail_"
+        files = [file for parent in MODELS[name].inputs for file in tables[parent].inputFiles()]
+        assert files and all(f"/warehouse/{allowed}" in file for file in files), name
+
+
+def test_a_build_fails_if_a_check_does(spark, small, tmp_path):
+    ticketless = "SELECT * REPLACE (NULL::BIGINT AS ss_ticket_number) FROM store_sales"
+    with pytest.raises(QualityFailure, match="fct_sales_clean.order_id.*stg_store_sales.order_id"):
+        rebuild.warehouse_build(spark, altered_copy(small, tmp_path, store_sales=ticketless))
+
+
+def test_a_stopped_job_resumes_with_only_what_is_missing(spark, small, warehouse, tmp_path, caplog):
+    def actions(source):
+        return [o.action for o in domains.STORE_SUMMARY.run(Lineage(spark, source), warehouse)]
+
+    with stopped_while_writing("store_performance_daily"):
+        actions(small)
+    silver = warehouse.table(Layer.SILVER, "clean_transactions")
+    stamped_rows = bag(silver.read())
+
+    with caplog.at_level(logging.INFO, "tillhouse"):
+        assert actions(small) == ["kept", "kept", "created"]
+    assert f"clean_transactions kept, {stamped_rows.total()} rows" in caplog.text
+    assert actions(str(tmp_path / "no-sources-any-more")) == ["kept", "kept", "kept"]
+    assert bag(silver.read()) == stamped_rows
+    mart = domains.store_summary_etl(spark, small, warehouse)
+    assert_matches_sql(mart, expected_sql.STORE_SUMMARY_ETL, small)
+
+
+def test_domains_share_tables_and_store_their_second_marts(spark, small, warehouse):
+    def kept(job):
+        outcomes = job.run(Lineage(spark, small), warehouse)
+        return {outcome.table_name for outcome in outcomes if outcome.action == "kept"}
+
+    assert kept(domains.STORE_SALES) == set()
+    assert kept(domains.SUPPLY_CHAIN) == {"store_sales_raw", "sales_transactions"}
+    assert kept(domains.OMNICHANNEL) == {"store_sales_raw"}
+    for name in ("mart_warehouse_utilization", "mart_returns_analysis"):
+        stored = without_stamps(warehouse.table(Layer.GOLD, name).read())
+        assert_matches_sql(stored, getattr(table_sql, name.upper()), small)
+
+
+def test_ship_modes_reach_bronze_where_they_are_delivered(spark, warehouse, tmp_path):
+    source = write_tables(tmp_path / "raw", ship_mode=[(1, "M1", "EXPRESS", None)])
+    domains.omnichannel_etl(spark, source, warehouse)
+    modes = without_stamps(warehouse.table(Layer.BRONZE, "ship_mode_raw").read())
+    assert bag(modes) == {(1, "EXPRESS", None): 1}
+
+
+def test_migration_copies_whole_tables_and_goes_on_after_a_failure(spark, awkward, warehouse):
+    landing = LandingFolder(spark, awkward)
+    first, second = (bulk_table_migration(spark, awkward, warehouse).collect() for _ in range(2))
+    assert first == second
+    assert [row.table_name for row in first if row.status == "ERROR"] == ["call_center"]
+    for name, status, row_count, error_message in first:
+        if status == "ERROR":
+            assert row_count is None and "call_center" in error_message
+        else:
+            copy, original = warehouse.table("retail_raw", name).read(), landing.read(name)
+            assert (copy.dtypes, bag(copy)) == (original.dtypes, bag(original))
+            assert (status, row_count, error_message) == ("DONE", original.count(), None)
+
+    summary = domains.store_summary_etl(spark, StoredTables(warehouse, ["retail_raw"]), warehouse)
+    assert_matches_sql(summary, expected_sql.STORE_SUMMARY_ETL, awkward)
+
+
+def config_with(**changes) -> JobConfig:
+    """The shipped returns configuration with settings changed, or a section given as None gone."""
+    document = yaml.safe_load((configured.CONFIGS / "returns_total.yaml").read_text())
+    for section, settings in changes.items():
+        document[section] = settings and document[section] | settings
+    return JobConfig.from_yaml(yaml.safe_dump(document))
+
+
+@pytest.mark.parametrize(
+    ("changes", "complaint"),
+    [
+        *(({name: None}, f"section '{name}'") for name in ("source", "bronze", "silver", "gold")),
+        ({"source": {"limit": -1}}, "source.limit"),
+        ({"bronze": {"table": "../elsewhere"}}, "bronze.table"),
+        ({"bronze": {"columns": [{"source": "rt_channel"}]}}, "bronze.columns"),
+        ({"silver": {"filter": ["true"]}}, "silver.filter is not a known"),
+        ({"silver": {"filters": "true"}}, "silver.filters"),
+        ({"gold": {"metrics": []}}, "gold.metrics"),
+        ({"gold": {"metrics": [{"target": "n", "expr": "1"}] * 2}}, "only once"),
+        ({"gold": {"schema": "retail_silver", "table": "dynamic_silver_returns"}}, "its own"),
+    ],
+)
+def test_a_faulty_configuration_is_refused_with_the_reason(changes, complaint):
+    with pytest.raises(ConfigError, match=complaint):
+        config_with(**changes)
+
+
+def test_a_configured_job_stamps_limits_and_resumes(spark, small, warehouse):
+    config = config_with(source={"limit": 25, "catalog": "any"}, gold={"schema": " finance "})
+    with stopped_while_writing("dynamic_silver_returns"):
+        configured.run_config(config, LandingFolder(spark, small), warehouse)
+    outcomes = configured.run_config(config, LandingFolder(spark, small), warehouse)
+
+    assert [outcome.action for outcome in outcomes] == ["kept", "created", "created"]
+    assert (outcomes[0].row_count, outcomes[2].schema_name) == (25, "finance")
+    columns = [spark.table(".".join(names)).columns for names in config.tables.values()]
+    assert [[name for name in layer if name.startswith("_")] for layer in columns] == [
+        ["_ingested_at"],
+        ["_ingested_at", "_transformed_at"],
+        ["_calculated_at"],
+    ]

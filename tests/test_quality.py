@@ -1,9 +1,31 @@
 """Checks, findings and audits."""
 
+from textwrap import dedent
+
 import pytest
 
-from tests.support.compare import assert_matches_sql
-from tillhouse.quality import audits, expected_sql, jobs
+from tests.support.compare import assert_matches_sql, bag
+from tillhouse.quality import audits, check_file, expected_sql, jobs
+from tillhouse.quality.checks import (
+    AcceptedValues,
+    NotNull,
+    QualityFailure,
+    Relationship,
+    Rule,
+    Unique,
+    require_passed,
+    run_checks,
+)
+from tillhouse.sources.landing import LandingFolder
+from tillhouse.storage.warehouse import Layer
+
+EVERY_KIND = [
+    NotNull("filled", "child", "flag"),
+    AcceptedValues("accepted", "child", "flag", ("Y", "it's")),
+    Unique("unique", "child", ("id",)),
+    Relationship("known", "child", "id", "parent", "key"),
+    Rule("small", "child", violation="id > 8 OR id < 0"),
+]
 
 JOBS = [
     jobs.check_not_null,
@@ -14,9 +36,83 @@ JOBS = [
     audits.audit_rejected_sales,
     audits.check_return_rules,
     audits.reconcile_mart_revenue,
+    audits.audit_arrival_lag,
 ]
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, source, job):
     assert_matches_sql(job(spark, source), getattr(expected_sql, job.__name__.upper()), source)
+
+
+def checked(spark, children):
+    child = spark.createDataFrame(children, "id INT, flag STRING")
+    parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "key INT")
+    return run_checks({"child": child, "parent": parent}, EVERY_KIND)
+
+
+def test_every_kind_of_check_passes_on_clean_rows_and_null_keys(spark):
+    require_passed(checked(spark, [(1, "Y"), (2, "it's"), (None, "Y"), (None, "Y")]))
+
+
+def test_every_kind_of_check_fails_on_dirty_rows_and_all_are_reported(spark):
+    results = checked(spark, [(1, "Y"), (1, "y"), (1, ""), (7, None), (9, "Y "), (9, "Y")])
+    assert set(bag(results.select("check_name", "rows_checked", "failures", "passed"))) == {
+        ("filled", 6, 1, False),
+        ("accepted", 6, 3, False),
+        ("unique", 6, 3, False),
+        ("known", 6, 3, False),
+        ("small", 6, 2, False),
+    }
+    with pytest.raises(QualityFailure, match="accepted: 3 of 6.*filled.*known.*small.*unique"):
+        require_passed(results)
+
+
+def test_the_not_null_job_signals_a_failure(spark, small):
+    checks = [NotNull("buyer", "fct_returns_unified", "customer_id")]
+    with pytest.raises(QualityFailure, match="buyer"):
+        jobs.check_not_null(spark, small, checks)
+
+
+def test_the_documented_check_file_runs(spark, awkward, tmp_path):
+    declared = tmp_path / "checks.yaml"
+    declared.write_text(dedent(check_file.__doc__.split("\n\n")[2]))
+    report = jobs.quality_report(spark, awkward, check_file.read_checks(declared))
+    assert set(bag(report.select("check_name", "passed", "run_passed"))) == {
+        ("fct_returns_unified.return_channel not_null", True, False),
+        ("fct_returns_unified.return_channel accepted_values", False, False),
+        ("fct_returns_unified.item_id relationships", False, False),
+        ("refund_not_negative", False, False),
+    }
+
+
+def test_a_check_file_keeps_codes_as_text_and_unwraps_parents(tmp_path):
+    declared = tmp_path / "checks.yaml"
+    declared.write_text(
+        """models: [{name: t, columns: [{name: c, tests: [unique,
+               {accepted_values: {values: [NO, 007]}},
+               {relationships: {to: ref('parent'), field: key}}]}]}]"""
+    )
+    assert check_file.read_checks(declared) == [
+        Unique("t.c unique", "t", ("c",)),
+        AcceptedValues("t.c accepted_values", "t", "c", ("NO", "007")),
+        Relationship("t.c relationships", "t", "c", "parent", "key"),
+    ]
+
+
+@pytest.mark.parametrize(
+    "text", ["", "models: []", "models: [{name: t, columns: [{name: c, tests: [positive]}]}]"]
+)
+def test_a_check_file_that_would_check_nothing_is_refused(tmp_path, text):
+    (tmp_path / "checks.yaml").write_text(text)
+    with pytest.raises(ValueError):
+        check_file.read_checks(tmp_path / "checks.yaml")
+
+
+def test_the_quarantine_holds_rejected_rows_unchanged(spark, awkward, warehouse):
+    audits.audit_rejected_sales(spark, awkward, warehouse)
+    quarantine = warehouse.table(Layer.SILVER, "quarantined_sales").read()
+    columns = LandingFolder(spark, awkward).read("store_sales").columns
+    rejected = """FROM store_sales WHERE (ss_net_paid NOTNULL AND ss_quantity > 0
+                  AND ss_sold_date_sk IN (SELECT d_date_sk FROM date_dim)) IS NOT TRUE"""
+    assert_matches_sql(quarantine.select(columns).dropna(how="all"), rejected, awkward)

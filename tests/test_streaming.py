@@ -1,9 +1,22 @@
 """Streams: one batch or many, in any order, with stops in between."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.faults import stopped_while_writing
+from tillhouse.storage.warehouse import Layer
 from tillhouse.streaming import expected_sql, returns, sales, status
+from tillhouse.streaming.runner import STATE_SETTINGS, Pace
+
+STREAMED = ("store_sales", "direct_sales", "channel_returns", "inventory", "customer_updates")
+PARTS = 4
+FILE_BY_FILE = Pace(files_per_batch=1)
+BY_ARRIVAL = "COLUMNS('arrived_at$')"
+SHUFFLED = "hash(row_number() OVER ())"
 
 JOBS = [
     sales.stream_sales_to_silver,
@@ -17,3 +30,74 @@ JOBS = [
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_its_sql(spark, source, job):
     assert_matches_sql(job(spark, source), getattr(expected_sql, job.__name__.upper()), source)
+
+
+class Deliveries:
+    """A landing folder that receives the streamed tables of ``source`` part by part."""
+
+    def __init__(self, source: str, folder: Path, order: str):
+        self.folder = str(folder)
+        self._tables = {name: run_sql(f"FROM {name} ORDER BY {order}", source) for name in STREAMED}
+        files = [f"{name}.parquet" for name in STREAMED]
+        shutil.copytree(source, folder, ignore=shutil.ignore_patterns(*files))
+        for name in files:
+            (folder / name).mkdir()
+
+    def deliver(self, *parts: int) -> None:
+        for part in parts:
+            for name, rows in self._tables.items():
+                start, end = (len(rows) * edge // PARTS for edge in (part, part + 1))
+                pq.write_table(rows[start:end], f"{self.folder}/{name}.parquet/{part}.parquet")
+
+
+@pytest.mark.parametrize("order", [BY_ARRIVAL, SHUFFLED], ids=["by-arrival", "shuffled"])
+@pytest.mark.parametrize("job", JOBS)
+def test_the_table_is_current_after_every_restart(spark, awkward, warehouse, tmp_path, job, order):
+    landing = Deliveries(awkward, tmp_path / "landing", order)
+    assert job(spark, landing.folder, warehouse).isEmpty()
+    for parts in ((0,), (2, 1), (3,), ()):
+        landing.deliver(*parts)
+        table = job(spark, landing.folder, warehouse, FILE_BY_FILE)
+        assert_matches_sql(table, getattr(expected_sql, job.__name__.upper()), landing.folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (sales.stream_sales_to_silver, "streamed_sales_lines"),
+        (sales.stream_channel_daily_kpis, "channel_daily_kpis"),
+        (status.stream_customer_upserts, "current_customers"),
+        (status.stream_stock_alerts, "stock_status"),
+        (returns.stream_match_returns, "till_arrivals"),
+        (returns.stream_match_returns, "matched_returns"),
+    ],
+)
+def test_a_crash_before_or_after_a_write_loses_and_doubles_nothing(
+    spark, awkward, warehouse, tmp_path, job, table
+):
+    landing = Deliveries(awkward, tmp_path / "landing", SHUFFLED)
+    landing.deliver(*range(PARTS))
+    with stopped_while_writing(table, write=3):
+        job(spark, landing.folder, warehouse, FILE_BY_FILE)
+    with stopped_while_writing(table, write=2, finished=True):
+        job(spark, landing.folder, warehouse, FILE_BY_FILE)
+    assert spark.streams.active == []
+    resumed = job(spark, landing.folder, warehouse, FILE_BY_FILE)
+    assert_matches_sql(resumed, getattr(expected_sql, job.__name__.upper()), awkward)
+
+
+def test_bronze_gets_every_row_once_despite_a_crash(spark, awkward, warehouse, tmp_path):
+    landing = Deliveries(awkward, tmp_path / "landing", SHUFFLED)
+    landing.deliver(*range(PARTS))
+    with stopped_while_writing("streamed_store_sales", write=2, finished=True):
+        sales.stream_sales_to_silver(spark, landing.folder, warehouse, FILE_BY_FILE)
+    sales.stream_sales_to_silver(spark, landing.folder, warehouse, FILE_BY_FILE)
+    landed = warehouse.table(Layer.BRONZE, "streamed_store_sales").read()
+    assert landed.select("_ingested_at").distinct().count() == PARTS
+    every_row = "SELECT ss_ticket_number AS order_id, ss_arrived_at AS arrived_at FROM store_sales"
+    assert_matches_sql(landed.select("order_id", "arrived_at"), every_row, awkward)
+
+
+def test_streams_leave_the_session_as_they_found_it(spark, small):
+    sales.stream_channel_daily_kpis(spark, small)
+    assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)

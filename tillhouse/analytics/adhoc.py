@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.views import publish_for
 from tillhouse.functions.money import from_cents, rounded_ratio, sum_cents
 from tillhouse.models.jobs import mart_product_category_kpis
 from tillhouse.sources.base import Source
@@ -28,22 +31,27 @@ SELECT category, sales_year, sales_month,
 FROM paired"""
 
 
-def run_sql(warehouse: Warehouse, statement: str, schema: str) -> DataFrame:
-    """Run Spark SQL with the tables of ``schema`` available by their bare names.
+def sql_query(
+    spark: SparkSession, warehouse: Warehouse, statement: str, schema: str = Layer.GOLD.schema()
+) -> DataFrame:
+    """Run Spark SQL with the tables of ``schema`` under their bare names.
 
-    The statement has all the rights of the session and may write, so take it only from callers
-    that are trusted with those.
+    If the warehouse is in the catalog, its views and its other schemas can be read too. The
+    statement has all the rights of the session and may write, so take it only from callers that
+    are trusted with those.
     """
-    spark = warehouse.spark
-    names = [name for _, name in warehouse.table_names(schema)]
-    for name in names:
-        warehouse.table(schema, name).read().createOrReplaceTempView(name)
-    try:
+    # The bare names go again afterwards, or they would answer for a later statement's schema.
+    with ExitStack() as undo:
+        if warehouse.in_catalog:
+            warehouse.create_schema(schema)
+            publish_for(warehouse, statement)
+            undo.callback(spark.catalog.setCurrentDatabase, spark.catalog.currentDatabase())
+            spark.catalog.setCurrentDatabase(schema)
+        else:
+            for _, name in warehouse.table_names(schema):
+                warehouse.table(schema, name).read().createOrReplaceTempView(name)
+                undo.callback(spark.catalog.dropTempView, name)
         return spark.sql(statement)
-    finally:
-        # Left in place, they would answer for a later statement that chose another schema.
-        for name in names:
-            spark.catalog.dropTempView(name)
 
 
 def sql_query_month_over_month(
@@ -52,4 +60,4 @@ def sql_query_month_over_month(
     """Rebuild the category mart and ask it, in SQL, for each month against the one before."""
     warehouse = or_scratch(spark, warehouse)
     mart_product_category_kpis(spark, source, warehouse)
-    return run_sql(warehouse, MONTH_OVER_MONTH, Layer.GOLD.schema())
+    return sql_query(spark, warehouse, MONTH_OVER_MONTH)

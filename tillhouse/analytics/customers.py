@@ -79,8 +79,9 @@ def promotion_sensitivity_by_segment(spark: SparkSession, source: Source) -> Dat
         promo_paid=sum_cents("net_revenue", where="promoted"),
         promoted="bool_or(promoted)",
     )
+    accounts = project(tables["dim_customers"], "customer_id", *segment)
     return aggregate(
-        lookup(tickets, project(tables["dim_customers"], "customer_id", *segment), "customer_id"),
+        lookup(tickets, accounts, "customer_id", census=tables["stg_store_sales"]),
         *segment,
         buyers="count(DISTINCT customer_id)",
         promo_buyers="count(DISTINCT customer_id) FILTER (WHERE promoted)",

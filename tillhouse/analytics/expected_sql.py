@@ -140,7 +140,8 @@ SELECT rt_channel AS channel, ifnull(r_reason_desc, 'Not Specified') AS reason_d
        median(days) AS median_lag_days, max(days)::INT AS max_lag_days
 FROM (SELECT r.*, back.d_date - (
           SELECT min(s.d_date) FROM {CHANNEL_SALES} s
-          WHERE channel = rt_channel AND order_id = rt_order_number AND item_id = rt_item_sk) AS days
+          WHERE channel = rt_channel AND order_id = rt_order_number AND item_id = rt_item_sk
+      ) AS days
       FROM channel_returns r LEFT JOIN date_dim back ON d_date_sk = rt_returned_date_sk)
 LEFT JOIN reason ON r_reason_sk = rt_reason_sk GROUP BY ALL"""
 
@@ -178,7 +179,8 @@ held AS (
     SELECT id, 1 AS kind, translate(trim(email, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS v
     FROM records
     UNION SELECT id, 2, trim(phone, ' ') FROM records),
-links AS (SELECT DISTINCT x.id, y.id AS other FROM held x JOIN held y USING (kind, v) WHERE v != ''),
+links AS (
+    SELECT DISTINCT x.id, y.id AS other FROM held x JOIN held y USING (kind, v) WHERE v != ''),
 reached (customer_id, id) AS (
     SELECT id, id FROM records
     UNION SELECT customer_id, other FROM reached JOIN links USING (id))
@@ -218,3 +220,18 @@ LEFT JOIN months prior
     ON prior.category = m.category
    AND make_date(prior.d_year, prior.d_moy, 1) + INTERVAL 1 MONTH = make_date(m.d_year, m.d_moy, 1)
 """
+
+SHIP_MODE_PERFORMANCE = f"""
+SELECT *, {rounded("100 * returned_lines", "shipped_lines")} AS returned_lines_pct FROM (
+    SELECT ds_channel AS channel, ifnull(ds_ship_mode_sk, 0) AS ship_mode_id,
+           count(DISTINCT ds_order_number) AS total_orders, sum(paid)::DOUBLE AS total_revenue,
+           {MARGIN_PCT} AS profit_margin_pct, count(DISTINCT line) AS shipped_lines,
+           count(DISTINCT line) FILTER (returned) AS returned_lines
+    FROM (SELECT *, ds_net_paid AS paid, ifnull(ds_net_profit, 0) AS earned,
+                 [ds_order_number, ds_item_sk] AS line,
+                 EXISTS (FROM channel_returns WHERE rt_channel = ds_channel
+                         AND rt_order_number = ds_order_number AND rt_item_sk = ds_item_sk
+                 ) AS returned
+          FROM direct_sales JOIN date_dim ON d_date_sk = ds_sold_date_sk
+          WHERE ds_net_paid NOTNULL AND ds_quantity > 0)
+    GROUP BY ALL)"""

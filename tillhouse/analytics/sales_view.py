@@ -14,6 +14,7 @@ from tillhouse.operators.relational import aggregate, project, renamed
 from tillhouse.sources.base import Source
 
 SALES_VIEW = "semantic_sales_mart"
+SALES_VIEW_BASES = ("stg_store_sales", "stg_item", "stg_date_dim", "stg_facility")
 
 _DAY = {
     "calendar_year": "sales_year",
@@ -56,6 +57,30 @@ def semantic_sales_mart(spark: SparkSession, source: Source, name: str = SALES_V
     return spark.table(name)
 
 
+def publish_sales_view(spark: SparkSession, bronze: str, gold: str) -> None:
+    """Enter the same view in the catalog's ``gold`` schema, over the tables in ``bronze``."""
+    labels = defaults.PRODUCT_ON_LINE | defaults.STORE_ON_LINE
+
+    def labelled(**origins: str) -> list[str]:
+        return [f"coalesce({sql}, '{labels[name]}') AS {name}" for name, sql in origins.items()]
+
+    columns = [
+        *(f"{origin} AS {name}" for origin, name in _DAY.items()),
+        "item_id AS product_id",
+        *labelled(product_name="item_desc", category="category", brand="brand"),
+        "customer_id",
+        *labelled(store_name="facility_name", store_city="city", store_state="state"),
+        "order_id",
+        *(f"coalesce({sql}, 0) AS {name}" for name, sql in _MEASURES.items()),
+    ]
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {gold}.{SALES_VIEW} AS SELECT {", ".join(columns)}
+        FROM {bronze}.stg_store_sales
+        JOIN {bronze}.stg_item USING (item_id)
+        JOIN {bronze}.stg_date_dim USING (date_id)
+        LEFT JOIN {bronze}.stg_facility ON facility_id = store_id AND facility_kind = 'store'""")
+
+
 def sales_by_day_type(spark: SparkSession, source: Source) -> DataFrame:
     """Compare weekdays, weekends and holidays by the measures of the sales view."""
     kind = ("is_weekend", "is_holiday")

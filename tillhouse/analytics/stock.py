@@ -20,7 +20,9 @@ USABLE_COUNT = "quantity_on_hand >= 0"
 POSITION = ("item_id", "warehouse_id")
 
 
-def settled_counts(stock_lines: DataFrame, period: Sequence[str] = ("inventory_date",)) -> DataFrame:
+def settled_counts(
+    stock_lines: DataFrame, period: Sequence[str] = ("inventory_date",)
+) -> DataFrame:
     """The count that stands for each position and period.
 
     That is the usable count of the last date, and of its recounts the last to arrive; ties go

@@ -171,7 +171,8 @@ def scd2_snapshot_check(
     history = or_scratch(spark, warehouse).table(Layer.SILVER, "customer_snapshots")
     ratings = project(tables["stg_customer_demographics"], "cdemo_id", "credit_rating")
     master = lookup(tables["stg_customer_master"], ratings, "cdemo_id", "left")
-    present = CUSTOMER_FEED.last(CUSTOMER_FEED.usable(tables["customer_updates"], *SNAPSHOT_COLUMNS))
+    changes = CUSTOMER_FEED.usable(tables["customer_updates"], *SNAPSHOT_COLUMNS)
+    present = CUSTOMER_FEED.last(changes)
     for customers, taken_at in [(master, master_time), *((present, t) for t in snapshot_times)]:
         snapshot = project(customers, "customer_id", *SNAPSHOT_COLUMNS)
         apply_snapshot(history, snapshot, "customer_id", checked, taken_at)

@@ -36,8 +36,9 @@ def scd2_as_of_join(spark: SparkSession, source: Source) -> DataFrame:
     tables = Lineage(spark, source)
     sale = ("order_id", "item_id", "customer_id", "order_date", "net_revenue")
     versions = CUSTOMER_HISTORY.versions(CUSTOMER_HISTORY.daily(tables["customer_updates"]))
+    sales = project(tables["store_lines"], *sale)
     return project(
-        _as_of_sale(project(tables["store_lines"], *sale), versions, tables["dim_date"]),
+        as_of_join(sales, versions, "customer_id", "order_date", _calendar_span(tables)),
         *sale,
         "customer_name",
         historical_city="city",
@@ -53,7 +54,9 @@ def revenue_by_historical_city(spark: SparkSession, source: Source) -> DataFrame
     spend = aggregate(
         tables["store_lines"], "customer_id", "order_date", "sales_year", paid=REVENUE_CENTS
     )
-    attributed = _as_of_sale(spend, homes, tables["dim_date"]).selectExpr(
+    span = _calendar_span(tables)
+    placed = as_of_join(spend, homes, "customer_id", "order_date", span, tables["store_lines"])
+    attributed = placed.selectExpr(
         "sales_year", "stack(2, city, paid, 0L, current_city, 0L, paid) AS (city, past, present)"
     )
     return aggregate(
@@ -65,7 +68,8 @@ def revenue_by_historical_city(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
-def _as_of_sale(sales: DataFrame, versions: DataFrame, dim_date: DataFrame) -> DataFrame:
-    first, last = aggregate(dim_date, first="min(calendar_date)", last="max(calendar_date)").first()
-    span = (first or date.min, last or date.min)
-    return as_of_join(sales, versions, "customer_id", "order_date", span)
+def _calendar_span(tables: Lineage) -> tuple[date, date]:
+    """The first and the last day on which a sale can be dated."""
+    ends = aggregate(tables["dim_date"], first="min(calendar_date)", last="max(calendar_date)")
+    first, last = ends.first()
+    return first or date.min, last or date.min

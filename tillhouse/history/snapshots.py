@@ -30,7 +30,8 @@ def apply_snapshot(
         table.replace(candidates, Partitioning.by_hash(snapshot.sparkSession, key))
         return True
 
-    standing = project(table.read().where("valid_to IS NULL"), key, _state=state, _from="valid_from")
+    open_versions = table.read().where("valid_to IS NULL")
+    standing = project(open_versions, key, _state=state, _from="valid_from")
     differs = f"_from IS NULL OR (_from < {now} AND _state IS DISTINCT FROM {state})"
     changed = candidates.join(standing, key, "left").where(differs).drop("_state", "_from")
 

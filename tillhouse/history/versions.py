@@ -98,10 +98,8 @@ class History:
         columns = {name: self._along(f"first({name})") for name in self.carried}
         for name in self.tracked:
             columns |= {f"current_{name}": name, f"previous_{name}": self._along(f"lag({name})")}
-        every = project(
-            self.versions(daily), self.feed.key, "is_current", **columns, effective_date="valid_from"
-        )
-        return current(every)
+        columns["effective_date"] = "valid_from"
+        return current(project(self.versions(daily), self.feed.key, "is_current", **columns))
 
 
 def current(versions: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def demand_forecast(
     """
     tables = Lineage(spark, source)
     origin = first_month.year * 12 + first_month.month - 1
-    lines = project(tables["sales_facts"], "*", month="year(order_date) * 12 + month(order_date) - 1")
+    month_number = "year(order_date) * 12 + month(order_date) - 1"
+    lines = project(tables["sales_facts"], "*", month=month_number)
     sold = aggregate(lines, "item_id", "month", units=UNITS)
     products = product_features(tables["dim_products"]).drop("unit_price")
     monthly = materialize(sold.join(products, "item_id"), "monthly-demand")
@@ -104,7 +105,8 @@ def _weighted(monthly: DataFrame, origin: int, decays: Sequence[float]) -> DataF
     aged = monthly.selectExpr(
         "*", f"{origin} - 1 - month AS age", f"stack({len(decays)}, {choices}) AS (decay, mass)"
     )
-    return project(aged, "*", weight=f"if(age % 12 < {LEVEL_MONTHS}, pow(decay, age % 12) / mass, 0)")
+    weight = f"if(age % 12 < {LEVEL_MONTHS}, pow(decay, age % 12) / mass, 0)"
+    return project(aged, "*", weight=weight)
 
 
 def _per_step(template: str) -> str:

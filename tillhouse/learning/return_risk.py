@@ -14,19 +14,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_literal
 from tillhouse.learning.features import product_features
 from tillhouse.models.lineage import Lineage
-from tillhouse.models.lines import LINE
+from tillhouse.models.lines import LINE, returns_by_line
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, project
 from tillhouse.sources.base import Source
 from tillhouse.storage.scratch import materialize
 
-# All known when a line is sold. Prices are banded so that lines fall into few profiles.
-FEATURES = {
-    "channel": "channel",
-    "family": "family",
-    "priced": "unit_price > 0",
-    "log_price": "round(log1p(greatest(unit_price, 0)), 1)",
-}
+# All of these are known at the time of the sale.
+FEATURES = ["channel", "family", "priced", "log_price"]
 HASHED_FEATURES = 4096
 
 
@@ -34,44 +29,53 @@ def return_risk_scores(
     spark: SparkSession, source: Source, score_from: date = date(2024, 7, 1)
 ) -> DataFrame:
     """Learn from the lines sold before ``score_from`` and score all later ones."""
-    lines = materialize(_labelled_lines(Lineage(spark, source)), "labelled-lines")
-    is_scored = f"order_date >= {date_literal(score_from)}"
-    scored = _scored(training=lines.where(f"NOT {is_scored}"), lines=lines.where(is_scored))
+    tables = Lineage(spark, source)
+    lines = materialize(_labelled_lines(tables), "labelled-lines")
+    products = product_features(tables["dim_products"])
+    is_recent = f"order_date >= {date_literal(score_from)}"
+
+    outcomes = aggregate(
+        lines.where(f"NOT {is_recent}"), "item_id", "channel", "was_returned", lines="count(*)"
+    )
+    examples = _with_features(outcomes.join(products, "item_id", "left"))
+    recent = _with_features(lookup(lines.where(is_recent), products, "item_id", "left"))
+    scored = _with_risk(recent, examples)
     return project(scored, *LINE, "order_date", "was_returned", return_probability="round(risk, 6)")
 
 
 def _labelled_lines(tables: Lineage) -> DataFrame:
-    """A row per sold line with its first date, its features and whether it came back."""
+    """A row per sold line with its first date and whether it came back."""
     sales = project(tables["channel_lines"], *LINE, "order_date", returned="false")
-    returns = tables["stg_channel_returns"].selectExpr(
-        "return_channel AS channel", "return_order_id AS order_id", "item_id", "true AS returned"
-    )
-    lines = aggregate(
+    returns = project(returns_by_line(tables["stg_channel_returns"]), *LINE, returned="true")
+    return aggregate(
         sales.unionByName(returns, allowMissingColumns=True),
         *LINE,
         order_date="min(order_date)",
         was_returned="bool_or(returned)",
     ).where("order_date IS NOT NULL")
-    described = lookup(lines, product_features(tables["dim_products"]), "item_id", "left")
-    known = described.fillna({"family": "", "unit_price": 0.0})
-    return project(known, "order_id", "item_id", "order_date", "was_returned", **FEATURES)
 
 
-def _scored(training: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``risk`` to lines.
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Complete the features. Prices are banded, so that lines fall into few profiles."""
+    known = rows.fillna({"family": "", "unit_price": 0.0})
+    band = "round(log1p(greatest(unit_price, 0)), 1)"
+    return project(known, "*", priced="unit_price > 0", log_price=band)
+
+
+def _with_risk(lines: DataFrame, examples: DataFrame) -> DataFrame:
+    """Fit the model to counted examples and add its ``risk`` to lines.
 
     The model is fitted on a weighted row per profile and outcome. That gives the same likelihood
     as the lines themselves, which are therefore read once and not in every step of the solver.
     """
-    labelled = project(training, *FEATURES, label="double(was_returned)")
-    profiles = materialize(aggregate(labelled, *labelled.columns, lines="count(*)"), "profiles")
-    seen = aggregate(
-        profiles, outcomes="count(DISTINCT label)", rate="(sum(label * lines) + 1) / (sum(lines) + 2)"
-    ).first()
-    if seen.outcomes < 2:
-        return lines.withColumn("risk", F.lit(seen.rate or 0.5))
+    labelled = project(examples, "*", label="double(was_returned)")
+    profiles = materialize(aggregate(labelled, *FEATURES, "label", lines="sum(lines)"), "profiles")
+    seen = dict(aggregate(profiles, "label", lines="sum(lines)").collect())
+    if len(seen) < 2:
+        # With one outcome or none there is nothing to tell apart, only a smoothed rate.
+        return lines.withColumn("risk", F.lit((seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)))
     stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
+        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="lines", regParam=0.001, maxIter=30, tol=1e-5),
     ]
     predicted = Pipeline(stages=stages).fit(profiles).transform(lines)

@@ -46,17 +46,22 @@ class StoreMonthMart:
     def apply(self, delivery: DataFrame) -> None:
         """Take in bronze store sales: new, late, re-sent and corrected lines in any order.
 
-        The mart is written before the lines. After a stop between the two, the same delivery
-        still shows the same changes; once both are written it shows none.
+        A delivery that stopped part way is simply applied again.
         """
         latest = latest_per_key(delivery, STORE_LINE, ["arrived_at"])
         incoming = project(latest.join(self._months, "date_id", "left"), *latest.columns, *MONTH)
-        if not self.lines.exists():
-            incoming = materialize(incoming, "first-delivery")
-            self.mart.replace(_totals(incoming))
+        if self.mart.exists():
+            self._upsert(incoming)
+        else:
             self.lines.replace(incoming, BY_SALES_MONTH)
-            return
+            self.mart.replace(_totals(self.lines.read()))
 
+    def _upsert(self, incoming: DataFrame) -> None:
+        """Write the mart before the lines.
+
+        After a stop between the two, the same delivery still shows the same changes; once both
+        are written it shows none.
+        """
         changes = materialize(self._winners(incoming), "changed-lines")
         months = changes.selectExpr(f"explode(array({BY_SALES_MONTH.expression}, old_month))")
         touched = {row[0] for row in months.dropna().distinct().collect()}

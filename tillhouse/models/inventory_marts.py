@@ -25,7 +25,7 @@ _STOCK_VALUE = from_cents(f"sum({value_cents('units', 'unit_price')})")
 def _stock_totals(counts: DataFrame, quantity: str, *keys: str) -> DataFrame:
     """Distinct ``items``, ``units`` and ``value`` per group, pricing each item only once."""
     per_item = aggregate(counts, *keys, "item_id", "unit_price", units=f"sum({quantity})")
-    return aggregate(per_item, *keys, items="count(item_id)", units="sum(units)", value=_STOCK_VALUE)
+    return aggregate(per_item, *keys, items="count(*)", units="sum(units)", value=_STOCK_VALUE)
 
 
 def mart_inventory_health(fct_inventory_balance: DataFrame) -> DataFrame:

@@ -92,13 +92,16 @@ def channel_lines(
     return dated_sales(stack([store, project(stg_direct_sales, *shared, "channel")]), dim_date)
 
 
+def returns_by_line(stg_channel_returns: DataFrame) -> DataFrame:
+    """All returns with the key of their sold line named as in the sales."""
+    names = {"return_channel": "channel", "return_order_id": "order_id"}
+    return stg_channel_returns.withColumnsRenamed(names)
+
+
 def return_lines(stg_channel_returns: DataFrame, dim_date: DataFrame) -> DataFrame:
     """All returns under the key of their sold line; the date is null if it is not known."""
-    returns = stg_channel_returns.withColumnsRenamed(
-        {"return_channel": "channel", "return_order_id": "order_id"}
-    )
     days = calendar(dim_date, "return_date", "return", key="return_date_id")
-    return returns.join(days, "return_date_id", "left")
+    return returns_by_line(stg_channel_returns).join(days, "return_date_id", "left")
 
 
 def sales_facts(store_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import fits_broadcast, lookup
 from tillhouse.operators.relational import aggregate, project
 from tillhouse.storage.scratch import materialize
 
@@ -21,19 +21,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     A neighbourhood is only ever aggregated, never gathered, so a hub costs no more than its
     links. Every pass starts from written tables, which keeps plans short and failures cheap.
     """
-    moves: list[DataFrame] = []
+    passes = []
     links = materialize(_distinct_links(links, "a", "b"), "links")
     while not links.isEmpty():
-        moves.append(materialize(_moves(links, seed=len(moves)), "moves"))
-        for end in ("a", "b"):
-            links = lookup(links, moves[-1].toDF(end, f"new_{end}"), end)
-        links = materialize(_distinct_links(links, "new_a", "new_b"), "links")
-
-    labels = (moves[0] if moves else links).toDF("node", "component")
-    for move in moves[1:]:
-        followed = lookup(labels, move.toDF("component", "onward"), "component", "left")
-        labels = project(followed, "node", component="coalesce(onward, component)")
-    return labels
+        moves = materialize(_moves(links, seed=len(passes)), "moves")
+        half_moved = lookup(links, moves.toDF("a", "new_a"), "a")
+        moved = lookup(half_moved, moves.toDF("b", "new_b"), "b", census=links)
+        links = materialize(_distinct_links(moved, "new_a", "new_b"), "links")
+        passes.append(moves)
+
+    # Labels are handed back from the last and smallest pass to the first.
+    labels = passes.pop() if passes else links
+    for moves in reversed(passes):
+        known = labels if fits_broadcast(labels) else materialize(labels, "labels")
+        followed = lookup(moves, known.toDF("target", "label"), "target", "left")
+        labels = project(followed, "node", label="coalesce(label, target)")
+    return labels.toDF("node", "component")
 
 
 def _distinct_links(links: DataFrame, one: str, other: str) -> DataFrame:

@@ -7,20 +7,26 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import date_literal, floor_div
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import project
 
 DAYS_PER_SLICE = 128
 
 
 def as_of_join(
-    facts: DataFrame, versions: DataFrame, key: str, day: str, span: tuple[date, date]
+    facts: DataFrame,
+    versions: DataFrame,
+    key: str,
+    day: str,
+    span: tuple[date, date],
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Each fact with the version of its key for which ``valid_from <= day < valid_to``.
 
     A join on the key alone would test every fact of a busy key against its whole history.
     Time is therefore cut into slices and the slice is joined on too, so a fact meets at most
-    ``DAYS_PER_SLICE`` versions and a hot key falls into many join groups. A version is repeated
-    for each slice that it covers within ``span``, which must hold the days of all facts.
+    ``DAYS_PER_SLICE`` versions. A version is repeated for each slice that it covers within
+    ``span``, which must hold the days of all facts. ``census`` is as for :func:`lookup`.
     """
 
     def slice_of(moment: str) -> str:
@@ -29,9 +35,9 @@ def as_of_join(
     first = f"greatest(valid_from, {date_literal(span[0])})"
     last = f"least(date_sub(valid_to, 1), {date_literal(span[1])})"
     slices = f"explode(sequence({slice_of(first)}, {slice_of(last)})) AS _slice"
-    return (
-        project(facts, "*", _slice=slice_of(day))
-        .join(versions.where(f"{first} <= {last}").selectExpr("*", slices), [key, "_slice"])
-        .where(f"valid_from <= {day} AND {day} < valid_to")
-        .drop("_slice")
-    )
+    sliced = versions.where(f"{first} <= {last}").selectExpr("*", slices)
+    most_slices = (span[1] - span[0]).days // DAYS_PER_SLICE + 2
+    placed = project(facts, "*", _slice=slice_of(day))
+    counted = placed if census is None else project(census, key, _slice=slice_of(day))
+    candidates = lookup(placed, sliced, [key, "_slice"], census=counted, repeats=most_slices)
+    return candidates.where(f"valid_from <= {day} AND {day} < valid_to").drop("_slice")

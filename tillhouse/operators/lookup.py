@@ -2,47 +2,83 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.relational import project, quoted
+
 # A key with at least this share of the fact is spread over many tasks. At most
 # 1 / HOT_SHARE keys are treated so, which bounds the dimension rows that get repeated.
 HOT_SHARE = 0.002
 
+# With too few salts, several would fall to the same task by chance.
+MIN_SALTS = 128
+
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(dimension: DataFrame, repeats: int = 1) -> bool:
+    """Whether a dimension's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark estimates a join as the product of its sides. A dimension's joins only add attributes
+    to its rows, so the total size of the tables that it reads is used where that is smaller.
+    Spark does not see rows multiplied by ``explode``; ``repeats`` is the most that there can be.
+    """
+    limit = dimension.sparkSession._jconf.autoBroadcastJoinThreshold() / repeats
 
+    def size(node) -> int:
+        return int(str(node.stats().sizeInBytes()))
 
-def lookup(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    plan = dimension._jdf.queryExecution().optimizedPlan()
+    if size(plan) <= limit:
+        return True
+    scans = plan.collectLeaves()
+    return sum(size(scans.apply(index)) for index in range(scans.size())) <= limit
+
+
+def lookup(
+    fact: DataFrame,
+    dimension: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+    repeats: int = 1,
+) -> DataFrame:
     """An inner or left join on ``key`` in which no task gets all the rows of a hot key.
 
-    A dimension that passes the size check is broadcast and the fact is not shuffled.
-    A larger one is joined by :func:`salted_join`.
+    A dimension that passes the size check is broadcast, and the fact is not shuffled. For a
+    larger one, a pass over the key columns finds the hot keys, and the join is salted for those.
+    If the fact is costly to compute, give the rows that it is made from as ``census``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is 'inner' or 'left', not {how!r}")
-    if fits_broadcast(dimension):
-        return fact.join(F.broadcast(dimension), key, how)
-    return salted_join(fact, dimension, key, how)
+    keys = [key] if isinstance(key, str) else list(key)
+    if fits_broadcast(dimension, repeats):
+        return fact.join(F.broadcast(dimension), keys, how)
+    is_hot = _hot_key_test(fact if census is None else census, keys)
+    return _salted_join(fact, dimension, keys, how, is_hot)
+
+
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A condition that holds for every frequent key, null included, and for few others."""
+    code = f"xxhash64({', '.join(map(quoted, keys))})"
+    frequent = project(rows, code=code).freqItems(["code"], HOT_SHARE).first()[0]
+    return f"{code} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
 
 
-def salted_join(fact: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    """A shuffle join that spreads hot keys and repeats only their dimension rows.
+def _salted_join(
+    fact: DataFrame, dimension: DataFrame, keys: list[str], how: str, is_hot: str
+) -> DataFrame:
+    """A shuffle join that spreads the facts of hot keys and repeats only their dimension rows.
 
-    One pass over the key column finds the hot keys. Their salt is the number of the partition
-    that a row comes from: unlike a hash of the row it separates identical copies, and unlike
-    a random number it is the same when a lost task runs again.
+    The salt is a hash of a row's first other columns, usually its own keys, and of the partition
+    that it comes from, which parts identical copies as far as they were apart in the input.
+    Unlike a random salt, it is the same when a lost task runs again.
     """
-    spread = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = fact.select(key).dropna().freqItems([key], HOT_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
-    salt = F.when(is_hot, F.spark_partition_id() % spread).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(is_hot, spread - 1).otherwise(0))
-    return (
-        fact.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    spread = max(MIN_SALTS, int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    traits = ["spark_partition_id()", *(quoted(c) for c in fact.columns if c not in keys)][:3]
+    salt = f"if({is_hot}, pmod(hash({', '.join(traits)}), {spread}), 0)"
+    salts = f"explode(sequence(0, if({is_hot}, {spread - 1}, 0))) AS _salt"
+    # Without the hint Spark might still broadcast the dimension, on its own lower estimate.
+    repeated = dimension.selectExpr("*", salts).hint("merge")
+    return project(fact, "*", _salt=salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from importlib.resources import files
 from pathlib import Path
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.relational import aggregate, project, quoted
 from tillhouse.plans.job_config import JobConfig
-from tillhouse.plans.layer_job import TableOutcome, count_and_report
 from tillhouse.sources.base import Source, Sources
 from tillhouse.sources.landing import open_sources
+from tillhouse.storage.outcomes import TableOutcome, count_and_report
 from tillhouse.storage.warehouse import Layer, Warehouse, WriteMode, or_scratch, without_stamps
 
 CONFIGS = files("tillhouse.plans") / "configs"
@@ -34,7 +35,7 @@ def refine(config: JobConfig, layer: Layer, below: DataFrame) -> DataFrame:
 def run_config(config: JobConfig, sources: Sources, warehouse: Warehouse) -> list[TableOutcome]:
     """Write the three tables, each only if it is absent, and report their row counts."""
 
-    def rows_of(layer: Layer, read_below) -> DataFrame:
+    def rows_of(layer: Layer, read_below: Callable[[], DataFrame]) -> DataFrame:
         return layer.stamp(refine(config, layer, read_below()))
 
     actions = {}

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models.lineage import Lineage
 from tillhouse.plans.layer_job import LayerJob
 from tillhouse.sources.base import Source
+from tillhouse.storage.outcomes import outcome_frame
 from tillhouse.storage.warehouse import Warehouse, or_scratch, without_stamps
 
 STORE_SALES = LayerJob(
@@ -40,6 +41,9 @@ OMNICHANNEL = LayerJob(
     ["omnichannel_sales_transactions", "returns_transactions"],
     ["mart_channel_monthly", "mart_returns_analysis"],
 )
+ALL_DOMAINS = LayerJob.combined(
+    STORE_SALES, STORE_SUMMARY, SUPPLY_CHAIN, CUSTOMER_PROMOTION, OMNICHANNEL
+)
 
 
 def store_sales_etl(
@@ -77,6 +81,14 @@ def omnichannel_etl(
     return _run(OMNICHANNEL, "mart_channel_monthly", spark, source, warehouse)
 
 
+def all_domains_etl(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Run every domain side by side, each shared table once, and count all layers' rows."""
+    outcomes = ALL_DOMAINS.run(Lineage(spark, source), or_scratch(spark, warehouse))
+    return outcome_frame(spark, outcomes)
+
+
 def _run(
     job: LayerJob, mart: str, spark: SparkSession, source: Source, warehouse: Warehouse | None
 ) -> DataFrame:

@@ -42,11 +42,17 @@ _WAREHOUSE = {
     },
 }
 
-WAREHOUSE_BUILD = "\nUNION ALL\n".join(
-    f"SELECT '{schema}' AS schema_name, '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
-    for schema, layer in _WAREHOUSE.items()
-    for name, rows in layer.items()
-)
+
+def _sizes(schemas: dict[str, dict[str, str]]) -> str:
+    return "\nUNION ALL\n".join(
+        f"""SELECT '{schema}' AS schema_name, '{name}' AS table_name, count(*) AS row_count
+            FROM ({rows})"""
+        for schema, layer in schemas.items()
+        for name, rows in layer.items()
+    )
+
+
+WAREHOUSE_BUILD = _sizes(_WAREHOUSE)
 
 STORE_SALES_ETL = f"""
 SELECT d_year AS sales_year, d_moy AS sales_month, store_id, store_name, store_state,
@@ -94,3 +100,41 @@ SELECT count(*) AS return_lines, count(DISTINCT rt_item_sk) AS distinct_items,
        sum(ifnull(rt_return_quantity, 0))::BIGINT AS returned_units,
        sum(rt_return_amount)::DOUBLE AS refunded_amount
 FROM channel_returns WHERE rt_channel IN ('Web', 'Catalog') AND rt_return_amount >= 0"""
+
+_DOMAIN_TABLES = {
+    "retail_bronze": {
+        "store_sales_raw": "FROM store_sales",
+        "raw_transactions": "FROM store_sales",
+        "web_sales_raw": "FROM direct_sales WHERE ds_channel != 'Catalog'",
+        "catalog_sales_raw": "FROM direct_sales WHERE ds_channel = 'Catalog'",
+        "store_returns_raw": "FROM channel_returns WHERE rt_channel = 'Store'",
+        "return_reason_raw": "FROM reason",
+        "warehouse_raw": "FROM facility WHERE f_kind = 'warehouse'",
+        "inventory_raw": "FROM inventory",
+        "promotion_raw": "FROM promotion",
+        "customer_raw": "FROM customer_master",
+        "customer_demographics_raw": "FROM customer_demographics",
+    },
+    "retail_silver": {
+        "dim_warehouse": "FROM facility WHERE f_kind = 'warehouse'",
+        "dim_promotion": tables.DIM_PROMOTION,
+        "dim_customer_360": tables.DIM_CUSTOMER_360,
+        "sales_transactions": tables.SALES_TRANSACTIONS,
+        "clean_transactions": tables.CLEAN_TRANSACTIONS,
+        "omnichannel_sales_transactions": tables.OMNICHANNEL_SALES_TRANSACTIONS,
+        "returns_transactions": tables.RETURNS_TRANSACTIONS,
+        "inventory_snapshot": tables.INVENTORY_SNAPSHOT,
+    },
+    "retail_gold": {
+        "mart_monthly_store_performance": STORE_SALES_ETL,
+        "store_performance_daily": STORE_SUMMARY_ETL,
+        "mart_inventory_turnover": SUPPLY_CHAIN_ETL,
+        "mart_warehouse_utilization": tables.MART_WAREHOUSE_UTILIZATION,
+        "mart_customer_demographics": CUSTOMER_PROMOTION_ETL,
+        "mart_channel_monthly": OMNICHANNEL_ETL,
+        "mart_returns_analysis": tables.MART_RETURNS_ANALYSIS,
+    },
+}
+
+ALL_DOMAINS_ETL = f"""
+SELECT schema_name, table_name, 'created' AS action, row_count FROM ({_sizes(_DOMAIN_TABLES)})"""

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.views import publish_views
 from tillhouse.models.bronze import WAREHOUSE_EXTRACTS
 from tillhouse.models.lineage import Lineage
-from tillhouse.plans.layer_job import LayerJob, outcome_frame
+from tillhouse.plans.layer_job import LayerJob
 from tillhouse.quality.checks import require_passed, run_checks
 from tillhouse.quality.suites import WAREHOUSE_CHECKS
 from tillhouse.sources.base import Source
+from tillhouse.storage.outcomes import outcome_frame
 from tillhouse.storage.warehouse import STAGING, Warehouse, or_scratch
 
 WAREHOUSE = LayerJob(
@@ -40,9 +42,13 @@ def warehouse_build(
 ) -> DataFrame:
     """Replace every bronze, silver and gold table of a target, test them and list their sizes.
 
-    Each layer is built from the stored one below it. A failed write or check raises.
+    Each layer is built from the stored one below it. A failed write or check raises. The
+    catalog also gets the views of single channels and the analysts' sales view.
     """
+    warehouse = or_scratch(spark, warehouse)
     tables = Lineage(spark, source)
-    outcomes = WAREHOUSE.run(tables, or_scratch(spark, warehouse), target)
+    outcomes = WAREHOUSE.run(tables, warehouse, target)
+    if warehouse.in_catalog:
+        publish_views(warehouse, [(table.schema_name, table.table_name) for table in outcomes])
     require_passed(run_checks(tables, WAREHOUSE_CHECKS))
     return outcome_frame(spark, outcomes).drop("action")

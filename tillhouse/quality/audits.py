@@ -1,13 +1,15 @@
-"""Audits that set tables against each other: rejected rows, returns and mart totals."""
+"""Audits that set tables against each other: rejected rows, returns, mart totals and lateness."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import exact_sum
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import LINE, MONTH, with_default_keys
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ranking import summarize_counts
 from tillhouse.operators.relational import aggregate, project, row_counts, stack
 from tillhouse.quality.checks import QualityFailure
 from tillhouse.sources.base import Source
@@ -120,3 +122,36 @@ def reconcile_mart_revenue(spark: SparkSession, source: Source) -> DataFrame:
         anonymous_revenue=revenue("NOT buyer_known AND anonymous"),
         unknown_customer_revenue=revenue("NOT buyer_known AND NOT anonymous"),
     )
+
+
+def audit_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure per raw fact how many days after their business date its rows arrive.
+
+    This tells how long a month has to stay open before its figures can be trusted. Rows without
+    a date in the calendar are counted but not measured.
+    """
+    tables = Lineage(spark, source)
+    date_keys = {
+        "store_sales": "date_id",
+        "direct_sales": "date_id",
+        "channel_returns": "return_date_id",
+        "inventory": "date_id",
+    }
+    arrivals = stack(
+        project(tables[f"stg_{name}"], "arrived_at", table_name=f"'{name}'", date_id=key)
+        for name, key in date_keys.items()
+    )
+    lags = project(
+        arrivals.join(tables["dim_date"], "date_id", "left"),
+        "table_name",
+        lag_days=f"datediff({utc_day('arrived_at')}, calendar_date)",
+    )
+    return project(
+        summarize_counts(lags, ["table_name"], "lag_days", weight="1"),
+        "table_name",
+        row_count="total",
+        dated_rows="measured",
+        mean_lag_days="mean",
+        median_lag_days="median",
+        max_lag_days="maximum",
+    )

@@ -143,3 +143,18 @@ FROM {DATED_STORE_SALES}
 LEFT JOIN item ON i_item_sk = ss_item_sk
 LEFT JOIN customer_master ON c_customer_sk = ifnull(ss_customer_sk, 0)
 GROUP BY ALL"""
+
+AUDIT_ARRIVAL_LAG = _ALL.join(
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count, count(days) AS dated_rows,
+               avg(days) AS mean_lag_days, median(days) AS median_lag_days,
+               max(days)::INT AS max_lag_days
+        FROM (SELECT make_timestamp(epoch_us({arrival}))::DATE - d_date AS days
+              FROM {table} LEFT JOIN date_dim ON d_date_sk = {key})
+        HAVING count(*) > 0"""
+    for table, key, arrival in (
+        ("store_sales", "ss_sold_date_sk", "ss_arrived_at"),
+        ("direct_sales", "ds_sold_date_sk", "ds_arrived_at"),
+        ("channel_returns", "rt_returned_date_sk", "rt_arrived_at"),
+        ("inventory", "inv_date_sk", "inv_arrived_at"),
+    )
+)

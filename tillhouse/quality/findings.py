@@ -15,8 +15,8 @@ def unaccepted_values(tables: Tables, checks: Sequence[AcceptedValues]) -> DataF
 
     def cells(table: str, group: Sequence[AcceptedValues]) -> DataFrame:
         suspects = tables[table].where(" OR ".join(check.violation for check in group))
-        found = [f"{text_literal(c.column)}, if({c.violation}, {quoted(c.column)}, NULL)" for c in group]
-        return _unpivoted(suspects, table, found, "column_name, bad_value").dropna()
+        found = [(c.column, f"if({c.violation}, {quoted(c.column)}, NULL)") for c in group]
+        return _unpivoted(suspects, table, found, "bad_value").dropna()
 
     bad = stack(cells(table, group) for table, group in by_table(checks).items())
     return aggregate(bad, *bad.columns, occurrences="count(*)")
@@ -32,10 +32,10 @@ def orphan_keys(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
 
     def cells(table: str, group: Sequence[Relationship]) -> DataFrame:
         found = [
-            f"{text_literal(c.column)}, {quoted(c.column)}, {parents.index((c.parent, c.parent_key))}"
+            (c.column, f"{quoted(c.column)}, {parents.index((c.parent, c.parent_key))}")
             for c in group
         ]
-        return _unpivoted(tables[table], table, found, "column_name, orphan_key, parent").dropna()
+        return _unpivoted(tables[table], table, found, "orphan_key, parent").dropna()
 
     known = stack(
         project(tables[name], orphan_key=quoted(key), parent=str(number))
@@ -57,8 +57,12 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return per_key.where("occurrences > 1")
 
 
-def _unpivoted(rows: DataFrame, table: str, cells: Sequence[str], names: str) -> DataFrame:
+def _unpivoted(
+    rows: DataFrame, table: str, cells: Sequence[tuple[str, str]], names: str
+) -> DataFrame:
+    """A row for each input row and each (column name, SQL for the values called ``names``)."""
+    values = ", ".join(f"{text_literal(column)}, {sql}" for column, sql in cells)
     return rows.selectExpr(
         f"{text_literal(table)} AS table_name",
-        f"stack({len(cells)}, {', '.join(cells)}) AS ({names})",
+        f"stack({len(cells)}, {values}) AS (column_name, {names})",
     )

@@ -18,6 +18,7 @@ DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -38,9 +39,14 @@ def read_csv(
     """
     # Spark reads any field equal to nullValue as null, even a quoted one, so no text may equal it.
     nulls = {"nullValue": uuid4().hex, "emptyValue": ""}
-    checks = {"mode": "PERMISSIVE", "enforceSchema": "false", "columnNameOfCorruptRecord": RAW_RECORD}
-    reader = spark.read.options(**{**DIALECT, **nulls, **checks, **(options or {})})
-    return reader.schema(f"{schema}, {RAW_RECORD} STRING").csv(path)
+    reader = spark.read.options(**{**DIALECT, **nulls, **(options or {})})
+    return reader.csv(
+        path,
+        schema=f"{schema}, {RAW_RECORD} STRING",
+        mode="PERMISSIVE",
+        columnNameOfCorruptRecord=RAW_RECORD,
+        enforceSchema=False,
+    )
 
 
 def load_csv(

@@ -12,9 +12,10 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._files.makeQualified(given).toString().rstrip("/")
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

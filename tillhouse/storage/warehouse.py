@@ -106,10 +106,11 @@ class Warehouse:
         """
         table = self.table(schema, name)
         pointer = table.pointer()
-        if pointer.folders:
-            files = f"{table.path}/{{{','.join(pointer.folders)}}}"
-            evolved = str(len(pointer.folders) > 1).lower()
-            query = f"SELECT * FROM parquet.`{files}` WITH ('mergeSchema' = '{evolved}')"
+        folders = ",".join(pointer.folders)
+        if len(pointer.folders) == 1:
+            query = f"SELECT * FROM parquet.`{table.path}/{folders}`"
+        elif folders:
+            query = f"SELECT * FROM parquet.`{table.path}/{{{folders}}}` WITH (mergeSchema = true)"
         else:
             query = f"SELECT inline(CAST(array() AS ARRAY<{pointer.schema.simpleString()}>))"
         self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")

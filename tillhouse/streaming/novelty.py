@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.relational import aggregate, project
+from tillhouse.operators.relational import aggregate, project, quoted
+
+
+def fingerprint(columns: Sequence[str]) -> str:
+    """A 64-bit hash that tells apart the few rows of one key. Where the nulls are counts too."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in map(quoted, columns))})"
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -14,8 +21,8 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     which reduces copies before the shuffle, and keeps per row the time of its first batch. A
     batch has one time, and keeps it when it is run again.
 
-    A copy may come at any distance, so the state holds every distinct row. It is spread over
-    the executors' disks, and a batch looks up only its own rows.
+    A copy may come at any distance, so the state holds every distinct row: pass narrow keys
+    only. It is spread over the executors' disks, and a batch looks up only its own rows.
     """
     timed = project(stream, "*", _batch_time="current_timestamp()")
     sightings = aggregate(timed, *stream.columns, _first_time="min(_batch_time)")

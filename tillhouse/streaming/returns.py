@@ -116,8 +116,8 @@ def pair_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
     slice of time, so that a line's returns and sales of different seasons never meet.
     """
     line = list(STORE_LINE)
-    earliest = f"unix_micros(sale_arrived_at) - {SALE_AFTER.days * MICROS_PER_DAY}L"
-    latest = f"unix_micros(sale_arrived_at) + {SALE_BEFORE.days * MICROS_PER_DAY}L"
+    earliest = f"unix_micros(return_arrived_at) - {SALE_BEFORE.days * MICROS_PER_DAY}L"
+    latest = f"unix_micros(return_arrived_at) + {SALE_AFTER.days * MICROS_PER_DAY}L"
 
     def slice_of(micros: str) -> str:
         return floor_div(f"({micros})", REACH.days * MICROS_PER_DAY)
@@ -128,15 +128,22 @@ def pair_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
         return_arrived_at="arrived_at",
         return_quantity="quantity",
         return_amount="amount",
-        _slice=slice_of("unix_micros(arrived_at)"),
     )
     sold = project(
-        sales, *line, sale_arrived_at="arrived_at", sold_quantity="quantity", net_paid="amount"
-    ).selectExpr("*", f"explode(array({slice_of(earliest)}, {slice_of(latest)})) AS _slice")
-    in_time = f"unix_micros(return_arrived_at) BETWEEN {earliest} AND {latest}"
-    pairs = materialize(came_back.join(sold, [*line, "_slice"]).where(in_time), "return-pairs")
+        sales,
+        *line,
+        sale_arrived_at="arrived_at",
+        sold_quantity="quantity",
+        net_paid="amount",
+        _slice=slice_of("unix_micros(arrived_at)"),
+    )
+    # A return's window is exactly one slice long, so it always lies in two different slices.
+    slices = f"explode(array({slice_of(earliest)}, {slice_of(latest)})) AS _slice"
+    candidates = came_back.selectExpr("*", slices).join(sold, [*line, "_slice"]).drop("_slice")
+    in_time = f"unix_micros(sale_arrived_at) BETWEEN {earliest} AND {latest}"
+    pairs = materialize(candidates.where(in_time), "return-pairs")
 
     moment = [*line, "return_arrived_at"]
     alone = came_back.join(project(pairs, *moment).distinct(), moment, "left_anti")
-    every = pairs.unionByName(alone, allowMissingColumns=True).drop("_slice")
+    every = pairs.unionByName(alone, allowMissingColumns=True)
     return project(every, "*", matched="sale_arrived_at IS NOT NULL")

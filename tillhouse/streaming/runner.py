@@ -16,8 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.storage.warehouse import Warehouse
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept in RocksDB, off the heap. A batch saves only its own changes to it, and skips the
+# extra lookup per key that counting the state's rows for the progress report would take.
+_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -60,12 +68,10 @@ def _start(flow: Flow, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started here keep state in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(STATE_STORE, None):
+    """Give streams started here the state settings that the session has not chosen itself."""
+    with ExitStack() as changed:
+        for name, value in STATE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                changed.callback(spark.conf.unset, name)
         yield
-        return
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import exact_sum
@@ -17,9 +19,9 @@ from tillhouse.models.lines import (
 )
 from tillhouse.operators.relational import aggregate, project, stack
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.storage.table import WHOLE_TABLE
+from tillhouse.storage.table import WHOLE_TABLE, Partitioning
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch, without_stamps
-from tillhouse.streaming.novelty import drain, first_sightings
+from tillhouse.streaming.novelty import drain, fingerprint, first_sightings
 from tillhouse.streaming.runner import CATCH_UP, Flow, Pace, run_flows
 
 
@@ -28,33 +30,41 @@ def stream_sales_to_silver(
 ) -> DataFrame:
     """Land every store sales row in bronze and pass each valid line to silver once.
 
-    Rows that differ only in arrival time are one line. A correction differs in more, and stays.
+    Rows that differ only in arrival time are one line; a correction differs in more, and stays.
+    A copy may come at any distance, so streaming state would grow into a second copy of the
+    fact. Silver keeps a fingerprint of each line instead, and a batch is checked against the
+    keys and fingerprints of just the months that its sales are dated in.
     """
     warehouse = or_scratch(spark, warehouse)
     landed = warehouse.table(Layer.BRONZE, "streamed_store_sales")
     silver = warehouse.table(Layer.SILVER, "streamed_sales_lines")
     static = Lineage(spark, source)
+    identity = [*STORE_LINE, "_fingerprint"]
 
-    files = LandingFolder(spark, source).stream("store_sales", pace.files_per_batch)
-    arriving = bronze.STORE_SALES(files)
-    new_lines = dated_sales(first_sightings(arriving.drop("arrived_at")), static["dim_date"])
-    parties = ("customer_id", "store_id")
-    located = with_default_keys(with_store(new_lines, static["dim_stores"]), *parties)
-    columns = (*STORE_LINE, *parties, "store_name", "order_date", *MEASURES)
-    lines = Layer.SILVER.stamp(project(located, *columns))
+    def distinct_lines(batch: DataFrame) -> DataFrame:
+        content = batch.drop("arrived_at").distinct()
+        marked = project(content, "*", _fingerprint=fingerprint(content.columns))
+        located = with_store(dated_sales(marked, static["dim_date"]), static["dim_stores"])
+        parties = ("customer_id", "store_id")
+        columns = (*STORE_LINE, *parties, "store_name", "order_date", *MEASURES, "_fingerprint")
+        return Layer.SILVER.stamp(project(with_default_keys(located, *parties), *columns))
 
     def to_silver(batch: DataFrame, number: int) -> None:
-        if not silver.append(batch, number):
-            drain(batch)
+        months = silver.partitions_of(dated_sales(batch, static["dim_date"]))
+        # The semi-join lets a small batch be broadcast, so that silver is scanned, not shuffled.
+        rivals = project(silver.read(months), *identity).join(batch, list(STORE_LINE), "left_semi")
+        silver.append(distinct_lines(batch).join(rivals, identity, "left_anti"), number)
 
-    silver.create(lines.schema)
+    files = LandingFolder(spark, source).stream("store_sales", pace.files_per_batch)
+    arriving = bronze.STORE_SALES(files)
+    silver.create(distinct_lines(arriving).schema, Partitioning.by_month("order_date"))
     run_flows(
         warehouse,
         pace,
-        Flow("sales_to_silver", lines, to_silver),
-        Flow("sales_to_bronze", arriving, lambda batch, n: append_delivery(landed, batch, n)),
+        Flow("sales_to_silver", arriving, to_silver),
+        Flow("sales_to_bronze", arriving, partial(append_delivery, landed)),
     )
-    return without_stamps(silver.read())
+    return without_stamps(silver.read()).drop("_fingerprint")
 
 
 def stream_channel_daily_kpis(
