@@ -78,8 +78,8 @@ def test_an_incremental_run_keeps_the_files_of_quiet_periods(spark, warehouse, t
         (900, 1, 1, None, utc(2024, 6, 1)),
     ]
     source = write_tables(tmp_path / "raw", inventory=counts)
-    first = incremental.load_incremental(spark, source, warehouse, [utc(2024, 1, 1)])
-    second = incremental.load_incremental(spark, source, warehouse, [utc(2025, 1, 1)], first_run=2)
+    first = incremental.load_incremental(spark, source, warehouse, [utc(2024, 1, 1)], full_runs=0)
+    second = incremental.load_incremental(spark, source, warehouse, cutoffs=[], first_run=2)
     assert set(bag(second.drop("arrived_at"))) == {(0, 1, 1, 10, 1), (900, 1, 1, None, 2)}
     assert len(set(first.inputFiles()) & set(second.inputFiles())) == 1
 

@@ -84,7 +84,7 @@ def publish_sales_view(spark: SparkSession, bronze: str, gold: str) -> None:
 def sales_by_day_type(spark: SparkSession, source: Source) -> DataFrame:
     """Compare weekdays, weekends and holidays by the measures of the sales view."""
     kind = ("is_weekend", "is_holiday")
-    amounts = ("gross_revenue", "net_revenue", "net_profit")
+    amounts = ("net_revenue", "net_profit")
     lines = project(
         _measured_lines(Lineage(spark, source)),
         "sales_date",
@@ -94,13 +94,14 @@ def sales_by_day_type(spark: SparkSession, source: Source) -> DataFrame:
         is_holiday="is_holiday = 'Y'",
     )
     # Two distinct counts repeat their input, so lines are first reduced to a row per order.
-    units = {"quantity_sold": "sum(quantity_sold)"}
-    in_cents = {name: sum_cents(name) for name in amounts}
+    totals = {"units": "sum(quantity_sold)", "gross": "sum(gross_revenue)"}
+    totals |= {name: sum_cents(name) for name in amounts}
     return aggregate(
-        aggregate(lines, *kind, "sales_date", "order_id", **units, **in_cents),
+        aggregate(lines, *kind, "sales_date", "order_id", **totals),
         *kind,
         sales_days="count(DISTINCT sales_date)",
         total_orders=ORDERS,
-        **units,
+        quantity_sold="sum(units)",
+        gross_revenue="double(sum(gross))",
         **{name: from_cents(f"sum({name})") for name in amounts},
     )

@@ -27,7 +27,7 @@ def instant_literal(instant: datetime) -> str:
 
 def floor_div(number: str, step: int) -> str:
     """Integer division toward minus infinity, so that steps are even on both sides of zero."""
-    return f"(({number} - pmod({number}, {step}L)) DIV {step}L)"
+    return f"((({number}) - pmod({number}, {step}L)) DIV {step}L)"
 
 
 def utc_day(instant: str) -> str:
@@ -36,6 +36,11 @@ def utc_day(instant: str) -> str:
     return f"date_from_unix_date(CAST({days} AS INT))"
 
 
+def month_number(day: str) -> str:
+    """The calendar month of a DATE as a number that sorts by time, such as 202304."""
+    return f"(year({day}) * 100 + month({day}))"
+
+
 def month_label(year: str, month: str) -> str:
     """A year and a month as text that sorts by time, such as ``2023-04``."""
     return f"format_string('%d-%02d', {year}, {month})"

@@ -78,7 +78,8 @@ def _forecasts(monthly: DataFrame, start: int, origin: int, decays: Sequence[flo
         actuals=_per_step("sum(if(age = -1 - {step}, units, 0))"),
     )
     lifts = materialize(_family_lifts(monthly, start, origin, decays), "seasonal-lifts")
-    steps = lookup(levels.where("oldest >= 0"), lifts, "family").where("lift_decay = decay")
+    lifted = lookup(levels.where("oldest >= 0"), lifts, "family", census=monthly)
+    steps = lifted.where("lift_decay = decay")
     return project(
         steps.selectExpr("*", "posexplode(actuals) AS (step, actual)"),
         "*",

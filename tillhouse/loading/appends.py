@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import midnight_utc, periods_between
 from tillhouse.models import bronze
+from tillhouse.models.lines import STORE_LINE
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.relational import project
 from tillhouse.sources.base import Source
@@ -16,7 +17,6 @@ from tillhouse.sources.landing import open_sources
 from tillhouse.storage.table import Table
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch, without_stamps
 
-STORE_LINE = ("order_id", "item_id")
 DELIVERY_CUTOFFS = (midnight_utc(2023, 1, 1), midnight_utc(2024, 1, 1))
 
 
@@ -44,7 +44,7 @@ def append_bronze(
     """Append store sales to bronze in deliveries cut by arrival time, untouched but renamed.
 
     The deliveries are numbered from 1. One that is listed again in ``batches``, as the last
-    is when a stopped load restarts, adds nothing.
+    is when a stopped load restarts, adds nothing, so list a delivery only once it is complete.
     """
     table = or_scratch(spark, warehouse).table(Layer.BRONZE, "store_sales_deliveries")
     raw = open_sources(spark, source).read("store_sales")

@@ -22,8 +22,7 @@ COUNT_KEY = ("date_id", "item_id", "warehouse_id")
 # ones only. The modulus bounds the number of partitions whatever keys are delivered.
 BY_DATE_KEY = Partitioning("part_quarter", "pmod(date_id DIV 91, 256)")
 
-END_OF_TIME = midnight_utc(9999, 12, 31)
-RUN_TIMES = (midnight_utc(2024, 1, 1), midnight_utc(2024, 12, 1), END_OF_TIME, END_OF_TIME)
+RUN_CUTOFFS = (midnight_utc(2024, 1, 1), midnight_utc(2024, 12, 1))
 
 
 def load_new_rows(
@@ -57,17 +56,21 @@ def load_incremental(
     spark: SparkSession,
     source: Source,
     warehouse: Warehouse | None = None,
-    run_times: Sequence[datetime] = RUN_TIMES,
+    cutoffs: Sequence[datetime] = RUN_CUTOFFS,
+    full_runs: int = 2,
     first_run: int = 1,
 ) -> DataFrame:
     """Load stock counts run by run, inserting new counts and replacing recounted ones.
 
-    Each run sees what arrived before its time and marks the rows it loads with its number.
+    There is a run for each of ``cutoffs``, which sees only what arrived before it and so keeps
+    a backfill in steps, and then ``full_runs`` that see everything. Each run marks the rows that
+    it loads with its number.
     """
     table = or_scratch(spark, warehouse).table(Layer.SILVER, "stock_counts")
-    counts = bronze.INVENTORY(open_sources(spark, source).read("inventory"))
-    for run, time in enumerate(run_times, start=first_run):
-        visible = counts.where(f"arrived_at < {instant_literal(time)}")
-        marked = project(visible, "*", loaded_in_run=str(run))
+    sources = open_sources(spark, source)
+    views = [*(f"arrived_at < {instant_literal(c)}" for c in cutoffs), *["true"] * full_runs]
+    for run, visible in enumerate(views, start=first_run):
+        counts = bronze.INVENTORY(sources.read("inventory")).where(visible)
+        marked = project(counts, "*", loaded_in_run=str(run))
         load_new_rows(table, marked, COUNT_KEY, "arrived_at", BY_DATE_KEY)
     return table.read()

@@ -12,7 +12,7 @@ from tillhouse.models.lines import MEASURES
 from tillhouse.models.measures import ORDERS, REVENUE
 from tillhouse.operators.relational import aggregate, project
 from tillhouse.sources.base import Source
-from tillhouse.storage.table import Partitioning, Table, month_range
+from tillhouse.storage.table import Partitioning, Table
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch
 
 
@@ -22,7 +22,8 @@ def read_date_range(table: Table, day: str, start: date, end: date) -> DataFrame
     If the table is partitioned by the month of ``day``, only the overlapping months are read.
     """
     by_month = table.pointer().partitioning == Partitioning.by_month(day)
-    rows = table.read(month_range(start, end - timedelta(days=1)) if by_month else None)
+    first, last = (edge.year * 100 + edge.month for edge in (start, end - timedelta(days=1)))
+    rows = table.read(range(first, last + 1) if by_month else None)
     return rows.where(f"{day} >= {date_literal(start)} AND {day} < {date_literal(end)}")
 
 

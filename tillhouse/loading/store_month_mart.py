@@ -12,12 +12,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import midnight_utc, periods_between
-from tillhouse.loading.appends import STORE_LINE
 from tillhouse.models import bronze, defaults
 from tillhouse.models.lineage import Lineage
-from tillhouse.models.lines import MONTH, VALID_SALE, calendar, valid_sales, with_default_keys
+from tillhouse.models.lines import (
+    MONTH,
+    STORE_LINE,
+    VALID_SALE,
+    calendar,
+    valid_sales,
+    with_default_keys,
+)
 from tillhouse.models.measures import SALES_TOTALS
 from tillhouse.operators.latest import latest_per_key, precedence
+from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, project, stack, upsert
 from tillhouse.sources.base import Source
 from tillhouse.storage.scratch import materialize
@@ -89,7 +96,7 @@ class StoreMonthMart:
 
     def _recount(self, groups: DataFrame, lines: DataFrame) -> None:
         """Replace ``groups`` in the mart by their totals in ``lines``; an empty one goes."""
-        fresh = _totals(with_default_keys(lines, "store_id").join(groups, GROUP, "left_semi"))
+        fresh = _totals(lookup(with_default_keys(lines, "store_id"), groups, GROUP))
         self.mart.rewrite(
             {WHOLE_TABLE}, lambda stored: stack([fresh, stored.join(groups, GROUP, "left_anti")])
         )
@@ -104,7 +111,7 @@ def _affected_groups(changes: DataFrame) -> DataFrame:
     """The groups that lines have joined, left or changed in. A mere re-send affects none."""
     moved = changes.where(f"old_contribution IS DISTINCT FROM {_CONTRIBUTION}")
     sides = moved.selectExpr(f"inline(array(old_contribution, {_CONTRIBUTION}))")
-    return project(sides, *GROUP).dropna().distinct()
+    return materialize(project(sides, *GROUP).dropna().distinct(), "affected-groups")
 
 
 def upsert_mart(

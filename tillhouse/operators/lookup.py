@@ -59,6 +59,12 @@ def lookup(
     return _salted_join(fact, dimension, keys, how, is_hot)
 
 
+def unmatched(fact: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The facts whose key is not among the distinct ``keys``: an anti-join by :func:`lookup`."""
+    marked = lookup(fact, project(keys, *key, _found="true"), key, "left")
+    return marked.where("_found IS NULL").drop("_found")
+
+
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
     """A condition that holds for every frequent key, null included, and for few others."""
     code = f"xxhash64({', '.join(map(quoted, keys))})"

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A build or a stream has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 CONCURRENT_JOBS = 8

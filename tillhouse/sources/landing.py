@@ -73,7 +73,7 @@ class StoredTables(Sources):
 
 def open_sources(spark: SparkSession, source: Source) -> Sources:
     """The raw tables in a folder, in the landing layout or the TPC-DS one, or those given."""
-    if not isinstance(source, str):
+    if isinstance(source, Sources):
         return source
     landing = LandingFolder(spark, source)
     return TpcdsFolder(spark, source) if landing.has("web_sales") else landing

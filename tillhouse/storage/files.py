@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._hadoop_path(path)
+        given = self._hadoop_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(given).toString().rstrip("/")
 

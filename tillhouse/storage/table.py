@@ -11,13 +11,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import month_number
 from tillhouse.operators.relational import project, quoted
 from tillhouse.storage.files import Folder
 
@@ -34,7 +34,7 @@ class Partitioning(NamedTuple):
     @classmethod
     def by_month(cls, day: str) -> Partitioning:
         """A partition per calendar month, such as 202306; undated rows go to 0."""
-        return cls("part_month", f"coalesce(year({day}) * 100 + month({day}), 0)")
+        return cls("part_month", f"coalesce({month_number(day)}, 0)")
 
     @classmethod
     def by_hash(cls, spark: SparkSession, *key: str, buckets: int | None = None) -> Partitioning:
@@ -43,11 +43,6 @@ class Partitioning(NamedTuple):
         return cls("part_bucket", f"pmod(xxhash64({', '.join(map(quoted, key))}), {count})")
 
 
-def month_range(first: date, last: date) -> range:
-    """The partitions of a table stored by month that hold the days ``first`` to ``last``."""
-    return range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
-
-
 @dataclass(frozen=True)
 class Pointer:
     """What a table consists of after a finished write."""

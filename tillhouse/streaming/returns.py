@@ -7,24 +7,25 @@ and each batch pairs again just the lines that it names, within reach of its arr
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import EPOCH, MICROS_PER_DAY, floor_div, instant_literal, utc_day
-from tillhouse.loading.appends import STORE_LINE, append_delivery, as_delivery
+from tillhouse.functions.dates import MICROS_PER_DAY, floor_div, month_number, utc_day
+from tillhouse.loading.appends import append_delivery, as_delivery
+from tillhouse.models import bronze
+from tillhouse.models.lines import STORE_LINE, returns_by_line
+from tillhouse.operators.lookup import lookup, unmatched
 from tillhouse.operators.relational import aggregate, project, stack
 from tillhouse.session import side_by_side
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Partitioning, Table, month_range
+from tillhouse.storage.table import Partitioning, Table
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch
 from tillhouse.streaming.runner import CATCH_UP, Flow, Pace, run_flows
 
-# How long before and after a return its sale may arrive, both ends included.
-SALE_BEFORE = timedelta(days=90)
-SALE_AFTER = timedelta(days=30)
+# How long before and after a return its sale may arrive, in microseconds, both ends included.
+SALE_BEFORE = 90 * MICROS_PER_DAY
+SALE_AFTER = 30 * MICROS_PER_DAY
 REACH = SALE_BEFORE + SALE_AFTER
 
 MATCH_COLUMNS = """
@@ -62,88 +63,89 @@ def stream_match_returns(
 
 def _till_events(landing: LandingFolder, pace: Pace) -> DataFrame:
     """Store sales and store returns as one stream."""
-    sales = landing.stream("store_sales", pace.files_per_batch).selectExpr(
-        "ss_ticket_number", "ss_item_sk", "ss_arrived_at", "ss_quantity", "ss_net_paid", "false"
-    )
-    all_returns = landing.stream("channel_returns", pace.files_per_batch)
-    returns = all_returns.where("rt_channel = 'Store'").selectExpr(
-        "rt_order_number",
-        "rt_item_sk",
-        "rt_arrived_at",
-        "rt_return_quantity",
-        "rt_return_amount",
-        "true",
+
+    def events(rows: DataFrame, **measures: str) -> DataFrame:
+        return project(rows, *STORE_LINE, "arrived_at", **measures)
+
+    sales = bronze.STORE_SALES(landing.stream("store_sales", pace.files_per_batch))
+    returns = bronze.RETURNS(landing.stream("channel_returns", pace.files_per_batch))
+    at_till = returns_by_line(returns).where("channel = 'Store'")
+    return stack(
+        [
+            events(sales, quantity="raw_quantity", amount="raw_net_paid", is_return="false"),
+            events(at_till, quantity="return_quantity", amount="return_amount", is_return="true"),
+        ]
     )
-    columns = (*STORE_LINE, "arrived_at", "quantity", "amount", "is_return")
-    return stack(side.toDF(*columns) for side in (sales, returns))
 
 
 def _pair_again(batch: DataFrame, number: int, arrivals: Table, matches: Table) -> None:
     """Replace the rows of the returns that a batch brings or could bring a sale for."""
-    micros = "unix_micros(arrived_at)"
-    span = aggregate(batch, first=f"min({micros})", last=f"max({micros})").first()
-    if span.first is None:
+    first, last = "min(unix_micros(arrived_at))", "max(unix_micros(arrived_at))"
+    since, until = f"{first} - {SALE_AFTER}L", f"{last} + {SALE_BEFORE}L"
+    reach = aggregate(
+        batch,
+        since=since,
+        until=until,
+        return_months=_months(since, until),
+        sale_months=_months(f"{first} - {REACH}L", f"{last} + {REACH}L"),
+    ).first()
+    if reach.since is None:
         return
-    first, last = (EPOCH + timedelta(microseconds=edge) for edge in span)
-    since, until = first - SALE_AFTER, last + SALE_BEFORE
-
-    line = list(STORE_LINE)
-    named = project(batch, *line).distinct()
-    nearby = arrivals.read(month_range(first - REACH, last + REACH))
-    earlier = nearby.where(f"batch_number < {number}").join(named, line, "left_semi")
-    events = stack([batch, project(earlier, *batch.columns)])
-    fresh = pair_returns(
-        events.where(f"is_return AND {_between('arrived_at', since, until)}"),
-        events.where("NOT is_return"),
-    )
+
+    def in_reach(instant: str) -> str:
+        return f"(unix_micros({instant}) BETWEEN {reach.since}L AND {reach.until}L)"
+
+    named = project(batch, *STORE_LINE).distinct()
+    # After a stop, the table may already hold this very batch.
+    earlier = arrivals.read(range(*reach.sale_months)).where(f"batch_number < {number}")
+    events = stack([batch, lookup(project(earlier, *batch.columns), named, STORE_LINE)])
+    returns = events.where(f"is_return AND {in_reach('arrived_at')}")
+    fresh = pair_returns(returns, events.where("NOT is_return"))
 
     def with_fresh(stored: DataFrame) -> DataFrame:
-        in_reach = _between("return_arrived_at", since, until)
-        other_lines = stored.where(in_reach).join(named, line, "left_anti")
-        return stack([fresh, other_lines, stored.where(f"NOT {in_reach}")])
+        near = in_reach("return_arrived_at")
+        other_lines = unmatched(stored.where(near), named, STORE_LINE)
+        return stack([fresh, other_lines, stored.where(f"NOT {near}")])
 
-    matches.rewrite(month_range(since, until), with_fresh)
+    matches.rewrite(range(*reach.return_months), with_fresh)
 
 
-def _between(instant: str, first: datetime, last: datetime) -> str:
-    return f"({instant} BETWEEN {instant_literal(first)} AND {instant_literal(last)})"
+def _months(first: str, last: str) -> str:
+    """The start and the stop of the month numbers between two instants in microseconds."""
+    start, end = (month_number(utc_day(f"timestamp_micros({edge})")) for edge in (first, last))
+    return f"array({start}, {end} + 1)"
 
 
 def pair_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
     """Every return with every sale of its line that arrived in time, or unmatched without one.
 
-    The join is an inner one, so that Spark can split a hot line on either side, and includes a
-    slice of time, so that a line's returns and sales of different seasons never meet.
+    The join key includes a slice of time, so a line's returns and sales of different seasons
+    never meet. A return's window is exactly one slice long and so always lies in two.
     """
-    line = list(STORE_LINE)
-    earliest = f"unix_micros(return_arrived_at) - {SALE_BEFORE.days * MICROS_PER_DAY}L"
-    latest = f"unix_micros(return_arrived_at) + {SALE_AFTER.days * MICROS_PER_DAY}L"
-
-    def slice_of(micros: str) -> str:
-        return floor_div(f"({micros})", REACH.days * MICROS_PER_DAY)
-
+    earliest = f"unix_micros(return_arrived_at) - {SALE_BEFORE}L"
+    latest = f"unix_micros(return_arrived_at) + {SALE_AFTER}L"
     came_back = project(
         returns,
-        *line,
+        *STORE_LINE,
         return_arrived_at="arrived_at",
         return_quantity="quantity",
         return_amount="amount",
     )
+    came_back = materialize(came_back, "returns")
     sold = project(
         sales,
-        *line,
+        *STORE_LINE,
         sale_arrived_at="arrived_at",
         sold_quantity="quantity",
         net_paid="amount",
-        _slice=slice_of("unix_micros(arrived_at)"),
+        _slice=floor_div("unix_micros(arrived_at)", REACH),
     )
-    # A return's window is exactly one slice long, so it always lies in two different slices.
-    slices = f"explode(array({slice_of(earliest)}, {slice_of(latest)})) AS _slice"
-    candidates = came_back.selectExpr("*", slices).join(sold, [*line, "_slice"]).drop("_slice")
+    slices = f"explode(array({floor_div(earliest, REACH)}, {floor_div(latest, REACH)})) AS _slice"
+    candidates = lookup(sold, came_back.selectExpr("*", slices), [*STORE_LINE, "_slice"], repeats=2)
     in_time = f"unix_micros(sale_arrived_at) BETWEEN {earliest} AND {latest}"
-    pairs = materialize(candidates.where(in_time), "return-pairs")
+    pairs = materialize(candidates.where(in_time).drop("_slice"), "return-pairs")
 
-    moment = [*line, "return_arrived_at"]
-    alone = came_back.join(project(pairs, *moment).distinct(), moment, "left_anti")
+    moment = [*STORE_LINE, "return_arrived_at"]
+    alone = unmatched(came_back, project(pairs, *moment).distinct(), moment)
     every = pairs.unionByName(alone, allowMissingColumns=True)
     return project(every, "*", matched="sale_arrived_at IS NOT NULL")

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import exact_sum
-from tillhouse.loading.appends import STORE_LINE, append_delivery
+from tillhouse.loading.appends import append_delivery
 from tillhouse.models import bronze
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import (
     MEASURES,
+    STORE_LINE,
     channel_lines,
     dated_sales,
     with_default_keys,
@@ -41,10 +42,13 @@ def stream_sales_to_silver(
     static = Lineage(spark, source)
     identity = [*STORE_LINE, "_fingerprint"]
 
+    def marked(rows: DataFrame) -> DataFrame:
+        content = rows.drop("arrived_at").columns
+        return project(rows, *content, _fingerprint=fingerprint(content))
+
     def distinct_lines(batch: DataFrame) -> DataFrame:
-        content = batch.drop("arrived_at").distinct()
-        marked = project(content, "*", _fingerprint=fingerprint(content.columns))
-        located = with_store(dated_sales(marked, static["dim_date"]), static["dim_stores"])
+        once = marked(batch.drop("arrived_at").distinct())
+        located = with_store(dated_sales(once, static["dim_date"]), static["dim_stores"])
         parties = ("customer_id", "store_id")
         columns = (*STORE_LINE, *parties, "store_name", "order_date", *MEASURES, "_fingerprint")
         return Layer.SILVER.stamp(project(with_default_keys(located, *parties), *columns))
@@ -52,8 +56,9 @@ def stream_sales_to_silver(
     def to_silver(batch: DataFrame, number: int) -> None:
         months = silver.partitions_of(dated_sales(batch, static["dim_date"]))
         # The semi-join lets a small batch be broadcast, so that silver is scanned, not shuffled.
-        rivals = project(silver.read(months), *identity).join(batch, list(STORE_LINE), "left_semi")
-        silver.append(distinct_lines(batch).join(rivals, identity, "left_anti"), number)
+        offered = project(marked(batch), *identity).distinct()
+        known = silver.read(months).join(offered, identity, "left_semi")
+        silver.append(distinct_lines(batch).join(known, identity, "left_anti"), number)
 
     files = LandingFolder(spark, source).stream("store_sales", pace.files_per_batch)
     arriving = bronze.STORE_SALES(files)
