@@ -11,7 +11,7 @@ from tests.support.compare import bag
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.intervals import as_of_join
 from tillhouse.operators.latest import earliest_per_key, latest_per_key
-from tillhouse.operators.lookup import fits_broadcast, lookup
+from tillhouse.operators.lookup import fits_broadcast, flag_known, lookup, unmatched
 from tillhouse.operators.ranking import summarize_counts, top_per_group, with_global_rank
 from tillhouse.operators.relational import project, report_frame, row_counts, text_literal
 
@@ -30,10 +30,18 @@ def test_lookup_equals_a_plain_join(spark, either_join, how):
     assert bag(lookup(fact, dimension, "key", how)) == bag(fact.join(dimension, "key", how))
 
 
+def test_known_and_unmatched_keys_are_told_apart(spark, either_join):
+    fact = spark.createDataFrame([(1,), (1,), (7,), (7,), (None,)], "id LONG")
+    flagged = flag_known(fact, spark.range(3), "id", "known")
+    assert bag(flagged) == {(1, True): 2, (7, False): 2, (None, False): 1}
+    assert bag(unmatched(fact, spark.range(3), ["id"])) == {(7,): 2, (None,): 1}
+
+
 def test_only_a_small_dimension_is_broadcast(spark):
     small = spark.range(100_000)
     assert fits_broadcast(small)
     assert fits_broadcast(small.join(small.selectExpr("id", "-id AS more"), "id", "left"))
+    assert not fits_broadcast(small, repeats=100)
     assert not fits_broadcast(spark.range(100_000_000))
     assert not fits_broadcast(small.join(spark.range(100_000_000), "id"))
 

@@ -10,6 +10,7 @@ from tillhouse.models.facts import PRODUCT
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import with_product, with_store
 from tillhouse.models.measures import ORDERS
+from tillhouse.operators.lookup import flag_known
 from tillhouse.operators.relational import aggregate, project, renamed
 from tillhouse.sources.base import Source
 
@@ -34,18 +35,18 @@ _MEASURES = {
 }
 
 
-def _measured_lines(tables: Lineage) -> DataFrame:
-    """All store sales, valid or not, with a known item and date, and the view's measures."""
-    days = renamed(tables["stg_date_dim"], {"date_id": "date_id", **_DAY})
-    lines = with_product(tables["stg_store_sales"], tables["stg_item"], "inner")
+def _measured(sales: DataFrame, stg_date_dim: DataFrame) -> DataFrame:
+    """The bronze store sales, valid or not, that have a known date, with the view's measures."""
+    days = renamed(stg_date_dim, {"date_id": "date_id", **_DAY})
     measures = {name: f"coalesce({sql}, 0)" for name, sql in _MEASURES.items()}
-    return project(lines.join(days, "date_id"), "*", **measures)
+    return project(sales.join(days, "date_id"), "*", **measures)
 
 
 def semantic_sales_mart(spark: SparkSession, source: Source, name: str = SALES_VIEW) -> DataFrame:
     """Publish the sales view to the session, replacing an earlier one, and read through it."""
     tables = Lineage(spark, source)
-    with_store(_measured_lines(tables), tables["dim_stores"]).selectExpr(
+    sales = with_product(tables["stg_store_sales"], tables["stg_item"], "inner")
+    with_store(_measured(sales, tables["stg_date_dim"]), tables["dim_stores"]).selectExpr(
         *_DAY.values(),
         "item_id AS product_id",
         *PRODUCT,
@@ -83,10 +84,12 @@ def publish_sales_view(spark: SparkSession, bronze: str, gold: str) -> None:
 
 def sales_by_day_type(spark: SparkSession, source: Source) -> DataFrame:
     """Compare weekdays, weekends and holidays by the measures of the sales view."""
+    tables = Lineage(spark, source)
+    sales = flag_known(tables["stg_store_sales"], tables["stg_item"], "item_id", "item_known")
     kind = ("is_weekend", "is_holiday")
     amounts = ("net_revenue", "net_profit")
     lines = project(
-        _measured_lines(Lineage(spark, source)),
+        _measured(sales.where("item_known"), tables["stg_date_dim"]),
         "sales_date",
         "order_id",
         *_MEASURES,

@@ -9,7 +9,7 @@ from tillhouse.learning.features import product_features
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import MONTH
 from tillhouse.models.measures import REVENUE_CENTS
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import flag_known, lookup
 from tillhouse.operators.relational import aggregate, project
 from tillhouse.sources.base import Source
 from tillhouse.storage.scratch import materialize
@@ -89,8 +89,8 @@ def promotion_uplift(spark: SparkSession, source: Source) -> DataFrame:
 
 def _sales_cells(tables: Lineage) -> DataFrame:
     """Store sales totalled per item, peer group and promotion; null means a regular sale."""
-    accounts = project(tables["stg_customer_master"], "customer_id", has_account="true")
-    lines = lookup(tables["store_lines"], accounts, "customer_id", "left")
+    accounts = tables["stg_customer_master"]
+    lines = flag_known(tables["store_lines"], accounts, "customer_id", "has_account")
     priced = "raw_unit_price > 0 AND net_revenue > 0"
     cells = aggregate(
         lines,
@@ -107,5 +107,5 @@ def _sales_cells(tables: Lineage) -> DataFrame:
         full_price_units=exact_sum("least(net_revenue / raw_unit_price, quantity)", where=priced),
     )
     described = cells.join(product_features(tables["dim_products"]), "item_id", "left")
-    peer_group = "concat_ws('|', sales_year, sales_month, has_account IS TRUE, family)"
+    peer_group = "concat_ws('|', sales_year, sales_month, has_account, family)"
     return project(described, "*", peer_group=peer_group)

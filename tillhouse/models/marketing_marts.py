@@ -16,16 +16,17 @@ PROFILE = ("gender", "education_status", "credit_rating")
 def mart_customer_segmentation(dim_customers: DataFrame, sales_facts: DataFrame) -> DataFrame:
     """Customers, store orders and spend per state and profile, non-buyers included.
 
-    Sales that match no customer are left out. Customers are counted apart from the sales, so
-    only one distinct count runs over the fact.
+    Sales that match no customer are left out. Lines are added up per ticket before they meet
+    the customers, who are counted apart, so only one distinct count runs over the sales.
     """
     segment = ["state", *PROFILE]
     customers = project(dim_customers, "customer_id", *segment)
+    tickets = aggregate(sales_facts, "customer_id", "order_id", paid=REVENUE_CENTS)
     purchases = aggregate(
-        lookup(sales_facts, customers, "customer_id"),
+        lookup(tickets, customers, "customer_id", census=sales_facts),
         *segment,
         total_orders=ORDERS,
-        total_spend=from_cents(REVENUE_CENTS),
+        total_spend=from_cents("sum(paid)"),
     )
     sizes = aggregate(customers, *segment, total_customers="count(*)")
     return sizes.join(purchases, segment, "left").fillna(0)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import project, quoted
+from tillhouse.storage.scratch import materialize
 
 # A key with at least this share of the fact is spread over many tasks. At most
 # 1 / HOT_SHARE keys are treated so, which bounds the dimension rows that get repeated.
@@ -56,7 +57,11 @@ def lookup(
     if fits_broadcast(dimension, repeats):
         return fact.join(F.broadcast(dimension), keys, how)
     is_hot = _hot_key_test(fact if census is None else census, keys)
-    return _salted_join(fact, dimension, keys, how, is_hot)
+    salted, repeated = _with_salt(fact, dimension, keys, is_hot)
+    if repeats > 1:
+        # Spark might otherwise broadcast the dimension after all, on its own lower estimate.
+        repeated = repeated.hint("merge")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def unmatched(fact: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -65,6 +70,21 @@ def unmatched(fact: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame
     return marked.where("_found IS NULL").drop("_found")
 
 
+def flag_known(fact: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether the dimension has the fact's key.
+
+    When the dimension is too large to broadcast, the keys that it lacks usually are not. They
+    are found from the fact's distinct keys, so the fact itself still need not be shuffled.
+    """
+    listed, when_listed = project(dimension, key), True
+    if not fits_broadcast(listed):
+        orphans = project(fact, key).distinct().join(listed, key, "left_anti")
+        listed, when_listed = materialize(orphans, "orphan-keys"), False
+    marked = lookup(fact, project(listed, key, _listed="true"), key, "left")
+    known = f"{key} IS NOT NULL AND (_listed IS NOT NULL) = {when_listed}"
+    return project(marked, "*", **{flag: known}).drop("_listed")
+
+
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
     """A condition that holds for every frequent key, null included, and for few others."""
     code = f"xxhash64({', '.join(map(quoted, keys))})"
@@ -72,10 +92,10 @@ def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
     return f"{code} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
 
 
-def _salted_join(
-    fact: DataFrame, dimension: DataFrame, keys: list[str], how: str, is_hot: str
-) -> DataFrame:
-    """A shuffle join that spreads the facts of hot keys and repeats only their dimension rows.
+def _with_salt(
+    fact: DataFrame, dimension: DataFrame, keys: Sequence[str], is_hot: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each fact of a hot key one of many salts, and that key's dimension rows all of them.
 
     The salt is a hash of a row's first other columns, usually its own keys, and of the partition
     that it comes from, which parts identical copies as far as they were apart in the input.
@@ -85,6 +105,4 @@ def _salted_join(
     traits = ["spark_partition_id()", *(quoted(c) for c in fact.columns if c not in keys)][:3]
     salt = f"if({is_hot}, pmod(hash({', '.join(traits)}), {spread}), 0)"
     salts = f"explode(sequence(0, if({is_hot}, {spread - 1}, 0))) AS _salt"
-    # Without the hint Spark might still broadcast the dimension, on its own lower estimate.
-    repeated = dimension.selectExpr("*", salts).hint("merge")
-    return project(fact, "*", _salt=salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return project(fact, "*", _salt=salt), dimension.selectExpr("*", salts)

@@ -8,7 +8,7 @@ from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import exact_sum
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import LINE, MONTH, with_default_keys
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import flag_known
 from tillhouse.operators.ranking import summarize_counts
 from tillhouse.operators.relational import aggregate, project, row_counts, stack
 from tillhouse.quality.checks import QualityFailure
@@ -96,18 +96,10 @@ def reconcile_mart_revenue(spark: SparkSession, source: Source) -> DataFrame:
     The category mart lacks unknown items; the customer mart lacks anonymous and unknown buyers.
     """
     tables = Lineage(spark, source)
-    lines = project(
-        tables["store_lines"],
-        *MONTH,
-        "item_id",
-        "customer_id",
-        "net_revenue",
-        anonymous="customer_id IS NULL",
-    )
-    items = project(tables["stg_item"], "item_id", item_known="true")
-    accounts = project(tables["stg_customer_master"], "customer_id", buyer_known="true")
-    lines = lookup(with_default_keys(lines, "customer_id"), items, "item_id", "left")
-    lines = lookup(lines, accounts, "customer_id", "left").fillna(False)
+    lines = project(tables["store_lines"], "*", anonymous="customer_id IS NULL")
+    lines = with_default_keys(lines, "customer_id")
+    lines = flag_known(lines, tables["stg_item"], "item_id", "item_known")
+    lines = flag_known(lines, tables["stg_customer_master"], "customer_id", "buyer_known")
 
     def revenue(where: str) -> str:
         return exact_sum("net_revenue", where)
