@@ -2,8 +2,11 @@
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, bag
 from tillhouse.models import expected_sql, jobs
+from tillhouse.models.bronze import WAREHOUSE_EXTRACTS
+from tillhouse.models.lineage import Lineage
+from tillhouse.storage.warehouse import without_stamps
 
 TABLES = [
     jobs.dim_products,
@@ -35,3 +38,24 @@ TABLES = [
 @pytest.mark.parametrize("job", TABLES)
 def test_table_matches_its_sql(spark, source, job):
     assert_matches_sql(job(spark, source), getattr(expected_sql, job.__name__.upper()), source)
+
+
+@pytest.mark.parametrize(("name", "is_rebuilt"), [("dim_products", True), ("dim_promotion", False)])
+def test_a_second_build_follows_the_tables_write_mode(
+    spark, small, empty, warehouse, name, is_rebuilt
+):
+    jobs.build_table(spark, small, name, warehouse, target="stg")
+    assert jobs.build_table(spark, empty, name, warehouse, target="stg").isEmpty() == is_rebuilt
+    assert spark.table(f"stg_silver.{name}").columns[-1] == "_transformed_at"
+
+
+def test_warehouse_bronze_keeps_every_row_and_value(spark, awkward):
+    tables = Lineage(spark, awkward)
+    for name, extract in WAREHOUSE_EXTRACTS.items():
+        if tables.sources.has(extract.source):
+            assert bag(without_stamps(tables[name])) == bag(tables[extract.source]), name
+
+
+def test_an_unknown_table_is_refused_with_the_choices(spark, small):
+    with pytest.raises(ValueError, match="'store_lines'; choose from stg_store_sales"):
+        jobs.build_table(spark, small, "store_lines")

@@ -8,11 +8,12 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, bag, run_sql
 from tests.support.derby import embedded_database
-from tillhouse.analytics.expected_sql import SCORECARD_TOP_STORES
+from tillhouse.analytics.expected_sql import METRICS_BY_CUSTOMER, SCORECARD_TOP_STORES
+from tillhouse.analytics.metrics import metrics_by_customer
 from tillhouse.analytics.scorecard import scorecard_top_stores
 from tillhouse.loading.upkeep import load_csv_feed
 from tillhouse.models import bronze
-from tillhouse.models.jobs import mart_store_sales_kpis
+from tillhouse.models.jobs import fct_sales_clean, mart_store_sales_kpis
 from tillhouse.plans.extraction import extract_database
 from tillhouse.sources import database
 from tillhouse.sources.csv_feed import DIALECT, RAW_RECORD, read_csv
@@ -141,3 +142,9 @@ def test_reports_read_stored_marts_without_the_raw_tables(spark, small, warehous
     assert_matches_sql(report, SCORECARD_TOP_STORES, small, ordered=True)
     with pytest.raises(FileNotFoundError, match="store_sales"):
         gold.read("store_sales")
+
+
+def test_metrics_read_the_stored_silver_fact(spark, small, warehouse):
+    fct_sales_clean(spark, small, warehouse)
+    silver = StoredTables(warehouse, ["retail_silver"])
+    assert_matches_sql(metrics_by_customer(spark, silver), METRICS_BY_CUSTOMER, small)

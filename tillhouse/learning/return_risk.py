@@ -28,19 +28,23 @@ HASHED_FEATURES = 4096
 def return_risk_scores(
     spark: SparkSession, source: Source, score_from: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Learn from the lines sold before ``score_from`` and score all later ones."""
+    """Learn from the lines sold before ``score_from`` and score all later ones.
+
+    The features depend only on item and channel, so the model sees each such offer once.
+    """
     tables = Lineage(spark, source)
     lines = materialize(_labelled_lines(tables), "labelled-lines")
     products = product_features(tables["dim_products"])
     is_recent = f"order_date >= {date_literal(score_from)}"
+    earlier, recent = lines.where(f"NOT {is_recent}"), lines.where(is_recent)
 
-    outcomes = aggregate(
-        lines.where(f"NOT {is_recent}"), "item_id", "channel", "was_returned", lines="count(*)"
-    )
-    examples = _with_features(outcomes.join(products, "item_id", "left"))
-    recent = _with_features(lookup(lines.where(is_recent), products, "item_id", "left"))
-    scored = _with_risk(recent, examples)
-    return project(scored, *LINE, "order_date", "was_returned", return_probability="round(risk, 6)")
+    offer = ("item_id", "channel")
+    outcomes = aggregate(earlier, *offer, "was_returned", lines="count(*)")
+    offers = project(recent, *offer).distinct()
+    risks = _with_risk(_with_features(offers, products), _with_features(outcomes, products))
+    scores = materialize(project(risks, *offer, return_probability="round(risk, 6)"), "scores")
+    scored = lookup(recent, scores, offer)
+    return project(scored, *LINE, "order_date", "was_returned", "return_probability")
 
 
 def _labelled_lines(tables: Lineage) -> DataFrame:
@@ -55,15 +59,15 @@ def _labelled_lines(tables: Lineage) -> DataFrame:
     ).where("order_date IS NOT NULL")
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Complete the features. Prices are banded, so that lines fall into few profiles."""
-    known = rows.fillna({"family": "", "unit_price": 0.0})
+def _with_features(offers: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the features. Prices are banded, so that offers fall into few profiles."""
+    known = offers.join(products, "item_id", "left").fillna({"family": "", "unit_price": 0.0})
     band = "round(log1p(greatest(unit_price, 0)), 1)"
     return project(known, "*", priced="unit_price > 0", log_price=band)
 
 
-def _with_risk(lines: DataFrame, examples: DataFrame) -> DataFrame:
-    """Fit the model to counted examples and add its ``risk`` to lines.
+def _with_risk(offers: DataFrame, examples: DataFrame) -> DataFrame:
+    """Fit the model to counted examples and add its ``risk`` to offers.
 
     The model is fitted on a weighted row per profile and outcome. That gives the same likelihood
     as the lines themselves, which are therefore read once and not in every step of the solver.
@@ -73,10 +77,10 @@ def _with_risk(lines: DataFrame, examples: DataFrame) -> DataFrame:
     seen = dict(aggregate(profiles, "label", lines="sum(lines)").collect())
     if len(seen) < 2:
         # With one outcome or none there is nothing to tell apart, only a smoothed rate.
-        return lines.withColumn("risk", F.lit((seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)))
+        return offers.withColumn("risk", F.lit((seen.get(1.0, 0) + 1) / (sum(seen.values()) + 2)))
     stages = [
         FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="lines", regParam=0.001, maxIter=30, tol=1e-5),
     ]
-    predicted = Pipeline(stages=stages).fit(profiles).transform(lines)
+    predicted = Pipeline(stages=stages).fit(profiles).transform(offers)
     return predicted.withColumn("risk", vector_to_array("probability")[1])

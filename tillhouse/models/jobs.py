@@ -10,17 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.lineage import MODELS, Lineage
 from tillhouse.sources.base import Source
-from tillhouse.storage.warehouse import Warehouse, or_scratch, without_stamps
+from tillhouse.storage.warehouse import DEV, Warehouse, or_scratch, without_stamps
 
 
 def build_table(
-    spark: SparkSession, source: Source, name: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    warehouse: Warehouse | None = None,
+    target: str = DEV,
 ) -> DataFrame:
     """Build any bronze, silver or gold table by name."""
+    storable = [known for known, model in MODELS.items() if model.layer]
+    if name not in storable:
+        raise ValueError(f"unknown table {name!r}; choose from {', '.join(storable)}")
     warehouse = or_scratch(spark, warehouse)
-    warehouse.create_schema(MODELS[name].layer.schema())
+    warehouse.create_schema(MODELS[name].layer.schema(target))
     tables = Lineage(spark, source)
-    tables.store(name, warehouse)
+    tables.store(name, warehouse, target)
     return without_stamps(tables[name])
 
 

@@ -20,7 +20,6 @@ from tillhouse.models import (
 )
 from tillhouse.sources.base import Source
 from tillhouse.sources.landing import open_sources
-from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.storage.warehouse import DEV, Layer, Warehouse, WriteMode
 
 
@@ -114,24 +113,28 @@ MODELS = {
 
 # A mart that needs none of a silver fact's looked-up attributes names its narrow form. Built
 # alone it then skips those joins, and once the fact is stored it reads the stored table.
-NARROW_FORMS = {"fct_sales_clean": "sales_facts", "fct_inventory_balance": "stock_facts"}
+NARROW_FORMS = {"sales_facts": "fct_sales_clean", "stock_facts": "fct_inventory_balance"}
 
 
 class Lineage:
     """Every source and model by name, as a lazy DataFrame.
 
     A model is composed from its inputs into one plan, so Spark prunes columns and pushes
-    filters down to the source files. After :meth:`store`, the name means the stored table.
+    filters down to the source files. If the sources have the table already, or after
+    :meth:`store`, the name means the stored table.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
         self.sources = open_sources(spark, source)
         self._frames: dict[str, DataFrame] = {}
+        self._stored = set(self.sources.built)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if NARROW_FORMS.get(name) in self._stored:
+            return self[NARROW_FORMS[name]]
         if name not in self._frames:
-            given = name in SOURCE_SCHEMAS or name in self.sources.built
+            given = name not in MODELS or name in self.sources.built
             self._frames.setdefault(name, self.sources.read(name) if given else self._compose(name))
         return self._frames[name]
 
@@ -145,7 +148,6 @@ class Lineage:
         model = MODELS[name]
         schema = model.layer.schema(target)
         action = warehouse.store(schema, name, lambda: self._compose(name), model.mode)
-        stored = self._frames[name] = warehouse.table(schema, name).read()
-        if name in NARROW_FORMS:
-            self._frames[NARROW_FORMS[name]] = stored
+        self._frames[name] = warehouse.table(schema, name).read()
+        self._stored.add(name)
         return action

@@ -9,6 +9,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.relational import text_literal
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.table import Table
@@ -16,6 +17,8 @@ from tillhouse.storage.table import Table
 DEV = "dev"
 STAGING = "stg"
 
+PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+
 
 class Layer(Enum):
     """A stage of refinement. Its value is the audit column that its tables end with."""
@@ -70,8 +73,9 @@ class Warehouse:
 
     def table_names(self, schema: str = "*") -> list[tuple[str, str]]:
         """The schema and name of every complete table, in one schema or in all."""
-        found = [tuple(path.split("/")) for path in self._folder.matches(f"{schema}/[A-Za-z]*")]
-        return [names for names in found if names[0][0].isalpha() and self.table(*names).exists()]
+        found = [tuple(path.split("/")) for path in self._folder.matches(f"{schema}/*")]
+        plain = [names for names in found if all(map(PLAIN_NAME.fullmatch, names))]
+        return [names for names in plain if self.table(*names).exists()]
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream records its progress: beside the tables that it feeds."""
@@ -81,7 +85,8 @@ class Warehouse:
         """Create a schema if it is missing."""
         self._folder.create(plain_name(schema))
         if self.in_catalog:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.root}/{schema}'")
+            location = text_literal(f"{self.root}/{schema}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
     def store(self, schema: str, name: str, rows: Callable[[], DataFrame], mode: WriteMode) -> str:
         """Write a whole table into an existing schema: ``created``, ``replaced`` or ``kept``.
@@ -123,6 +128,6 @@ def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 
 def plain_name(name: str) -> str:
     """Check that a schema or table name is safe to use in a path and in SQL."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+    if not PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a plain name of letters, digits and underscores")
     return name
