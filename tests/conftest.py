@@ -62,7 +62,7 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.fixture(params=["medium", "awkward", "empty"])
+@pytest.fixture(params=["medium", "awkward", pytest.param("empty", marks=pytest.mark.slow)])
 def source(request) -> str:
     """Realistic tables, tables full of odd rows (joined without broadcasts), and empty ones."""
     if request.param == "awkward":

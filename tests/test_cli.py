@@ -74,6 +74,7 @@ def test_a_wrong_request_has_status_2(spark, small, tmp_path):
         main(["scorecard_kpis"])
 
 
+@pytest.mark.slow
 def test_another_process_finds_and_uses_the_stored_tables(spark, small, tmp_path):
     place = ("--warehouse", str(tmp_path / "warehouse"))
     copied = ("--tables", "store_sales", "facility")

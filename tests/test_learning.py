@@ -36,7 +36,7 @@ SELECT channel, order_id, item_id, min(d_date) AS order_date,
 FROM {CHANNEL_SALES} GROUP BY channel, order_id, item_id HAVING min(d_date) >= '2024-07-01'"""
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
+@pytest.fixture(params=["sf0.01", pytest.param("sf0.1", marks=pytest.mark.slow)])
 def realistic(request, data_dir) -> str:
     return str(data_dir / request.param)
 
@@ -106,6 +106,7 @@ def test_return_risk_does_not_see_the_returns_that_it_scores(spark, medium, tmp_
     assert bag(whole) == bag(blind)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     "job", [customer_value_clusters, demand_forecast, return_risk_scores, promotion_uplift]
 )

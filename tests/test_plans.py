@@ -38,6 +38,7 @@ def test_job_matches_its_sql(spark, source, job):
     assert_matches_sql(job(spark, source), getattr(expected_sql, job.__name__.upper()), source)
 
 
+@pytest.mark.slow
 def test_a_build_replaces_its_own_target_and_no_other(spark, small, awkward, warehouse):
     rebuild.warehouse_build(spark, small, warehouse, target="dev")
     dev = {names: warehouse.table(*names).pointer() for names in warehouse.table_names()}

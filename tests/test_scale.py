@@ -75,6 +75,7 @@ def test_every_model_has_a_scalable_plan(spark, small, no_broadcast):
         assert "BroadcastExchange" not in plan, f"{name} broadcasts whatever the size"
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("job", REPORTS)
 def test_everything_that_a_job_writes_or_returns_has_a_scalable_plan(
     spark, small, no_broadcast, job

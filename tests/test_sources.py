@@ -11,7 +11,7 @@ from tests.support.derby import embedded_database
 from tillhouse.analytics.expected_sql import METRICS_BY_CUSTOMER, SCORECARD_TOP_STORES
 from tillhouse.analytics.metrics import metrics_by_customer
 from tillhouse.analytics.scorecard import scorecard_top_stores
-from tillhouse.loading.upkeep import load_csv_feed
+from tillhouse.loading.feeds import load_csv_feed
 from tillhouse.models import bronze
 from tillhouse.models.jobs import fct_sales_clean, mart_store_sales_kpis
 from tillhouse.plans.extraction import extract_database
@@ -41,8 +41,9 @@ def test_records_that_do_not_fit_are_quarantined_once(spark, warehouse, tmp_path
     feed = tmp_path / "reasons.csv"
     feed.write_text(REASON_HEADER + '1,R1,"too\nbig"\ntwo,R2,bad key\n3,R3\n4,R4,a,b\n5,R5,\n')
     for _ in range(2):
-        report = load_csv_feed(spark, warehouse, "reason", str(feed), batch=1)
-        assert [row.row_count for row in report.collect()] == [2, 3]
+        records = load_csv_feed(spark, "reason", str(feed), 1, warehouse)
+        fates = [(1, "loaded"), (None, "rejected"), (3, "rejected"), (4, "rejected"), (5, "loaded")]
+        assert bag(records.select("reason_id", "status")) == dict.fromkeys(fates, 1)
     good = warehouse.table(Layer.BRONZE, "reason_feed").read()
     assert set(bag(good.where("_ingested_at IS NOT NULL").drop("_ingested_at"))) == {
         (1, "R1", "too\nbig"),
@@ -57,7 +58,7 @@ def test_a_feed_with_other_columns_loads_nothing(spark, warehouse, tmp_path):
     feed = tmp_path / "reasons.csv"
     feed.write_text("r_reason_sk,r_reason_desc,r_reason_id\n1,swapped,R1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load_csv_feed(spark, warehouse, "reason", str(feed), batch=1)
+        load_csv_feed(spark, "reason", str(feed), 1, warehouse)
     assert warehouse.table_names() == []
 
 

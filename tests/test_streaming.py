@@ -50,6 +50,7 @@ class Deliveries:
                 pq.write_table(rows[start:end], f"{self.folder}/{name}.parquet/{part}.parquet")
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("order", [BY_ARRIVAL, SHUFFLED], ids=["by-arrival", "shuffled"])
 @pytest.mark.parametrize("job", JOBS)
 def test_the_table_is_current_after_every_restart(spark, awkward, warehouse, tmp_path, job, order):

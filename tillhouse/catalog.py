@@ -19,6 +19,7 @@ from tillhouse.learning import forecast, promotions, return_risk, segments
 from tillhouse.loading import (
     appends,
     corrections,
+    feeds,
     incremental,
     partitioned,
     store_month_mart,
@@ -49,7 +50,7 @@ TOPICS = {
     "Loading": (
         migration.bulk_table_migration,
         extraction.extract_database,
-        upkeep.load_csv_feed,
+        feeds.load_csv_feed,
         appends.append_bronze,
         appends.deduplicate_sales_lines,
         incremental.load_incremental,

@@ -1,4 +1,4 @@
-"""Jobs that look after stored tables: loading a feed, merging small files and taking stock."""
+"""Jobs that look after stored tables: merging small files, and listing sizes and leftovers."""
 
 from __future__ import annotations
 
@@ -7,20 +7,9 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.relational import report_frame
-from tillhouse.sources.csv_feed import load_csv
-from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.storage.outcomes import count_and_report, outcome_frame
 from tillhouse.storage.table import Table
-from tillhouse.storage.warehouse import Layer, Warehouse
-
-
-def load_csv_feed(
-    spark: SparkSession, warehouse: Warehouse, table: str, files: str, batch: int
-) -> DataFrame:
-    """Append a numbered CSV delivery of a raw table to bronze, quarantining what does not fit."""
-    names = [(Layer.BRONZE.schema(), f"{table}_feed{suffix}") for suffix in ("", "_quarantine")]
-    load_csv(files, SOURCE_SCHEMAS[table], *(warehouse.table(*name) for name in names), batch)
-    return outcome_frame(spark, count_and_report(warehouse, dict.fromkeys(names, "loaded")))
+from tillhouse.storage.warehouse import Warehouse
 
 
 def compact(table: Table, min_folders: int) -> bool:
