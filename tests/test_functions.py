@@ -65,8 +65,8 @@ def test_days_are_utc_days_on_both_sides_of_1970(spark):
 
 
 def test_a_cutoff_belongs_to_the_period_that_it_starts(spark):
-    cutoffs = [utc(2023, 1, 1), utc(2024, 1, 1)]
-    periods = periods_between(instant_literal(cutoffs[0]), cutoffs)
+    cutoffs = [utc(2024, 1, 1), datetime(2023, 1, 1)]
+    periods = periods_between(instant_literal(utc(2023, 1, 1)), cutoffs)
     assert values_of(spark, *periods) == [False, True, False]
     assert values_of(spark, *periods_between("now()", [])) == [True]
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_matches_sql, bag, run_sql
+from tests.support.datasets import write_tables
 from tests.support.derby import embedded_database
 from tillhouse.analytics.expected_sql import METRICS_BY_CUSTOMER, SCORECARD_TOP_STORES
 from tillhouse.analytics.metrics import metrics_by_customer
@@ -70,7 +71,7 @@ def test_the_dialect_can_be_overridden(spark, tmp_path):
 
 
 def test_a_database_extract_is_exact_and_read_in_parallel(spark, source, warehouse, monkeypatch):
-    monkeypatch.setattr(database, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(database, "MIN_ROWS_PER_TASK", 100)
     landing = LandingFolder(spark, source)
     extracts = (bronze.STORE_SALES, bronze.CUSTOMERS, bronze.ITEMS)
     with embedded_database(spark) as url:
@@ -87,6 +88,18 @@ def test_a_database_extract_is_exact_and_read_in_parallel(spark, source, warehou
         assert (stored.dtypes, bag(stored)) == (original.dtypes, bag(original))
 
 
+def test_a_hot_key_an_outlier_and_nulls_do_not_end_up_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(database, "MIN_ROWS_PER_TASK", 10)
+    tickets = [-(2**63) + 1, 2**63 - 1, *range(400), *[7] * 400, *[None] * 400]
+    source = write_tables(tmp_path, store_sales=[(t, item) for item, t in enumerate(tickets)])
+    original = LandingFolder(spark, source).read("store_sales")
+    with embedded_database(spark) as url:
+        original.write.jdbc(url, "store_sales")
+        extracted = database.Database(spark, url, connections=12).read("store_sales")
+        assert bag(extracted) == bag(original)
+        assert max(bag(extracted.selectExpr("spark_partition_id()")).values()) <= len(tickets) / 6
+
+
 def _with_prefix(old: str, new: str, dropped: str) -> str:
     return f"SELECT COLUMNS('{old}_(.*)') AS '{new}_\\1' FROM (SELECT * EXCLUDE ({dropped})"
 

@@ -1,6 +1,8 @@
 """Streams: one batch or many, in any order, with stops in between."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -47,7 +49,9 @@ class Deliveries:
         for part in parts:
             for name, rows in self._tables.items():
                 start, end = (len(rows) * edge // PARTS for edge in (part, part + 1))
-                pq.write_table(rows[start:end], f"{self.folder}/{name}.parquet/{part}.parquet")
+                hidden = Path(self.folder, f"{name}.parquet", f"_{part}")
+                pq.write_table(rows[start:end], hidden)
+                hidden.rename(hidden.with_name(f"{part}.parquet"))
 
 
 @pytest.mark.slow
@@ -99,6 +103,25 @@ def test_bronze_gets_every_row_once_despite_a_crash(spark, awkward, warehouse, t
     assert_matches_sql(landed.select("order_id", "arrived_at"), every_row, awkward)
 
 
+def test_a_running_stream_picks_up_later_files(spark, awkward, warehouse, tmp_path):
+    landing = Deliveries(awkward, tmp_path / "landing", BY_ARRIVAL)
+    job = status.stream_customer_upserts
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, landing.folder, warehouse, Pace(every="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            landing.deliver(*range(PARTS))
+            # The first wait may end on a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), expected_sql.STREAM_CUSTOMER_UPSERTS, awkward)
+
+
 def test_streams_leave_the_session_as_they_found_it(spark, small):
     sales.stream_channel_daily_kpis(spark, small)
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)

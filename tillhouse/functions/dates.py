@@ -21,8 +21,12 @@ def date_literal(day: date) -> str:
 
 def instant_literal(instant: datetime) -> str:
     """An instant as a TIMESTAMP literal. A time without a zone is taken as UTC."""
+    return f"timestamp_micros({_micros(instant)}L)"
+
+
+def _micros(instant: datetime) -> int:
     aware = instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
-    return f"timestamp_micros({(aware - EPOCH) // timedelta(microseconds=1)}L)"
+    return (aware - EPOCH) // timedelta(microseconds=1)
 
 
 def floor_div(number: str, step: int) -> str:
@@ -47,11 +51,11 @@ def month_label(year: str, month: str) -> str:
 
 
 def periods_between(instant: str, cutoffs: Sequence[datetime]) -> list[str]:
-    """One predicate per period that ascending ``cutoffs`` cut time into.
+    """One predicate per period that ``cutoffs`` cut time into, earliest first.
 
     A period includes its start and excludes its end; the first and the last are open-ended.
     """
-    edges = [instant_literal(cutoff) for cutoff in cutoffs]
+    edges = [instant_literal(cutoff) for cutoff in sorted(cutoffs, key=_micros)]
     starts = ["true", *(f"{instant} >= {edge}" for edge in edges)]
     ends = [*(f"{instant} < {edge}" for edge in edges), "true"]
     return [f"{start} AND {end}" for start, end in zip(starts, ends)]

@@ -9,6 +9,7 @@ earlier years. Growth is part of the lift. How fast the level forgets is chosen
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,25 @@ DECAYS = (0.3, 0.5, 0.7, 0.85, 1.0)
 # A family's lift is pulled toward 1 as if it had sold this many more units at that lift.
 PRIOR_UNITS = 20
 
+# In what all products learn from, a month counts for at most this many average ones, so that one
+# product's freak month does not set the season for its family.
+OUTLIER_FACTOR = 50
+
+
+@dataclass(frozen=True)
+class TrainingMonths:
+    """The units per product and month that lifts and decay are learnt from, and the first month."""
+
+    monthly: DataFrame
+    start: int
+
+    @classmethod
+    def of(cls, monthly: DataFrame) -> TrainingMonths:
+        ceiling = f"{OUTLIER_FACTOR} * sum(units) DIV greatest(count(*), 1)"
+        start, most = aggregate(monthly, start="min(month)", most=ceiling).fillna(0).first()
+        damped = project(monthly, "item_id", "family", "month", units=f"least(units, {most})")
+        return cls(damped, start)
+
 
 def demand_forecast(
     spark: SparkSession, source: Source, first_month: date = date(2024, 10, 1)
@@ -46,10 +66,9 @@ def demand_forecast(
     products = product_features(tables["dim_products"]).drop("unit_price")
     monthly = materialize(sold.join(products, "item_id"), "monthly-demand")
 
-    history = monthly.where(f"month < {origin}")
-    start = aggregate(history, month=f"coalesce(min(month), {origin})").first().month
+    history = TrainingMonths.of(monthly.where(f"month < {origin}"))
     return project(
-        _forecasts(monthly, start, origin, [_best_decay(history, start, origin)]),
+        _forecasts(monthly, history, origin, [_best_decay(history, origin)]),
         "item_id",
         month_start=f"make_date(({origin} + step) DIV 12, ({origin} + step) % 12 + 1, 1)",
         actual_units="actual",
@@ -58,14 +77,16 @@ def demand_forecast(
     )
 
 
-def _best_decay(history: DataFrame, start: int, origin: int) -> float:
+def _best_decay(history: TrainingMonths, origin: int) -> float:
     """The decay that would have forecast the last quarter of history with the least error."""
-    trial = _forecasts(history, start, origin - HORIZON, DECAYS)
+    trial = _forecasts(history.monthly, history, origin - HORIZON, DECAYS)
     errors = dict(aggregate(trial, "decay", error="sum(abs(forecast - actual))").collect())
     return min(DECAYS, key=lambda decay: round(errors.get(decay, 0), 3))
 
 
-def _forecasts(monthly: DataFrame, start: int, origin: int, decays: Sequence[float]) -> DataFrame:
+def _forecasts(
+    monthly: DataFrame, history: TrainingMonths, origin: int, decays: Sequence[float]
+) -> DataFrame:
     """Per item with sales before ``origin``, decay and ``step`` ahead: forecast and actual."""
     levels = aggregate(
         _weighted(monthly, origin, decays),
@@ -77,7 +98,7 @@ def _forecasts(monthly: DataFrame, start: int, origin: int, decays: Sequence[flo
         last_year="sum(if(age BETWEEN 0 AND 11, units, 0))",
         actuals=_per_step("sum(if(age = -1 - {step}, units, 0))"),
     )
-    lifts = materialize(_family_lifts(monthly, start, origin, decays), "seasonal-lifts")
+    lifts = materialize(_family_lifts(history, origin, decays), "seasonal-lifts")
     lifted = lookup(levels.where("oldest >= 0"), lifts, "family", census=monthly)
     steps = lifted.where("lift_decay = decay")
     return project(
@@ -87,16 +108,14 @@ def _forecasts(monthly: DataFrame, start: int, origin: int, decays: Sequence[flo
     )
 
 
-def _family_lifts(
-    monthly: DataFrame, start: int, origin: int, decays: Sequence[float]
-) -> DataFrame:
+def _family_lifts(history: TrainingMonths, origin: int, decays: Sequence[float]) -> DataFrame:
     """Per family: what each month ahead sold in earlier years, over the level before it."""
-    years = (origin - start - LEVEL_MONTHS) // 12
+    years = (origin - history.start - LEVEL_MONTHS) // 12
     level = f"sum(if(age DIV 12 BETWEEN 1 AND {years}, units * weight, 0))"
     outcome = f"sum(if(age DIV 12 < {years} AND age % 12 = 11 - {{step}}, units, 0))"
     lift = f"({outcome} + {PRIOR_UNITS}) / ({level} + {PRIOR_UNITS})"
-    history = _weighted(monthly.where(f"month < {origin}"), origin, decays)
-    lifts = aggregate(history, "family", "decay", lifts=_per_step(lift))
+    past = _weighted(history.monthly.where(f"month < {origin}"), origin, decays)
+    lifts = aggregate(past, "family", "decay", lifts=_per_step(lift))
     return lifts.withColumnRenamed("decay", "lift_decay")
 
 
