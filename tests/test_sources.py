@@ -14,8 +14,10 @@ from tillhouse.analytics.metrics import metrics_by_customer
 from tillhouse.analytics.scorecard import scorecard_top_stores
 from tillhouse.loading.feeds import load_csv_feed
 from tillhouse.models import bronze
+from tillhouse.models.expected_sql import MART_OMNICHANNEL_PERFORMANCE
 from tillhouse.models.jobs import fct_sales_clean, mart_store_sales_kpis
 from tillhouse.plans.extraction import extract_database
+from tillhouse.plans.rebuild import warehouse_build
 from tillhouse.sources import database
 from tillhouse.sources.csv_feed import DIALECT, RAW_RECORD, read_csv
 from tillhouse.sources.landing import LandingFolder, StoredTables, open_sources
@@ -110,6 +112,8 @@ _REFUNDED = "RENAME (rt_customer_sk AS rt_refunded_customer_sk"
 _AMOUNT = "rt_return_amount AS rt_return_amt"
 TPCDS_EXPORT = {
     "store_sales": "SELECT * EXCLUDE (ss_arrived_at) FROM store_sales",
+    "inventory": "SELECT * EXCLUDE (inv_arrived_at) FROM inventory",
+    "ship_mode": "SELECT 1 sm_ship_mode_sk, 'M1' sm_ship_mode_id, 'AIR ' sm_type, '' sm_carrier",
     "web_sales": f"""{_with_prefix("ds", "ws", f"{_DIRECT}, ds_call_center_sk")}
         FROM direct_sales WHERE ds_channel = 'Web')""",
     "catalog_sales": f"""{_with_prefix("ds", "cs", f"{_DIRECT}, ds_web_site_sk")}
@@ -133,14 +137,29 @@ TPCDS_EXPORT = {
 }
 
 
+@pytest.fixture(scope="module")
+def tpcds(small, tmp_path_factory) -> str:
+    """The small tables laid out as a TPC-DS export."""
+    folder = tmp_path_factory.mktemp("tpcds")
+    same = ("item", "date_dim", "customer_demographics", "promotion", "reason")
+    for table, statement in (TPCDS_EXPORT | {name: f"FROM {name}" for name in same}).items():
+        pq.write_table(run_sql(statement, small), folder / f"{table}.parquet")
+    return str(folder)
+
+
+def test_the_warehouse_builds_from_a_tpcds_export(spark, small, tpcds, warehouse):
+    sizes = dict(warehouse_build(spark, tpcds, warehouse).drop("schema_name").collect())
+    assert (len(sizes), sizes["stg_ship_mode"]) == (29, 1)
+    channels = without_stamps(spark.table("stg_gold.mart_omnichannel_performance"))
+    assert_matches_sql(channels, MART_OMNICHANNEL_PERFORMANCE, small)
+
+
 @pytest.mark.parametrize(
     "name", ["store_sales", "direct_sales", "channel_returns", "facility", "customer_master"]
 )
-def test_a_tpcds_export_reads_like_the_landing_tables(spark, small, tmp_path, name):
-    for table, statement in TPCDS_EXPORT.items():
-        pq.write_table(run_sql(statement, small), tmp_path / f"{table}.parquet")
-    export = open_sources(spark, str(tmp_path))
-    assert (export.has(name), export.has("reason")) == (True, False)
+def test_a_tpcds_export_reads_like_the_landing_tables(spark, small, tpcds, name):
+    export = open_sources(spark, tpcds)
+    assert (export.has(name), export.has("customer_updates")) == (True, False)
     converted, landed = export.read(name), LandingFolder(spark, small).read(name)
     assert converted.dtypes == landed.dtypes
     compared = {column: kind for column, kind in landed.dtypes if kind != "timestamp"}

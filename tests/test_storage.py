@@ -83,6 +83,13 @@ def test_a_rewrite_touches_only_its_partitions_and_may_empty_or_leave_them(spark
     assert ids(table.read()) == [-10, 20, 25, 26]
     assert ids(table.read({2})) == [20, 25, 26]
     assert untouched < set(table.read().inputFiles())
+    assert [Path(folder).name for folder in table.retired_folders()] == ["tens=0", "tens=1"]
+
+
+def test_a_rewrite_cannot_lose_a_column(spark, table):
+    table.replace(spark.sql("SELECT 1 AS id, 'a' AS label"))
+    with pytest.raises(ValueError, match="must keep the columns"):
+        table.rewrite({WHOLE_TABLE}, lambda rows: rows.drop("label"))
 
 
 def test_compaction_keeps_rows_and_loaded_batches_and_removes_nothing(spark, warehouse, table):

@@ -20,7 +20,10 @@ def compact(table: Table, min_folders: int) -> bool:
 
 
 def compact_tables(spark: SparkSession, warehouse: Warehouse, min_folders: int = 20) -> DataFrame:
-    """Merge the small files that many appends leave. Run it while nothing else writes."""
+    """Merge the small files that many appends leave. Run it while nothing else writes.
+
+    Only crowded partitions are rewritten, but a table without partitions is rewritten whole.
+    """
     actions = {
         name: "compacted" if compact(warehouse.table(*name), min_folders) else "kept"
         for name in warehouse.table_names()

@@ -129,24 +129,27 @@ class Table:
         before = self._existing()
         if not partitions or batch in before.batches:
             return False
-        rows = change(self._read(before, partitions)).to(before.schema)
-        self._change(before, rows, partitions, batch, notes)
+        stored = self._read(before, partitions)
+        rows = change(stored)
+        if sorted(rows.columns) != sorted(stored.columns):
+            raise ValueError(f"a rewrite must keep the columns {stored.columns}: {rows.columns}")
+        self._change(before, rows.to(before.schema), partitions, batch, notes)
         return True
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: int | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> bool:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``."""
-        touched = self.partitions_of(changes)
-        return self.rewrite(touched, lambda stored: combine(stored, changes), batch)
+        return self.rewrite(self.partitions_of(changes), lambda stored: combine(stored, changes))
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire between writes."""
-        used = {name.partition("/")[0] for name in self.pointer().folders}
-        return [f"{self.path}/{n}" for n in self._folder.matches("rows-*") if n not in used]
+        used = self.pointer().folders
+        live_writes = {name.partition("/")[0] for name in used}
+        retired = [name for name in self._folder.matches("rows-*") if name not in live_writes]
+        for write in sorted(live_writes - used.keys()):
+            retired += [name for name in self._folder.matches(f"{write}/*=*") if name not in used]
+        return [f"{self.path}/{name}" for name in retired]
 
     def _existing(self) -> Pointer:
         pointer = self.pointer()

@@ -6,6 +6,8 @@ neither the order of batches nor a repeated batch can change the outcome.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -16,7 +18,7 @@ from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import stock_lines
 from tillhouse.operators.relational import project, stack
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.storage.table import Partitioning
+from tillhouse.storage.table import Partitioning, Table
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch
 from tillhouse.streaming.runner import CATCH_UP, Flow, Pace, run_flows
 
@@ -53,8 +55,8 @@ def stream_customer_upserts(
         return CUSTOMER_FEED.last(stack([batch, stored]))
 
     customers.create(changes.schema, Partitioning.by_hash(spark, "customer_id"))
-    flow = Flow("customer_upserts", changes, lambda batch, _: customers.merge(batch, latest))
-    run_flows(warehouse, pace, flow)
+    sink = _merging(customers, ["customer_id"], latest)
+    run_flows(warehouse, pace, Flow("customer_upserts", changes, sink))
     return customers.read()
 
 
@@ -68,11 +70,24 @@ def stream_stock_alerts(
     counts = stock_lines(bronze.INVENTORY(arriving), Lineage(spark, source)["dim_date"])
 
     status.create(StructType.fromDDL(STOCK_STATUS_COLUMNS), Partitioning.by_hash(spark, *POSITION))
-    flow = Flow("stock_alerts", counts, lambda batch, _: status.merge(batch, _stock_status))
-    run_flows(warehouse, pace, flow)
+    sink = _merging(status, list(POSITION), _stock_status)
+    run_flows(warehouse, pace, Flow("stock_alerts", counts, sink))
     return status.read().drop("last_counts")
 
 
+def _merging(
+    table: Table, key: list[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], bool]:
+    """A sink that combines a batch with the stored rows of its keys and only copies the rest."""
+
+    def revised(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        keys = project(batch, *key).distinct()
+        contested, settled = (stored.join(keys, key, how) for how in ("left_semi", "left_anti"))
+        return stack([combine(contested, batch), settled])
+
+    return lambda batch, number: table.merge(batch, revised)
+
+
 def _stock_status(stored: DataFrame, batch: DataFrame) -> DataFrame:
     remembered = stored.selectExpr(*POSITION, "inline(last_counts)")
     counts = settled_counts(stack([project(batch, *remembered.columns), remembered]))
