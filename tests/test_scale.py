@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from tests.support.compare import bag
 from tillhouse.catalog import JOBS, TOPICS
 from tillhouse.models.lineage import MODELS, Lineage
 from tillhouse.operators.latest import latest_per_key
@@ -135,6 +136,19 @@ def test_a_third_of_the_rows_on_one_key_is_spread_over_the_tasks(
     assert largest_task_share(lookup(fact, dimension, "key", "left")) < 1.5 / 8
 
 
+def test_a_row_goes_to_the_same_task_when_its_input_comes_again_in_another_order(
+    spark, no_broadcast, settings
+):
+    settings("adaptive.enabled", "false")
+    dimension = spark.range(10).toDF("key")
+
+    def tasks(*bounds: int):
+        fact = spark.range(*bounds, numPartitions=1).selectExpr("7L AS key", "id")
+        return bag(lookup(fact, dimension, "key").selectExpr("id", "spark_partition_id()"))
+
+    assert tasks(0, 1000, 1) == tasks(999, -1, -1)
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, warehouse, settings):
     settings("adaptive.advisoryPartitionSizeInBytes", "64k")
     table = warehouse.table("tests", "skewed")

@@ -12,17 +12,20 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These settings only make jobs faster. Results are the same in any session.
-SETTINGS = {
+# These settings only make jobs faster or tables smaller. Results are the same in any session.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build or a stream has more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A build or a stream has more stages than the default cache of compiled code holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 CONCURRENT_JOBS = 8
@@ -31,11 +34,24 @@ CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings; without ``master``, spark-submit chooses it."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
+    """A session with the recommended settings.
+
+    The master and any of ``SQL_DEFAULTS`` that spark-submit or the cluster sets are left as set.
+    """
+    builder = SparkSession.builder.appName("tillhouse").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    apply_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that the session has no value of its own for, and name them."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def side_by_side(

@@ -7,13 +7,14 @@ nor doubled. None uses a watermark: a row counts however late it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import apply_defaults
 from tillhouse.storage.warehouse import Warehouse
 
 # State is kept in RocksDB, off the heap. A batch saves only its own changes to it, and skips the
@@ -62,16 +63,10 @@ def run_flows(warehouse: Warehouse, pace: Pace, *flows: Flow) -> None:
 def _start(flow: Flow, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = flow.rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(flow.sink)
-    with _state_on_disk(warehouse.spark):
+    # A stream copies the session's settings as it starts, so they can be taken back at once.
+    borrowed = apply_defaults(warehouse.spark, STATE_SETTINGS)
+    try:
         return writer.option("checkpointLocation", warehouse.checkpoint(flow.name)).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Give streams started here the state settings that the session has not chosen itself."""
-    with ExitStack() as changed:
-        for name, value in STATE_SETTINGS.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                changed.callback(spark.conf.unset, name)
-        yield
+    finally:
+        for name in borrowed:
+            warehouse.spark.conf.unset(name)
