@@ -56,7 +56,7 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def no_broadcast(spark):
-    """Make every join take the path that it takes when its tables are large."""
+    """Make every join with a growing table take the path that it takes when that is large."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

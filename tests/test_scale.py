@@ -57,6 +57,12 @@ def settings(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def all_tables_large(no_broadcast, monkeypatch):
+    """Let no table pass a size check, not even the calendar."""
+    monkeypatch.setattr("tillhouse.operators.lookup.FIXED_LIST_BYTES", 0)
+
+
 def test_the_faults_that_plans_are_searched_for_can_be_found(spark):
     numbers = spark.range(10)
     faulty = [
@@ -68,7 +74,7 @@ def test_the_faults_that_plans_are_searched_for_can_be_found(spark):
         assert re.search(pattern, plan_of(rows))
 
 
-def test_every_model_has_a_scalable_plan(spark, small, no_broadcast):
+def test_every_model_has_a_scalable_plan(spark, small, all_tables_large):
     tables = Lineage(spark, small)
     for name in (name for name in MODELS if MODELS[name].inputs[0] not in OPTIONAL_SOURCES):
         plan = plan_of(tables[name])
@@ -79,7 +85,7 @@ def test_every_model_has_a_scalable_plan(spark, small, no_broadcast):
 @pytest.mark.slow
 @pytest.mark.parametrize("job", REPORTS)
 def test_everything_that_a_job_writes_or_returns_has_a_scalable_plan(
-    spark, small, no_broadcast, job
+    spark, small, all_tables_large, job
 ):
     plans, write = [], DataFrameWriter.parquet
 
@@ -94,6 +100,14 @@ def test_everything_that_a_job_writes_or_returns_has_a_scalable_plan(
         assert "BroadcastExchange" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [("fct_sales_clean", 0), ("fct_returns_unified", 0), ("mart_store_sales_kpis", 2)],
+)
+def test_facts_are_never_shuffled_to_meet_a_fixed_list(spark, small, no_broadcast, name, shuffles):
+    assert plan_of(Lineage(spark, small)[name]).count("Exchange hashpartitioning") == shuffles
+
+
 def test_filters_and_columns_reach_the_scan_through_all_layers(spark, small):
     plan = plan_of(Lineage(spark, small)["mart_store_sales_kpis"], "formatted")
     assert "GreaterThan(ss_quantity,0)" in plan

@@ -10,7 +10,7 @@ from tillhouse.functions.money import from_cents, ratio, sum_cents
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.measures import ORDERS, REVENUE_CENTS
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import fixed_list, lookup
 from tillhouse.operators.ranking import with_global_rank
 from tillhouse.operators.relational import aggregate, project, stack
 from tillhouse.sources.base import Source
@@ -72,7 +72,7 @@ def promotion_sensitivity_by_segment(spark: SparkSession, source: Source) -> Dat
     segment = ("education_status", "credit_rating")
     campaigns = project(tables["stg_promotion"], "promo_id", promoted="true")
     tickets = aggregate(
-        tables["store_lines"].join(campaigns, "promo_id", "left"),
+        tables["store_lines"].join(fixed_list(campaigns), "promo_id", "left"),
         "customer_id",
         "order_id",
         paid=REVENUE_CENTS,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.models import defaults
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import LINE
+from tillhouse.operators.lookup import fixed_list
 from tillhouse.operators.ranking import summarize_counts
 from tillhouse.operators.relational import aggregate, project
 from tillhouse.sources.base import Source
@@ -20,7 +21,7 @@ def return_lag_by_reason(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Lineage(spark, source)
     reasons = project(tables["stg_reason"], "reason_id", "reason_desc")
-    explained = tables["return_lines"].join(reasons, "reason_id", "left")
+    explained = tables["return_lines"].join(fixed_list(reasons), "reason_id", "left")
     explained = explained.fillna({"reason_desc": defaults.RETURN_REASON})
     returns = aggregate(explained, *LINE, "reason_desc", "return_date", copies="count(*)")
     first_sales = aggregate(tables["channel_lines"], *LINE, sold_on="min(order_date)")

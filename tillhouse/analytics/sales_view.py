@@ -10,7 +10,7 @@ from tillhouse.models.facts import PRODUCT
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import with_product, with_store
 from tillhouse.models.measures import ORDERS
-from tillhouse.operators.lookup import flag_known
+from tillhouse.operators.lookup import fixed_list, flag_known
 from tillhouse.operators.relational import aggregate, project, renamed
 from tillhouse.sources.base import Source
 
@@ -39,7 +39,7 @@ def _measured(sales: DataFrame, stg_date_dim: DataFrame) -> DataFrame:
     """The bronze store sales, valid or not, that have a known date, with the view's measures."""
     days = renamed(stg_date_dim, {"date_id": "date_id", **_DAY})
     measures = {name: f"coalesce({sql}, 0)" for name, sql in _MEASURES.items()}
-    return project(sales.join(days, "date_id"), "*", **measures)
+    return project(sales.join(fixed_list(days), "date_id"), "*", **measures)
 
 
 def semantic_sales_mart(spark: SparkSession, source: Source, name: str = SALES_VIEW) -> DataFrame:

@@ -16,7 +16,7 @@ from tillhouse.models.lines import (
     with_product,
     with_store,
 )
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import fixed_list, lookup
 from tillhouse.operators.relational import project, stack
 
 PRODUCT = ("product_name", "category", "brand")
@@ -86,7 +86,7 @@ def fct_returns_unified(stg_channel_returns: DataFrame, stg_reason: DataFrame) -
     """Every return of every channel with its reason in words."""
     reasons = project(stg_reason, "reason_id", "reason_desc")
     return project(
-        stg_channel_returns.join(reasons, "reason_id", "left"),
+        stg_channel_returns.join(fixed_list(reasons), "reason_id", "left"),
         "return_channel",
         "return_order_id",
         "item_id",
@@ -103,7 +103,7 @@ def returns_transactions(store_returns_raw: DataFrame, return_reason_raw: DataFr
     reasons = project(return_reason_raw, "reason_id", return_reason="trim(reason_desc)")
     refunds = with_default_keys(store_returns_raw.where("refund_amt >= 0"), "customer_id")
     return project(
-        refunds.join(reasons, "reason_id", "left"),
+        refunds.join(fixed_list(reasons), "reason_id", "left"),
         "ticket_number AS order_id",
         "item_id",
         "customer_id",
@@ -128,7 +128,7 @@ def fct_inventory_balance(
     # The product join may shuffle, so it comes before the rows are widened by the warehouse.
     counts = lookup(stock_lines, products, "item_id", "left")
     return project(
-        counts.join(warehouses, "warehouse_id", "left"),
+        counts.join(fixed_list(warehouses), "warehouse_id", "left"),
         "date_id",
         "inventory_date",
         "inventory_year",
@@ -150,7 +150,7 @@ def inventory_snapshot(
     counts = inventory_raw.where("raw_qty_on_hand >= 0").join(days, "date_id")
     warehouses = project(dim_warehouse, "warehouse_id", "warehouse_name")
     return project(
-        with_product(counts, stg_item).join(warehouses, "warehouse_id", "left"),
+        with_product(counts, stg_item).join(fixed_list(warehouses), "warehouse_id", "left"),
         *days.columns,
         *warehouses.columns,
         "item_id",

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.models import defaults
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import fixed_list, lookup
 from tillhouse.operators.relational import project, stack
 
 # Zero and negative amounts are real sales. Defaults come after this test, never before it.
@@ -36,7 +36,7 @@ def valid_sales(raw: DataFrame) -> DataFrame:
 
 def calendar(dim_date: DataFrame, day: str, period: str, key: str = "date_id") -> DataFrame:
     """The calendar under a fact's names: ``key``, ``day``, ``<period>_year`` and ``_month``."""
-    return dim_date.selectExpr(
+    return fixed_list(dim_date).selectExpr(
         f"date_id AS {key}",
         f"calendar_date AS {day}",
         f"calendar_year AS {period}_year",
@@ -52,7 +52,7 @@ def dated_sales(raw: DataFrame, dim_date: DataFrame) -> DataFrame:
 def with_store(lines: DataFrame, dim_stores: DataFrame) -> DataFrame:
     """Add the store's name, city and state, with defaults where there is no such store."""
     stores = project(dim_stores, "store_id", "store_name", store_city="city", store_state="state")
-    return lines.join(stores, "store_id", "left").fillna(defaults.STORE_ON_LINE)
+    return lines.join(fixed_list(stores), "store_id", "left").fillna(defaults.STORE_ON_LINE)
 
 
 def with_product(

@@ -1,4 +1,4 @@
-"""Joining a fact to a dimension that grows with the business."""
+"""Joining a fact to its dimensions, whatever their size and however hot a key."""
 
 from __future__ import annotations
 
@@ -17,15 +17,39 @@ HOT_SHARE = 0.002
 # With too few salts, several would fall to the same task by chance.
 MIN_SALTS = 128
 
+# The most that a calendar or a list of facilities, campaigns or reasons should ever measure.
+FIXED_LIST_BYTES = 4 * 2**20
+
 
 def fits_broadcast(dimension: DataFrame, repeats: int = 1) -> bool:
     """Whether a dimension's size is within ``spark.sql.autoBroadcastJoinThreshold``.
 
+    Spark does not see rows multiplied by ``explode``; ``repeats`` is the most that there can be.
+    """
+    return _is_within(dimension, _session_limit(dimension) / repeats)
+
+
+def fixed_list(dimension: DataFrame) -> DataFrame:
+    """Prepare for a join a dimension that does not grow with the business, such as the calendar.
+
+    Spark broadcasts it unasked, except on clusters that turn automatic broadcasts down or off.
+    There it is hinted, after a check of its size, since no fact should be shuffled by date.
+    """
+    if _session_limit(dimension) < FIXED_LIST_BYTES and _is_within(dimension, FIXED_LIST_BYTES):
+        return F.broadcast(dimension)
+    return dimension
+
+
+def _session_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _is_within(dimension: DataFrame, limit: float) -> bool:
+    """Whether the size that Spark works out from a dimension's files is at most ``limit`` bytes.
+
     Spark estimates a join as the product of its sides. A dimension's joins only add attributes
     to its rows, so the total size of the tables that it reads is used where that is smaller.
-    Spark does not see rows multiplied by ``explode``; ``repeats`` is the most that there can be.
     """
-    limit = dimension.sparkSession._jconf.autoBroadcastJoinThreshold() / repeats
 
     def size(node) -> int:
         return int(str(node.stats().sizeInBytes()))

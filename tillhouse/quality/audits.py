@@ -8,7 +8,7 @@ from tillhouse.functions.dates import utc_day
 from tillhouse.functions.money import exact_sum
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import LINE, MONTH, with_default_keys
-from tillhouse.operators.lookup import flag_known
+from tillhouse.operators.lookup import fixed_list, flag_known
 from tillhouse.operators.ranking import summarize_counts
 from tillhouse.operators.relational import aggregate, project, row_counts, stack
 from tillhouse.quality.checks import QualityFailure
@@ -22,7 +22,7 @@ def with_outcome(sales: DataFrame, prefix: str, channel: str, date_dim: DataFram
     date_key = f"{prefix}_sold_date_sk"
     days = date_dim.selectExpr(f"d_date_sk AS {date_key}", "true AS in_calendar")
     return project(
-        sales.join(days, date_key, "left"),
+        sales.join(fixed_list(days), date_key, "left"),
         *sales.columns,
         channel=channel,
         outcome=f"""
@@ -134,7 +134,7 @@ def audit_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
         for name, key in date_keys.items()
     )
     lags = project(
-        arrivals.join(tables["dim_date"], "date_id", "left"),
+        arrivals.join(fixed_list(tables["dim_date"]), "date_id", "left"),
         "table_name",
         lag_days=f"datediff({utc_day('arrived_at')}, calendar_date)",
     )
