@@ -8,6 +8,7 @@ in a batch are derived again from their log. Other keys are not recomputed.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,7 @@ Derivation = Callable[[DataFrame], DataFrame]
 def apply_batch(
     history: History, changes: DataFrame, log: Table, tables: Mapping[Table, Derivation]
 ) -> None:
-    """Take a batch into ``log`` and into tables that are each derived from daily changes.
+    """Append a batch to ``log`` and take it into tables that are each derived from daily changes.
 
     The outcome does not depend on how changes are cut into batches or on their order, so a
     batch that stopped part way is simply applied again.
@@ -33,12 +34,17 @@ def apply_batch(
     buckets = log.pointer().partitioning
     touched = log.partitions_of(batch)
     keys = project(batch, feed.key).distinct()
-    daily = feed.last_per_day(stack([batch, log.read(touched).join(keys, feed.key, "left_semi")]))
-    fresh = {log: daily.drop("valid_from"), **{t: derive(daily) for t, derive in tables.items()}}
+    logged = log.read(touched).join(keys, feed.key, "left_semi")
+    daily = feed.last_per_day(stack([batch, logged]))
 
-    def refresh(table: Table) -> None:
-        rows = fresh[table]
+    def extend_log() -> None:
+        reduced = feed.last_per_day(batch).drop("valid_from")
+        if touched:
+            log.append(reduced.join(logged, [feed.key, *feed.order], "left_anti"))
+
+    def refresh(table: Table, rows: DataFrame) -> None:
         table.create(rows.schema, buckets)
         table.rewrite(touched, lambda old: stack([rows, old.join(keys, feed.key, "left_anti")]))
 
-    side_by_side(spark, refresh, fresh)
+    refreshes = [partial(refresh, table, derive(daily)) for table, derive in tables.items()]
+    side_by_side(spark, lambda write: write(), [extend_log, *refreshes])
