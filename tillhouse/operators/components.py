@@ -3,7 +3,8 @@
 In each pass every node moves to the member of its neighbourhood, itself included, with the
 lowest hash, and the links are redrawn between the nodes moved to. A fresh hash per pass shrinks
 any graph by a constant factor, so chains of any length take logarithmically many passes
-(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+(Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). The first pass
+goes by the nodes themselves, which settles at once a star around its smallest node.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def _distinct_links(links: DataFrame, one: str, other: str) -> DataFrame:
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
     def priority(node: str) -> str:
-        return f"xxhash64({seed}, {node})"
+        return f"xxhash64({seed}, {node})" if seed else node
 
     lower_end = f"if({priority('a')} < {priority('b')}, a, b) AS choice"
     offers = links.selectExpr("explode(array(a, b)) AS node", lower_end)

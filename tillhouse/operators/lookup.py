@@ -110,10 +110,16 @@ def flag_known(fact: DataFrame, dimension: DataFrame, key: str, flag: str) -> Da
 
 
 def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
-    """A condition that holds for every frequent key, null included, and for few others."""
+    """A condition that holds for the hot keys, null included.
+
+    A key with fewer rows than it would get salts is not hot, whatever its share.
+    """
     code = f"xxhash64({', '.join(map(quoted, keys))})"
-    frequent = project(rows, code=code).freqItems(["code"], HOT_SHARE).first()[0]
-    return f"{code} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
+    counts = project(rows, code=code).rollup("code").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
+    fewest = max(HOT_SHARE * largest.pop(None, 0), MIN_SALTS)
+    hot = sorted(value for value, count in largest.items() if count >= fewest)
+    return f"{code} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
 
 
 def _with_salt(
