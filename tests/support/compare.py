@@ -39,6 +39,17 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(tuple(row) for row in rows.collect())
 
 
+def files_of(rows: DataFrame) -> set[str]:
+    """The files that hold the rows of a scan."""
+    return {row[0] for row in rows.selectExpr("input_file_name()").distinct().collect()}
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The text of ``explain``."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), mode)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type).replace("Etc/", "")) for column in table.schema]
 

@@ -1,10 +1,11 @@
 """Appends, incremental loads, upserts and updates."""
 
+import re
 from datetime import date
 
 import pytest
 
-from tests.support.compare import assert_matches_sql, bag
+from tests.support.compare import assert_matches_sql, bag, files_of, plan_of
 from tests.support.datasets import calendar_row, utc, write_tables
 from tests.support.faults import stopped_while_writing
 from tillhouse.loading import (
@@ -62,6 +63,8 @@ def test_a_stopped_load_can_be_repeated_and_then_writes_nothing(
     finished = pointers()
     job(spark, awkward, warehouse)
     assert pointers() == finished
+    for names in warehouse.table_names():
+        assert bag(spark.table(".".join(names))) == bag(warehouse.table(*names).read())
 
 
 def test_each_delivery_has_one_ingestion_time_of_its_own(spark, small, warehouse):
@@ -87,21 +90,29 @@ def test_an_incremental_run_keeps_the_files_of_quiet_periods(spark, warehouse, t
 def test_an_update_reads_old_values_and_rewrites_only_where_it_matches(spark, warehouse):
     table = warehouse.table("tests", "pairs")
     rows = spark.createDataFrame([(1, 1, 2), (1, None, 3), (2, 9, 4)], "part INT, a INT, b INT")
-    table.replace(rows, Partitioning("folder", "part"))
-    quiet = table.read({2}).inputFiles()
+    table.replace(rows, Partitioning(["folder"], "part"))
+    quiet = files_of(table.read({2}))
     assert corrections.update_table(table, "a < b", {"a": "b", "b": "a"})
     assert set(bag(table.read())) == {(1, 2, 1), (1, None, 3), (2, 9, 4)}
-    assert table.read({2}).inputFiles() == quiet
+    assert files_of(table.read({2})) == quiet
     assert not corrections.update_table(table, "a < b", {"a": "b", "b": "a"})
     with pytest.raises(ValueError, match="unknown columns: c"):
         corrections.update_table(table, "true", {"c": "1"})
 
 
+def test_correcting_one_day_of_the_ledger_leaves_the_other_months_alone(spark, small, warehouse):
+    before = corrections.update_where(spark, small, warehouse, condition="false")
+    day = before.dropna().first().date_id
+    after = corrections.update_where(spark, small, warehouse, condition=f"date_id = {day}")
+    assert len(files_of(before) - files_of(after)) == 1 < len(files_of(before))
+
+
 def test_a_date_range_reads_only_its_months_and_a_rewrite_doubles_nothing(spark, small, warehouse):
     partitioned.write_partitioned_sales(spark, small, warehouse)
     days = partitioned.write_partitioned_sales(spark, small, warehouse)
-    months = {file.split("/")[-2] for file in days.inputFiles()}
-    assert months == {f"part_month=2023{month:02d}" for month in range(6, 13)}
+    june = spark.sql("FROM retail_silver.sales_by_month SELECT * WHERE sales_month = 6")
+    assert re.search(r"PartitionFilters:.*>= 202306.*<= 202312", plan_of(days, "formatted"))
+    assert re.search(r"PartitionFilters:.*sales_month#\d+ = 6", plan_of(june, "formatted"))
     assert_matches_sql(days, expected_sql.WRITE_PARTITIONED_SALES, small)
 
 

@@ -1,16 +1,17 @@
 """Properties of plans and tasks that decide whether a job still works on a large cluster."""
 
 import re
+from contextlib import nullcontext
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.support.compare import bag
+from tests.support.compare import bag, files_of, plan_of
 from tillhouse.catalog import JOBS, TOPICS
 from tillhouse.models.lineage import MODELS, Lineage
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.lookup import lookup
+from tillhouse.operators.lookup import copies_apart, join_facts, lookup
 from tillhouse.sources.schemas import OPTIONAL_SOURCES
 from tillhouse.storage.table import Partitioning
 
@@ -30,11 +31,6 @@ REPORTS = [
 ]
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(rows._jdf.queryExecution(), mode)
-
-
 def assert_scalable(plan: str) -> None:
     assert not [fault for fault, pattern in NEVER.items() if re.search(pattern, plan)], plan
 
@@ -122,6 +118,26 @@ def test_filters_and_columns_reach_the_scan_through_all_layers(spark, small):
     }
 
 
+def test_a_callers_filter_passes_the_salted_joins(spark, medium, no_broadcast):
+    tables = Lineage(spark, medium)
+    ticket, place = "ss_ticket_number", "inv_warehouse_sk"
+    for rows, column, source_column in [
+        (JOBS["semantic_sales_mart"](spark, medium), "order_id", ticket),
+        (JOBS["scd2_as_of_join"](spark, medium), "order_id", ticket),
+        (tables["sales_transactions"], "order_id", ticket),
+        (tables["fct_inventory_balance"], "warehouse_id", place),
+        (tables["inventory_snapshot"], "warehouse_id", place),
+    ]:
+        plan = plan_of(rows.where(f"{column} = 5"), "formatted")
+        assert "_salt" in plan and f"EqualTo({source_column},5)" in plan
+
+
+def test_stock_counts_are_shuffled_once_for_the_health_mart(spark, medium, no_broadcast):
+    plan = plan_of(Lineage(spark, medium)["mart_inventory_health"])
+    totals, counts, products = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    assert "item_id" not in totals and "_salt" in counts and "_salt" in products
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, small):
     plan = plan_of(JOBS["top_products_per_category"](spark, small))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
@@ -147,7 +163,18 @@ def test_a_third_of_the_rows_on_one_key_is_spread_over_the_tasks(
     )
     dimension = spark.range(ROWS).selectExpr("id AS key", "-id AS attribute")
     assert largest_task_share(fact.join(dimension, "key", "left")) > 1 / 3
-    assert largest_task_share(lookup(fact, dimension, "key", "left")) < 1.5 / 8
+    with copies_apart() if hot_payload == "0" else nullcontext():
+        assert largest_task_share(lookup(fact, dimension, "key", "left")) < 1.5 / 8
+
+
+def test_a_join_of_two_facts_spreads_a_key_that_is_hot_on_either_side(spark, settings):
+    settings("adaptive.enabled", "false")
+    sales = spark.range(ROWS).selectExpr(f"{HOT_THIRD.format(7)} AS key", "id AS sale")
+    returns = spark.range(ROWS).selectExpr(f"{HOT_THIRD.format(8)} AS key", "id AS back")
+    joined = join_facts(sales, returns, ["key"])
+    assert largest_task_share(joined) < 1.5 / 8
+    digest = ("count(*)", "sum(hash(key, sale, back))")
+    assert bag(joined.selectExpr(*digest)) == bag(sales.join(returns, "key").selectExpr(*digest))
 
 
 def test_a_row_goes_to_the_same_task_when_its_input_comes_again_in_another_order(
@@ -166,7 +193,7 @@ def test_a_row_goes_to_the_same_task_when_its_input_comes_again_in_another_order
 def test_a_hot_partition_is_written_by_many_tasks(spark, warehouse, settings):
     settings("adaptive.advisoryPartitionSizeInBytes", "64k")
     table = warehouse.table("tests", "skewed")
-    uneven = Partitioning("part", f"{HOT_THIRD.format(0)} % 20")
+    uneven = Partitioning(["part"], f"{HOT_THIRD.format(0)} % 20")
     table.replace(spark.range(ROWS, numPartitions=16), uneven)
-    assert len(table.read({0}).inputFiles()) >= 4
+    assert len(files_of(table.read({0}))) >= 4
     assert table.read().count() == ROWS

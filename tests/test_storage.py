@@ -5,14 +5,14 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support.compare import bag
+from tests.support.compare import bag, files_of
 from tests.support.faults import stopped_while_writing
 from tillhouse.loading.upkeep import audit_row_counts, compact_tables, retired_folders
-from tillhouse.storage.scratch import materialize, shared_folder
+from tillhouse.storage.scratch import materialize, shared_folder, temporary_copies
 from tillhouse.storage.table import WHOLE_TABLE, Partitioning
 from tillhouse.storage.warehouse import Layer, Warehouse, WriteMode
 
-BY_TENS = Partitioning("tens", "id DIV 10")
+BY_TENS = Partitioning(["tens"], "id DIV 10")
 
 
 @pytest.fixture
@@ -68,6 +68,12 @@ def test_a_numbered_batch_is_taken_once_and_earlier_files_stay(spark, table):
     assert first_files < set(table.read().inputFiles())
 
 
+def test_batches_in_any_order_leave_a_marker_of_one_run(spark, table):
+    for batch in (0, 1, 4, 3, 2):
+        assert table.append(spark.range(1), batch)
+    assert (table.pointer().number, table.pointer().batches) == (5, [[0, 4]])
+
+
 def test_appends_match_columns_by_name_and_refuse_another_type(spark, table):
     table.append(spark.sql("SELECT 1 AS id, 'a' AS dropped"))
     table.append(spark.sql("SELECT true AS added, 2 AS id"))
@@ -78,11 +84,11 @@ def test_appends_match_columns_by_name_and_refuse_another_type(spark, table):
 
 def test_a_rewrite_touches_only_its_partitions_and_may_empty_or_leave_them(spark, table):
     table.replace(spark.range(-10, 30, 5), BY_TENS)
-    untouched = set(table.read({-1, 2}).inputFiles())
+    untouched = files_of(table.read({-1, 2}))
     table.rewrite({0, 1}, lambda rows: rows.where("id = 15").selectExpr("id + 11 AS id"))
     assert ids(table.read()) == [-10, 20, 25, 26]
     assert ids(table.read({2})) == [20, 25, 26]
-    assert untouched < set(table.read().inputFiles())
+    assert untouched < files_of(table.read())
     assert [Path(folder).name for folder in table.retired_folders()] == ["tens=0", "tens=1"]
 
 
@@ -116,16 +122,24 @@ def test_the_catalog_follows_a_stored_table(spark, warehouse):
 
 
 def test_the_catalog_can_show_empty_and_evolved_tables(spark, warehouse, table):
-    warehouse.create_schema("tests")
     table.create(spark.range(0).schema, BY_TENS)
-    warehouse.register("tests", "numbers")
     assert spark.table("tests.numbers").dtypes == [("id", "bigint")]
     table.append(spark.range(1))
     table.append(spark.sql("SELECT 11L AS id, 'b' AS added"))
-    warehouse.register("tests", "numbers")
     assert bag(spark.table("tests.numbers")) == bag(table.read())
 
 
+def test_the_catalog_shows_the_last_finished_write_whenever_a_job_stops(spark, table):
+    table.replace(spark.range(9, 11), BY_TENS)
+    with stopped_while_writing("numbers"):
+        table.rewrite({1}, lambda rows: rows.where("false"))
+    assert ids(spark.table("tests.numbers")) == [9, 10]
+    with stopped_while_writing("numbers", finished=True):
+        table.append(spark.range(1), batch=1)
+    assert not table.append(spark.range(1), batch=1)
+    assert ids(spark.table("tests.numbers")) == [0, 9, 10]
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "a b", "x`; DROP"])
 def test_names_cannot_leave_the_warehouse(warehouse, name):
     with pytest.raises(ValueError, match="plain name"):
@@ -143,6 +157,14 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert shared in Warehouse.scratch(spark).root
 
 
+def test_temporary_copies_go_with_their_block_and_lasting_ones_stay(spark):
+    with temporary_copies(spark):
+        step = materialize(spark.range(3), "step")
+        files, result = step.inputFiles(), materialize(step, "result", lasting=True)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert ids(result) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://example.test:7077", "local-cluster[2,1,512]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(

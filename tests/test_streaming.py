@@ -1,5 +1,6 @@
 """Streams: one batch or many, in any order, with stops in between."""
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -8,8 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_matches_sql, run_sql
+from tests.support.compare import assert_matches_sql, bag, files_of, run_sql
+from tests.support.datasets import arrow_table, utc
 from tests.support.faults import stopped_while_writing
+from tillhouse.storage.scratch import shared_folder
 from tillhouse.storage.warehouse import Layer
 from tillhouse.streaming import expected_sql, returns, sales, status
 from tillhouse.streaming.runner import STATE_SETTINGS, Pace
@@ -45,15 +48,62 @@ class Deliveries:
         for name in files:
             (folder / name).mkdir()
 
-    def deliver(self, *parts: int) -> None:
+    def deliver(self, *parts: int, days_old: int = 0) -> None:
         for part in parts:
             for name, rows in self._tables.items():
                 start, end = (len(rows) * edge // PARTS for edge in (part, part + 1))
                 hidden = Path(self.folder, f"{name}.parquet", f"_{part}")
                 pq.write_table(rows[start:end], hidden)
+                os.utime(hidden, (time.time() - days_old * 86_400,) * 2)
                 hidden.rename(hidden.with_name(f"{part}.parquet"))
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_a_restart_reads_year_old_files_publishes_them_and_leaves_no_working_files(
+    spark, awkward, warehouse, tmp_path, job
+):
+    def working_folders() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/*"))
+
+    landing, before = Deliveries(awkward, tmp_path / "landing", SHUFFLED), working_folders()
+    landing.deliver(0, 1)
+    job(spark, landing.folder, warehouse)
+    landing.deliver(2, 3, days_old=365)
+    table = job(spark, landing.folder, warehouse)
+    assert_matches_sql(table, getattr(expected_sql, job.__name__.upper()), awkward)
+    assert working_folders() == before
+    for names in warehouse.table_names():
+        assert bag(spark.table(".".join(names))) == bag(warehouse.table(*names).read())
+
+
+def deliver_rows(folder: Path, name: str, rows: list[tuple]) -> None:
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
+
+
+def test_one_message_rewrites_one_bucket(spark, warehouse, tmp_path):
+    def files_after(customers: range, day: int) -> set[str]:
+        times = (utc(2024, 1, day),) * 2
+        messages = [(day * 1000 + key, key, *[None] * 7, *times) for key in customers]
+        deliver_rows(tmp_path, "customer_updates", messages)
+        return files_of(status.stream_customer_upserts(spark, str(tmp_path), warehouse, buckets=16))
+
+    before, after = files_after(range(300), day=1), files_after(range(1), day=2)
+    assert (len(before), len(before - after)) == (16, 1)
+
+
+def test_a_late_sale_rewrites_only_the_month_of_its_return(spark, warehouse, tmp_path):
+    came_back = [(month, "Store", 1, *[None] * 6, utc(2024, month, 15)) for month in (1, 2, 3)]
+    deliver_rows(tmp_path, "channel_returns", came_back)
+    deliver_rows(tmp_path, "store_sales", [])
+    before = returns.stream_match_returns(spark, str(tmp_path), warehouse)
+    deliver_rows(tmp_path, "store_sales", [(2, 1, *[None] * 8, utc(2024, 2, 1))])
+    after = returns.stream_match_returns(spark, str(tmp_path), warehouse)
+    assert set(bag(after.select("order_id", "matched"))) == {(1, False), (2, True), (3, False)}
+    assert len(files_of(before) - files_of(after)) == 1
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("order", [BY_ARRIVAL, SHUFFLED], ids=["by-arrival", "shuffled"])
 @pytest.mark.parametrize("job", JOBS)

@@ -76,6 +76,5 @@ def publish_for(warehouse: Warehouse, statement: str) -> None:
     words.update(SALES_VIEW_BASES if SALES_VIEW in words else ())
     tables = [(schema, name) for schema, name in warehouse.table_names() if name.lower() in words]
     for schema, name in tables:
-        warehouse.create_schema(schema)
         warehouse.register(schema, name)
     publish_views(warehouse, tables)

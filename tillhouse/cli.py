@@ -18,6 +18,7 @@ from tillhouse.quality.check_file import read_checks
 from tillhouse.quality.checks import Check, QualityFailure
 from tillhouse.session import build_session
 from tillhouse.sources.base import Source
+from tillhouse.sources.columns import MissingColumns
 from tillhouse.sources.landing import StoredTables, open_sources
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
@@ -51,9 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
         return _run(spark, options)
-    except (QualityFailure, ConfigError) as error:
+    except (QualityFailure, MissingColumns, ConfigError) as error:
         log.error("%s", error)
-        return 1 if isinstance(error, QualityFailure) else 2
+        return 2 if isinstance(error, ConfigError) else 1
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -14,8 +14,9 @@ from tillhouse.history.feed import CUSTOMER_FEED
 from tillhouse.history.maintained import apply_batch
 from tillhouse.history.overwrite import add_new_keys, merge_changes
 from tillhouse.history.snapshots import apply_snapshot
-from tillhouse.history.versions import CUSTOMER_HISTORY
+from tillhouse.history.versions import CUSTOMER_HISTORY, VERSIONS_TABLE
 from tillhouse.models.lineage import Lineage
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import project
 from tillhouse.sources.base import Source
@@ -31,13 +32,17 @@ SNAPSHOT_COLUMNS = ("city", "state", "credit_rating")
 _TIER_NAMES = {"current_loyalty_tier": "current_tier", "previous_loyalty_tier": "previous_tier"}
 
 
+def _accounts(tables: Lineage) -> DataFrame:
+    full_name = "trim(concat_ws(' ', first_name, last_name))"
+    return project(tables["stg_customer_master"], "*", customer_name=full_name)
+
+
 def _seeded(tables: Lineage, warehouse: Warehouse | None, name: str, columns: str) -> Table:
     """A typed dimension, at first filled from the master; columns that it lacks are null."""
     table = or_scratch(tables.spark, warehouse).table(Layer.SILVER, name)
     if not table.exists():
-        full_name = "trim(concat_ws(' ', first_name, last_name))"
-        accounts = project(tables["stg_customer_master"], "*", customer_name=full_name)
-        buckets = Partitioning.by_hash(tables.spark, "customer_id")
+        accounts = _accounts(tables)
+        buckets = Partitioning.by_hash(accounts, "customer_id")
         table.replace(accounts.to(StructType.fromDDL(columns)), buckets)
     return table
 
@@ -95,7 +100,7 @@ def scd2_apply(
     cutoffs: Sequence[datetime] = BATCH_CUTOFFS,
 ) -> DataFrame:
     """Keep a row per customer version, in batches cut by arrival time (type 2)."""
-    dimension, log = _with_log(or_scratch(spark, warehouse), "customer_scd2")
+    dimension, log = _with_log(or_scratch(spark, warehouse), VERSIONS_TABLE)
     updates = Lineage(spark, source)["customer_updates"]
     derived = {dimension: CUSTOMER_HISTORY.keyed_versions}
     for batch in periods_between("arrived_at", cutoffs):
@@ -161,19 +166,23 @@ def scd2_snapshot_check(
     checked: Sequence[str] = SNAPSHOT_COLUMNS,
     master_time: datetime = MASTER_SNAPSHOT_TIME,
     snapshot_times: Sequence[datetime] = FEED_SNAPSHOT_TIMES,
+    key: str = "customer_id",
 ) -> DataFrame:
     """Version customers by comparing full snapshots in the ``checked`` columns.
 
     The first snapshot is the customer master. At each of ``snapshot_times`` another is taken
-    from every customer's last message in the change feed.
+    from every customer's last message in the change feed. ``key`` and ``checked`` may be any of
+    the feed's attributes; of several customers with one key, the newest account stands for it.
     """
     tables = Lineage(spark, source)
     history = or_scratch(spark, warehouse).table(Layer.SILVER, "customer_snapshots")
     ratings = project(tables["stg_customer_demographics"], "cdemo_id", "credit_rating")
-    master = lookup(tables["stg_customer_master"], ratings, "cdemo_id", "left")
-    changes = CUSTOMER_FEED.usable(tables["customer_updates"], *SNAPSHOT_COLUMNS)
-    present = CUSTOMER_FEED.last(changes)
+    columns = list(dict.fromkeys([key, *SNAPSHOT_COLUMNS, *checked]))
+    attributes = [name for name in columns if name != CUSTOMER_FEED.key]
+    present = CUSTOMER_FEED.last(CUSTOMER_FEED.usable(tables["customer_updates"], *attributes))
+    master = lookup(_accounts(tables), ratings, "cdemo_id", "left").to(present.schema)
     for customers, taken_at in [(master, master_time), *((present, t) for t in snapshot_times)]:
-        snapshot = project(customers, "customer_id", *SNAPSHOT_COLUMNS)
-        apply_snapshot(history, snapshot, "customer_id", checked, taken_at)
+        if key != CUSTOMER_FEED.key:
+            customers = latest_per_key(customers.dropna(subset=key), [key], [CUSTOMER_FEED.key])
+        apply_snapshot(history, project(customers, *columns), key, checked, taken_at)
     return history.read()

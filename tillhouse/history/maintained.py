@@ -30,7 +30,7 @@ def apply_batch(
     """
     feed, spark = history.feed, changes.sparkSession
     batch = history.usable(changes)
-    log.create(batch.schema, Partitioning.by_hash(spark, feed.key))
+    log.create(batch.schema, Partitioning.by_hash(changes, feed.key))
     buckets = log.pointer().partitioning
     touched = log.partitions_of(batch)
     keys = project(batch, feed.key).distinct()

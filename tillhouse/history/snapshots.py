@@ -27,7 +27,7 @@ def apply_snapshot(
         snapshot, "*", valid_from=now, valid_to="CAST(NULL AS TIMESTAMP_LTZ)", updated_at=now
     )
     if not table.exists():
-        table.replace(candidates, Partitioning.by_hash(snapshot.sparkSession, key))
+        table.replace(candidates, Partitioning.by_hash(snapshot, key))
         return True
 
     open_versions = table.read().where("valid_to IS NULL")

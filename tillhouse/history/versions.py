@@ -14,6 +14,9 @@ from tillhouse.operators.relational import project
 # The end of a version that is still valid.
 OPEN_END = date_literal(date(9999, 12, 31))
 
+# The silver table in which the customer versions are kept.
+VERSIONS_TABLE = "customer_scd2"
+
 
 @dataclass(frozen=True)
 class History:

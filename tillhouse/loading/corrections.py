@@ -12,7 +12,7 @@ from tillhouse.models import bronze
 from tillhouse.operators.relational import project, quoted
 from tillhouse.sources.base import Source
 from tillhouse.sources.landing import open_sources
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Partitioning, Table
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch
 
 # Profit has a digit more than the source, so that a written-off payment always fits.
@@ -54,7 +54,7 @@ def update_where(
     extract = bronze.STORE_SALES.naming(
         raw_quantity="quantity", raw_net_paid="net_paid", raw_net_profit="net_profit"
     )
-    ledger.create(columns)
+    ledger.create(columns, Partitioning.by_date_key(days=30))
     ledger.append(extract(open_sources(spark, source).read("store_sales")).to(columns), batch=1)
     update_table(ledger, condition, assignments)
     return ledger.read()

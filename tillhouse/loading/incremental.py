@@ -18,9 +18,8 @@ from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch
 
 COUNT_KEY = ("date_id", "item_id", "warehouse_id")
 
-# Date keys number the days, so this keeps about a quarter together and a run rewrites recent
-# ones only. The modulus bounds the number of partitions whatever keys are delivered.
-BY_DATE_KEY = Partitioning("part_quarter", "pmod(date_id DIV 91, 256)")
+# Date keys number the days, so this keeps a quarter together and a run rewrites recent ones only.
+BY_DATE_KEY = Partitioning.by_date_key(days=91)
 
 RUN_CUTOFFS = (midnight_utc(2024, 1, 1), midnight_utc(2024, 12, 1))
 

@@ -12,19 +12,20 @@ from tillhouse.models.lines import MEASURES
 from tillhouse.models.measures import ORDERS, REVENUE
 from tillhouse.operators.relational import aggregate, project
 from tillhouse.sources.base import Source
-from tillhouse.storage.table import Partitioning, Table
+from tillhouse.storage.table import Partitioning
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch
 
+BY_SALES_MONTH = Partitioning.by_year_and_month("sales")
 
-def read_date_range(table: Table, day: str, start: date, end: date) -> DataFrame:
-    """The rows with ``start <= day < end``.
 
-    If the table is partitioned by the month of ``day``, only the overlapping months are read.
+def in_date_range(sales: DataFrame, start: date, end: date) -> DataFrame:
+    """The sales with ``start <= order_date < end``.
+
+    The range is also stated in years and months, by which Spark prunes a table's partitions.
     """
-    by_month = table.pointer().partitioning == Partitioning.by_month(day)
     first, last = (edge.year * 100 + edge.month for edge in (start, end - timedelta(days=1)))
-    rows = table.read(range(first, last + 1) if by_month else None)
-    return rows.where(f"{day} >= {date_literal(start)} AND {day} < {date_literal(end)}")
+    days = f"order_date >= {date_literal(start)} AND order_date < {date_literal(end)}"
+    return sales.where(f"{BY_SALES_MONTH.expression} BETWEEN {first} AND {last} AND {days}")
 
 
 def write_partitioned_sales(
@@ -37,10 +38,11 @@ def write_partitioned_sales(
     """Store all valid store sales by month, then total each day from ``start`` up to ``end``."""
     table = or_scratch(spark, warehouse).table(Layer.SILVER, "sales_by_month")
     keys = ("order_id", "item_id", "customer_id", "store_id", "order_date")
-    lines = project(Lineage(spark, source)["sales_facts"], *keys, *MEASURES)
-    table.replace(Layer.SILVER.stamp(lines), Partitioning.by_month("order_date"))
+    month = {"sales_year": "year(order_date)", "sales_month": "month(order_date)"}
+    lines = project(Lineage(spark, source)["sales_facts"], *keys, *MEASURES, **month)
+    table.replace(Layer.SILVER.stamp(lines), BY_SALES_MONTH)
     return aggregate(
-        read_date_range(table, "order_date", start, end),
+        in_date_range(table.read(), start, end),
         "order_date",
         line_count="count(*)",
         total_orders=ORDERS,

@@ -27,12 +27,12 @@ from tillhouse.operators.latest import latest_per_key, precedence
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, project, stack, upsert
 from tillhouse.sources.base import Source
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, temporary_copies
 from tillhouse.storage.table import WHOLE_TABLE, Partitioning
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch, without_stamps
 
 GROUP = [*MONTH, "store_id"]
-BY_SALES_MONTH = Partitioning("part_month", "coalesce(sales_year * 100 + sales_month, 0)")
+BY_SALES_MONTH = Partitioning(["part_month"], "coalesce(sales_year * 100 + sales_month, 0)")
 
 # All that a line contributes to the mart, or null for a line that does not count.
 _CONTRIBUTION = f"""if(
@@ -58,7 +58,8 @@ class StoreMonthMart:
         latest = latest_per_key(delivery, STORE_LINE, ["arrived_at"])
         incoming = project(latest.join(self._months, "date_id", "left"), *latest.columns, *MONTH)
         if self.mart.exists():
-            self._upsert(incoming)
+            with temporary_copies(delivery.sparkSession):
+                self._upsert(materialize(incoming, "delivered-lines"))
         else:
             self.lines.replace(incoming, BY_SALES_MONTH)
             self.mart.replace(_totals(self.lines.read()))
@@ -83,9 +84,14 @@ class StoreMonthMart:
     def _winners(self, incoming: DataFrame) -> DataFrame:
         """The incoming lines that are new or beat the stored row, with what that row was."""
         rank = precedence(incoming.columns, STORE_LINE, ["arrived_at"])
-        # The semi-join lets a small delivery be broadcast, so the stored lines are only scanned.
+
+        def contested(months: set[int] | None) -> DataFrame:
+            # The semi-join lets a small delivery be broadcast, so stored lines are only scanned.
+            return self.lines.read(months).join(incoming, list(STORE_LINE), "left_semi")
+
+        # The keys alone say which months hold a rival, and only those are read in full.
         rivals = project(
-            self.lines.read().join(incoming, list(STORE_LINE), "left_semi"),
+            contested(self.lines.partitions_of(contested(None))),
             *STORE_LINE,
             old_rank=rank,
             old_month=BY_SALES_MONTH.expression,

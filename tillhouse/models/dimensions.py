@@ -11,7 +11,7 @@ from tillhouse.operators.relational import project
 
 def dim_date(stg_date_dim: DataFrame) -> DataFrame:
     """The calendar that turns date keys into days, months and years."""
-    return stg_date_dim.drop("month_seq", "holiday_flag", "_ingested_at")
+    return stg_date_dim.drop("month_seq", "_ingested_at")
 
 
 def time_spine(dim_date: DataFrame) -> DataFrame:

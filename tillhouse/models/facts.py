@@ -21,6 +21,7 @@ from tillhouse.operators.relational import project, stack
 
 PRODUCT = ("product_name", "category", "brand")
 STORE = ("store_id", "store_name", "store_state")
+WAREHOUSE = ("warehouse_name", "warehouse_city", "warehouse_state")
 
 
 def fct_sales_clean(store_lines: DataFrame, dim_stores: DataFrame) -> DataFrame:
@@ -113,10 +114,10 @@ def returns_transactions(store_returns_raw: DataFrame, return_reason_raw: DataFr
     ).fillna({"return_reason": defaults.RETURN_REASON, "return_qty": 0})
 
 
-def fct_inventory_balance(
-    stock_lines: DataFrame, dim_warehouses: DataFrame, dim_products: DataFrame
+def described_counts(
+    counts: DataFrame, dim_warehouses: DataFrame, dim_products: DataFrame, *spread_by: str
 ) -> DataFrame:
-    """Every dated count with its value. An unknown warehouse or item leaves nulls."""
+    """Add each count's warehouse and product. ``spread_by`` is as for :func:`lookup`."""
     warehouses = project(
         dim_warehouses,
         "warehouse_id",
@@ -126,15 +127,23 @@ def fct_inventory_balance(
     )
     products = project(dim_products, "item_id", *PRODUCT, "unit_price")
     # The product join may shuffle, so it comes before the rows are widened by the warehouse.
-    counts = lookup(stock_lines, products, "item_id", "left")
+    priced = lookup(counts, products, "item_id", "left", spread_by=spread_by)
+    return priced.join(fixed_list(warehouses), "warehouse_id", "left")
+
+
+def fct_inventory_balance(
+    stock_lines: DataFrame, dim_warehouses: DataFrame, dim_products: DataFrame
+) -> DataFrame:
+    """Every dated count with its value. An unknown warehouse or item leaves nulls."""
     return project(
-        counts.join(fixed_list(warehouses), "warehouse_id", "left"),
+        described_counts(stock_lines, dim_warehouses, dim_products),
         "date_id",
         "inventory_date",
         "inventory_year",
         "inventory_month",
         "item_id",
-        *warehouses.columns,
+        "warehouse_id",
+        *WAREHOUSE,
         *PRODUCT,
         "unit_price",
         "quantity_on_hand",

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import from_cents, rounded_ratio, value_cents
+from tillhouse.models.facts import WAREHOUSE, described_counts
 from tillhouse.models.lines import MONTH
 from tillhouse.models.measures import REVENUE, REVENUE_CENTS, UNITS
+from tillhouse.operators.lookup import SALT
 from tillhouse.operators.relational import aggregate, project
 
 # Stock is low if it covers fewer days of sales than the first bound, and too high above the
@@ -24,22 +26,23 @@ _STOCK_VALUE = from_cents(f"sum({value_cents('units', 'unit_price')})")
 
 def _stock_totals(counts: DataFrame, quantity: str, *keys: str) -> DataFrame:
     """Distinct ``items``, ``units`` and ``value`` per group, pricing each item only once."""
-    per_item = aggregate(counts, *keys, "item_id", "unit_price", units=f"sum({quantity})")
+    item = [name for name in ("item_id", SALT, "unit_price") if name in counts.columns]
+    per_item = aggregate(counts, *keys, *item, units=f"sum({quantity})")
     return aggregate(per_item, *keys, items="count(*)", units="sum(units)", value=_STOCK_VALUE)
 
 
-def mart_inventory_health(fct_inventory_balance: DataFrame) -> DataFrame:
-    """Items, units and value per count date, known warehouse and category."""
-    keys = (
-        "inventory_year",
-        "inventory_month",
-        "inventory_date",
-        "warehouse_name",
-        "warehouse_city",
-        "warehouse_state",
-        "category",
-    )
-    housed = fct_inventory_balance.dropna(subset="warehouse_name")
+def mart_inventory_health(
+    stock_facts: DataFrame, dim_warehouses: DataFrame, dim_products: DataFrame
+) -> DataFrame:
+    """Items, units and value per count date, known warehouse and category.
+
+    Counts that lack their product are spread by date, so that one shuffle serves both the join
+    and the totals per item.
+    """
+    keys = ("inventory_year", "inventory_month", "inventory_date", *WAREHOUSE, "category")
+    if "category" not in stock_facts.columns:
+        stock_facts = described_counts(stock_facts, dim_warehouses, dim_products, "inventory_date")
+    housed = stock_facts.dropna(subset="warehouse_name")
     return project(
         _stock_totals(housed, "quantity_on_hand", *keys),
         *keys,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,10 @@ from tillhouse.models import (
     return_marts,
     sales_marts,
 )
+from tillhouse.operators.lookup import copies_apart
 from tillhouse.sources.base import Source
 from tillhouse.sources.landing import open_sources
+from tillhouse.storage.table import Partitioning
 from tillhouse.storage.warehouse import DEV, Layer, Warehouse, WriteMode
 
 
@@ -111,6 +113,19 @@ MODELS = {
     ),
 }
 
+# The dated facts are stored by month, so that a month can be read or replaced alone.
+PARTITIONINGS = {
+    name: Partitioning.by_year_and_month(period)
+    for name, period in {
+        "fct_sales_clean": "sales",
+        "fct_direct_sales_clean": "sales",
+        "fct_inventory_balance": "inventory",
+        "sales_transactions": "sales",
+        "omnichannel_sales_transactions": "sales",
+        "inventory_snapshot": "inventory",
+    }.items()
+}
+
 # A mart that needs none of a silver fact's looked-up attributes names its narrow form. Built
 # alone it then skips those joins, and once the fact is stored it reads the stored table.
 NARROW_FORMS = {"sales_facts": "fct_sales_clean", "stock_facts": "fct_inventory_balance"}
@@ -135,19 +150,31 @@ class Lineage:
             return self[NARROW_FORMS[name]]
         if name not in self._frames:
             given = name not in MODELS or name in self.sources.built
-            self._frames.setdefault(name, self.sources.read(name) if given else self._compose(name))
+            self._frames.setdefault(name, self.sources.read(name) if given else self.compose(name))
         return self._frames[name]
 
-    def _compose(self, name: str) -> DataFrame:
+    def compose(self, name: str, **inputs: DataFrame) -> DataFrame:
+        """A model's rows, computed afresh. ``inputs`` stand in for the tables of their names."""
         model = MODELS[name]
-        rows = model.build(*(self[parent] for parent in model.inputs))
+        rows = model.build(*(inputs[n] if n in inputs else self[n] for n in model.inputs))
         return model.layer.stamp(rows) if model.layer else rows
 
+    def open_raw_inputs(self, name: str, known: Collection[str] = ()) -> None:
+        """Open, and so check, the raw tables that a model needs beside the ``known`` models."""
+        for parent in MODELS[name].inputs:
+            if parent not in MODELS:
+                self._frames[parent] = self[parent]
+            elif NARROW_FORMS.get(parent, parent) not in {*known, *self._stored}:
+                self.open_raw_inputs(parent, known)
+
     def store(self, name: str, warehouse: Warehouse, target: str = DEV) -> str:
         """Write a model to its layer's schema by its own write mode, and say what was done."""
         model = MODELS[name]
-        schema = model.layer.schema(target)
-        action = warehouse.store(schema, name, lambda: self._compose(name), model.mode)
+        schema, partitioning = model.layer.schema(target), PARTITIONINGS.get(name)
+        with copies_apart():
+            action = warehouse.store(
+                schema, name, lambda: self.compose(name), model.mode, partitioning
+            )
         self._frames[name] = warehouse.table(schema, name).read()
         self._stored.add(name)
         return action

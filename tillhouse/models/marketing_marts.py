@@ -11,6 +11,7 @@ from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, project
 
 PROFILE = ("gender", "education_status", "credit_rating")
+SEGMENT = ["state", *PROFILE]
 
 
 def mart_customer_segmentation(dim_customers: DataFrame, sales_facts: DataFrame) -> DataFrame:
@@ -19,17 +20,16 @@ def mart_customer_segmentation(dim_customers: DataFrame, sales_facts: DataFrame)
     Sales that match no customer are left out. Lines are added up per ticket before they meet
     the customers, who are counted apart, so only one distinct count runs over the sales.
     """
-    segment = ["state", *PROFILE]
-    customers = project(dim_customers, "customer_id", *segment)
+    customers = project(dim_customers, "customer_id", *SEGMENT)
     tickets = aggregate(sales_facts, "customer_id", "order_id", paid=REVENUE_CENTS)
     purchases = aggregate(
         lookup(tickets, customers, "customer_id", census=sales_facts),
-        *segment,
+        *SEGMENT,
         total_orders=ORDERS,
         total_spend=from_cents("sum(paid)"),
     )
-    sizes = aggregate(customers, *segment, total_customers="count(*)")
-    return sizes.join(purchases, segment, "left").fillna(0)
+    sizes = aggregate(customers, *SEGMENT, total_customers="count(*)")
+    return sizes.join(purchases, SEGMENT, "left").fillna(0)
 
 
 def mart_customer_demographics(dim_customer_360: DataFrame) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
+from functools import lru_cache
+from sys import maxsize
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import project, quoted
+from tillhouse.operators.relational import project, quoted, scanned_bytes
 from tillhouse.storage.scratch import materialize
 
 # A key with at least this share of the fact is spread over many tasks. At most
@@ -20,6 +25,10 @@ MIN_SALTS = 128
 # The most that a calendar or a list of facilities, campaigns or reasons should ever measure.
 FIXED_LIST_BYTES = 4 * 2**20
 
+SALT = "_salt"
+
+_copies_apart: ContextVar[bool] = ContextVar("copies_apart", default=False)
+
 
 def fits_broadcast(dimension: DataFrame, repeats: int = 1) -> bool:
     """Whether a dimension's size is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -50,15 +59,22 @@ def _is_within(dimension: DataFrame, limit: float) -> bool:
     Spark estimates a join as the product of its sides. A dimension's joins only add attributes
     to its rows, so the total size of the tables that it reads is used where that is smaller.
     """
+    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= limit or scanned_bytes(dimension, maxsize) <= limit
+
 
-    def size(node) -> int:
-        return int(str(node.stats().sizeInBytes()))
+@contextmanager
+def copies_apart() -> Iterator[None]:
+    """Let the joins made in this block also part identical rows, as far as the input did.
 
-    plan = dimension._jdf.queryExecution().optimizedPlan()
-    if size(plan) <= limit:
-        return True
-    scans = plan.collectLeaves()
-    return sum(size(scans.apply(index)) for index in range(scans.size())) <= limit
+    No later filter can pass such a join, so it suits rows that are written whole. Elsewhere,
+    identical rows get one salt and are left to the skew handling of adaptive execution.
+    """
+    token = _copies_apart.set(True)
+    try:
+        yield
+    finally:
+        _copies_apart.reset(token)
 
 
 def lookup(
@@ -68,24 +84,45 @@ def lookup(
     how: str = "inner",
     census: DataFrame | None = None,
     repeats: int = 1,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left join on ``key`` in which no task gets all the rows of a hot key.
 
     A dimension that passes the size check is broadcast, and the fact is not shuffled. For a
     larger one, a pass over the key columns finds the hot keys, and the join is salted for those.
     If the fact is costly to compute, give the rows that it is made from as ``census``.
+
+    With ``spread_by``, the salt is a hash of just those columns and stays in the result as
+    ``SALT``. A grouping by them, the key and the salt then needs no shuffle of its own.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is 'inner' or 'left', not {how!r}")
     keys = [key] if isinstance(key, str) else list(key)
+    unsalted = project(fact, "*", **{SALT: "0"}) if spread_by else fact
     if fits_broadcast(dimension, repeats):
-        return fact.join(F.broadcast(dimension), keys, how)
-    is_hot = _hot_key_test(fact if census is None else census, keys)
-    salted, repeated = _with_salt(fact, dimension, keys, is_hot)
+        return unsalted.join(F.broadcast(dimension), keys, how)
     if repeats > 1:
         # Spark might otherwise broadcast the dimension after all, on its own lower estimate.
-        repeated = repeated.hint("merge")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        dimension = dimension.hint("merge")
+    is_hot = _hot_key_test(fact if census is None else census, keys)
+    if is_hot == "false":
+        return unsalted.join(dimension, keys, how)
+    salted = _with_salts(fact, keys, is_hot, "false", spread_by)
+    joined = salted.join(_with_salts(dimension, keys, "false", is_hot), [*keys, SALT], how)
+    return joined if spread_by else joined.drop(SALT)
+
+
+def join_facts(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two facts, in either of which a key may be hot.
+
+    Such a key is spread on the side where it has more rows, and repeated on the other.
+    """
+    ours, theirs = _hot_keys(_KeyCodes.of(one, keys)), _hot_keys(_KeyCodes.of(other, keys))
+    here = {code for code, count in ours.items() if count >= theirs.get(code, 0)}
+    hot_here, hot_there = _is_among(keys, here), _is_among(keys, theirs.keys() - here)
+    left = _with_salts(one, keys, hot_here, hot_there)
+    right = _with_salts(other, keys, hot_there, hot_here)
+    return left.join(right.hint("merge") if ours or theirs else right, [*keys, SALT]).drop(SALT)
 
 
 def unmatched(fact: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -109,30 +146,55 @@ def flag_known(fact: DataFrame, dimension: DataFrame, key: str, flag: str) -> Da
     return project(marked, "*", **{flag: known}).drop("_listed")
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
-    """A condition that holds for the hot keys, null included.
+def _code(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+@dataclass(frozen=True)
+class _KeyCodes:
+    """The hashed keys of some rows. Two are equal if their plans are."""
+
+    plan: int
+    codes: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> _KeyCodes:
+        codes = project(rows, code=_code(keys))
+        return cls(codes.semanticHash(), codes)
+
+
+@lru_cache(maxsize=32)
+def _hot_keys(keys: _KeyCodes) -> dict[int, int]:
+    """The rows of each hot key, null included. An outdated answer costs time but no row.
 
     A key with fewer rows than it would get salts is not hot, whatever its share.
     """
-    code = f"xxhash64({', '.join(map(quoted, keys))})"
-    counts = project(rows, code=code).rollup("code").count()
+    counts = keys.codes.rollup("code").count()
     largest = dict(counts.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
     fewest = max(HOT_SHARE * largest.pop(None, 0), MIN_SALTS)
-    hot = sorted(value for value, count in largest.items() if count >= fewest)
-    return f"{code} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    return {code: count for code, count in largest.items() if count >= fewest}
 
 
-def _with_salt(
-    fact: DataFrame, dimension: DataFrame, keys: Sequence[str], is_hot: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a hot key one of many salts, and that key's dimension rows all of them.
+def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str:
+    return _is_among(keys, set(_hot_keys(_KeyCodes.of(rows, keys))))
+
+
+def _is_among(keys: Sequence[str], codes: set[int]) -> str:
+    listed = ", ".join(f"{code}L" for code in sorted(codes))
+    return f"{_code(keys)} IN ({listed})" if codes else "false"
+
+
+def _with_salts(
+    rows: DataFrame, keys: Sequence[str], spread: str, repeated: str, traits: Sequence[str] = ()
+) -> DataFrame:
+    """Give a row one of many salts where ``spread`` holds, and all of them where ``repeated`` does.
 
-    The salt is a hash of a row's first other columns, usually its own keys, and of the partition
-    that it comes from, which parts identical copies as far as they were apart in the input.
-    Unlike a random salt, it is the same when a lost task runs again.
+    The salt is a hash of ``traits``, by default a row's first other columns, which are usually
+    its own keys. Unlike a random salt, it is the same when a lost task runs again.
     """
-    spread = max(MIN_SALTS, int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    traits = ["spark_partition_id()", *(quoted(c) for c in fact.columns if c not in keys)][:3]
-    salt = f"if({is_hot}, pmod(hash({', '.join(traits)}), {spread}), 0)"
-    salts = f"explode(sequence(0, if({is_hot}, {spread - 1}, 0))) AS _salt"
-    return project(fact, "*", _salt=salt), dimension.selectExpr("*", salts)
+    count = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    origin = "spark_partition_id()" if _copies_apart.get() else "0"
+    hashed = traits or [origin, *(quoted(name) for name in rows.columns if name not in keys)][:4]
+    one = "0" if spread == "false" else f"if({spread}, pmod(hash({', '.join(hashed)}), {count}), 0)"
+    every = f"explode(if({repeated}, sequence(0, {count - 1}), array({one})))"
+    return rows.selectExpr("*", f"{one if repeated == 'false' else every} AS {SALT}")

@@ -75,6 +75,13 @@ def row_counts(tables: Sequence[DataFrame]) -> list[int]:
     return [counts.get(index, 0) for index in range(len(tables))]
 
 
+def scanned_bytes(rows: DataFrame, unknown: int) -> int:
+    """The total size of the tables that ``rows`` are read from, or ``unknown``."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(str(scans.apply(at).stats().sizeInBytes())) for at in range(scans.size()))
+    return total if total < rows.sparkSession._jconf.defaultSizeInBytes() else unknown
+
+
 def report_frame(spark: SparkSession, lines: Iterable[Mapping], columns: str) -> DataFrame:
     """A job's few report lines as a DataFrame, built without starting Python workers."""
     literal = F.from_json(F.lit(json.dumps(list(lines))), f"ARRAY<STRUCT<{columns}>>")

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.dates import instant_literal
 from tillhouse.sources.base import Source, Sources
-from tillhouse.sources.schemas import SOURCE_SCHEMAS
+from tillhouse.sources.columns import require_columns
+from tillhouse.sources.schemas import ARRIVAL_TIMES, SOURCE_SCHEMAS
 from tillhouse.sources.tpcds import TpcdsFolder
 from tillhouse.storage.files import Folder
 from tillhouse.storage.warehouse import Warehouse, plain_name
 
+# Spark passes over a file that is this much older than the newest it has seen, a week by default.
+# A backfill that keeps its files' times must still be read.
+MAX_FILE_AGE = "36500d"
+
 
 class LandingFolder(Sources):
     """A folder in which each raw table is the Parquet file or folder ``<name>.parquet``."""
@@ -30,15 +37,18 @@ class LandingFolder(Sources):
     def read(self, name: str) -> DataFrame:
         if name not in SOURCE_SCHEMAS:
             return self.read_as_stored(name)
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
+        require_columns(rows)
+        return rows
 
     def read_as_stored(self, name: str) -> DataFrame:
         """The table with the columns that its files have."""
         return self.spark.read.parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The table's files as a stream, oldest first."""
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
+        """The table's files as a stream, oldest first. No file is too old to be read."""
+        schema = self.read(name).schema if self.has(name) else SOURCE_SCHEMAS[name]
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
         # A stream accepts a single file as well as a folder only when the path is a glob.
         pattern = f"{self._folder.path}/{{{name}.parquet}}"
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
@@ -71,6 +81,36 @@ class StoredTables(Sources):
         return self._otherwise.read(name)
 
 
+class ArrivedBefore(Sources):
+    """Raw tables as they stood at a past time. Those without arrival times are whole."""
+
+    def __init__(self, sources: Sources, cutoff: datetime):
+        self._sources = sources
+        self._cutoff = instant_literal(cutoff)
+
+    def has(self, name: str) -> bool:
+        return self._sources.has(name)
+
+    def read(self, name: str) -> DataFrame:
+        rows, arrival = self._sources.read(name), ARRIVAL_TIMES.get(name)
+        return rows.where(f"{arrival} < {self._cutoff}") if arrival else rows
+
+
+class WithTables(Sources):
+    """Other sources, in which some raw tables or models stand for the given rows."""
+
+    def __init__(self, sources: Sources, tables: Mapping[str, DataFrame]):
+        self._sources = sources
+        self._tables = tables
+        self.built = {*sources.built, *tables}
+
+    def has(self, name: str) -> bool:
+        return name in self._tables or self._sources.has(name)
+
+    def read(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else self._sources.read(name)
+
+
 def open_sources(spark: SparkSession, source: Source) -> Sources:
     """The raw tables in a folder, in the landing layout or the TPC-DS one, or those given."""
     if isinstance(source, Sources):

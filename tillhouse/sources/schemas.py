@@ -49,5 +49,14 @@ SOURCE_SCHEMAS = {
         sm_ship_mode_sk BIGINT, sm_ship_mode_id STRING, sm_type STRING, sm_carrier STRING""",
 }
 
+# When a row reached the landing area, for the tables that are delivered bit by bit.
+ARRIVAL_TIMES = {
+    "store_sales": "ss_arrived_at",
+    "direct_sales": "ds_arrived_at",
+    "channel_returns": "rt_arrived_at",
+    "inventory": "inv_arrived_at",
+    "customer_updates": "arrived_at",
+}
+
 # Tables that are taken into bronze where they are delivered, and that nothing else needs.
 OPTIONAL_SOURCES = ("ship_mode",)

@@ -28,22 +28,15 @@ class Folder:
         """Whether a file or subfolder of that name exists."""
         return self._files.exists(self._child(name))
 
+    def remove(self) -> None:
+        """Remove the folder with all that it holds. Only for one that this run has made."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def matches(self, pattern: str) -> list[str]:
         """The names that match a glob, in ascending order."""
-        return [self._name(status, pattern) for status in self._glob(pattern)]
-
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob, if any does."""
-        found = self._glob(pattern)
-        return self._name(found[-1], pattern) if found else None
-
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
-
-    @staticmethod
-    def _name(status, pattern: str) -> str:
         depth = pattern.count("/") + 1
-        return "/".join(status.getPath().toString().split("/")[-depth:])
+        found = self._files.globStatus(self._child(pattern)) or []
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.storage.files import Folder
+
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then gets a temporary folder, which goes
+    when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -20,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    own = tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 
@@ -30,11 +41,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillhouse-{application}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Put what the block materializes in a new folder, and remove that folder when it ends."""
+    own = Folder(spark, scratch_folder(spark, "temporary"))
+    token = _temporary_folder.set(own.path)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        own.remove()
+
+
+def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once and go on from the written copy.
 
-    This cuts the lineage, survives lost executors and gives later joins a true size to go by.
+    This cuts the lineage, survives lost executors and gives later joins a true size to go by. A
+    ``lasting`` copy outlives any :func:`temporary_copies` around it.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    spark, temporary = rows.sparkSession, None if lasting else _temporary_folder.get()
+    folder = f"{temporary}/{purpose}-{uuid4().hex}" if temporary else scratch_folder(spark, purpose)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -2,15 +2,18 @@
 
 Overwriting Parquet in place destroys the old rows before the new ones exist. Here Spark
 writes every change to a new folder, and only then a small numbered pointer file names the
-folders that now make up the table. A stopped job leaves at most a folder that nothing points
-to. No file is ever changed or removed. A table has one writer at a time.
+folders that now make up the table. Partitions are Spark's own, and Spark prunes them. A stopped
+job leaves at most a folder that nothing points to. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -18,70 +21,116 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import month_number
-from tillhouse.operators.relational import project, quoted
+from tillhouse.operators.relational import project, quoted, scanned_bytes
 from tillhouse.storage.files import Folder
 
 # The number of the only partition of an unpartitioned table.
 WHOLE_TABLE = 0
 
+# A table that is merged by key gets a bucket for so many bytes of its source.
+BUCKET_BYTES = 32 * 2**20
+MAX_BUCKETS = 8192
+
 
 class Partitioning(NamedTuple):
-    """A folder name and the SQL expression, never null, that numbers a row's partition."""
+    """The columns that name a table's folders, and SQL, never null, that numbers a partition.
+
+    A column that the table does not have is hidden, and holds that number.
+    """
 
-    name: str
+    columns: Sequence[str]
     expression: str
 
+    @classmethod
+    def by_year_and_month(cls, period: str) -> Partitioning:
+        """By the table's own ``<period>_year`` and ``<period>_month``, numbered like 202306."""
+        year, month = f"{period}_year", f"{period}_month"
+        return cls([year, month], f"{year} * 100 + {month}")
+
     @classmethod
     def by_month(cls, day: str) -> Partitioning:
         """A partition per calendar month, such as 202306; undated rows go to 0."""
-        return cls("part_month", f"coalesce({month_number(day)}, 0)")
+        return cls(["part_month"], f"coalesce({month_number(day)}, 0)")
+
+    @classmethod
+    def by_date_key(cls, days: int) -> Partitioning:
+        """Runs of ``days`` values of ``date_id``. The modulus bounds them whatever keys come."""
+        return cls(["part_days"], f"pmod(coalesce(date_id, 0) DIV {days}, 512)")
 
     @classmethod
-    def by_hash(cls, spark: SparkSession, *key: str, buckets: int | None = None) -> Partitioning:
-        """Buckets of equal size; by default one for each core at the table's creation."""
-        count = buckets or spark.sparkContext.defaultParallelism
-        return cls("part_bucket", f"pmod(xxhash64({', '.join(map(quoted, key))}), {count})")
+    def by_hash(cls, source: DataFrame, *key: str, buckets: int | None = None) -> Partitioning:
+        """Buckets of equal size; by default as many as the size of ``source`` calls for."""
+        cores = source.sparkSession.sparkContext.defaultParallelism
+        count = buckets or min(max(cores, scanned_bytes(source, 0) // BUCKET_BYTES), MAX_BUCKETS)
+        return cls(["part_bucket"], f"pmod(xxhash64({', '.join(map(quoted, key))}), {count})")
 
 
 @dataclass(frozen=True)
 class Pointer:
-    """What a table consists of after a finished write."""
+    """What a table consists of after a finished write.
+
+    ``batches`` holds the first and last number of each unbroken run of loaded batches.
+    """
 
     number: int = 0
     columns: dict = field(default_factory=lambda: StructType().jsonValue())
     partitioning: Partitioning | None = None
     folders: dict[str, int] = field(default_factory=dict)
-    batches: list[int] = field(default_factory=list)
+    batches: list[list[int]] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    files_differ: bool = False
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    def has_batch(self, batch: int | None) -> bool:
+        return batch is not None and any(first <= batch <= last for first, last in self.batches)
+
+    def with_batch(self, batch: int | None) -> Pointer:
+        if batch is None:
+            return self
+        first = next((first for first, last in self.batches if last == batch - 1), batch)
+        last = next((last for first, last in self.batches if first == batch + 1), batch)
+        apart = [run for run in self.batches if not first <= run[0] <= last]
+        return replace(self, batches=[*apart, [first, last]])
+
 
 class Table:
-    """The table kept in the folder ``path``."""
+    """The table kept in the folder ``path``.
+
+    ``announce`` is called after every write, also after one that finds its work already done.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, announce: Callable[[], None] = lambda: None):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._announce = announce
         self.path = self._folder.path
 
     def pointer(self) -> Pointer:
         """The table's present state; its number is 0 before the first finished write."""
-        name = self._folder.last_match("_pointer-*.json")
-        if name is None:
+
+        def is_unused(number: int) -> bool:
+            return not self._folder.has(_pointer_name(number))
+
+        # Pointers are numbered without gaps, so the last is found without listing them.
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_unused) - 1
+        if last == 0:
             return Pointer()
-        stored = Pointer(**json.loads(self._folder.read_text(name)))
+        stored = Pointer(**json.loads(self._folder.read_text(_pointer_name(last))))
         partitioning = stored.partitioning and Partitioning(*stored.partitioning)
         return replace(stored, partitioning=partitioning)
 
     def exists(self) -> bool:
         """Whether any write has finished. Unfinished output does not count."""
-        return self.pointer().number > 0
+        return self._folder.has(_pointer_name(1))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table's rows as of now. With ``partitions``, other folders are not even listed."""
+        """The table's rows as of now, or those in some ``partitions``."""
         return self._read(self._existing(), partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -93,7 +142,9 @@ class Table:
 
     def create(self, schema: StructType, partitioning: Partitioning | None = None) -> None:
         """Make an empty table with these column types, unless the table exists."""
-        if not self.exists():
+        if self.exists():
+            self._announce()
+        else:
             self._publish(Pointer(0, schema.toNullable().jsonValue(), partitioning))
 
     def replace(self, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
@@ -101,17 +152,22 @@ class Table:
         fresh = Pointer(self.pointer().number, rows.schema.toNullable().jsonValue(), partitioning)
         self._publish(replace(fresh, folders=self._write(rows, partitioning)))
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> bool:
+    def append(
+        self, rows: DataFrame, batch: int | None = None, notes: Mapping | None = None
+    ) -> bool:
         """Add rows without touching the stored ones; returns whether it did.
 
-        A numbered ``batch`` is only ever taken once. Columns are matched by name, new ones
-        widen the table, and a column that a delivery lacks reads as null for its rows.
+        Columns are matched by name, new ones widen the table, and a column that a delivery lacks
+        reads as null for its rows. ``batch`` and ``notes`` are as for :meth:`rewrite`.
         """
         before = self.pointer()
-        if batch in before.batches:
+        if before.has_batch(batch):
+            self._announce()
             return False
+        differ = before.number > 0 and set(rows.columns) != set(before.schema.names)
         columns = _widened(before.schema, rows.schema).jsonValue()
-        self._change(replace(before, columns=columns), rows, (), batch, None)
+        widened = replace(before, columns=columns, files_differ=before.files_differ or differ)
+        self._change(widened.with_batch(batch), rows, (), notes)
         return True
 
     def rewrite(
@@ -127,13 +183,14 @@ class Table:
         ``notes``, such as a load position, become visible together with the rows.
         """
         before = self._existing()
-        if not partitions or batch in before.batches:
+        if not partitions or before.has_batch(batch):
+            self._announce()
             return False
         stored = self._read(before, partitions)
         rows = change(stored)
         if sorted(rows.columns) != sorted(stored.columns):
             raise ValueError(f"a rewrite must keep the columns {stored.columns}: {rows.columns}")
-        self._change(before, rows.to(before.schema), partitions, batch, notes)
+        self._change(before.with_batch(batch), rows.to(before.schema), partitions, notes)
         return True
 
     def merge(
@@ -144,12 +201,12 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to expire between writes."""
-        used = self.pointer().folders
-        live_writes = {name.partition("/")[0] for name in used}
-        retired = [name for name in self._folder.matches("rows-*") if name not in live_writes]
-        for write in sorted(live_writes - used.keys()):
-            retired += [name for name in self._folder.matches(f"{write}/*=*") if name not in used]
-        return [f"{self.path}/{name}" for name in retired]
+        pointer = self.pointer()
+        live_writes = {name.partition("/")[0] for name in pointer.folders}
+        found = [name for name in self._folder.matches("_write=*") if name not in live_writes]
+        for write in sorted(live_writes):
+            found += self._folders_of(write, pointer.partitioning)
+        return [f"{self.path}/{name}" for name in found if name not in pointer.folders]
 
     def _existing(self) -> Pointer:
         pointer = self.pointer()
@@ -158,48 +215,55 @@ class Table:
         return pointer
 
     def _read(self, pointer: Pointer, partitions: Collection[int] | None) -> DataFrame:
-        paths = [
-            f"{self.path}/{name}"
-            for name, partition in pointer.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return self.spark.range(0).select().to(pointer.schema).where("false")
-        return self.spark.read.schema(pointer.schema).parquet(*paths)
+        schema, partitioning = pointer.schema, pointer.partitioning
+        if not pointer.folders or partitions is not None and not partitions:
+            return self.spark.range(0).select().to(schema).where("false")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in pointer.folders))
+        if partitions is not None and partitioning:
+            hidden = [name for name in partitioning.columns if name not in schema.names]
+            number = hidden[0] if hidden else partitioning.expression
+            rows = rows.where(f"{number} IN ({', '.join(map(str, partitions))})")
+        return project(rows, *map(quoted, schema.names))
 
     def _change(
-        self,
-        before: Pointer,
-        rows: DataFrame,
-        dropped: Collection[int],
-        batch: int | None,
-        notes: Mapping | None,
+        self, before: Pointer, rows: DataFrame, dropped: Collection[int], notes: Mapping | None
     ) -> None:
         kept = {name: part for name, part in before.folders.items() if part not in dropped}
-        after = replace(
-            before,
-            folders=kept | self._write(rows, before.partitioning),
-            batches=before.batches + ([] if batch is None else [batch]),
-            notes={**before.notes, **(notes or {})},
-        )
-        self._publish(after)
+        folders = kept | self._write(rows, before.partitioning)
+        self._publish(replace(before, folders=folders, notes={**before.notes, **(notes or {})}))
 
     def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> dict[str, int]:
-        name = f"rows-{uuid4().hex}"
+        write = f"_write=w{uuid4().hex}"
+        writer = rows.write
+        if partitioning:
+            hidden = [name for name in partitioning.columns if name not in rows.columns]
+            placed = project(rows, "*", **dict.fromkeys(hidden, partitioning.expression))
+            # Rebalancing gathers small partitions into few files and splits a hot one over tasks.
+            balanced = placed.hint("rebalance", *partitioning.columns)
+            writer = balanced.write.partitionBy(*partitioning.columns)
+        writer.parquet(f"{self.path}/{write}")
+        return {name: _partition_number(name) for name in self._folders_of(write, partitioning)}
+
+    def _folders_of(self, write: str, partitioning: Partitioning | None) -> list[str]:
         if partitioning is None:
-            rows.write.parquet(f"{self.path}/{name}")
-            return {name: WHOLE_TABLE}
-        # Rebalancing gathers small partitions into few files and splits a hot one over tasks.
-        placed = project(rows, "*", **{partitioning.name: partitioning.expression})
-        writer = placed.hint("rebalance", partitioning.name).write
-        writer.partitionBy(partitioning.name).parquet(f"{self.path}/{name}")
-        written = self._folder.matches(f"{name}/{partitioning.name}=*")
-        return {folder: int(folder.rpartition("=")[2]) for folder in written}
+            return [write]
+        return self._folder.matches("/".join([write, *(f"{c}=*" for c in partitioning.columns)]))
 
     def _publish(self, state: Pointer) -> None:
         following = replace(state, number=state.number + 1)
-        name = f"_pointer-{following.number:012d}.json"
-        self._folder.add_text(name, json.dumps(asdict(following)))
+        self._folder.add_text(_pointer_name(following.number), json.dumps(asdict(following)))
+        self._announce()
+
+
+def _pointer_name(number: int) -> str:
+    return f"_pointer-{number:012d}.json"
+
+
+def _partition_number(folder: str) -> int:
+    """The number of a folder's partition: its one value, or its year and month as in 202306."""
+    values = map(int, re.findall(r"/\w+=(-?\d+)", folder))
+    return reduce(lambda number, value: number * 100 + value, values, WHOLE_TABLE)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

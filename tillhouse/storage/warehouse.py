@@ -5,14 +5,15 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from enum import Enum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.relational import text_literal
+from tillhouse.operators.relational import quoted, text_literal
 from tillhouse.storage.files import Folder
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Partitioning, Table
 
 DEV = "dev"
 STAGING = "stg"
@@ -51,8 +52,8 @@ class WriteMode(Enum):
 class Warehouse:
     """A folder of schemas, each a folder of tables.
 
-    With ``in_catalog``, schemas and the tables written by :meth:`store` are also entered in
-    the session's catalog, so that any SQL client can read them as ``schema.table``.
+    With ``in_catalog``, every write of a table also enters it in the session's catalog, so that
+    any SQL client reads its latest rows as ``schema.table``.
     """
 
     def __init__(self, spark: SparkSession, root: str, in_catalog: bool = True):
@@ -69,7 +70,8 @@ class Warehouse:
     def table(self, schema: str | Layer, name: str) -> Table:
         """A table, whether or not it exists yet. A layer stands for its ``retail_*`` schema."""
         folder = schema.schema() if isinstance(schema, Layer) else schema
-        return Table(self.spark, f"{self.root}/{plain_name(folder)}/{plain_name(name)}")
+        path = f"{self.root}/{plain_name(folder)}/{plain_name(name)}"
+        return Table(self.spark, path, partial(self.register, folder, name))
 
     def table_names(self, schema: str = "*") -> list[tuple[str, str]]:
         """The schema and name of every complete table, in one schema or in all."""
@@ -88,36 +90,43 @@ class Warehouse:
             location = text_literal(f"{self.root}/{schema}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
 
-    def store(self, schema: str, name: str, rows: Callable[[], DataFrame], mode: WriteMode) -> str:
-        """Write a whole table into an existing schema: ``created``, ``replaced`` or ``kept``.
+    def store(
+        self,
+        schema: str,
+        name: str,
+        rows: Callable[[], DataFrame],
+        mode: WriteMode,
+        partitioning: Partitioning | None = None,
+    ) -> str:
+        """Write a whole table, and say whether it was ``created``, ``replaced`` or ``kept``.
 
         ``rows`` is not called for a table that is kept, so its sources need not be there.
         """
         table = self.table(schema, name)
         existed = table.exists()
         if existed and mode is WriteMode.IF_ABSENT:
-            action = "kept"
-        else:
-            table.replace(rows())
-            action = "replaced" if existed else "created"
-        if self.in_catalog:
             self.register(schema, name)
-        return action
+            return "kept"
+        table.replace(rows(), partitioning)
+        return "replaced" if existed else "created"
 
     def register(self, schema: str, name: str) -> None:
         """Point the catalog's ``schema.name`` at the table's present files.
 
         The entry is a view, because replacing a view is one step and can never drop data.
         """
+        if not self.in_catalog:
+            return
         table = self.table(schema, name)
         pointer = table.pointer()
-        folders = ",".join(pointer.folders)
-        if len(pointer.folders) == 1:
-            query = f"SELECT * FROM parquet.`{table.path}/{folders}`"
-        elif folders:
-            query = f"SELECT * FROM parquet.`{table.path}/{{{folders}}}` WITH (mergeSchema = true)"
+        if pointer.folders:
+            columns = ", ".join(map(quoted, pointer.schema.names))
+            files = quoted(f"{table.path}/{{{','.join(pointer.folders)}}}")
+            options = f"basePath = {text_literal(table.path)}, mergeSchema = {pointer.files_differ}"
+            query = f"SELECT {columns} FROM parquet.{files} WITH ({options})"
         else:
             query = f"SELECT inline(CAST(array() AS ARRAY<{pointer.schema.simpleString()}>))"
+        self.create_schema(schema)
         self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
 
 

@@ -14,11 +14,11 @@ from tillhouse.functions.dates import MICROS_PER_DAY, floor_div, month_number, u
 from tillhouse.loading.appends import append_delivery, as_delivery
 from tillhouse.models import bronze
 from tillhouse.models.lines import STORE_LINE, returns_by_line
-from tillhouse.operators.lookup import lookup, unmatched
-from tillhouse.operators.relational import aggregate, project, stack
+from tillhouse.operators.lookup import copies_apart, join_facts, lookup, unmatched
+from tillhouse.operators.relational import project, stack
 from tillhouse.session import side_by_side
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, temporary_copies
 from tillhouse.storage.table import Partitioning, Table
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch
 from tillhouse.streaming.runner import CATCH_UP, Flow, Pace, run_flows
@@ -79,41 +79,38 @@ def _till_events(landing: LandingFolder, pace: Pace) -> DataFrame:
 
 
 def _pair_again(batch: DataFrame, number: int, arrivals: Table, matches: Table) -> None:
-    """Replace the rows of the returns that a batch brings or could bring a sale for."""
-    first, last = "min(unix_micros(arrived_at))", "max(unix_micros(arrived_at))"
-    since, until = f"{first} - {SALE_AFTER}L", f"{last} + {SALE_BEFORE}L"
-    reach = aggregate(
-        batch,
-        since=since,
-        until=until,
-        return_months=_months(since, until),
-        sale_months=_months(f"{first} - {REACH}L", f"{last} + {REACH}L"),
-    ).first()
-    if reach.since is None:
-        return
-
-    def in_reach(instant: str) -> str:
-        return f"(unix_micros({instant}) BETWEEN {reach.since}L AND {reach.until}L)"
-
-    named = project(batch, *STORE_LINE).distinct()
-    # After a stop, the table may already hold this very batch.
-    earlier = arrivals.read(range(*reach.sale_months)).where(f"batch_number < {number}")
-    events = stack([batch, lookup(project(earlier, *batch.columns), named, STORE_LINE)])
-    returns = events.where(f"is_return AND {in_reach('arrived_at')}")
-    fresh = pair_returns(returns, events.where("NOT is_return"))
+    """Replace the rows of the returns that a batch brings or could bring a sale for.
+
+    Only the months in which one of its lines has such a return are rewritten.
+    """
+
+    def around(rows: DataFrame, kind: str, before: int, after: int) -> DataFrame:
+        """The events of one kind in the lines of ``rows`` and in the months near their arrival."""
+        months = arrivals.read(_months_around(rows, before, after))
+        # After a stop, the table may already hold this very batch.
+        earlier = project(months.where(f"{kind} AND batch_number < {number}"), *batch.columns)
+        lines = project(rows, *STORE_LINE).distinct()
+        return stack([batch.where(kind), lookup(earlier, lines, STORE_LINE)])
 
     def with_fresh(stored: DataFrame) -> DataFrame:
-        near = in_reach("return_arrived_at")
-        other_lines = unmatched(stored.where(near), named, STORE_LINE)
-        return stack([fresh, other_lines, stored.where(f"NOT {near}")])
+        fresh = pair_returns(returns, around(returns, "NOT is_return", SALE_BEFORE, SALE_AFTER))
+        lines = project(returns, *STORE_LINE).distinct()
+        return stack([fresh, unmatched(stored, lines, STORE_LINE)])
 
-    matches.rewrite(range(*reach.return_months), with_fresh)
+    with temporary_copies(matches.spark), copies_apart():
+        batch = materialize(batch, "batch")
+        returns = materialize(around(batch, "is_return", SALE_AFTER, SALE_BEFORE), "returns")
+        matches.rewrite(arrivals.partitions_of(returns), with_fresh)
 
 
-def _months(first: str, last: str) -> str:
-    """The start and the stop of the month numbers between two instants in microseconds."""
-    start, end = (month_number(utc_day(f"timestamp_micros({edge})")) for edge in (first, last))
-    return f"array({start}, {end} + 1)"
+def _months_around(events: DataFrame, before: int, after: int) -> set[int]:
+    """The months within so many microseconds before or after any event's arrival."""
+    first, last = (
+        month_number(utc_day(f"timestamp_micros(unix_micros(arrived_at) + {shift}L)"))
+        for shift in (-before, after)
+    )
+    spans = project(events, first=first, last=last).dropna().distinct().collect()
+    return {n for first, last in spans for n in range(first, last + 1) if 1 <= n % 100 <= 12}
 
 
 def pair_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
@@ -131,7 +128,6 @@ def pair_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
         return_quantity="quantity",
         return_amount="amount",
     )
-    came_back = materialize(came_back, "returns")
     sold = project(
         sales,
         *STORE_LINE,
@@ -141,7 +137,7 @@ def pair_returns(returns: DataFrame, sales: DataFrame) -> DataFrame:
         _slice=floor_div("unix_micros(arrived_at)", REACH),
     )
     slices = f"explode(array({floor_div(earliest, REACH)}, {floor_div(latest, REACH)})) AS _slice"
-    candidates = lookup(sold, came_back.selectExpr("*", slices), [*STORE_LINE, "_slice"], repeats=2)
+    candidates = join_facts(sold, came_back.selectExpr("*", slices), [*STORE_LINE, "_slice"])
     in_time = f"unix_micros(sale_arrived_at) BETWEEN {earliest} AND {latest}"
     pairs = materialize(candidates.where(in_time).drop("_slice"), "return-pairs")
 

@@ -18,6 +18,7 @@ from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import stock_lines
 from tillhouse.operators.relational import project, stack
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.storage.scratch import materialize, temporary_copies
 from tillhouse.storage.table import Partitioning, Table
 from tillhouse.storage.warehouse import Layer, Warehouse, or_scratch
 from tillhouse.streaming.runner import CATCH_UP, Flow, Pace, run_flows
@@ -42,50 +43,79 @@ STOCK_STATUS_COLUMNS = """
 
 
 def stream_customer_upserts(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep a table with each customer's latest record in step with the change feed."""
-    warehouse = or_scratch(spark, warehouse)
+    """Keep a table with each customer's latest record in step with the change feed.
+
+    A batch rewrites the ``buckets`` that its customers fall in. Their number is set when the
+    table is created, by default from the size of the feed.
+    """
+    warehouse, landing = or_scratch(spark, warehouse), LandingFolder(spark, source)
     customers = warehouse.table(Layer.SILVER, "current_customers")
-    messages = LandingFolder(spark, source).stream("customer_updates", pace.files_per_batch)
+    messages = landing.stream("customer_updates", pace.files_per_batch)
     usable = CUSTOMER_FEED.usable(messages, *CUSTOMER_ATTRIBUTES)
     changes = project(usable, "customer_id", "update_id", *CUSTOMER_ATTRIBUTES, "updated_at")
 
     def latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
         return CUSTOMER_FEED.last(stack([batch, stored]))
 
-    customers.create(changes.schema, Partitioning.by_hash(spark, "customer_id"))
-    sink = _merging(customers, ["customer_id"], latest)
+    landed = _landed(landing, "customer_updates")
+    customers.create(changes.schema, Partitioning.by_hash(landed, "customer_id", buckets=buckets))
+    sink = _merging(customers, ["customer_id"], CUSTOMER_FEED.last, latest)
     run_flows(warehouse, pace, Flow("customer_upserts", changes, sink))
     return customers.read()
 
 
 def stream_stock_alerts(
-    spark: SparkSession, source: str, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: str,
+    warehouse: Warehouse | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Keep the latest stock of every item and warehouse, flagging stock-outs and restocks."""
-    warehouse = or_scratch(spark, warehouse)
+    """Keep the latest stock of every item and warehouse, flagging stock-outs and restocks.
+
+    ``buckets`` is as for :func:`stream_customer_upserts`.
+    """
+    warehouse, landing = or_scratch(spark, warehouse), LandingFolder(spark, source)
     status = warehouse.table(Layer.GOLD, "stock_status")
-    arriving = LandingFolder(spark, source).stream("inventory", pace.files_per_batch)
+    arriving = landing.stream("inventory", pace.files_per_batch)
     counts = stock_lines(bronze.INVENTORY(arriving), Lineage(spark, source)["dim_date"])
 
-    status.create(StructType.fromDDL(STOCK_STATUS_COLUMNS), Partitioning.by_hash(spark, *POSITION))
-    sink = _merging(status, list(POSITION), _stock_status)
+    by_position = Partitioning.by_hash(_landed(landing, "inventory"), *POSITION, buckets=buckets)
+    status.create(StructType.fromDDL(STOCK_STATUS_COLUMNS), by_position)
+    sink = _merging(status, list(POSITION), settled_counts, _stock_status)
     run_flows(warehouse, pace, Flow("stock_alerts", counts, sink))
     return status.read().drop("last_counts")
 
 
+def _landed(landing: LandingFolder, name: str) -> DataFrame:
+    """What has landed of a table so far; a stream may start before its first file."""
+    return landing.read(name) if landing.has(name) else landing.spark.range(0)
+
+
 def _merging(
-    table: Table, key: list[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], bool]:
-    """A sink that combines a batch with the stored rows of its keys and only copies the rest."""
+    table: Table,
+    key: list[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> Callable[[DataFrame, int], None]:
+    """A sink that reduces a batch once and combines it with the stored rows of its keys."""
 
     def revised(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        keys = project(batch, *key).distinct()
+        keys = project(batch, *key)
         contested, settled = (stored.join(keys, key, how) for how in ("left_semi", "left_anti"))
         return stack([combine(contested, batch), settled])
 
-    return lambda batch, number: table.merge(batch, revised)
+    def take(batch: DataFrame, number: int) -> None:
+        with temporary_copies(table.spark):
+            table.merge(materialize(reduce(batch), "batch"), revised)
+
+    return take
 
 
 def _stock_status(stored: DataFrame, batch: DataFrame) -> DataFrame:
