@@ -76,3 +76,11 @@ def test_month_labels_sort_by_time(spark):
         "2023-04",
         "2023-11",
     ]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_total_that_outgrows_its_cents_is_an_error_in_any_session(spark, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    with pytest.raises(Exception, match="money total overflows"):
+        session.range(10_000).selectExpr(exact_sum("1e13 + id")).collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import utc_day
-from tillhouse.functions.money import exact_sum, from_cents, ratio, sum_cents
+from tillhouse.functions.money import cents, exact_sum, from_cents, ratio, sum_cents
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.lines import MONTH
 from tillhouse.models.measures import REVENUE, REVENUE_CENTS, UNITS
@@ -15,7 +15,7 @@ from tillhouse.sources.base import Source
 
 def kpi_channel_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's share of the month's revenue across all channels."""
-    month_cents = f"{sum_cents('total_revenue')} OVER (PARTITION BY sales_year, sales_month)"
+    month_cents = f"sum({cents('total_revenue')}) OVER (PARTITION BY sales_year, sales_month)"
     revenues = project(
         Lineage(spark, source)["mart_omnichannel_performance"],
         *MONTH,

@@ -21,10 +21,13 @@ def from_cents(total: str) -> str:
 
 
 def sum_cents(amount: str, where: str | None = None) -> str:
-    """The total of an amount in cents. With ``where`` it is 0 if no row qualifies."""
-    if where is None:
-        return f"sum({cents(amount)})"
-    return f"coalesce(sum({cents(amount)}) FILTER (WHERE {where}), 0)"
+    """The total of an amount in cents. With ``where`` it is 0 if no row qualifies.
+
+    A total beyond BIGINT is an error in any session, with ANSI mode on or off.
+    """
+    counted = cents(amount) if where is None else f"if({where}, {cents(amount)}, NULL)"
+    overflow = f"if(count({counted}) > 0, raise_error('a money total overflows'), NULL)"
+    return f"coalesce(try_sum({counted}), {overflow}{'' if where is None else ', 0'})"
 
 
 def exact_sum(amount: str, where: str | None = None) -> str:

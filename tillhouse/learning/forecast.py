@@ -31,10 +31,6 @@ DECAYS = (0.3, 0.5, 0.7, 0.85, 1.0)
 # A family's lift is pulled toward 1 as if it had sold this many more units at that lift.
 PRIOR_UNITS = 20
 
-# In what all products learn from, a month counts for at most this many average ones, so that one
-# product's freak month does not set the season for its family.
-OUTLIER_FACTOR = 50
-
 
 @dataclass(frozen=True)
 class TrainingMonths:
@@ -45,10 +41,7 @@ class TrainingMonths:
 
     @classmethod
     def of(cls, monthly: DataFrame) -> TrainingMonths:
-        ceiling = f"{OUTLIER_FACTOR} * sum(units) DIV greatest(count(*), 1)"
-        start, most = aggregate(monthly, start="min(month)", most=ceiling).fillna(0).first()
-        damped = project(monthly, "item_id", "family", "month", units=f"least(units, {most})")
-        return cls(damped, start)
+        return cls(monthly, aggregate(monthly, start="coalesce(min(month), 0)").first().start)
 
 
 def demand_forecast(
