@@ -38,7 +38,6 @@ def test_job_matches_its_sql(spark, source, job):
     assert_matches_sql(job(spark, source), getattr(expected_sql, job.__name__.upper()), source)
 
 
-@pytest.mark.slow
 def test_a_build_replaces_its_own_target_and_no_other(spark, small, awkward, warehouse):
     rebuild.warehouse_build(spark, small, warehouse, target="dev")
     dev = {names: warehouse.table(*names).pointer() for names in warehouse.table_names()}
@@ -145,7 +144,7 @@ def config_with(**changes) -> JobConfig:
     ("changes", "complaint"),
     [
         *(({name: None}, f"section '{name}'") for name in ("source", "bronze", "silver", "gold")),
-        ({"source": {"limit": -1}}, "source.limit"),
+        ({"source": {"limit": 100}}, "source.limit is not a known"),
         ({"bronze": {"table": "../elsewhere"}}, "bronze.table"),
         ({"bronze": {"columns": [{"source": "rt_channel"}]}}, "bronze.columns"),
         ({"silver": {"filter": ["true"]}}, "silver.filter is not a known"),
@@ -160,17 +159,41 @@ def test_a_faulty_configuration_is_refused_with_the_reason(changes, complaint):
         config_with(**changes)
 
 
-def test_a_configured_job_stamps_limits_and_resumes(spark, small, warehouse):
-    config = config_with(source={"limit": 25, "catalog": "any"}, gold={"schema": " finance "})
+def test_a_configured_job_takes_its_whole_source_stamps_and_resumes(spark, small, warehouse):
+    config = config_with(source={"catalog": "any"}, gold={"schema": " finance "})
     with stopped_while_writing("dynamic_silver_returns"):
         configured.run_config(config, LandingFolder(spark, small), warehouse)
     outcomes = configured.run_config(config, LandingFolder(spark, small), warehouse)
 
     assert [outcome.action for outcome in outcomes] == ["kept", "created", "created"]
-    assert (outcomes[0].row_count, outcomes[2].schema_name) == (25, "finance")
+    every_row = LandingFolder(spark, small).read("channel_returns").count()
+    assert (outcomes[0].row_count, outcomes[2].schema_name) == (every_row, "finance")
     columns = [spark.table(".".join(names)).columns for names in config.tables.values()]
     assert [[name for name in layer if name.startswith("_")] for layer in columns] == [
         ["_ingested_at"],
         ["_ingested_at", "_transformed_at"],
         ["_calculated_at"],
     ]
+
+
+def test_a_configured_job_reads_the_schema_that_it_names(spark, small, empty, warehouse):
+    bulk_table_migration(spark, small, warehouse, tables=["channel_returns"])
+    config = config_with(source={"schema": "retail_raw"})
+    configured.run_config(config, LandingFolder(spark, empty), warehouse)
+    gold = without_stamps(warehouse.table(*config.tables[Layer.GOLD]).read())
+    assert_matches_sql(gold, expected_sql.CONFIG_RETURNS_TOTAL, small)
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"source": {"schema": "nowhere"}},
+        {"source": {"table": "nowhere"}},
+        {"bronze": {"columns": [{"source": "nowhere", "target": "channel"}]}},
+        {"gold": {"group_by": ["nowhere"]}},
+    ],
+)
+def test_an_unknown_name_stops_a_configured_job_before_any_write(spark, small, warehouse, changes):
+    with pytest.raises(ConfigError, match="nowhere"):
+        configured.run_config(config_with(**changes), LandingFolder(spark, small), warehouse)
+    assert warehouse.table_names() == []

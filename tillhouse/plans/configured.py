@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
 from importlib.resources import files
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.relational import aggregate, project, quoted
-from tillhouse.plans.job_config import JobConfig
+from tillhouse.plans.job_config import ConfigError, JobConfig
 from tillhouse.sources.base import Source, Sources
-from tillhouse.sources.landing import open_sources
+from tillhouse.sources.landing import StoredTables, open_sources
 from tillhouse.storage.outcomes import TableOutcome, count_and_report
 from tillhouse.storage.warehouse import Layer, Warehouse, WriteMode, or_scratch, without_stamps
 
@@ -22,8 +21,7 @@ CONFIGS = files("tillhouse.plans") / "configs"
 def refine(config: JobConfig, layer: Layer, below: DataFrame) -> DataFrame:
     """The rows of one layer, made from the source or from the layer below."""
     if layer is Layer.BRONZE:
-        taken = below if config.limit is None else below.limit(config.limit)
-        return project(taken, **{new: quoted(old) for new, old in config.columns.items()})
+        return project(below, **{new: quoted(old) for new, old in config.columns.items()})
     if layer is Layer.SILVER:
         # Each filter stands alone, so an OR inside one cannot weaken another.
         for condition in config.filters:
@@ -33,21 +31,38 @@ def refine(config: JobConfig, layer: Layer, below: DataFrame) -> DataFrame:
 
 
 def run_config(config: JobConfig, sources: Sources, warehouse: Warehouse) -> list[TableOutcome]:
-    """Write the three tables, each only if it is absent, and report their row counts."""
-
-    def rows_of(layer: Layer, read_below: Callable[[], DataFrame]) -> DataFrame:
-        return layer.stamp(refine(config, layer, read_below()))
+    """Write the three tables, each only if it is absent, and report their row counts.
 
+    An unknown schema, table or column, in any layer, is refused before anything is written.
+    """
+    below = _source_rows(config, sources, warehouse)
+    _rehearse(config, below)
     actions = {}
-    read_below = partial(sources.read, config.source)
     for layer, (schema, name) in config.tables.items():
-        warehouse.create_schema(schema)
-        rows = partial(rows_of, layer, read_below)
-        actions[schema, name] = warehouse.store(schema, name, rows, WriteMode.IF_ABSENT)
-        read_below = warehouse.table(schema, name).read
+        rows = layer.stamp(refine(config, layer, below))
+        actions[schema, name] = warehouse.store(schema, name, lambda: rows, WriteMode.IF_ABSENT)
+        below = warehouse.table(schema, name).read()
     return count_and_report(warehouse, actions)
 
 
+def _source_rows(config: JobConfig, sources: Sources, warehouse: Warehouse) -> DataFrame:
+    if config.source_schema:
+        sources = StoredTables(warehouse, [config.source_schema])
+    if not sources.has(config.source):
+        place = f"schema {config.source_schema}" if config.source_schema else "the raw tables"
+        raise ConfigError(f"there is no table {config.source} in {place}")
+    return sources.read(config.source)
+
+
+def _rehearse(config: JobConfig, rows: DataFrame) -> None:
+    """Have Spark resolve every layer's names and expressions, without running them."""
+    for layer in config.tables:
+        try:
+            rows = layer.stamp(refine(config, layer, rows))
+        except AnalysisException as error:
+            raise ConfigError(f"{layer.name.lower()}: {str(error).splitlines()[0]}") from error
+
+
 def configured_etl(
     spark: SparkSession, source: Source, config: Path, warehouse: Warehouse | None = None
 ) -> DataFrame:

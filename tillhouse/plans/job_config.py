@@ -19,10 +19,14 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class JobConfig:
-    """One source table and what each layer does with it. Expressions are Spark SQL."""
+    """One source table and what each layer does with it. Expressions are Spark SQL.
+
+    The source is a table in the warehouse's ``source_schema``, or without one a raw table. It is
+    always taken whole.
+    """
 
     source: str
-    limit: int | None
+    source_schema: str | None
     tables: Mapping[Layer, tuple[str, str]]
     columns: Mapping[str, str]
     filters: tuple[str, ...]
@@ -37,13 +41,13 @@ class JobConfig:
             document = yaml.safe_load(text)
         except yaml.YAMLError as error:
             raise ConfigError(f"the configuration is not valid YAML: {error}") from error
-        source = _Section(document, "source", "limit")
+        source = _Section(document, "source")
         bronze = _Section(document, "bronze", "columns")
         silver = _Section(document, "silver", "filters", "transformations")
         gold = _Section(document, "gold", "group_by", "metrics")
         return cls(
             source=source.name("table"),
-            limit=source.count("limit"),
+            source_schema=source.name("schema") if source.has("schema") else None,
             tables={
                 layer: (section.name("schema"), section.name("table"))
                 for layer, section in zip(Layer, (bronze, silver, gold))
@@ -83,11 +87,8 @@ class _Section:
         except ValueError as error:
             raise self._error(setting, "must be given as a plain name") from error
 
-    def count(self, setting: str) -> int | None:
-        value = self._values.get(setting)
-        if value is not None and (type(value) is not int or value < 1):
-            raise self._error(setting, "must be a positive whole number")
-        return value
+    def has(self, setting: str) -> bool:
+        return setting in self._values
 
     def texts(self, setting: str) -> tuple[str, ...]:
         values = self._values.get(setting) or []
