@@ -7,8 +7,9 @@ import pytest
 from tests.support.compare import assert_matches_sql, bag
 from tests.support.datasets import altered_copy, utc, write_tables
 from tests.support.faults import stopped_while_writing
-from tillhouse.history import expected_sql, jobs, reports
+from tillhouse.history import expected_sql, jobs, loyalty, reports
 from tillhouse.history.snapshots import apply_snapshot
+from tillhouse.sources.landing import StoredTables
 from tillhouse.storage.warehouse import Layer
 
 FOREVER = date(9999, 12, 31)
@@ -26,6 +27,7 @@ JOBS = [
     reports.scd2_point_in_time,
     reports.scd2_as_of_join,
     reports.revenue_by_historical_city,
+    loyalty.customer_history_etl,
 ]
 
 
@@ -150,3 +152,22 @@ def test_snapshots_version_only_checked_columns_and_only_forward(spark, warehous
         ("a", "third", 2023, None),
         ("b", "first", 2020, None),
     }
+
+
+def test_the_reports_need_only_the_stored_dimension_and_fact(spark, small, warehouse):
+    loyalty.customer_history_etl(spark, small, warehouse)
+    stored = StoredTables(warehouse, ["retail_silver"])
+    for report in (job for job in JOBS if job.__module__ == reports.__name__):
+        wanted = getattr(expected_sql, report.__name__.upper())
+        assert_matches_sql(report(spark, stored), wanted, small)
+    assert_matches_sql(spark.table("retail_silver.customer_scd2"), expected_sql.SCD2_APPLY, small)
+    assert spark.table("retail_gold.mart_loyalty_tiers").columns[-1] == "_calculated_at"
+
+
+@pytest.mark.parametrize(
+    ("key", "checked"), [("customer_id", "loyalty_tier"), ("customer_name", "email")]
+)
+def test_snapshots_take_any_key_and_checked_column(spark, tmp_path, key, checked):
+    source = write_tables(tmp_path, customer_updates=[change(1, "Hue", "Gold", utc(2023, 1, 1))])
+    history = jobs.scd2_snapshot_check(spark, source, checked=[checked], key=key)
+    assert (history.columns[0], history.columns[4], history.count()) == (key, checked, 1)

@@ -117,3 +117,29 @@ SELECT sales_year, city, ifnull(past, 0)::DOUBLE AS historical_revenue,
 FROM (SELECT sales_year, past_city AS city, sum(paid) AS past FROM placed GROUP BY ALL)
 FULL JOIN (SELECT sales_year, present_city AS city, sum(paid) AS present FROM placed GROUP BY ALL)
 USING (sales_year, city)"""
+
+CUSTOMER_HISTORY_ETL = f"""
+WITH tiers AS (SELECT * REPLACE (ifnull(loyalty_tier, 'Unknown') AS loyalty_tier) FROM {_VERSIONS}),
+sales AS (
+    SELECT order_id, paid, d_date, date_trunc('month', d_date)::DATE AS month_start,
+           ifnull(ss_customer_sk, 0) AS buyer
+    FROM {DATED_STORE_SALES}),
+held AS (
+    SELECT month_start, t.loyalty_tier, count(*) AS members,
+           count(*) FILTER (past.customer_id ISNULL) AS new_members,
+           count(*) FILTER (past.loyalty_tier != t.loyalty_tier) AS moved_in,
+           count(*) FILTER (today.loyalty_tier = t.loyalty_tier) AS still_current
+    FROM (SELECT DISTINCT month_start FROM sales)
+    JOIN tiers t ON t.valid_from <= last_day(month_start) AND last_day(month_start) < t.valid_to
+    JOIN tiers today ON today.customer_id = t.customer_id AND today.is_current
+    LEFT JOIN tiers past ON past.customer_id = t.customer_id
+                        AND past.valid_from < month_start AND month_start <= past.valid_to
+    GROUP BY ALL),
+bought AS (
+    SELECT month_start, loyalty_tier, count(DISTINCT order_id) AS orders, sum(paid) AS paid
+    FROM sales ASOF JOIN tiers ON customer_id = buyer AND d_date >= valid_from GROUP BY ALL)
+SELECT month_start, loyalty_tier, ifnull(members, 0) AS members,
+       ifnull(new_members, 0) AS new_members, ifnull(moved_in, 0) AS moved_in,
+       ifnull(still_current, 0) AS still_current, ifnull(orders, 0) AS total_orders,
+       ifnull(paid, 0)::DOUBLE AS total_revenue
+FROM held FULL JOIN bought USING (month_start, loyalty_tier)"""

@@ -1,4 +1,8 @@
-"""Reports that read customers as they are now or as they were."""
+"""Reports that read customers as they are now or as they were.
+
+Given the stored silver schema, they read the customer dimension and the sales fact from it and need
+no raw table. Given raw tables alone, they derive the versions from the change feed.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import from_cents
 from tillhouse.history.feed import CUSTOMER_FEED
-from tillhouse.history.versions import CUSTOMER_HISTORY, History, current, valid_on
+from tillhouse.history.versions import CUSTOMER_HISTORY, VERSIONS_TABLE, History, current, valid_on
 from tillhouse.models import defaults
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.measures import REVENUE_CENTS
@@ -17,9 +21,21 @@ from tillhouse.operators.relational import aggregate, project
 from tillhouse.sources.base import Source
 
 
+def customer_versions(tables: Lineage) -> DataFrame:
+    """The stored customer dimension if the sources have it, or else the same from the feed."""
+    if VERSIONS_TABLE in tables.sources.built:
+        return tables[VERSIONS_TABLE].drop("surrogate_key")
+    return CUSTOMER_HISTORY.versions(CUSTOMER_HISTORY.daily(tables["customer_updates"]))
+
+
 def scd2_current(spark: SparkSession, source: Source) -> DataFrame:
     """List every customer's current version, for contact and campaigns."""
-    daily = CUSTOMER_HISTORY.daily(Lineage(spark, source)["customer_updates"])
+    tables = Lineage(spark, source)
+    if VERSIONS_TABLE in tables.sources.built:
+        versions = customer_versions(tables)
+        numbers = aggregate(versions, "customer_id", version_number="int(count(*))")
+        return current(versions).join(numbers, "customer_id")
+    daily = CUSTOMER_HISTORY.daily(tables["customer_updates"])
     return current(CUSTOMER_HISTORY.numbered_versions(daily))
 
 
@@ -27,16 +43,14 @@ def scd2_point_in_time(
     spark: SparkSession, source: Source, day: date = date(2023, 6, 15)
 ) -> DataFrame:
     """Show every customer as the versioned dimension had them on ``day``."""
-    daily = CUSTOMER_HISTORY.daily(Lineage(spark, source)["customer_updates"])
-    return valid_on(CUSTOMER_HISTORY.versions(daily), day)
+    return valid_on(customer_versions(Lineage(spark, source)), day)
 
 
 def scd2_as_of_join(spark: SparkSession, source: Source) -> DataFrame:
     """Give each store sale the customer attributes that were valid on its date."""
     tables = Lineage(spark, source)
     sale = ("order_id", "item_id", "customer_id", "order_date", "net_revenue")
-    versions = CUSTOMER_HISTORY.versions(CUSTOMER_HISTORY.daily(tables["customer_updates"]))
-    sales = project(tables["store_lines"], *sale)
+    sales, versions = project(_sales(tables), *sale), customer_versions(tables)
     return project(
         as_of_join(sales, versions, "customer_id", "order_date", _calendar_span(tables)),
         *sale,
@@ -50,12 +64,13 @@ def revenue_by_historical_city(spark: SparkSession, source: Source) -> DataFrame
     """Yearly store revenue by where customers lived when they bought and where they live now."""
     tables = Lineage(spark, source)
     moves = History(CUSTOMER_FEED, tracked=("city",))
-    homes = moves.hybrid_versions(moves.daily(tables["customer_updates"]))
-    spend = aggregate(
-        tables["store_lines"], "customer_id", "order_date", "sales_year", paid=REVENUE_CENTS
-    )
-    span = _calendar_span(tables)
-    placed = as_of_join(spend, homes, "customer_id", "order_date", span, tables["store_lines"])
+    if VERSIONS_TABLE in tables.sources.built:
+        homes = moves.hybrid_versions(tables[VERSIONS_TABLE])
+    else:
+        homes = moves.hybrid_versions(moves.daily(tables["customer_updates"]))
+    sales = _sales(tables)
+    spend = aggregate(sales, "customer_id", "order_date", "sales_year", paid=REVENUE_CENTS)
+    placed = as_of_join(spend, homes, "customer_id", "order_date", _calendar_span(tables), sales)
     attributed = placed.selectExpr(
         "sales_year", "stack(2, city, paid, 0L, current_city, 0L, paid) AS (city, past, present)"
     )
@@ -68,8 +83,15 @@ def revenue_by_historical_city(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def _sales(tables: Lineage) -> DataFrame:
+    return tables["fct_sales_clean" if "fct_sales_clean" in tables.sources.built else "store_lines"]
+
+
 def _calendar_span(tables: Lineage) -> tuple[date, date]:
     """The first and the last day on which a sale can be dated."""
-    ends = aggregate(tables["dim_date"], first="min(calendar_date)", last="max(calendar_date)")
-    first, last = ends.first()
+    if "fct_sales_clean" in tables.sources.built:
+        days = project(tables["fct_sales_clean"], day="order_date")
+    else:
+        days = project(tables["dim_date"], day="calendar_date")
+    first, last = aggregate(days, first="min(day)", last="max(day)").first()
     return first or date.min, last or date.min
