@@ -1,13 +1,18 @@
 """Metrics, KPIs, the scorecard and the other reports."""
 
 import math
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, bag, run_sql
+from tests.support.datasets import calendar_row, write_tables
 from tillhouse.analytics import (
     adhoc,
+    baskets,
     channels,
+    cohorts,
     customers,
     estimates,
     expected_sql,
@@ -26,6 +31,9 @@ JOBS = [
     metrics.metrics_by_time_grain,
     metrics.metrics_by_customer,
     metrics.metrics_on_spine,
+    metrics.metrics_by_attributes,
+    cohorts.customer_cohort_retention,
+    baskets.products_bought_together,
     scorecard.scorecard_kpis,
     scorecard.scorecard_monthly_revenue_trend,
     scorecard.scorecard_channel_distribution,
@@ -146,3 +154,30 @@ def test_order_value_quantiles_are_within_half_a_percentile(spark, source):
             lowest = max(1, math.floor((share - 0.005) * len(values)))
             highest = min(len(values), math.ceil((share + 0.005) * len(values)))
             assert values[lowest - 1] <= row[name] <= values[highest - 1]
+
+
+def test_metrics_by_category_and_credit_rating_join_nothing_else(spark, tmp_path):
+    lines = [(1, 1, 1, 10), (1, 1, 1, 5), (2, 9, 1, 7), (3, 1, None, 2)]
+    source = write_tables(
+        tmp_path,
+        store_sales=[(*keys, None, 1, None, 1, None, paid) for *keys, paid in lines],
+        date_dim=[calendar_row(1, date(2024, 1, 6))],
+        item=[(1, "I1", *[None] * 5, "Garden")],
+        customer_master=[(1, "C1", *[None] * 4, 5)],
+        customer_demographics=[(5, None, None, None, "Good")],
+    )
+    result = metrics.query_metrics(
+        spark, source, ["revenue", "orders"], ["category", "credit_rating"], where="is_weekend"
+    )
+    assert set(bag(result)) == {
+        ("Garden", "Good", 15.0, 1),
+        ("General", "Good", 7.0, 1),
+        ("Garden", "Unknown", 2.0, 1),
+    }
+    assert "facility" not in {Path(file).stem for file in result.inputFiles()}
+
+
+def test_baskets_give_the_same_pairs_when_cut_into_blocks(spark, small, monkeypatch):
+    monkeypatch.setattr(baskets, "BLOCK_ITEMS", 2)
+    pairs = baskets.products_bought_together(spark, small)
+    assert_matches_sql(pairs, expected_sql.PRODUCTS_BOUGHT_TOGETHER, small)

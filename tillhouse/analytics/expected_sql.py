@@ -235,3 +235,51 @@ SELECT *, {rounded("100 * returned_lines", "shipped_lines")} AS returned_lines_p
           FROM direct_sales JOIN date_dim ON d_date_sk = ds_sold_date_sk
           WHERE ds_net_paid NOTNULL AND ds_quantity > 0)
     GROUP BY ALL)"""
+
+METRICS_BY_ATTRIBUTES = f"""
+SELECT CASE 0 WHEN grouping(category) THEN 'category_credit'
+              WHEN grouping(brand) THEN 'brand_country' ELSE 'city_day_type' END AS breakdown,
+       category, credit_rating, brand, country, store_city, is_weekend, is_holiday, {_METRICS}
+FROM (SELECT order_id, quantity, paid, earned, ifnull(category, 'General') AS category,
+             ifnull(credit_rating, 'Unknown') AS credit_rating,
+             ifnull(brand, 'Unknown Brand') AS brand, ifnull(country, 'Unknown Country') AS country,
+             ifnull(f_city, 'Unknown City') AS store_city,
+             d_day_name IN ('Saturday', 'Sunday') AS is_weekend, d_holiday = 'Y' AS is_holiday
+      FROM {LOCATED_STORE_SALES}
+      LEFT JOIN ({DIM_PRODUCTS}) ON item_id = ss_item_sk
+      LEFT JOIN ({DIM_CUSTOMERS}) ON customer_id = ifnull(ss_customer_sk, 0)
+      LEFT JOIN facility ON f_facility_sk = store_id AND f_kind = 'store') s
+GROUP BY GROUPING SETS (
+    (category, credit_rating), (brand, country), (store_city, is_weekend, is_holiday))"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH lines AS (
+    SELECT buyer, paid, d_date,
+           date_trunc('month', min(d_date) OVER (PARTITION BY buyer))::DATE AS cohort_month
+    FROM {CHANNEL_SALES} WHERE buyer NOTNULL),
+months AS (
+    SELECT cohort_month, date_diff('month', cohort_month, d_date)::INT AS months_since,
+           count(DISTINCT buyer) AS active_customers, sum(paid) AS paid
+    FROM lines GROUP BY ALL)
+SELECT cohort_month, months_since, cohort_size, active_customers,
+       100 * active_customers / cohort_size AS retention_pct, paid::DOUBLE AS revenue,
+       sum(paid) OVER (PARTITION BY cohort_month ORDER BY months_since) / cohort_size
+           AS cumulative_revenue_per_customer
+FROM months
+JOIN (SELECT cohort_month, count(DISTINCT buyer) AS cohort_size FROM lines GROUP BY ALL)
+USING (cohort_month)"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH held AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS baskets
+    FROM (SELECT DISTINCT channel, order_id, item_id FROM {CHANNEL_SALES})),
+pairs AS (
+    SELECT a.item_id, b.item_id AS partner_item_id, count(*) AS shared_baskets,
+           a.baskets AS item_baskets, b.baskets AS partner_baskets
+    FROM held a JOIN held b USING (channel, order_id) WHERE a.item_id != b.item_id GROUP BY ALL)
+SELECT item_id, (row_number() OVER best)::INT AS partner_rank, * EXCLUDE (item_id),
+       shared_baskets / item_baskets AS confidence,
+       shared_baskets / item_baskets / partner_baskets
+           * (SELECT count(DISTINCT (channel, order_id)) FROM held) AS lift
+FROM pairs WINDOW best AS (PARTITION BY item_id ORDER BY shared_baskets DESC, partner_item_id)
+QUALIFY partner_rank <= 10"""

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.money import ratio
+from tillhouse.models import defaults
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.measures import ORDERS, PROFIT, PROFIT_CENTS, REVENUE, REVENUE_CENTS, UNITS
+from tillhouse.operators.lookup import fixed_list, lookup
 from tillhouse.operators.relational import aggregate, project
 from tillhouse.sources.base import Source
 
@@ -22,7 +26,23 @@ METRICS = TOTALS | RATIOS
 ALL_METRICS = tuple(METRICS)
 
 STORE_DIMENSIONS = ("store_name", "store_state")
-DIMENSIONS = ("order_id", "store_id", "customer_id", "sales_year", *STORE_DIMENSIONS)
+PRODUCT_DIMENSIONS = ("product_name", "category", "class", "brand")
+CUSTOMER_DIMENSIONS = ("country", "gender", "education_status", "credit_rating")
+DAY_DIMENSIONS = {
+    "day_of_week": "day_name",
+    "is_weekend": "day_name IN ('Saturday', 'Sunday')",
+    "is_holiday": "holiday_flag = 'Y'",
+}
+DIMENSIONS = (
+    *("order_id", "item_id", "store_id", "customer_id", "order_date", "sales_year", "sales_month"),
+    *(*STORE_DIMENSIONS, "store_city", *PRODUCT_DIMENSIONS, *CUSTOMER_DIMENSIONS, *DAY_DIMENSIONS),
+)
+
+BREAKDOWNS = {
+    "category_credit": ("category", "credit_rating"),
+    "brand_country": ("brand", "country"),
+    "city_day_type": ("store_city", "is_weekend", "is_holiday"),
+}
 
 # The first day of the period that holds a sale. Weeks start on Monday.
 GRAINS = {
@@ -74,10 +94,43 @@ def query_metrics(
     grains: Sequence[str] = (),
     where: str | None = None,
 ) -> DataFrame:
-    """Evaluate metrics over a source, looking stores up only if the request may need them."""
-    needs_store = where or not set(by).isdisjoint(STORE_DIMENSIONS)
-    sales = Lineage(spark, source)["fct_sales_clean" if needs_store else "sales_facts"]
-    return evaluate(sales, metrics, by, grains, where)
+    """Evaluate metrics over a source, joining only the dimensions that the request names."""
+    named = {*by, *re.findall(r"\w+", (where or "").lower())}
+    return evaluate(_sales_with(Lineage(spark, source), named), metrics, by, grains, where)
+
+
+def _sales_with(tables: Lineage, named: set[str]) -> DataFrame:
+    """Every silver store sale, with the ``named`` attributes or their defaults."""
+    plain = tables["fct_sales_clean" if named & set(STORE_DIMENSIONS) else "sales_facts"]
+    sales = plain
+    for table, key, offered, labels in (
+        ("dim_products", "item_id", PRODUCT_DIMENSIONS, defaults.PRODUCT),
+        ("dim_customers", "customer_id", CUSTOMER_DIMENSIONS, defaults.CUSTOMER),
+    ):
+        if wanted := {name: labels[name] for name in offered if name in named}:
+            members = project(tables[table], key, *wanted)
+            sales = lookup(sales, members, key, "left", census=plain).fillna(wanted)
+    if "store_city" in named:
+        cities = project(tables["dim_stores"], "store_id", store_city="city")
+        located = sales.join(fixed_list(cities), "store_id", "left")
+        sales = located.fillna({"store_city": defaults.STORE_ON_LINE["store_city"]})
+    if named & DAY_DIMENSIONS.keys():
+        key = "date_id" if "date_id" in sales.columns else "order_date"
+        days = project(tables["dim_date"], "date_id", order_date="calendar_date", **DAY_DIMENSIONS)
+        kinds = aggregate(days, key, **{name: f"max({name})" for name in DAY_DIMENSIONS})
+        sales = sales.join(fixed_list(kinds), key, "left")
+    return sales
+
+
+def metrics_by_attributes(spark: SparkSession, source: Source) -> DataFrame:
+    """All metrics by product and customer attributes, and by store city and type of day."""
+    tables = Lineage(spark, source)
+    parts = [
+        project(evaluate(_sales_with(tables, set(by)), by=by), "*", breakdown=f"'{name}'")
+        for name, by in BREAKDOWNS.items()
+    ]
+    every = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return project(every, "breakdown", *sum(BREAKDOWNS.values(), ()), *METRICS)
 
 
 def metrics_by_time_grain(spark: SparkSession, source: Source) -> DataFrame:
