@@ -2,7 +2,9 @@
 
 from tillhouse.analytics import (
     adhoc,
+    baskets,
     channels,
+    cohorts,
     customers,
     estimates,
     logistics,
@@ -14,6 +16,7 @@ from tillhouse.analytics import (
 )
 from tillhouse.analytics.returns import return_lag_by_reason
 from tillhouse.history import jobs as history
+from tillhouse.history import loyalty
 from tillhouse.history import reports as history_reports
 from tillhouse.learning import forecast, promotions, return_risk, segments
 from tillhouse.loading import (
@@ -26,8 +29,8 @@ from tillhouse.loading import (
     upkeep,
 )
 from tillhouse.models import jobs as tables
-from tillhouse.plans import configured, domains, extraction, migration, rebuild
-from tillhouse.quality import audits
+from tillhouse.plans import configured, domains, extraction, migration, rebuild, refresh
+from tillhouse.quality import audits, environments
 from tillhouse.quality import jobs as checks
 from tillhouse.streaming import sales, status
 from tillhouse.streaming.returns import stream_match_returns
@@ -35,6 +38,8 @@ from tillhouse.streaming.returns import stream_match_returns
 TOPICS = {
     "Building the warehouse": (
         rebuild.warehouse_build,
+        refresh.warehouse_refresh,
+        refresh.backfill_fact_months,
         tables.build_table,
         domains.store_sales_etl,
         domains.store_summary_etl,
@@ -73,6 +78,8 @@ TOPICS = {
         history_reports.scd2_point_in_time,
         history_reports.scd2_as_of_join,
         history_reports.revenue_by_historical_city,
+        loyalty.customer_history_etl,
+        loyalty.loyalty_tier_report,
     ),
     "Data quality": (
         checks.quality_report,
@@ -85,6 +92,7 @@ TOPICS = {
         audits.reconcile_mart_revenue,
         audits.audit_arrival_lag,
         upkeep.audit_row_counts,
+        environments.compare_environments,
     ),
     "Metrics and reports": (
         adhoc.sql_query,
@@ -92,6 +100,7 @@ TOPICS = {
         metrics.query_metrics,
         metrics.metrics_by_time_grain,
         metrics.metrics_by_customer,
+        metrics.metrics_by_attributes,
         metrics.metrics_on_spine,
         scorecard.scorecard_kpis,
         scorecard.scorecard_monthly_revenue_trend,
@@ -104,6 +113,7 @@ TOPICS = {
         channels.late_sales_restatement,
         products.kpi_average_unit_price,
         products.top_products_per_category,
+        baskets.products_bought_together,
         stock.kpi_days_sales_of_inventory,
         stock.month_end_stock,
         stock.stockout_spells,
@@ -112,6 +122,7 @@ TOPICS = {
         customers.customer_value_360,
         customers.promotion_sensitivity_by_segment,
         customers.customer_identity_groups,
+        cohorts.customer_cohort_retention,
         estimates.approx_distinct_rollup,
         estimates.approx_order_value_quantiles,
     ),
