@@ -40,11 +40,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Write a step's result to the shared folder, free its shuffle files and go on from it."""
     changed = apply_defaults(rows.sparkSession, RELEASE_SHUFFLES)
     try:
-        return materialize(rows, purpose)
+        return materialize(rows, purpose, lasting)
     finally:
         for name in changed:
             rows.sparkSession.conf.unset(name)

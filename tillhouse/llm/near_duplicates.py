@@ -26,6 +26,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.relational import aggregate, project, quoted
+from tillhouse.storage.scratch import temporary_copies
 
 # An estimate may fall so many standard errors below the threshold and still be confirmed.
 ESTIMATE_SLACK = 6
@@ -61,6 +62,11 @@ def near_duplicate_groups(
     require(1 <= rules.band_size <= BUCKETS, f"band_size must be from 1 to {BUCKETS}")
     require(min(rules.shingle_words, rules.pivots) >= 1, "shingle_words and pivots start at 1")
     texts = texts_by_id(docs, id_col, text_col)
+    with temporary_copies(docs.sparkSession):
+        return stored(_groups(texts, rules), "duplicate-groups", lasting=True)
+
+
+def _groups(texts: DataFrame, rules: Similarity) -> DataFrame:
     sketches = stored(_sketches(texts, rules), "sketches")
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     leaders = stored(aggregate(linkable, "digest", doc_id="min(doc_id)"), "distinct-sets")
@@ -83,7 +89,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with its own columns, for each document that :func:`near_duplicate_groups` keeps."""
     groups, name = near_duplicate_groups(docs, rules, id_col, text_col), unused_name(docs)
-    dropped = stored(groups.where("NOT kept").select(F.col("doc_id").alias(name)), "duplicates")
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias(name))
     same_document = F.col(quoted(id_col)).cast("long") == F.col(name)
     return one_row_per_id(docs, id_col, text_col).join(dropped, same_document, "left_anti")
 

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.arrays import Ragged, bounds_of, in_blocks, items_of, mix
 from tillhouse.llm.frames import require, stored, texts_by_id
 from tillhouse.llm.repeats import rows_with_repeated_keys
-from tillhouse.llm.spans import covered, gaps, subtracted, total_length
+from tillhouse.llm.spans import covered, gaps, merged, subtracted, total_length
 from tillhouse.llm.words import BLANK, GOLDEN, WORD, folded_shingles
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, project, text_literal
+from tillhouse.storage.scratch import temporary_copies
 
 # An odd multiplier that shuffles 32-bit places, and the one that undoes it.
 SHUFFLE = GOLDEN >> 32
@@ -74,8 +75,14 @@ def remove_repeated_passages(
     require(1 <= rules.min_agreeing <= rules.hashes, "min_agreeing must be from 1 to hashes")
     require(0 < rules.similarity <= 1, "similarity must be above 0 and at most 1")
     texts = texts_by_id(docs, id_col, text_col)
-    ordered = texts.where("doc_id IS NOT NULL")
-    aligned = stored(_aligned_windows(ordered, rules), "aligned-windows")
+    with temporary_copies(docs.sparkSession):
+        cuts = stored(_cuts(texts.where("doc_id IS NOT NULL"), rules), "cuts", lasting=True)
+    return _without_words(texts, cuts)
+
+
+def _cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Intervals of words to cut from ``doc_id``, each with the ``source_id`` that has them too."""
+    aligned = stored(_aligned_windows(texts, rules), "aligned-windows")
     borrowed = aligned.where("source_id < doc_id")
 
     agreeing = covered(borrowed, "doc_id", "source_id", "shift", depth=rules.min_agreeing)
@@ -83,14 +90,13 @@ def remove_repeated_passages(
     candidates = stored(project(agreeing, "doc_id", "source_id", "shift", **hull), "candidates")
     shared = stored(covered(aligned, "doc_id", depth=rules.hashes), "shared-passages")
     involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-    needed = ordered.join(involved.union(shared.select("doc_id")).distinct(), "doc_id", "left_semi")
+    needed = texts.join(involved.union(shared.select("doc_id")).distinct(), "doc_id", "left_semi")
     tokens = stored(_tokens(needed, rules), "tokens")
 
     near = stored(_verified(candidates, tokens, rules), "near-passages")
-    unconfirmed = covered(subtracted(borrowed, _merged(near)), "doc_id", depth=rules.hashes)
+    unconfirmed = covered(subtracted(borrowed, merged(near)), "doc_id", depth=rules.hashes)
     exact = _exact_repeats(unconfirmed, shared, tokens, rules)
-    cuts = project(near, "doc_id", "source_id", start="first_word", stop="stop_word").union(exact)
-    return _without_words(texts, stored(cuts, "cuts"))
+    return project(near, "doc_id", "source_id", start="first_word", stop="stop_word").union(exact)
 
 
 def compact_windows(hashes: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -225,10 +231,6 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + (ascending[:, 1:] != ascending[:, :-1]).sum(axis=1)
 
 
-def _merged(intervals: DataFrame) -> DataFrame:
-    return covered(intervals, "doc_id").selectExpr("doc_id", "inline(spans)")
-
-
 def _exact_repeats(
     unconfirmed: DataFrame, shared: DataFrame, tokens: DataFrame, rules: PassageRules
 ) -> DataFrame:

@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.arrays import Ragged, bytes_of, changes, eight_bytes, in_blocks, mix, unroll
 from tillhouse.llm.frames import require, stored, texts_by_id
 from tillhouse.llm.repeats import rows_with_repeated_keys
-from tillhouse.llm.spans import covered, gaps, subtracted, total_length
+from tillhouse.llm.spans import covered, gaps, merged, subtracted, total_length
 from tillhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillhouse.llm.words import GOLDEN
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, project
+from tillhouse.storage.scratch import temporary_copies
 
 # The most bytes that an anchor is a hash of. Longer anchors are rarer, but make more segments.
 ANCHOR_BYTES = 32
@@ -65,13 +66,15 @@ def remove_repeated_bytes(
     anchored = rows_with_repeated_keys(
         ordered, "content", lambda block: _anchor(block, min_bytes), f"key LONG, {WINDOWS}"
     )
-    suspects = stored(anchored, "suspect-windows")
-    segments = stored(_distinct_segments(suspects, ordered, min_bytes), "segments")
-    firsts = _first_occurrences(segments, min_bytes, shard_bytes, crowd)
-
-    repeats = covered(subtracted(suspects, firsts), "doc_id").selectExpr("doc_id", "inline(spans)")
-    removed = covered(project(repeats, "doc_id", "start", stop=f"stop + {min_bytes - 1}"), "doc_id")
-    joined = contents.join(stored(removed, "removed-bytes"), "doc_id", "left")
+    with temporary_copies(docs.sparkSession):
+        suspects = stored(anchored, "suspect-windows")
+        segments = stored(_distinct_segments(suspects, ordered, min_bytes), "segments")
+        firsts = _first_occurrences(segments, min_bytes, shard_bytes, crowd)
+        repeats = merged(subtracted(suspects, firsts))
+        in_bytes = project(repeats, "doc_id", "start", stop=f"stop + {min_bytes - 1}")
+        removed = stored(covered(in_bytes, "doc_id"), "removed-bytes", lasting=True)
+
+    joined = contents.join(removed, "doc_id", "left")
     piece = "CAST(substring(content, start + 1, stop - start) AS STRING)"
     return project(
         project(joined, "doc_id", "content", spans="coalesce(spans, array())"),

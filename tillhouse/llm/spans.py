@@ -28,8 +28,13 @@ def covered(intervals: DataFrame, *keys: str, depth: int = 1) -> DataFrame:
     )
     opening = "filter(parts, (part, i) -> coalesce(get(parts, i - 1).stop < part.start, true))"
     closing = "filter(parts, (part, i) -> coalesce(get(parts, i + 1).start > part.stop, true))"
-    merged = f"zip_with({opening}.start, {closing}.stop, {pair})"
-    return project(deep.where("size(parts) > 0"), *keys, spans=merged)
+    maximal = f"zip_with({opening}.start, {closing}.stop, {pair})"
+    return project(deep.where("size(parts) > 0"), *keys, spans=maximal)
+
+
+def merged(intervals: DataFrame) -> DataFrame:
+    """The maximal intervals that some intervals cover, by ``doc_id``."""
+    return covered(intervals, "doc_id").selectExpr("doc_id", "inline(spans)")
 
 
 def subtracted(intervals: DataFrame, others: DataFrame) -> DataFrame:
