@@ -26,6 +26,7 @@ VALUES = {
     "02/29/2020": "date",
     "mai.tran07@example.test": "email",
     "MAI.Tran07@EXAMPLE.test": "email",
+    "anna.josé@bücher.test": "email",
 }
 INVALID = """
     4111111111111112 GB83WEST12345698765432 000-12-3456 666-12-3456 256.1.1.1 1.2.3.4.5 2021-02-29

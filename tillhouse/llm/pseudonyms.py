@@ -26,6 +26,7 @@ FIRST_DAY = "DATE '1900-01-01'"
 DAY_RADICES = (17, 4297)
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+LABEL = r"[\p{L}\d-]++"
 
 # A value neither follows a letter or digit nor runs on into one, except into a time of day.
 OPENING = r"(?<![A-Za-z0-9])"
@@ -130,7 +131,7 @@ def _phone(permute: Permute) -> str:
 
 
 def _email(permute: Permute) -> str:
-    """The domain stays."""
+    """The domain stays, and so do letters outside ASCII."""
     mailbox = _in_layout("substring_index(value, '@', 1)", "true", _scrambled("bare", permute))
     return f"concat({mailbox}, '@', substring_index(value, '@', -1))"
 
@@ -167,7 +168,7 @@ def _date(layout: str) -> Format:
 
 # Where several patterns fit at one place, the first is taken.
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}", _email),
+    Format("email", rf"[A-Za-z0-9][\p{{L}}\w.%+-]{{0,63}}+@{LABEL}(?:\.{LABEL}){{1,8}}", _email),
     Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{0,2}\d)?", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
