@@ -166,7 +166,7 @@ def _bucket_seats(sketches: DataFrame, rules: Similarity) -> DataFrame:
         keys = band_keys(_registers(block["registers"]), rules.band_size)
         return {"key": keys.ravel(), "doc_id": block["doc_id"].to_numpy().repeat(keys.shape[1])}
 
-    banded = sketches.select("doc_id", "registers")
+    banded = sketches.select("doc_id", "registers").sortWithinPartitions("doc_id")
     seats = rows_with_repeated_keys(banded, "registers", bands, "key LONG, doc_id LONG")
     seats = stored(seats, "shared-bands")
     first = top_per_group(seats, ["key"], "doc_id", rules.pivots, "rank")

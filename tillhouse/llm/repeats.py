@@ -24,6 +24,7 @@ def rows_with_repeated_keys(
 
     A task that sees a key several times already knows that it repeats. It sends one row to tell
     the key's other holders and scatters the rest, so a hot key gathers about a row per task.
+    ``source`` must be a scan or sorted, so that a task which runs again sends the same rows.
     """
 
     def derive_with_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
