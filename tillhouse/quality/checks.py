@@ -85,10 +85,17 @@ def by_table(checks: Iterable[Check]) -> dict[str, list]:
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """A row per check with ``rows_checked``, ``failures`` and ``passed``, from a single job."""
     row_checks = by_table(c for c in checks if not isinstance(c, (Unique, Relationship)))
+    relationships = defaultdict(list)
+    for check in (c for c in checks if isinstance(c, Relationship)):
+        sides = ((check.table, check.column), (check.parent, check.parent_key))
+        types = [project(tables[name], quoted(column)).dtypes[0][1] for name, column in sides]
+        relationships[(check.table, *types)].append(check)
+    # A table's row checks ride along with its first test of uniqueness, if it has one.
+    unique = [(c, row_checks.pop(c.table, [])) for c in checks if isinstance(c, Unique)]
     results = [
+        *(_count_repeats(tables[check.table], check, along) for check, along in unique),
         *(_count_violations(tables[name], group) for name, group in row_checks.items()),
-        *(_count_repeats(tables, c) for c in checks if isinstance(c, Unique)),
-        *(_count_orphans(tables, c) for c in checks if isinstance(c, Relationship)),
+        *(_count_orphans(tables, group) for group in relationships.values()),
     ]
     return project(stack(results), "*", passed="failures = 0")
 
@@ -124,16 +131,29 @@ def _count_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return _totals(rows, *(_result(c, "count(*)", f"count_if({c.violation})") for c in checks))
 
 
-def _count_repeats(tables: Tables, check: Unique) -> DataFrame:
-    keys = aggregate(tables[check.table], *check.key, _rows="count(*)")
+def _count_repeats(rows: DataFrame, check: Unique, along: Sequence[Check]) -> DataFrame:
+    broken = {f"_broken{n}": f"count_if({other.violation})" for n, other in enumerate(along)}
     complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in check.key)
-    return _totals(keys, _result(check, "sum(_rows)", f"sum(_rows - 1) FILTER (WHERE {complete})"))
-
-
-def _count_orphans(tables: Tables, check: Relationship) -> DataFrame:
-    # Counting per key first turns a hot key into a single row before the join.
-    children = project(tables[check.table], key=quoted(check.column)).groupBy("key").count()
-    parents = project(tables[check.parent], key=quoted(check.parent_key)).distinct()
-    matched = children.join(project(parents, "key", known="true"), "key", "left")
-    orphans = "sum(count) FILTER (WHERE key IS NOT NULL AND known IS NULL)"
-    return _totals(matched, _result(check, "sum(count)", orphans))
+    return _totals(
+        aggregate(rows, *check.key, _rows="count(*)", **broken),
+        _result(check, "sum(_rows)", f"sum(_rows - 1) FILTER (WHERE {complete})"),
+        *(_result(other, "sum(_rows)", f"sum({name})") for other, name in zip(along, broken)),
+    )
+
+
+def _count_orphans(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
+    """For columns of one table and type, in one scan. A hot key is a single row in the join."""
+    columns = ", ".join(quoted(check.column) for check in checks)
+    values = tables[checks[0].table].selectExpr(f"posexplode(array({columns})) AS (number, key)")
+    parents = stack(
+        project(tables[check.parent], number=str(number), key=quoted(check.parent_key))
+        for number, check in enumerate(checks)
+    )
+    known = project(parents.distinct(), "*", known="true")
+    matched = values.groupBy("number", "key").count().join(known, ["number", "key"], "left")
+
+    def result(number: int, check: Relationship) -> str:
+        rows = f"sum(if(number = {number}, count, 0))"
+        return _result(check, rows, f"{rows} FILTER (WHERE key IS NOT NULL AND known IS NULL)")
+
+    return _totals(matched, *(result(number, check) for number, check in enumerate(checks)))
