@@ -12,7 +12,7 @@ import pytest
 from tests.support.compare import assert_matches_sql, bag, files_of, run_sql
 from tests.support.datasets import arrow_table, utc
 from tests.support.faults import stopped_while_writing
-from tillhouse.storage.scratch import shared_folder
+from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Layer
 from tillhouse.streaming import expected_sql, returns, sales, status
 from tillhouse.streaming.runner import STATE_SETTINGS, Pace
@@ -63,7 +63,7 @@ def test_a_restart_reads_year_old_files_publishes_them_and_leaves_no_working_fil
     spark, awkward, warehouse, tmp_path, job
 ):
     def working_folders() -> set[Path]:
-        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/*"))
+        return set(Path(scratch_folder(spark, "any").removeprefix("file:")).parent.glob("*"))
 
     landing, before = Deliveries(awkward, tmp_path / "landing", SHUFFLED), working_folders()
     landing.deliver(0, 1)

@@ -130,7 +130,7 @@ class Table:
         return self._folder.has(_pointer_name(1))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table's rows as of now, or those in some ``partitions``."""
+        """The table's rows as of now, or for a load just those of the ``partitions`` it needs."""
         return self._read(self._existing(), partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -215,16 +215,15 @@ class Table:
         return pointer
 
     def _read(self, pointer: Pointer, partitions: Collection[int] | None) -> DataFrame:
-        schema, partitioning = pointer.schema, pointer.partitioning
-        if not pointer.folders or partitions is not None and not partitions:
-            return self.spark.range(0).select().to(schema).where("false")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in pointer.folders))
-        if partitions is not None and partitioning:
-            hidden = [name for name in partitioning.columns if name not in schema.names]
-            number = hidden[0] if hidden else partitioning.expression
-            rows = rows.where(f"{number} IN ({', '.join(map(str, partitions))})")
-        return project(rows, *map(quoted, schema.names))
+        paths = [
+            f"{self.path}/{name}"
+            for name, partition in pointer.folders.items()
+            if partitions is None or partition in partitions
+        ]
+        if not paths:
+            return self.spark.range(0).select().to(pointer.schema).where("false")
+        reader = self.spark.read.schema(pointer.schema).option("basePath", self.path)
+        return project(reader.parquet(*paths), *map(quoted, pointer.schema.names))
 
     def _change(
         self, before: Pointer, rows: DataFrame, dropped: Collection[int], notes: Mapping | None
