@@ -48,7 +48,9 @@ def edited(text: str, places: Iterable[int], mark: str = "x") -> str:
     return " ".join(words)
 
 
-def documents(spark: SparkSession, texts: Iterable, ids: Iterable | None = None, **more) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable, ids: Iterable | None = None, **more: Iterable
+) -> DataFrame:
     """``doc_id`` and ``text``, further text columns, and a column for every ``CLASHING`` name."""
     texts = list(texts)
     columns = {

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import by_id, documents
 from tests.support.compare import bag, plan_of
-from tillhouse.llm.curriculum import mix_curriculum, plan_curriculum, rotating_schedules
+from tillhouse.llm.curriculum import (
+    mix_curriculum,
+    plan_curriculum,
+    rotating_schedules,
+    with_training_order,
+)
+from tillhouse.llm.frames import stored
 from tillhouse.llm.jobs import SCHEDULES
 
 
@@ -43,6 +49,16 @@ def test_the_order_follows_the_schedules_whatever_the_partitions(spark):
     in_order = sorted((at, row.doc_id) for row in plan for at in row.positions)
     assert [row.doc_id for row in mixed.collect()] == [doc_id for _, doc_id in in_order]
     assert mixed.columns == docs.columns and "rangepartitioning" in plan_of(mixed)
+    assert with_training_order(mixed).sort("training_order").drop("training_order").collect() == (
+        mixed.collect()
+    )
+
+
+def test_written_rows_are_numbered_in_the_order_of_their_files(spark):
+    rows = spark.range(900, numPartitions=9).selectExpr("id", "repeat('x', int(id)) AS _metadata")
+    for given in (stored(rows, "test"), rows.limit(0)):
+        numbered = with_training_order(given)
+        assert numbered.where("id = training_order").count() == given.count()
 
 
 def test_null_repeated_and_very_long_rows_each_count(spark):

@@ -29,7 +29,7 @@ def plain_groups(texts: dict, width: int) -> dict:
 
 @pytest.mark.parametrize("size", [9, 900, 90_000])
 def test_sketches_estimate_the_similarity_and_share_a_band_only_if_it_is_high(size):
-    members = [np.arange(start, start + size, dtype=np.uint64) for start in (0, size // 9, size * 2)]
+    members = [np.arange(size, dtype=np.uint64) + start for start in (0, size // 9, size * 2)]
     registers = sketch(Ragged(mix(np.concatenate(members) + np.uint64(1)), bounds_of([size] * 3)))
     sizes = np.full(3, size)
     estimates = estimate_jaccard(registers[[0, 0, 0]], registers, sizes, sizes)

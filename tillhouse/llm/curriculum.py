@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,6 +91,25 @@ def mix_curriculum(
     return placed.orderBy("position", "source").select("doc.*")
 
 
+def with_training_order(written: DataFrame, output_col: str = "training_order") -> DataFrame:
+    """Number the rows of a written mix from 0, as Spark does not read files in their order.
+
+    Rows that do not come from Parquet files are written first, in the order that they have.
+    """
+    try:
+        origin = written.metadataColumn("_metadata")
+    except AnalysisException:
+        written = stored(written, "mix")
+        origin = written.metadataColumn("_metadata")
+    rows = written.select(origin["file_path"], origin["row_index"], F.struct("*"))
+    placed = rows.toDF("file", "row", "doc")
+    earlier = "sum(n_rows) OVER (ORDER BY file) - n_rows"
+    files = project(aggregate(placed, "file", n_rows="max(row) + 1"), "file", earlier=earlier)
+    own = [f"doc.{quoted(name)}" for name in written.columns if name.lower() != output_col.lower()]
+    numbered = lookup(placed, stored(files, "file-sizes"), "file")
+    return project(numbered, *own, **{output_col: "earlier + row"})
+
+
 def _planned(
     docs: DataFrame,
     schedules: DataFrame,
