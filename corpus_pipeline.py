@@ -13,7 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.curriculum import mix_curriculum, rotating_schedules
+from tillhouse.llm.curriculum import mix_curriculum, rotating_schedules, with_training_order
 from tillhouse.llm.frames import read_table, stored
 from tillhouse.llm.jobs import SCHEDULES, pseudonym_secret
 from tillhouse.llm.near_duplicates import drop_near_duplicates
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, checked by decoding them."""
-    return encode_pieces(docs, load_vocabulary()).drop("text")
+    """Replace each text by sampled piece ids, checked by decoding, and number the rows in order."""
+    return encode_pieces(with_training_order(docs), load_vocabulary()).drop("text")
 
 
 STAGES = [
