@@ -1,9 +1,9 @@
 """Groups of documents with nearly the same word shingles, found by HyperMinHash.
 
 Documents with equal sets are reduced to one. The others meet in buckets, by bands of their
-sketches, and each is paired with the first few documents of its buckets. Pairs that the sketches
-estimate as similar are confirmed on the full sets. In a larger bucket, that leaves pairs untried;
-unless its documents are connected anyway, an exact prefix filter finds the links among them.
+sketches, and are paired with their buckets' pivots. Pairs that the sketches estimate as similar are
+confirmed on the full sets. A few pivots settle a small bucket. A crowded one gets a single pivot,
+and unless that connects its other documents, an exact prefix filter finds the links among them.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class Similarity(NamedTuple):
     """Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard
     similarity of at least ``percent``. With bands of 6 registers, a pair at 80 percent meets in no
     bucket about three times in a million; lower thresholds need a smaller ``band_size``.
-    ``pivots``, the documents of a bucket that all others are paired with, only shifts work.
+    ``pivots``, the most documents that one is paired with in a bucket, only shifts work.
     """
 
     shingle_words: int = 5
@@ -169,8 +169,9 @@ def _bucket_seats(sketches: DataFrame, rules: Similarity) -> DataFrame:
     banded = sketches.select("doc_id", "registers").sortWithinPartitions("doc_id")
     seats = rows_with_repeated_keys(banded, "registers", bands, "key LONG, doc_id LONG")
     seats = stored(seats, "shared-bands")
-    first = top_per_group(seats, ["key"], "doc_id", rules.pivots, "rank")
-    return lookup(seats, aggregate(first, "key", pivots="collect_list(doc_id)"), "key")
+    first = top_per_group(seats, ["key"], "doc_id", rules.pivots + 2, "rank")
+    pivots = f"if(count(*) > {rules.pivots + 1}, array(min(doc_id)), collect_list(doc_id))"
+    return lookup(seats, aggregate(first, "key", pivots=pivots), "key")
 
 
 def _likely_pairs(
