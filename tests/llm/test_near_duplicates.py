@@ -8,7 +8,9 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words_of
 from tillhouse.llm.arrays import Ragged, bounds_of, mix
+from tillhouse.llm.frames import read_table
 from tillhouse.llm.hyperminhash import band_keys, estimate_jaccard, sketch
+from tillhouse.llm.jobs import near_duplicate_components
 from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 
 
@@ -67,3 +69,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+
+
+@pytest.mark.slow
+def test_the_report_on_a_corpus_equals_a_comparison_of_all_pairs(spark, medium, no_broadcast):
+    texts = dict(read_table(spark, medium).select("doc_id", "text").collect())
+    assert by_id(near_duplicate_components(spark, medium)) == plain_groups(texts, 4)

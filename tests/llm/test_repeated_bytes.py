@@ -1,14 +1,19 @@
 """Suffix arrays and the removal of repeated byte strings."""
 
+from collections import Counter
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
-from tillhouse.llm.repeated_bytes import remove_repeated_bytes
+from tillhouse.llm.frames import read_table
+from tillhouse.llm.jobs import repeated_byte_strings
+from tillhouse.llm.repeated_bytes import remove_repeated_bytes, segments_of
 from tillhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 
@@ -23,6 +28,21 @@ def test_induced_sorting_equals_sorting_the_suffixes(symbols, repeats):
     assert permuted_common_prefixes(content, order)[order].tolist() == [0, *shared]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.text("abc", max_size=20), st.integers(1, 30)), min_size=1, max_size=4))
+def test_equal_windows_have_one_key_that_two_segments_show(patterns):
+    contents = [pattern.encode() * repeats for pattern, repeats in patterns]
+    block = pa.record_batch({"doc_id": range(len(contents)), "content": contents})
+    segments = pa.table(segments_of(block, 24)).to_pylist()
+    holders, keys = Counter(segment["key"] for segment in segments), {}
+    for segment in segments:
+        for start in range(segment["start"], segment["stop"]):
+            keys.setdefault(contents[segment["doc_id"]][start:][:24], []).append(segment["key"])
+    assert sum(map(len, keys.values())) == sum(max(len(text) - 23, 0) for text in contents)
+    for first, *others in keys.values():
+        assert all(key == first and holders[key] > 1 for key in others)
+
+
 def plain_removal(texts: dict, size: int) -> dict:
     seen, result = set(), {}
     for doc_id in sorted(texts):
@@ -47,11 +67,12 @@ def test_removal_equals_a_plain_search(spark, options):
         *ODD_TEXTS,
         *(f"{prose(seed, 9)} {passage[:150]} {prose(-seed - 99, 9)}" for seed in range(10, 40)),
         *[passage] * 3,
+        *((f"{seed}{prose(seed, seed % 9)}" * size)[: size + seed % 70] for seed in range(50, 140)),
         edited(passage, range(0, 200, 30)),
         *(edge, f"<{edge[:size]}>", f"[{edge[5 : size + 4]}]", edge[200:250], edge[250:320]),
         *("z" * size, "z" * (size + 1), "é" * 700, "ab" * 300 + "c", prose(3, 170_000) + passage),
     ]
-    ids = [(number * 37) % len(texts) * 2**57 - 2**62 for number in range(len(texts))]
+    ids = [(number * 37) % len(texts) * 2**56 - 2**62 for number in range(len(texts))]
     docs = documents(spark, [*texts, texts[8], passage], [*ids, ids[8], None])
     found = by_id(remove_repeated_bytes(docs, **options))
     assert found.pop(None).kept == passage.encode()
@@ -61,3 +82,11 @@ def test_removal_equals_a_plain_search(spark, options):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
+
+
+@pytest.mark.slow
+def test_the_report_on_a_corpus_equals_a_plain_search(spark, medium, no_broadcast):
+    wanted = plain_removal(dict(read_table(spark, medium).select("doc_id", "text").collect()), 100)
+    assert by_id(repeated_byte_strings(spark, medium)) == {
+        key: (key, *counts, sha256(kept).hexdigest()) for key, (*counts, kept) in wanted.items()
+    }

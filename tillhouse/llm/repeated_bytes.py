@@ -64,7 +64,7 @@ def remove_repeated_bytes(
     contents = project(texts, "doc_id", content="CAST(coalesce(text, '') AS BINARY)")
     ordered = contents.where("doc_id IS NOT NULL")
     anchored = rows_with_repeated_keys(
-        ordered, "content", lambda block: _anchor(block, min_bytes), f"key LONG, {WINDOWS}"
+        ordered, "content", lambda block: segments_of(block, min_bytes), f"key LONG, {WINDOWS}"
     )
     with temporary_copies(docs.sparkSession):
         suspects = stored(anchored, "suspect-windows")
@@ -86,16 +86,20 @@ def remove_repeated_bytes(
     )
 
 
-def _anchor(block: pa.RecordBatch, min_bytes: int) -> dict:
+def segments_of(block: pa.RecordBatch, min_bytes: int) -> dict:
     """The segments of a block, each as its anchor and its interval of window starts."""
     contents = bytes_of(block["content"])
     anchors = np.empty(max(len(contents.values) - min_bytes + 1, 0), np.uint64)
+    at_the_end = np.empty(len(anchors), bool)
     for first in range(0, len(anchors), STRIP):
-        strip = contents.values[first : first + STRIP + min_bytes - 1]
-        anchors[first : first + STRIP] = _least_hashes(strip, min_bytes)
+        strip, part = contents.values[first:][: STRIP + min_bytes - 1], slice(first, first + STRIP)
+        anchors[part], at_the_end[part] = _least_hashes(strip, min_bytes)
 
     opens = changes(anchors)
     opens[contents.bounds[contents.bounds < len(anchors)]] = True
+    # A run in which the anchor comes again may repeat itself. Cut in two, it shows the key twice.
+    again = np.flatnonzero(at_the_end & ~opens)
+    opens[again[changes(np.searchsorted(np.flatnonzero(opens), again))]] = True
     firsts = np.flatnonzero(opens)
     rows = contents.row_at(firsts)
     last_starts = contents.bounds[rows + 1] - min_bytes
@@ -112,8 +116,8 @@ def _anchor(block: pa.RecordBatch, min_bytes: int) -> dict:
     }
 
 
-def _least_hashes(strip: np.ndarray, min_bytes: int) -> np.ndarray:
-    """The anchor of every window that lies within ``strip``."""
+def _least_hashes(strip: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of every window within ``strip``, and whether the window ends with it."""
     anchor_bytes = 8 * max(min(ANCHOR_BYTES, min_bytes // 2) // 8, 1)
     chunks = eight_bytes(strip).copy()
     least = np.zeros(len(strip) - anchor_bytes + 1, np.uint64)
@@ -122,10 +126,11 @@ def _least_hashes(strip: np.ndarray, min_bytes: int) -> np.ndarray:
         least *= np.uint64(GOLDEN)
 
     choices, seen = min_bytes - anchor_bytes + 1, 1
+    endings = least[choices - 1 :]
     while seen < choices:
         step = min(seen, choices - seen)
         least, seen = np.minimum(least[:-step], least[step:]), seen + step
-    return least
+    return least, least == endings
 
 
 def _distinct_segments(suspects: DataFrame, contents: DataFrame, min_bytes: int) -> DataFrame:
