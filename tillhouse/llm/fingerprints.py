@@ -65,7 +65,7 @@ def likeness(one: Column, other: Column) -> Column:
         return F.array(totals[0] + 2 * ours * theirs, totals[1] + ours * ours + theirs * theirs)
 
     def ratio(totals: Column) -> Column:
-        return F.greatest(F.lit(0.0), F.try_divide(totals[0], totals[1]))
+        return F.least(F.greatest(F.lit(0.0), F.try_divide(totals[0], totals[1])), F.lit(1.0))
 
     pairs = F.zip_with(_lanes(one), _lanes(other), lambda ours, theirs: F.array(ours, theirs))
     estimate = F.aggregate(pairs, F.lit([0.0, 0.0]), add_lane, ratio)
