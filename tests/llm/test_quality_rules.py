@@ -60,6 +60,12 @@ def test_prose_of_any_known_language_stays_and_noise_goes(spark, profiles):
     assert [row.nearest_lang for row in score_quality(kept, profiles).collect()] == ["aa", "bb"] * 3
 
 
+def test_very_long_noise_does_not_set_the_standard(spark):
+    clean = [prose(seed, 400) for seed in range(12)]
+    docs = documents(spark, [*clean, "ho " * 500_000, prose(0, 99_000).upper()], lang=["aa"] * 14)
+    assert [row.text for row in keep_good_documents(docs, fit_profiles(docs)).collect()] == clean
+
+
 def test_without_rows_there_are_no_profiles_and_the_base_rules_decide(spark):
     nothing = documents(spark, [], lang=[])
     assert fit_profiles(nothing) == score_quality(nothing, []).collect() == []

@@ -42,6 +42,11 @@ CHARACTER_CLASSES = {
 }
 REPEAT_WIDTH = 8
 
+# In a profile, a longer text counts only as much as one of so many words. Weights are whole
+# numbers out of WEIGHT_SCALE, so that their sums do not depend on the order of the rows.
+FULL_WEIGHT_WORDS = 256
+WEIGHT_SCALE = 2**23
+
 SCORES = """
     n_words LONG, word_chars LONG, n_symbols LONG, n_dup_lines LONG, n_repeat_words LONG,
     base_failed BOOLEAN, kept BOOLEAN,
@@ -71,26 +76,31 @@ class QualityLimits(NamedTuple):
     min_words_to_compare: int = 50
     chance: float = 0.15
 
+    def base_failed(self, n_words: np.ndarray, n_repeated: np.ndarray) -> np.ndarray:
+        return (n_words < self.min_words) | (100 * n_repeated > self.max_repeat_percent * n_words)
+
 
 def fit_profiles(
     docs: DataFrame,
     common_words: int = 24,
     max_languages: int = 1000,
+    limits: QualityLimits = QualityLimits(),
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> list[LanguageProfile]:
-    """A profile for each ``lang`` value with any words, null included, from all documents.
+    """A profile for each ``lang`` value, null included, from all texts that pass the base rules.
 
-    The common words are those found in most documents, so no one text can promote a word; ties
-    go to the smaller word. More than ``max_languages`` languages are an error.
+    No text outweighs the others by its length. The common words are the most frequent ones, with
+    ties going to the smaller word. More than ``max_languages`` languages are an error.
     """
     labelled = docs.select(text_of(lang_col).alias("lang"), text_of(text_col).alias("text"))
     counts = labelled.mapInArrow(
-        _count_items, "lang STRING, kind STRING, item BINARY, uses LONG, holders LONG"
+        lambda batches: _count_items(batches, limits),
+        "lang STRING, kind STRING, item BINARY, uses LONG",
     )
-    totals = aggregate(counts, "lang", "kind", "item", uses="sum(uses)", holders="sum(holders)")
+    totals = aggregate(counts, "lang", "kind", "item", uses="sum(uses)")
     wanted = max(common_words, len(CHARACTER_CLASSES))
-    ranked = top_per_group(totals, ["lang", "kind"], "holders DESC, item", wanted, "rank")
+    ranked = top_per_group(totals, ["lang", "kind"], "uses DESC, item", wanted, "rank")
     most_rows = max_languages * (2 * wanted + 1)
     found: dict[str | None, dict[str, dict[str, int]]] = {}
     for row in stored(ranked, "profiles").orderBy("lang", "rank").take(most_rows + 1):
@@ -98,27 +108,32 @@ def fit_profiles(
             kinds = found.setdefault(row.lang, {"class": {}, "word": {}, "total": {}})
             kinds[row.kind][row.item.decode(errors="replace")] = row.uses
     require(len(found) <= max_languages, f"{lang_col} has over {max_languages} values")
-    return [_profile(lang, kinds) for lang, kinds in found.items() if kinds["word"]]
+    return [_profile(lang, kinds) for lang, kinds in found.items()]
 
 
 def _profile(lang: str | None, kinds: Mapping[str, Mapping[str, int]]) -> LanguageProfile:
     characters, words = sum(kinds["class"].values()), kinds["total"]["words"]
-    class_shares = [kinds["class"][name] / characters for name in CHARACTER_CLASSES]
+    class_shares = [kinds["class"].get(name, 0) / characters for name in CHARACTER_CLASSES]
     return LanguageProfile(lang, class_shares, {w: n / words for w, n in kinds["word"].items()})
 
 
-def _count_items(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(lang: pa.Scalar, kind: str, items: pa.Array, uses, holders) -> pa.RecordBatch:
+def _count_items(
+    batches: Iterable[pa.RecordBatch], limits: QualityLimits
+) -> Iterator[pa.RecordBatch]:
+    def counted(lang: pa.Scalar, kind: str, items: pa.Array, uses: np.ndarray) -> pa.RecordBatch:
         labels = {"lang": pa.repeat(lang, len(items)), "kind": pa.repeat(kind, len(items))}
-        counts = {"uses": pa.array(uses, pa.int64()), "holders": pa.array(holders, pa.int64())}
-        return pa.record_batch({**labels, "item": items.cast(pa.binary()), **counts})
+        rows = pa.record_batch({**labels, "item": items.cast(pa.binary()), "uses": uses})
+        return rows.filter(uses > 0)
 
     for block in in_blocks(_by_language(batches), "text", 2**22):
         lang, texts = block["lang"][0], bytes_of(block["text"])
-        words, classes = split_words(texts), _class_histograms(texts).sum(axis=0)
-        yield counted(lang, "class", pa.array(list(CHARACTER_CLASSES)), classes, classes)
-        yield counted(lang, "total", pa.array(["words"]), [len(words.starts)], [len(block)])
-        yield counted(lang, "word", *_word_counts(texts, words))
+        words, classes = split_words(texts), _class_histograms(texts)
+        n_words = words.hashes.lengths
+        weights = -(-WEIGHT_SCALE // np.maximum(n_words, FULL_WEIGHT_WORDS))
+        weights[limits.base_failed(n_words, _repeated_words(words.hashes))] = 0
+        yield counted(lang, "class", pa.array(list(CHARACTER_CLASSES)), weights @ classes)
+        yield counted(lang, "total", pa.array(["words"]), np.array([weights @ n_words]))
+        yield counted(lang, "word", *_word_counts(texts, words, weights))
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,16 +142,15 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.filter(codes == code) for code in np.unique(codes))
 
 
-def _word_counts(texts: Ragged, words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of some texts, how often each occurs, and in how many texts."""
+def _word_counts(texts: Ragged, words: Words, weights: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of some texts, each with the total weight of its occurrences."""
     codes, distinct = pd.factorize(words.hashes.values)
     example = np.zeros(len(distinct), np.int64)
     example[codes] = np.arange(len(codes))
     starts, lengths = words.starts[example], (words.stops - words.starts)[example]
     owners, steps = unroll(lengths)
     spelled = Ragged(texts.values[starts[owners] + steps], bounds_of(lengths))
-    held = pd.unique((words.hashes.rows() << 32) | codes) & 0xFFFFFFFF
-    return spelled.to_binary(), np.bincount(codes), np.bincount(held)
+    return spelled.to_binary(), np.bincount(codes, weights[words.hashes.rows()]).astype(np.int64)
 
 
 def score_quality(
@@ -155,6 +169,7 @@ def score_quality(
     A null text has no words. Without words, or without profiles, the language and distances are
     null and the base rules alone decide. Repeated rows get equal scores, texts of any length are
     read whole, and the scores replace input columns of the same names.
+    An empty table gives an empty result.
     """
     return with_fields(docs, _scores(profiles, limits, text_col))
 
@@ -183,7 +198,7 @@ def _score_block(
     words, classes = split_words(texts).hashes, _class_histograms(texts)
     by_class = dict(zip(CHARACTER_CLASSES, classes.T))
     n_words, n_chars, repeated = words.lengths, classes.sum(axis=1), _repeated_words(words)
-    failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * n_words)
+    failed = limits.base_failed(n_words, repeated)
 
     compared = (n_words > 0) & bool(profiles)
     nearest, class_distance, word_distance = _nearest_profile(classes, words, profiles)
