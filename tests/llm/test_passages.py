@@ -84,3 +84,12 @@ def test_every_exactly_repeated_passage_of_a_corpus_is_cut(spark, medium, no_bro
         repeated = {at + i for at, key in enumerate(passages) if key in seen for i in range(50)}
         assert repeated <= {at for span in found[doc_id].spans for at in range(*span)}
         seen.update(passages)
+
+
+@pytest.mark.slow
+def test_the_shortest_passages_at_the_lowest_similarity_are_nearly_all_found(spark):
+    originals = [words_of(prose(seed, 50)) for seed in range(100, 500)]
+    changed = [[*words[:25], "other", *words[25 + n % 2 :]] for n, words in enumerate(originals)]
+    trimmed = remove_repeated_passages(documents(spark, map(" ".join, originals + changed)))
+    cut = {row.doc_id for row in trimmed.where("n_removed > 0").collect()}
+    assert min(cut) >= len(originals) and len(cut) >= 0.97 * len(changed)

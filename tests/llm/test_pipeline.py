@@ -35,6 +35,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert row.text[: -len(CARD)] == clean[row.doc_id][: -len(CARD)]
 
 
+@pytest.mark.parametrize(
+    ("stage", "n_rows"), [("quality", 4), ("near_dedup", 5), ("pii", 6), ("mix", 4), ("encode", 6)]
+)
+def test_each_stage_takes_null_empty_long_and_repeated_rows(spark, stage, n_rows):
+    texts = [None, "", prose(1, 60), prose(1, 60), prose(2, 60), prose(3, 50_000)]
+    docs = documents(spark, texts, [1, 2, 3, 3, None, 4], source=[None] * 6, lang=[None] * 6)
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused")
+    assert [row.doc for row in result.collect()] == ["extra"] * n_rows
+    assert result.columns == docs.columns or stage == "encode"
+
+
 @pytest.mark.parametrize("texts", [[], pytest.param([prose(1, 200_000)], marks=pytest.mark.slow)])
 def test_an_empty_table_stays_empty_and_a_very_long_text_whole(spark, tmp_path, texts):
     encoded = run_on(spark, tmp_path, texts, [None] * len(texts), [None] * len(texts))

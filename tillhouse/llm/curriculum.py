@@ -67,6 +67,7 @@ def plan_curriculum(
     Null is a source like any other. A source without a schedule, and a row of size 0 or null, are
     not taken. Null and negative weights count as 0. Rows with equal or null ids each count, and
     stand next to each other in the line-up. Reruns agree, however the rows are partitioned.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     planned = _planned(docs, schedules, budget, size, id_col, source_col)
     own = [f"doc.{quoted(name)}" for name in docs.columns if name.lower() not in PLAN_COLUMNS]

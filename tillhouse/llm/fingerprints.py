@@ -40,6 +40,7 @@ def with_fingerprint(
     """Add every whole text's fingerprint, without a shuffle, in place of a column of that name.
 
     Null counts as empty, and repeated rows get equal fingerprints.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     return docs.withColumn(output_col, fingerprint(text_of(text_col)))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tillhouse.llm.quality import fit_profiles, score_quality
 from tillhouse.llm.repeated_bytes import remove_repeated_bytes
 from tillhouse.operators.relational import project
 
+log = logging.getLogger(__name__)
+
 # Schedules that average 1, 2 and 3: one fades, one peaks halfway and one grows.
 SCHEDULES = ((1.5, 1.0, 0.5), (1.5, 2.5, 1.5), (2.0, 3.0, 4.0))
 
@@ -25,7 +29,10 @@ TRIAL_SECRET = "published, and so for trial runs only"
 
 def pseudonym_secret(spark: SparkSession) -> str:
     """The secret in the session's ``SECRET_SETTING``. Without it, anyone can undo pseudonyms."""
-    return spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        log.warning("%s is not set, so pseudonyms use the published trial secret", SECRET_SETTING)
+    return secret or TRIAL_SECRET
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:

@@ -79,6 +79,7 @@ def identify_language(
 
     A null text, a text without letters, and any text if there is no dictionary, is ``und`` with
     score 0. Repeated rows agree, and the new columns replace input columns of the same names.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sorted(dictionaries.items()))
 

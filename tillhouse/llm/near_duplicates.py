@@ -57,6 +57,7 @@ def near_duplicate_groups(
     as a to z. A text shorter than a shingle has one, of all its words; a null text or one without
     words has none and is linked with nothing. Rows that repeat an id are one document, with their
     greatest text. Rows without an id are kept, in no component. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     require(0 < rules.percent <= 100, "percent must be above 0 and at most 100")
     require(1 <= rules.band_size <= BUCKETS, f"band_size must be from 1 to {BUCKETS}")

@@ -70,6 +70,7 @@ def remove_repeated_passages(
 
     Null, empty and short texts come back as they are. Rows that repeat an id are one document,
     with their greatest text. Rows without an id come back whole. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     require(1 <= rules.shingle_words <= rules.min_words, "a passage must hold a shingle")
     require(1 <= rules.min_agreeing <= rules.hashes, "min_agreeing must be from 1 to hashes")

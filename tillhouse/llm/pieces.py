@@ -88,6 +88,7 @@ def encode_pieces(
     The ids depend only on the text, its row's key and ``seed``, so reruns and repeated rows agree,
     and another seed gives another epoch's sample. A null key is a key like any other. A null text
     has null ids and an empty one none. The new columns replace input columns of the same names.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     require(alpha >= 0, "alpha cannot be negative")
 

@@ -194,6 +194,8 @@ def pseudonymize(
     ``report_col``, unless None, lists the kind of each replaced value, in place of an input column
     of that name. Values that fail validation, and all other characters, stay as they are, so a
     text keeps its length. A null text stays null, with nothing replaced; repeated rows agree.
+    Texts of any length are read whole, and an empty table gives an empty result.
+
     Keys derived from ``secret`` are part of the query plan, so treat plans and event logs like it.
     """
     require(bool(secret), "the secret cannot be empty")

@@ -58,6 +58,7 @@ def remove_repeated_bytes(
 
     A null text is empty. Rows that repeat an id are one document, with their greatest text. Rows
     without an id have no place in the order and come back whole. Other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     require(min_bytes >= 8, "min_bytes must be at least 8")
     texts = texts_by_id(docs, id_col, text_col)

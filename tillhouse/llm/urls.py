@@ -81,6 +81,7 @@ def judge_urls(
     ``://`` has an empty host and path, which the classifier judges like any other. Of the rules
     that fit, the longest decides, and of equally long ones the first. Repeated rows get equal
     verdicts, and the new columns replace input columns of the same names.
+    URLs of any length are read whole, and an empty table gives an empty result.
     """
     require(all(rule.verdict in (ALLOW, BLOCK) for rule in rules), "a rule must allow or block")
     rows = _with_features(pages.select(F.struct("*").alias("page"), text_of(url_col).alias("url")))
