@@ -1,8 +1,8 @@
 """From raw documents to encoded training data.
 
 Every stage works on all that the one before it kept, and is written as Parquet before the next
-one starts. All but the last return the columns that they are given. The operators' docstrings say
-what becomes of nulls, empty texts, ties and repeated rows; an empty table stays empty.
+one starts. All but the last return the columns that they are given. Further columns, of any
+name, pass through. Texts of any length are read whole, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py <folder with documents.parquet> <new output folder>
 """
@@ -24,27 +24,43 @@ from tillhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short, repetitive or unlike every language."""
+    """Drop documents whose text is null, too short, repetitive or unlike every language.
+
+    A null ``lang`` is a language like any other, and repeated rows share their verdict.
+    """
     return keep_good_documents(docs, fit_profiles(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group with 80 percent of five-word shingles in common."""
+    """Keep the smallest id of each group with 80 percent of five-word shingles in common.
+
+    Rows that repeat an id become one. Rows without an id, and null or empty texts, all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in every text. They have the length of the values, so ``n_chars`` holds."""
+    """Put pseudonyms in every text. They have the length of the values, so ``n_chars`` holds.
+
+    Every row stays, null and empty texts as they are, and repeated rows stay equal.
+    """
     return pseudonymize(docs, pseudonym_secret(spark), report_col=None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, as its source's schedule asks, in training order."""
+    """Take each document up to three times, as its source's schedule asks, in training order.
+
+    Null is a source like any other, repeated rows each count, and a text without words is left out.
+    """
     return mix_curriculum(docs, rotating_schedules(docs, SCHEDULES))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by sampled piece ids, checked by decoding, and number the rows in order."""
+    """Replace each text by sampled piece ids, checked by decoding, and number the rows in order.
+
+    A null text has null ids and an empty one none; rows with equal id and text get equal ids.
+    ``piece_ids``, ``lossless`` and ``training_order`` replace input columns of those names.
+    """
     return encode_pieces(with_training_order(docs), load_vocabulary()).drop("text")
 
 
