@@ -106,9 +106,14 @@ def test_return_risk_does_not_see_the_returns_that_it_scores(spark, medium, tmp_
     assert bag(whole) == bag(blind)
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
-    "job", [customer_value_clusters, demand_forecast, return_risk_scores, promotion_uplift]
+    "job",
+    [
+        demand_forecast,
+        promotion_uplift,
+        pytest.param(customer_value_clusters, marks=pytest.mark.slow),
+        pytest.param(return_risk_scores, marks=pytest.mark.slow),
+    ],
 )
 def test_reruns_agree_whatever_the_order_of_rows(spark, medium, tmp_path, job):
     mixed = altered_copy(medium, tmp_path, store_sales="FROM store_sales s ORDER BY hash(s)")
