@@ -21,6 +21,7 @@ def test_new_texts_get_their_language_and_odd_ones_none(spark, training):
     texts = {
         prose(50, 30): "aa",
         prose(51, 30, "bb"): "bb",
+        prose(51, 30, "bb").upper(): "bb",
         f"{prose(52, 2000)} {prose(53, 200_000, 'bb')}": "bb",
         **dict.fromkeys([None, "", " 12, 3! 😀"], "und"),
     }
@@ -47,4 +48,4 @@ def test_without_training_rows_everything_is_undetermined(spark):
 
 def test_held_out_documents_are_recognised(spark, medium):
     labelled = language_predictions(spark, medium).join(read_table(spark, medium), "doc_id")
-    assert labelled.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.95
+    assert labelled.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97

@@ -1,7 +1,8 @@
 """Telling a text's language by which language's sample lets it compress best.
 
 Each language has a zstandard raw-content dictionary: plain excerpts of its texts, which the
-compressor may refer back to. A text finds more and longer matches in its own language.
+compressor may refer back to. A text finds more and longer matches in its own language. Both
+are put in lower case first, so that a text in capitals is recognised too.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ def fit_dictionaries(
         return {}
     highest = F.create_map(*(F.lit(value) for row in cutoffs for value in row))[F.col("lang")]
     chosen = drawn.where(F.col("lot") <= highest)
-    sample = project(chosen, "lang", "lot", excerpt=_middle("text", EXCERPT)).distinct()
+    sample = project(chosen, "lang", "lot", excerpt=f"lower({_middle('text', EXCERPT)})").distinct()
     room = f"CAST(ceil({dictionary_bytes} / count(*) OVER (PARTITION BY lang)) AS INT)"
     pieces = f"sort_array(collect_list(struct(lot, {_middle('excerpt', 'room')} AS piece))).piece"
     content = f"substring(CAST(array_join({pieces}, ' ') AS BINARY), 1, {dictionary_bytes})"
@@ -90,7 +91,7 @@ def identify_language(
             yield records_by_block(lambda b: _predict(b, langs, compressors, min_margin), texts)
 
     text = text_of(text_col)
-    readable = F.when(text.rlike(LETTER), text.cast("binary"))
+    readable = F.when(text.rlike(LETTER), F.lower(text).cast("binary"))
     return with_fields(docs, F.arrow_udf(predict_language, PREDICTION)(readable))
 
 
@@ -98,7 +99,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """A fast compressor that takes matches from four bytes on, about a short word."""
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters.from_level(
-        3, dict_size=len(content), min_match=4, window_log=22
+        5, dict_size=len(content), min_match=4, window_log=22
     )
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
