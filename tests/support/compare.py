@@ -36,7 +36,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, source: str, ordered: bool =
 
 def bag(rows: DataFrame) -> Counter:
     """The rows of a small DataFrame as tuples, with how often each occurs."""
-    return Counter(tuple(row) for row in rows.collect())
+    return Counter(
+        tuple(tuple(value) if isinstance(value, list) else value for value in row)
+        for row in rows.collect()
+    )
 
 
 def files_of(rows: DataFrame) -> set[str]:
