@@ -1,8 +1,8 @@
 """Suffix arrays of one shard by induced sorting, and their permuted common prefixes.
 
 The methods are those of Nong, Zhang and Chan, "Two efficient algorithms for linear time suffix
-array construction" (2011), and of Kärkkäinen, Manzini and Puglisi, "Permuted longest-common-prefix
-array" (2009). Their scans are done in waves, each a few array operations.
+array construction" (2011), and of Kärkkäinen, Manzini and Puglisi, "Permuted
+longest-common-prefix array" (2009). Their scans are done in waves, each a few array operations.
 """
 
 from __future__ import annotations
@@ -13,6 +13,10 @@ from tillhouse.llm.arrays import bounds_of, changes, eight_bytes, unroll
 
 UNFILLED = -1
 
+# A shorter wave is not worth its array operations; a stretch of slots is then read one by one.
+SHORT_WAVE = 256
+STRETCH = 2048
+
 
 def suffix_array(content: np.ndarray) -> np.ndarray:
     """The starts of all suffixes of a byte array, in the order of the suffixes."""
@@ -87,12 +91,16 @@ def _scan(slots: np.ndarray, heads: np.ndarray, bucket_of: np.ndarray) -> None:
     Suffixes with a negative ``bucket_of`` are not placed. A wave takes all slots up to the first
     unfilled one, since whatever they induce lies at or beyond it.
     """
-    done, reach = 0, 1
+    done, reach = 0, STRETCH
     while done < len(slots):
         ahead = slots[done : done + reach]
         gap = ahead.argmin()
         wave = ahead[:gap] if ahead[gap] == UNFILLED else ahead
-        done, reach = done + len(wave), 4 * len(wave) + 1024
+        if len(wave) < SHORT_WAVE:
+            _walk(slots, heads, bucket_of, done)
+            done, reach = done + STRETCH, STRETCH
+            continue
+        done, reach = done + len(wave), 4 * len(wave)
         earlier = wave[wave > 0] - 1
         buckets = bucket_of.take(earlier)
         placed = buckets >= 0
@@ -104,6 +112,15 @@ def _scan(slots: np.ndarray, heads: np.ndarray, bucket_of: np.ndarray) -> None:
         heads[used] += counts
 
 
+def _walk(slots: np.ndarray, heads: np.ndarray, bucket_of: np.ndarray, first: int) -> None:
+    """The same scan, slot by slot, for one stretch."""
+    slots, heads, bucket_of = map(memoryview, (slots, heads, bucket_of))
+    for start in slots[first : first + STRETCH]:
+        if start and (bucket := bucket_of[start - 1]) >= 0:
+            head = heads[bucket]
+            slots[head], heads[bucket] = start - 1, head + 1
+
+
 def _stable_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The stable sorting order of 31-bit keys, and the sorted keys."""
     packed = (keys.astype(np.int64) << 32) | np.arange(len(keys))
