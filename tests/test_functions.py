@@ -79,9 +79,11 @@ def test_month_labels_sort_by_time(spark):
     ]
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_total_that_outgrows_its_cents_is_an_error_in_any_session(spark, ansi):
+@pytest.mark.parametrize(
+    ("ansi", "error"), [("true", "ARITHMETIC_OVERFLOW"), ("false", "money total overflows")]
+)
+def test_a_total_that_outgrows_its_cents_is_an_error_in_any_session(spark, ansi, error):
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
-    with pytest.raises(Exception, match="money total overflows"):
+    with pytest.raises(Exception, match=error):
         session.range(10_000).selectExpr(exact_sum("1e13 + id")).collect()

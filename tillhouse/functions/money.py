@@ -9,6 +9,9 @@ from __future__ import annotations
 
 WIDE_INTEGER = "DECIMAL(30, 0)"
 
+# The largest amount whose cents safely fit a BIGINT.
+MAX_TOTAL = 9.2e16
+
 
 def cents(amount: str) -> str:
     """A DECIMAL or DOUBLE amount with two decimals as BIGINT cents; exact below 2e13."""
@@ -23,11 +26,12 @@ def from_cents(total: str) -> str:
 def sum_cents(amount: str, where: str | None = None) -> str:
     """The total of an amount in cents. With ``where`` it is 0 if no row qualifies.
 
-    A total beyond BIGINT is an error in any session, with ANSI mode on or off.
+    Without ANSI mode a BIGINT sum would wrap around, so a rough total is checked beside it.
     """
-    counted = cents(amount) if where is None else f"if({where}, {cents(amount)}, NULL)"
-    overflow = f"if(count({counted}) > 0, raise_error('a money total overflows'), NULL)"
-    return f"coalesce(try_sum({counted}), {overflow}{'' if where is None else ', 0'})"
+    counted = amount if where is None else f"if({where}, {amount}, NULL)"
+    too_large = f"abs(sum(CAST({counted} AS DOUBLE))) > {MAX_TOTAL}"
+    total = f"if({too_large}, raise_error('a money total overflows'), sum({cents(counted)}))"
+    return total if where is None else f"coalesce({total}, 0)"
 
 
 def exact_sum(amount: str, where: str | None = None) -> str:
