@@ -27,6 +27,9 @@ from tillhouse.storage.files import Folder
 # The number of the only partition of an unpartitioned table.
 WHOLE_TABLE = 0
 
+# The pointer says that a write is complete, so Hadoop's own marker file is not needed.
+SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 # A table that is merged by key gets a bucket for so many bytes of its source.
 BUCKET_BYTES = 32 * 2**20
 MAX_BUCKETS = 8192
@@ -241,7 +244,7 @@ class Table:
             # Rebalancing gathers small partitions into few files and splits a hot one over tasks.
             balanced = placed.hint("rebalance", *partitioning.columns)
             writer = balanced.write.partitionBy(*partitioning.columns)
-        writer.parquet(f"{self.path}/{write}")
+        writer.option(SUCCESS_FILE, "false").parquet(f"{self.path}/{write}")
         return {name: _partition_number(name) for name in self._folders_of(write, partitioning)}
 
     def _folders_of(self, write: str, partitioning: Partitioning | None) -> list[str]:
