@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms. All numbers, addresses and secrets here are made up."""
 
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
@@ -14,8 +14,12 @@ SECRET = "made up for the tests"
 VALUES = {
     "4111111111111111": "card",
     "4111-1111-1111-1111": "card",
+    "4111 1111 1111 1111": "card",
     "3782 822463 10005": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "NO93 8601 1117 947": "iban",
+    "MU17BOMM0101101030300200000MUR": "iban",
     "123-45-6789": "ssn",
     "192.0.2.41": "ip",
     "+1 (202) 555-0143": "phone",
@@ -24,6 +28,10 @@ VALUES = {
     "2020-02-29": "date",
     "29.02.2020": "date",
     "02/29/2020": "date",
+    "29/02/2020": "date",
+    "2020/02/29": "date",
+    "29-02-2020": "date",
+    "02-29-2020": "date",
     "mai.tran07@example.test": "email",
     "MAI.Tran07@EXAMPLE.test": "email",
     "anna.josé@bücher.test": "email",
@@ -65,6 +73,36 @@ def test_one_value_in_different_layouts_stays_linked(pseudonyms):
     day = date.fromisoformat(pseudonyms["2020-02-29"])
     assert datetime.strptime(pseudonyms["29.02.2020"], "%d.%m.%Y").date() == day
     assert datetime.strptime(pseudonyms["02/29/2020"], "%m/%d/%Y").date() == day
+    assert datetime.strptime(pseudonyms["2020/02/29"], "%Y/%m/%d").date() == day
+    assert datetime.strptime(pseudonyms["29-02-2020"], "%d-%m-%Y").date() == day
+
+
+def test_neighbours_that_look_like_a_further_group_hide_no_value(spark, pseudonyms):
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    lines = [
+        ["2023", card],
+        [card, "2023"],
+        [card, card],
+        [card, "2020/02/29"],
+        ["AB12", card],
+        [account, "PAID"],
+        [account, "12"],
+        [account, card],
+    ]
+    hidden = pseudonymize(documents(spark, map(" ".join, lines)), SECRET)
+    expected = [" ".join(pseudonyms.get(part, part) for part in line) for line in lines]
+    assert [row.text for row in hidden.collect()] == expected
+
+
+def test_dates_with_the_day_or_the_month_first_never_share_a_pseudonym(spark):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(0, 73_049, 11)]
+    day_first = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    month_first = [f"{day:%m/%d/%Y}" for day in days]
+    hidden = pseudonymize(documents(spark, map(" ".join, (day_first, month_first))), SECRET)
+    ours, theirs = (row.text.split() for row in hidden.collect())
+    assert len({*ours, *theirs}) == len(day_first) + len(month_first)
+    assert all(datetime.strptime(text, "%d/%m/%Y").day > 12 for text in ours)
+    assert sum(old == new for old, new in zip(day_first, ours)) < 5
 
 
 def test_only_valid_values_change_wherever_they_stand(spark, pseudonyms):

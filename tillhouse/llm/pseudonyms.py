@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from hashlib import sha256
+from math import prod
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,9 +26,37 @@ FEISTEL_STEPS = 10
 FIRST_DAY = "DATE '1900-01-01'"
 DAY_RADICES = (17, 4297)
 
+# A walk to a day after the twelfth takes more steps than this about once in 10**26 dates.
+LONGEST_WALK = 64
+
+# The countries whose IBANs have each length, by ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 LABEL = r"[\p{L}\d-]++"
 
+# Four groups of four digits, and a fifth if nothing goes on from it.
+CARD_GROUPS = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![ /-]\d|[\w.%+-]{0,60}@))?"
+
 # A value neither follows a letter or digit nor runs on into one, except into a time of day.
 OPENING = r"(?<![A-Za-z0-9])"
 CLOSING = r"(?=T\d\d:|[^A-Za-z0-9]|\z)"
@@ -94,10 +123,13 @@ def _luhn_sum(number: str) -> str:
 
 
 def _card(permute: Permute) -> str:
-    """The first digit, which names the network, stays."""
+    """The first digit names the network and stays. Of five groups, the first valid four move."""
     body = f"concat(left(bare, 1), {_scrambled('substring(bare, 2, length(bare) - 2)', permute)})"
     checked = f"concat(body, pmod(-{_luhn_sum('concat(body, 0)')}, 10))"
-    return _in_layout("value", f"{_luhn_sum('bare')} % 10 = 0", _let("body", body, checked))
+    moved = _in_layout("number", f"{_luhn_sum('bare')} % 10 = 0", _let("body", body, checked))
+    reading = f"overlay(value, {_let('number', 'substring(value, start, 19)', moved)}, start)"
+    readings = f"transform(if(length(value) > 19, array(1, 6), array(1)), start -> {reading})"
+    return f"get(filter({readings}, reading -> reading IS NOT NULL), 0)"
 
 
 def _modulo_97(symbols: str) -> str:
@@ -105,6 +137,15 @@ def _modulo_97(symbols: str) -> str:
     return f"aggregate(split({symbols}, ''), 0, {step})"
 
 
+def _iban_pattern() -> str:
+    """The country says where an account ends, so that no word or number after it is drawn in."""
+    accounts = (
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(accounts)})"
+
+
 def _iban(permute: Permute) -> str:
     """The country stays."""
     valid = f"{_modulo_97('concat(substring(bare, 5), left(bare, 4))')} = 1"
@@ -145,23 +186,42 @@ def _ip_address(permute: Permute) -> str:
     return _let("parts", "split(value, '[.]')", f"array_join({moved}, '.')")
 
 
-def _date(layout: str) -> Format:
-    """Dates written as ``layout``, in which Y, M and D stand for year, month and day."""
+def _moved_day(permute: Permute, after_twelfth: bool) -> str:
+    """SQL for the date that takes the place of day number ``day``.
+
+    With ``after_twelfth``, the permutation is applied until it gives such a day again. This
+    permutes those days among themselves (Black and Rogaway, "Ciphers with arbitrary finite
+    domains", 2002).
+    """
+    high, low = DAY_RADICES
+    digits = permute(f"array(int(at DIV {low}), at % {low})", f"array({high}, {low})")
+    onward = _let("moved", digits, f"moved[0] * {low} + moved[1]")
+    arrived = f"walked > 1 AND dayofmonth(date_add({FIRST_DAY}, at)) > 12"
+    steps = f"sequence(1, {LONGEST_WALK if after_twelfth else 1})"
+    walk = f"aggregate({steps}, day, (at, walked) -> if({arrived}, at, {onward}))"
+    return f"date_add({FIRST_DAY}, {walk})"
+
+
+def _date(layout: str, after_twelfth: bool = False) -> Format:
+    """Dates written as ``layout``, in which Y, M and D stand for year, month and day.
+
+    Where day and month could swap places, the rarer order is only recognisable ``after_twelfth``.
+    Its pseudonyms are such days too, and so can differ from those of the date in other layouts.
+    """
     order = [part for part in layout if part in "YMD"]
     separator = layout[1]
-    pattern = f"[{separator}]".join(r"\d{4}" if part == "Y" else r"\d\d" for part in order)
+    digits = {"Y": r"\d{4}", "M": r"\d\d", "D": r"(?:1[3-9]|[23]\d)" if after_twelfth else r"\d\d"}
+    pattern = f"[{separator}]".join(digits[part] for part in order)
 
     def rearranged(text: str, given: Sequence[str], wanted: Sequence[str], joint: str) -> str:
         groups = joint.join(f"${given.index(part) + 1}" for part in wanted)
         return f"regexp_replace({text}, '([0-9]+).([0-9]+).([0-9]+)', '{groups}')"
 
     def pseudonym(permute: Permute) -> str:
-        high, low = DAY_RADICES
         day = f"datediff(try_cast({rearranged('value', order, 'YMD', '-')} AS DATE), {FIRST_DAY})"
-        moved = permute(f"array(int(day DIV {low}), day % {low})", f"array({high}, {low})")
-        other = _let("moved", moved, f"string(date_add({FIRST_DAY}, moved[0] * {low} + moved[1]))")
+        other = f"string({_moved_day(permute, after_twelfth)})"
         written = rearranged(other, "YMD", order, separator)
-        return _let("day", day, f"if(day BETWEEN 0 AND {high * low - 1}, {written}, NULL)")
+        return _let("day", day, f"if(day BETWEEN 0 AND {prod(DAY_RADICES) - 1}, {written}, NULL)")
 
     return Format("date", pattern, pseudonym)
 
@@ -169,14 +229,18 @@ def _date(layout: str) -> Format:
 # Where several patterns fit at one place, the first is taken.
 FORMATS = (
     Format("email", rf"[A-Za-z0-9][\p{{L}}\w.%+-]{{0,63}}+@{LABEL}(?:\.{LABEL}){{1,8}}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{0,2}\d)?", _iban),
-    Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("iban", _iban_pattern(), _iban),
+    Format("card", CARD_GROUPS + r"|\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format("ip", rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)", _ip_address),
     Format("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+[1-9](?:[ ().-]{0,2}\d){7,14}", _phone),
     _date("Y-M-D"),
+    _date("Y/M/D"),
     _date("D.M.Y"),
+    _date("M-D-Y", after_twelfth=True),
+    _date("D-M-Y"),
+    _date("D/M/Y", after_twelfth=True),
     _date("M/D/Y"),
 )
 KINDS = tuple(dict.fromkeys(known.kind for known in FORMATS))
