@@ -70,6 +70,21 @@ def test_earlier_partial_copies_do_not_hide_an_exact_one(trimmed):
     assert trimmed["hidden copy"].text == prose(21, 60)
 
 
+def test_a_few_earlier_partial_copies_do_not_hide_a_near_one(spark):
+    originals = [words_of(prose(seed, 50)) for seed in range(100, 200)]
+    parts = [words[part] for words in originals for part in (slice(40), slice(10, 50))]
+    decoys = [
+        f"{prose(1000 + number, 60)} {' '.join(part)} {prose(2000 + number, 60)}"
+        for number, part in enumerate(parts)
+    ]
+    earlier = [*decoys, *map(" ".join, originals)]
+    changed = [edited(" ".join(words), [25]) for words in originals]
+    trimmed = remove_repeated_passages(documents(spark, earlier + changed))
+    cut = {row.doc_id: row.source_ids for row in trimmed.where("n_removed > 0").collect()}
+    assert len(cut) >= 0.97 * len(changed) and min(cut) >= len(earlier)
+    assert all(sources == [doc_id - len(originals)] for doc_id, sources in cut.items())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

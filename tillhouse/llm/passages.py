@@ -7,8 +7,9 @@ at scale for large language model memorization evaluation", SIGMOD 2023).
 
 Windows are grouped by min-hash and aligned with the group's earliest. Where the windows of enough
 hash functions overlap on one alignment, the passages there are verified on their tokens. The
-earliest holder of a min-hash can hide a later one, so passages that stay unconfirmed although all
-their min-hashes are older are looked up by content: no exact repeat is ever missed.
+earliest holder of a min-hash can hide a later one. So windows that stay uncut also try the next few
+holders, and passages that stay unconfirmed although all their min-hashes are older are looked up by
+content: no exact repeat is ever missed.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tillhouse.llm.repeats import rows_with_repeated_keys
 from tillhouse.llm.spans import covered, gaps, merged, subtracted, total_length
 from tillhouse.llm.words import BLANK, GOLDEN, WORD, folded_shingles
 from tillhouse.operators.lookup import lookup
+from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.relational import aggregate, project, text_literal
 from tillhouse.storage.scratch import temporary_copies
 
@@ -41,7 +43,8 @@ COMPARED_AT_ONCE = 4096
 class PassageRules(NamedTuple):
     """A passage is ``min_words`` words in a row. Two are near duplicates if their sets of
     ``shingle_words``-word shingles reach the Jaccard ``similarity``. They are compared when
-    ``min_agreeing`` of ``hashes`` min-hashes agree.
+    ``min_agreeing`` of ``hashes`` min-hashes agree. For a near repeat, the earlier passage must be
+    among the first ``pivots`` holders of those min-hashes; for an exact one, it need not.
     """
 
     min_words: int = 50
@@ -49,6 +52,7 @@ class PassageRules(NamedTuple):
     similarity: float = 0.8
     hashes: int = 6
     min_agreeing: int = 2
+    pivots: int = 4
 
     @property
     def width(self) -> int:
@@ -75,6 +79,7 @@ def remove_repeated_passages(
     require(1 <= rules.shingle_words <= rules.min_words, "a passage must hold a shingle")
     require(1 <= rules.min_agreeing <= rules.hashes, "min_agreeing must be from 1 to hashes")
     require(0 < rules.similarity <= 1, "similarity must be above 0 and at most 1")
+    require(rules.pivots >= 1, "pivots start at 1")
     texts = texts_by_id(docs, id_col, text_col)
     with temporary_copies(docs.sparkSession):
         cuts = stored(_cuts(texts.where("doc_id IS NOT NULL"), rules), "cuts", lasting=True)
@@ -83,21 +88,36 @@ def remove_repeated_passages(
 
 def _cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Intervals of words to cut from ``doc_id``, each with the ``source_id`` that has them too."""
-    aligned = stored(_aligned_windows(texts, rules), "aligned-windows")
+    windows = stored(_repeated_windows(texts, rules), "windows")
+    aligned = stored(_aligned_with_earliest(windows), "aligned-windows")
     borrowed = aligned.where("source_id < doc_id")
 
-    agreeing = covered(borrowed, "doc_id", "source_id", "shift", depth=rules.min_agreeing)
-    hull = {"start": "spans[0].start", "stop": "element_at(spans, -1).stop"}
-    candidates = stored(project(agreeing, "doc_id", "source_id", "shift", **hull), "candidates")
+    candidates = stored(_candidates(borrowed, rules), "candidates")
     shared = stored(covered(aligned, "doc_id", depth=rules.hashes), "shared-passages")
-    involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-    needed = texts.join(involved.union(shared.select("doc_id")).distinct(), "doc_id", "left_semi")
-    tokens = stored(_tokens(needed, rules), "tokens")
-
+    tokens = _tokens(texts, _involved(candidates).union(shared.select("doc_id")), rules)
     near = stored(_verified(candidates, tokens, rules), "near-passages")
     unconfirmed = covered(subtracted(borrowed, merged(near)), "doc_id", depth=rules.hashes)
     exact = _exact_repeats(unconfirmed, shared, tokens, rules)
-    return project(near, "doc_id", "source_id", start="first_word", stop="stop_word").union(exact)
+
+    offered = _candidates(_aligned_with_pivots(windows, _cut_words(near), rules), rules)
+    further = stored(offered.join(candidates, candidates.columns, "left_anti"), "candidates")
+    hidden = _verified(further, _tokens(texts, _involved(further), rules), rules)
+    return _cut_words(near.union(hidden)).union(exact)
+
+
+def _candidates(borrowed: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per alignment, the passage starts from the first to the last that enough windows cover."""
+    agreeing = covered(borrowed, "doc_id", "source_id", "shift", depth=rules.min_agreeing)
+    hull = {"start": "spans[0].start", "stop": "element_at(spans, -1).stop"}
+    return project(agreeing, "doc_id", "source_id", "shift", **hull)
+
+
+def _involved(candidates: DataFrame) -> DataFrame:
+    return candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
+
+
+def _cut_words(verified: DataFrame) -> DataFrame:
+    return project(verified, "doc_id", "source_id", start="first_word", stop="stop_word")
 
 
 def compact_windows(hashes: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,20 +163,35 @@ def _windows(block: pa.RecordBatch, rules: PassageRules) -> dict:
     return {"key": keys, "doc_id": block["doc_id"].take(rows), **named}
 
 
-def _aligned_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Windows whose min-hash is in several documents, with the first one and the shift to it."""
+def _repeated_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
     columns = "key LONG, doc_id LONG, root INT, start INT, stop INT"
-    repeated = rows_with_repeated_keys(texts, "text", lambda rows: _windows(rows, rules), columns)
-    windows = stored(repeated, "windows")
+    return rows_with_repeated_keys(texts, "text", lambda rows: _windows(rows, rules), columns)
+
+
+def _aligned_with_earliest(windows: DataFrame) -> DataFrame:
+    """Windows whose min-hash is in several documents, with the first one and the shift to it."""
     holders = aggregate(windows, "key", head="min(struct(doc_id, root))", last_id="max(doc_id)")
     several = holders.where("head.doc_id < last_id")
     heads = project(several, "key", source_id="head.doc_id", source_root="head.root")
-    joined = lookup(windows, heads, "key")
-    return project(joined, "doc_id", "source_id", "start", "stop", shift="source_root - root")
+    return _alignments(lookup(windows, heads, "key"))
+
+
+def _aligned_with_pivots(windows: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Windows whose root is outside ``cuts``, with each earlier one of their group's pivots."""
+    within = f"span -> span.start <= root AND root + {rules.shingle_words} <= span.stop"
+    marked = windows.join(covered(cuts, "doc_id"), "doc_id", "left")
+    uncut = marked.where(f"exists(spans, {within}) IS NOT TRUE").drop("spans")
+    first = top_per_group(windows, ["key"], "doc_id, root", rules.pivots, "rank")
+    pivots = project(first, "key", source_id="doc_id", source_root="root")
+    return _alignments(lookup(uncut, pivots, "key", census=windows)).where("source_id < doc_id")
+
+
+def _alignments(met: DataFrame) -> DataFrame:
+    return project(met, "doc_id", "source_id", "start", "stop", shift="source_root - root")
 
 
-def _tokens(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``tokens`` of each text. Only a passage's worth are ever compared, so 32 bits do."""
+def _tokens(texts: DataFrame, wanted: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``tokens`` of each wanted text. Only a passage's worth are compared, so 32 bits do."""
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "text"):
@@ -164,7 +199,8 @@ def _tokens(texts: DataFrame, rules: PassageRules) -> DataFrame:
             tokens = Ragged(hashes.astype(np.int32), bounds).to_lists()
             yield pa.record_batch({"doc_id": block["doc_id"], "tokens": tokens})
 
-    return texts.mapInArrow(tokenize, "doc_id LONG, tokens ARRAY<INT>")
+    chosen = texts.join(wanted.distinct(), "doc_id", "left_semi")
+    return stored(chosen.mapInArrow(tokenize, "doc_id LONG, tokens ARRAY<INT>"), "tokens")
 
 
 def _verified(candidates: DataFrame, tokens: DataFrame, rules: PassageRules) -> DataFrame:
