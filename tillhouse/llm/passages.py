@@ -94,14 +94,15 @@ def _cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
     candidates = stored(_candidates(borrowed, rules), "candidates")
     shared = stored(covered(aligned, "doc_id", depth=rules.hashes), "shared-passages")
-    tokens = _tokens(texts, _involved(candidates).union(shared.select("doc_id")), rules)
+    involved = aligned.groupBy("doc_id").count().where(f"count >= {rules.min_agreeing}")
+    tokens = stored(_tokens(texts.join(involved, "doc_id", "left_semi"), rules), "tokens")
     near = stored(_verified(candidates, tokens, rules), "near-passages")
     unconfirmed = covered(subtracted(borrowed, merged(near)), "doc_id", depth=rules.hashes)
     exact = _exact_repeats(unconfirmed, shared, tokens, rules)
 
     offered = _candidates(_aligned_with_pivots(windows, _cut_words(near), rules), rules)
     further = stored(offered.join(candidates, candidates.columns, "left_anti"), "candidates")
-    hidden = _verified(further, _tokens(texts, _involved(further), rules), rules)
+    hidden = stored(_verified(further, tokens, rules), "hidden-passages")
     return _cut_words(near.union(hidden)).union(exact)
 
 
@@ -112,10 +113,6 @@ def _candidates(borrowed: DataFrame, rules: PassageRules) -> DataFrame:
     return project(agreeing, "doc_id", "source_id", "shift", **hull)
 
 
-def _involved(candidates: DataFrame) -> DataFrame:
-    return candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-
-
 def _cut_words(verified: DataFrame) -> DataFrame:
     return project(verified, "doc_id", "source_id", start="first_word", stop="stop_word")
 
@@ -190,8 +187,8 @@ def _alignments(met: DataFrame) -> DataFrame:
     return project(met, "doc_id", "source_id", "start", "stop", shift="source_root - root")
 
 
-def _tokens(texts: DataFrame, wanted: DataFrame, rules: PassageRules) -> DataFrame:
-    """The ``tokens`` of each wanted text. Only a passage's worth are compared, so 32 bits do."""
+def _tokens(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``tokens`` of each text. Only a passage's worth are ever compared, so 32 bits do."""
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "text"):
@@ -199,8 +196,7 @@ def _tokens(texts: DataFrame, wanted: DataFrame, rules: PassageRules) -> DataFra
             tokens = Ragged(hashes.astype(np.int32), bounds).to_lists()
             yield pa.record_batch({"doc_id": block["doc_id"], "tokens": tokens})
 
-    chosen = texts.join(wanted.distinct(), "doc_id", "left_semi")
-    return stored(chosen.mapInArrow(tokenize, "doc_id LONG, tokens ARRAY<INT>"), "tokens")
+    return texts.mapInArrow(tokenize, "doc_id LONG, tokens ARRAY<INT>")
 
 
 def _verified(candidates: DataFrame, tokens: DataFrame, rules: PassageRules) -> DataFrame:
