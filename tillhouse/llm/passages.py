@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
@@ -39,6 +40,9 @@ UNSHUFFLE = pow(SHUFFLE, -1, 2**32)
 # So many passages are compared in one array operation.
 COMPARED_AT_ONCE = 4096
 
+# Candidates are verified in blocks of about so many tokens.
+VERIFIED_TOKENS = 2**16
+
 
 class PassageRules(NamedTuple):
     """A passage is ``min_words`` words in a row. Two are near duplicates if their sets of
@@ -219,11 +223,12 @@ def _verified(candidates: DataFrame, tokens: DataFrame, rules: PassageRules) ->
     places = ("start", "stop", "first_word", "stop_word")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_blocks(batches, "ours", VERIFIED_TOKENS):
             own, other = items_of(batch["ours"]), items_of(batch["theirs"])
+            hopeful = _may_be_similar(own, other, rules)
             found = [
                 (row, *run)
-                for row, (low, high) in enumerate(zip(own.bounds, own.bounds[1:]))
+                for row, low, high in zip(hopeful, own.bounds[hopeful], own.bounds[hopeful + 1])
                 for run in _similar_runs(own.values[low:high], other.values[low:high], rules)
             ]
             rows, *runs = np.array(found, np.int32).reshape(-1, 1 + len(places)).T
@@ -234,6 +239,17 @@ def _verified(candidates: DataFrame, tokens: DataFrame, rules: PassageRules) ->
     return both.mapInArrow(verify, f"doc_id LONG, source_id LONG, {columns}")
 
 
+def _may_be_similar(ours: Ragged, theirs: Ragged, rules: PassageRules) -> np.ndarray:
+    """The candidates in which enough of our tokens come again, on either side, for one passage.
+
+    Most candidates share a single phrase by chance, and none that holds a similar passage fails.
+    """
+    rows = ours.rows()
+    keyed = np.concatenate([(rows << 32) + side.values for side in (ours, theirs)])
+    again = pd.Index(keyed).duplicated(keep=False)[: len(rows)]
+    return np.flatnonzero(np.bincount(rows[again]) >= int(rules.similarity * rules.width))
+
+
 def _similar_runs(
     ours: np.ndarray, theirs: np.ndarray, rules: PassageRules
 ) -> Iterator[tuple[int, int, int, int]]:
