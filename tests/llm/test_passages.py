@@ -1,5 +1,7 @@
 """Compact windows and the removal of repeated passages."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words_of
 from tillhouse.llm.arrays import Ragged, bounds_of
-from tillhouse.llm.passages import compact_windows, remove_repeated_passages
+from tillhouse.llm.passages import PassageRules, compact_windows, remove_repeated_passages
 
 SHORT, LONG, HIDDEN = (" ".join(words_of(prose(n, size))) for n, size in enumerate((50, 400, 50)))
 TEXTS = {
@@ -85,6 +87,56 @@ def test_a_few_earlier_partial_copies_do_not_hide_a_near_one(spark):
     assert all(sources == [doc_id - len(originals)] for doc_id, sources in cut.items())
 
 
+def cut_by_brute_force(texts: list[str], rules: PassageRules) -> list[set[int]]:
+    """The words that each text loses when every passage is compared with every earlier one."""
+    earlier, cuts = set(), []
+    for words in map(words_of, texts):
+        tokens = [hash(run) for run in zip(*(words[at:] for at in range(rules.shingle_words)))]
+        sets = [frozenset(run) for run in zip(*(tokens[at:] for at in range(rules.width)))]
+        related, cut = [other for other in earlier if not other.isdisjoint(tokens)], set()
+        for start, own in enumerate(sets):
+            for other in related:
+                common = len(own & other)
+                if common / (len(own) + len(other) - common) >= rules.similarity:
+                    shared = [at for at in range(start, start + rules.width) if tokens[at] in other]
+                    cut.update(range(shared[0], shared[-1] + rules.shingle_words))
+        earlier.update(sets)
+        cuts.append(cut)
+    return cuts
+
+
+def cut_words(spark, texts: list[str], rules: PassageRules) -> list[set[int]]:
+    found = by_id(remove_repeated_passages(documents(spark, texts), rules))
+    return [{at for span in found[n].spans for at in range(*span)} for n in range(len(texts))]
+
+
+def test_dozens_of_earlier_partial_copies_do_not_hide_a_near_one(spark):
+    originals = [words_of(prose(seed, 50)) for seed in range(100, 105)]
+    parts = [words[part] for words in originals for part in (slice(40), slice(10, 50))] * 24
+    decoys = [
+        f"{prose(1000 + number, 46)} {' '.join(part)} {prose(2000 + number, 46)}"
+        for number, part in enumerate(parts)
+    ]
+    changed = [edited(" ".join(words), [25], mark) for words in originals for mark in "xyz"]
+    copies = [*map(" ".join, originals), *changed]
+    found = cut_words(spark, decoys + copies, PassageRules())
+    assert found[len(decoys) :] == cut_by_brute_force(copies, PassageRules())
+    assert found[-len(changed) :] == [set(range(50))] * len(changed)
+
+
+def test_filled_in_templates_lose_the_words_that_brute_force_finds(spark, no_broadcast):
+    # With so many hashes, no similar pair escapes them by chance.
+    rules = PassageRules(min_words=24, shingle_words=2, hashes=24)
+    draw, texts = random.Random(0), []
+    for number in range(120):
+        template = words_of(prose(7, 36)) if number % 4 else words_of(prose(8, 9)) * 4
+        filled = [draw.choices([word, f"{word}x", ""], [30, 3, 1])[0] for word in template]
+        texts.append(" ".join([prose(100 + number, number % 7), *filled]))
+    wanted = cut_by_brute_force(texts, rules)
+    assert 20 < sum(map(bool, wanted)) < 110
+    assert cut_words(spark, texts, rules) == wanted
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

@@ -7,9 +7,9 @@ at scale for large language model memorization evaluation", SIGMOD 2023).
 
 Windows are grouped by min-hash and aligned with the group's earliest. Where the windows of enough
 hash functions overlap on one alignment, the passages there are verified on their tokens. The
-earliest holder of a min-hash can hide a later one. So windows that stay uncut also try the next few
-holders, and passages that stay unconfirmed although all their min-hashes are older are looked up by
-content: no exact repeat is ever missed.
+earliest holder of a min-hash can hide a later one. So passages that stay unconfirmed although all
+their min-hashes are older are looked up by content: no exact repeat is ever missed. Those that still
+have uncut words go through an exact search among all the passages that share their min-hashes.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import Ragged, bounds_of, in_blocks, items_of, mix
+from tillhouse.llm.arrays import Ragged, bounds_of, in_blocks, items_of, mix, unroll
 from tillhouse.llm.frames import require, stored, texts_by_id
+from tillhouse.llm.passage_search import further_cuts
 from tillhouse.llm.repeats import rows_with_repeated_keys
 from tillhouse.llm.spans import covered, gaps, merged, subtracted, total_length
 from tillhouse.llm.words import BLANK, GOLDEN, WORD, folded_shingles
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.relational import aggregate, project, text_literal
 from tillhouse.storage.scratch import temporary_copies
 
@@ -43,12 +43,15 @@ COMPARED_AT_ONCE = 4096
 # Candidates are verified in blocks of about so many tokens.
 VERIFIED_TOKENS = 2**16
 
+# Windows are paired in blocks of about so many.
+PAIRED_WINDOWS = 2**16
+
 
 class PassageRules(NamedTuple):
     """A passage is ``min_words`` words in a row. Two are near duplicates if their sets of
     ``shingle_words``-word shingles reach the Jaccard ``similarity``. They are compared when
-    ``min_agreeing`` of ``hashes`` min-hashes agree. For a near repeat, the earlier passage must be
-    among the first ``pivots`` holders of those min-hashes; for an exact one, it need not.
+    ``min_agreeing`` of ``hashes`` min-hashes agree, however many documents hold those.
+    ``pivots``, how many holders of a rare shingle are tried before the rest, only shifts work.
     """
 
     min_words: int = 50
@@ -104,10 +107,9 @@ def _cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
     unconfirmed = covered(subtracted(borrowed, merged(near)), "doc_id", depth=rules.hashes)
     exact = _exact_repeats(unconfirmed, shared, tokens, rules)
 
-    offered = _candidates(_aligned_with_pivots(windows, _cut_words(near), rules), rules)
-    further = stored(offered.join(candidates, candidates.columns, "left_anti"), "candidates")
-    hidden = stored(_verified(further, tokens, rules), "hidden-passages")
-    return _cut_words(near.union(hidden)).union(exact)
+    cuts = stored(_cut_words(near).union(exact), "first-cuts")
+    stretches = covered(_unsettled_passages(windows, cuts, rules), "doc_id")
+    return cuts.union(further_cuts(stretches, tokens, cuts, rules))
 
 
 def _candidates(borrowed: DataFrame, rules: PassageRules) -> DataFrame:
@@ -177,14 +179,42 @@ def _aligned_with_earliest(windows: DataFrame) -> DataFrame:
     return _alignments(lookup(windows, heads, "key"))
 
 
-def _aligned_with_pivots(windows: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Windows whose root is outside ``cuts``, with each earlier one of their group's pivots."""
-    within = f"span -> span.start <= root AND root + {rules.shingle_words} <= span.stop"
-    marked = windows.join(covered(cuts, "doc_id"), "doc_id", "left")
-    uncut = marked.where(f"exists(spans, {within}) IS NOT TRUE").drop("spans")
-    first = top_per_group(windows, ["key"], "doc_id, root", rules.pivots, "rank")
-    pivots = project(first, "key", source_id="doc_id", source_root="root")
-    return _alignments(lookup(uncut, pivots, "key", census=windows)).where("source_id < doc_id")
+def _unsettled_passages(windows: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Starts of passages whose min-hashes agree, on both sides, where the later has uncut words."""
+    within = f"span -> span.start <= start AND stop + {rules.min_words - 1} <= span.stop"
+    last_uncut = f"max(doc_id) FILTER (WHERE exists(spans, {within}) IS NOT TRUE)"
+
+    def unsettled(seats: DataFrame) -> DataFrame:
+        marked = seats.join(covered(cuts, "doc_id"), "doc_id", "left")
+        groups = aggregate(marked, "key", first_id="min(doc_id)", last_id=last_uncut)
+        wanted = groups.where("first_id < last_id").drop("first_id")
+        return lookup(seats, wanted, "key").where("doc_id <= last_id")
+
+    single = unsettled(windows)
+    return single if rules.min_agreeing == 1 else unsettled(stored(_overlaps(single), "overlaps"))
+
+
+def _overlaps(windows: DataFrame) -> DataFrame:
+    """The passage starts that two windows of a document have in common, with a key for the two."""
+
+    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, "key", PAIRED_WINDOWS):
+            keys, starts, stops = (items_of(block[n]).values for n in ("key", "start", "stop"))
+            rows = items_of(block["key"]).rows()
+            beyond = np.searchsorted((rows << 32) + starts, (rows << 32) + stops)
+            one, steps = unroll(beyond - np.arange(len(rows)) - 1)
+            other, mixed = one + steps + 1, mix(keys.view(np.uint64))
+            columns = {
+                "key": (mixed[one] + mixed[other]).view(np.int64),
+                "doc_id": block["doc_id"].take(rows[one]),
+                "start": starts[other],
+                "stop": np.minimum(stops[one], stops[other]),
+            }
+            yield pa.record_batch(columns)
+
+    by_doc = aggregate(windows, "doc_id", own="sort_array(collect_list(struct(start, stop, key)))")
+    listed = by_doc.select("doc_id", "own.key", "own.start", "own.stop")
+    return listed.mapInArrow(pair, "key LONG, doc_id LONG, start INT, stop INT")
 
 
 def _alignments(met: DataFrame) -> DataFrame:
