@@ -10,28 +10,63 @@ import re
 from contextlib import closing
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
-# The most footers that are read per table: evenly spaced by file name, the first and last included.
-CHECKED_FILES = 32
+from tillhouse.operators.relational import project, quoted
+
+# So many footers are read sooner one by one than by starting a job. Every file is checked anyway.
+FEW_FILES = 32
+
+# By type, a value that data is unlikely to hold. A file that does only takes longer to check.
+MARKERS = {
+    "long": "-9223372036854775807",
+    "integer": "-2147483647",
+    "decimal": "-9999999999.98",
+    "string": "\x01absent",
+    "date": "1600-01-02",
+    "timestamp": "1901-01-02 03:04:05Z",
+}
 
 
 class MissingColumns(ValueError):
     """A source lacks columns that are declared for it."""
 
 
-def require_columns(rows: DataFrame) -> None:
-    """Raise :class:`MissingColumns` unless the files that ``rows`` scan have all its columns."""
-    spark = rows.sparkSession
+def require_columns(rows: DataFrame, path: str) -> None:
+    """Raise :class:`MissingColumns` unless every file that ``rows`` scan has all their columns."""
     files = rows._jdf.inputFiles()
-    count = len(files)
-    if count > CHECKED_FILES:
-        getattr(spark._jvm, "java.util.Arrays").sort(files)
-    steps = range(CHECKED_FILES if count else 0)
-    for index in sorted({step * (count - 1) // (CHECKED_FILES - 1) for step in steps}):
-        found = _column_names(rows, files[index])
+    for file in files if len(files) <= FEW_FILES else _suspects(rows, path):
+        found = _column_names(rows, file)
         missing = [name for name in rows.columns if name.lower() not in found]
         if missing:
-            raise MissingColumns(f"{files[index]} lacks the columns {', '.join(missing)}")
+            raise MissingColumns(f"{file} lacks the columns {', '.join(missing)}")
+
+
+def _suspects(rows: DataFrame, path: str) -> list[str]:
+    """Let Spark's tasks open all files at ``path``, and name those not shown to have each column.
+
+    A column that a file lacks reads as its default, here a marker. The search for the markers is
+    pushed down, so a sound file is mostly passed over by its footer. A file without rows shows
+    nothing either way, and is named too.
+    """
+    spark = rows.sparkSession
+    marked = StructType(
+        [StructField(c.name, c.dataType, True, {"EXISTS_DEFAULT": _marker(c)}) for c in rows.schema]
+    )
+    scan = spark.read.schema(marked).parquet(path)
+
+    def files_of(found: DataFrame) -> DataFrame:
+        return project(found, file="_metadata.file_path")
+
+    lacking = scan.where(" OR ".join(f"{quoted(c.name)} = {_marker(c)}" for c in rows.schema))
+    listed = spark.read.format("binaryFile").load(path)
+    empty = files_of(listed).subtract(files_of(scan.where("_metadata.row_index = 0")))
+    return sorted(row.file for row in files_of(lacking).union(empty).distinct().collect())
+
+
+def _marker(column: StructField) -> str:
+    kind = column.dataType.simpleString().replace("timestamp", "timestamp_ltz")
+    return f"CAST('{MARKERS[column.dataType.typeName()]}' AS {kind})"
 
 
 def _column_names(rows: DataFrame, file: str) -> set[str]:

@@ -38,7 +38,7 @@ class LandingFolder(Sources):
         if name not in SOURCE_SCHEMAS:
             return self.read_as_stored(name)
         rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(self.path(name))
-        require_columns(rows)
+        require_columns(rows, self.path(name))
         return rows
 
     def read_as_stored(self, name: str) -> DataFrame:
