@@ -197,3 +197,19 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, warehouse, settings):
     table.replace(spark.range(ROWS, numPartitions=16), uneven)
     assert len(files_of(table.read({0}))) >= 4
     assert table.read().count() == ROWS
+
+
+def tasks_that_group_by(rows: DataFrame, key: str) -> int:
+    """The tasks of the one shuffle by ``key``, which no grouping may come straight before."""
+    shuffle = rf"Exchange hashpartitioning\([^\n]*\b{key}#[^\n]*, (\d+)\), [^\n]*\n([^\n]*)"
+    ((tasks, below),) = re.findall(shuffle, plan_of(rows))
+    assert "Aggregate" not in below
+    return int(tasks)
+
+
+def test_orders_by_product_are_counted_in_tasks_of_bounded_size(spark, medium, monkeypatch):
+    def tasks(task_bytes: int) -> int:
+        monkeypatch.setattr("tillhouse.operators.relational.TASK_BYTES", task_bytes)
+        return tasks_that_group_by(JOBS["query_metrics"](spark, medium, by=["brand"]), "order_id")
+
+    assert tasks(500) >= 2 * tasks(1000)

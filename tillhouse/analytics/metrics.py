@@ -13,7 +13,7 @@ from tillhouse.models import defaults
 from tillhouse.models.lineage import Lineage
 from tillhouse.models.measures import ORDERS, PROFIT, PROFIT_CENTS, REVENUE, REVENUE_CENTS, UNITS
 from tillhouse.operators.lookup import fixed_list, lookup
-from tillhouse.operators.relational import aggregate, project
+from tillhouse.operators.relational import aggregate, dealt_by, project
 from tillhouse.sources.base import Source
 
 TOTALS = {"revenue": REVENUE, "profit": PROFIT, "quantity": UNITS, "orders": ORDERS}
@@ -69,6 +69,9 @@ def evaluate(
     if not metrics:
         raise ValueError("name at least one metric")
     lines = sales.where(where) if where else sales
+    if not {"item_id", *PRODUCT_DIMENSIONS}.isdisjoint(by):
+        # Products part an order's lines, so there are nearly as many orders to count as lines.
+        lines = dealt_by(lines, "order_id", *by)
     periods = [f"'{grain}', {GRAINS[grain]}" for grain in dict.fromkeys(grains)]
     if len(periods) > 1:
         # Only a row per order and day is repeated for each grain, not every line.

@@ -13,7 +13,7 @@ from tillhouse.models.facts import STORE
 from tillhouse.models.lines import MEASURES, MONTH
 from tillhouse.models.measures import SALES_TOTALS, margin_pct, order_value
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.relational import aggregate, project, stack
+from tillhouse.operators.relational import aggregate, dealt_by, project, stack
 
 SALES_KPIS = SALES_TOTALS | {
     "average_order_value_aov": order_value(),
@@ -48,7 +48,8 @@ def mart_omnichannel_performance(
 def mart_monthly_store_performance(sales_transactions: DataFrame) -> DataFrame:
     """Totals and margin per month, store and category."""
     keys = (*MONTH, *STORE, "category")
-    return aggregate(sales_transactions, *keys, **SALES_TOTALS, profit_margin_pct=margin_pct())
+    lines = dealt_by(sales_transactions, "order_id", "category")
+    return aggregate(lines, *keys, **SALES_TOTALS, profit_margin_pct=margin_pct())
 
 
 def store_performance_daily(clean_transactions: DataFrame, stg_facility: DataFrame) -> DataFrame:

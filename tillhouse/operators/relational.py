@@ -13,6 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A grouping with nearly as many groups as rows gets a task for so many bytes of its tables.
+TASK_BYTES = 8 * 2**20
+
 
 def quoted(name: str) -> str:
     """A column or table name as an SQL identifier."""
@@ -82,6 +85,23 @@ def scanned_bytes(rows: DataFrame, unknown: int) -> int:
     return total if total < rows.sparkSession._jconf.defaultSizeInBytes() else unknown
 
 
+def task_count(rows: DataFrame) -> int:
+    """A task per ``TASK_BYTES`` of the tables that ``rows`` are read from, at least one per core."""
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions")) * TASK_BYTES
+    return max(spark.sparkContext.defaultParallelism, scanned_bytes(rows, usual) // TASK_BYTES)
+
+
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows for a grouping or distinct count that includes the fine-grained ``keys``.
+
+    Spark would first group all that a scan or join task holds, in a hash table that saves little
+    when few rows share a group. This shuffle takes the place of that one, and its tasks keep their
+    size as the tables grow.
+    """
+    return rows.repartition(task_count(rows), *map(quoted, keys))
+
+
 def report_frame(spark: SparkSession, lines: Iterable[Mapping], columns: str) -> DataFrame:
     """A job's few report lines as a DataFrame, built without starting Python workers."""
     literal = F.from_json(F.lit(json.dumps(list(lines))), f"ARRAY<STRUCT<{columns}>>")
