@@ -213,3 +213,16 @@ def test_orders_by_product_are_counted_in_tasks_of_bounded_size(spark, medium, m
         return tasks_that_group_by(JOBS["query_metrics"](spark, medium, by=["brand"]), "order_id")
 
     assert tasks(500) >= 2 * tasks(1000)
+
+
+@pytest.mark.parametrize("name", ["omnichannel_sales_transactions", "inventory_snapshot"])
+def test_a_whole_fact_is_stored_by_month_without_a_shuffle_of_its_own(
+    spark, small, warehouse, name
+):
+    tables, write = Lineage(spark, small), DataFrameWriter.parquet
+    wanted = tables[name].count()
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as written:
+        tables.store(name, warehouse)
+    assert "Exchange hashpartitioning" not in plan_of(written.call_args.args[0]._df)
+    assert tables[name].count() == wanted
+    assert all("_month=" in path for path in files_of(tables[name]))
