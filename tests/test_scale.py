@@ -226,3 +226,16 @@ def test_a_whole_fact_is_stored_by_month_without_a_shuffle_of_its_own(
     assert "Exchange hashpartitioning" not in plan_of(written.call_args.args[0]._df)
     assert tables[name].count() == wanted
     assert all("_month=" in path for path in files_of(tables[name]))
+
+
+def test_sales_are_shuffled_once_for_the_return_rates(spark, small, no_broadcast):
+    plan = plan_of(Lineage(spark, small)["mart_product_return_rates"])
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plan)
+    sales, returns = (keys for keys in shuffles if "item_id" in keys and "sales_month" in keys)
+    assert "order_id" not in sales + returns
+
+
+def test_stored_counts_are_grouped_only_after_their_shuffle(spark, small, warehouse):
+    tables = Lineage(spark, small)
+    tables.store("fct_inventory_balance", warehouse)
+    assert tasks_that_group_by(tables["mart_inventory_health"], "item_id")

@@ -13,7 +13,7 @@ from tillhouse.models.facts import WAREHOUSE, described_counts
 from tillhouse.models.lines import MONTH
 from tillhouse.models.measures import REVENUE, REVENUE_CENTS, UNITS
 from tillhouse.operators.lookup import SALT
-from tillhouse.operators.relational import aggregate, project
+from tillhouse.operators.relational import aggregate, dealt_by, project
 
 # Stock is low if it covers fewer days of sales than the first bound, and too high above the
 # second. Every month is taken to have 30 days.
@@ -42,6 +42,8 @@ def mart_inventory_health(
     keys = ("inventory_year", "inventory_month", "inventory_date", *WAREHOUSE, "category")
     if "category" not in stock_facts.columns:
         stock_facts = described_counts(stock_facts, dim_warehouses, dim_products, "inventory_date")
+    else:
+        stock_facts = dealt_by(stock_facts, "item_id", "inventory_year", "inventory_month")
     housed = stock_facts.dropna(subset="warehouse_name")
     return project(
         _stock_totals(housed, "quantity_on_hand", *keys),

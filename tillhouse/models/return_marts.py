@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.money import exact_sum, from_cents, rounded_ratio, sum_cents
 from tillhouse.models.lines import MONTH, calendar
 from tillhouse.models.measures import ORDERS, REVENUE_CENTS, UNITS
-from tillhouse.operators.relational import aggregate, project
+from tillhouse.operators.relational import aggregate, dealt_by, project
 
 
 def mart_product_return_rates(
@@ -22,7 +22,9 @@ def mart_product_return_rates(
     sold in a store that month, so a rate can exceed 100. An order counts once per item.
     """
     item_month = ["item_id", *MONTH]
-    sold = aggregate(sales_facts, *item_month, orders=ORDERS, sold=UNITS, paid=REVENUE_CENTS)
+    # One shuffle serves the distinct orders, the totals and the join with the returns.
+    lines = dealt_by(sales_facts, *item_month)
+    sold = aggregate(lines, *item_month, orders=ORDERS, sold=UNITS, paid=REVENUE_CENTS)
     days = calendar(dim_date, "return_date", "sales", key="return_date_id")
     returned = aggregate(
         fct_returns_unified.join(days, "return_date_id"),
