@@ -12,6 +12,7 @@ from tillhouse.catalog import JOBS, TOPICS
 from tillhouse.models.lineage import MODELS, Lineage
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.lookup import copies_apart, join_facts, lookup
+from tillhouse.quality.environments import differences
 from tillhouse.sources.schemas import OPTIONAL_SOURCES
 from tillhouse.storage.table import Partitioning
 
@@ -239,3 +240,19 @@ def test_stored_counts_are_grouped_only_after_their_shuffle(spark, small, wareho
     tables = Lineage(spark, small)
     tables.store("fct_inventory_balance", warehouse)
     assert tasks_that_group_by(tables["mart_inventory_health"], "item_id")
+
+
+def test_the_category_mart_counts_orders_without_carrying_amounts(spark, small, no_broadcast):
+    plan = plan_of(Lineage(spark, small)["mart_product_category_kpis"])
+    per_order = re.findall(r"Aggregate\(keys=\[[^\]]*order_id[^\]]*\], functions=\[(.*)\]", plan)
+    assert per_order and not any(per_order)
+
+
+def test_compared_rows_are_grouped_only_after_their_shuffle(spark):
+    released, candidate = (
+        spark.range(size).selectExpr("nullif(id % 2, 0) AS order_id", "7 AS item_id")
+        for size in (2, 5)
+    )
+    differing = differences(released, candidate, "")
+    assert tasks_that_group_by(differing, "order_id")
+    assert bag(differing) == {(None, 7, 2, False): 1, (1, 7, 1, False): 1}

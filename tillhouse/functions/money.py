@@ -34,6 +34,12 @@ def sum_cents(amount: str, where: str | None = None) -> str:
     return total if where is None else f"coalesce({total}, 0)"
 
 
+def total_cents(subtotal: str) -> str:
+    """The total of subtotals that are in cents already, checked as in :func:`sum_cents`."""
+    too_large = f"abs(sum({from_cents(subtotal)})) > {MAX_TOTAL}"
+    return f"if({too_large}, raise_error('a money total overflows'), sum({subtotal}))"
+
+
 def exact_sum(amount: str, where: str | None = None) -> str:
     """The total of an amount as DOUBLE, the same whatever the order of the rows."""
     return from_cents(sum_cents(amount, where))

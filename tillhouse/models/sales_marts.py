@@ -8,10 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.money import from_cents, total_cents
 from tillhouse.models import defaults
 from tillhouse.models.facts import STORE
 from tillhouse.models.lines import MEASURES, MONTH
-from tillhouse.models.measures import SALES_TOTALS, margin_pct, order_value
+from tillhouse.models.measures import (
+    ORDERS,
+    PROFIT_CENTS,
+    REVENUE_CENTS,
+    SALES_TOTALS,
+    UNITS,
+    margin_pct,
+    order_value,
+)
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, dealt_by, project, stack
 
@@ -27,12 +36,26 @@ def mart_store_sales_kpis(fct_sales_clean: DataFrame) -> DataFrame:
 
 
 def mart_product_category_kpis(sales_facts: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Store totals and margin per month, category and brand. Unknown items are left out."""
-    lines = lookup(sales_facts, project(dim_products, "item_id", "category", "brand"), "item_id")
-    totals = aggregate(
-        lines, *MONTH, "category", "brand", **SALES_TOTALS, profit_margin_pct=margin_pct()
+    """Store totals and margin per month, category and brand. Unknown items are left out.
+
+    Amounts are added up per item before they meet the products. Only the count of orders needs
+    every line, so only the keys of the lines are shuffled.
+    """
+    keys = (*MONTH, "category", "brand")
+    products = project(dim_products, "item_id", "category", "brand")
+    amounts = {"sold": UNITS, "paid": REVENUE_CENTS, "earned": PROFIT_CENTS}
+    items = aggregate(sales_facts, "item_id", *MONTH, **amounts).join(products, "item_id")
+    lines = lookup(project(sales_facts, "item_id", "order_id", *MONTH), products, "item_id")
+    orders = aggregate(dealt_by(lines, "order_id", "brand"), *keys, orders=ORDERS)
+    return aggregate(
+        items.unionByName(orders, allowMissingColumns=True),
+        *keys,
+        total_orders="coalesce(sum(orders), 0)",
+        units_sold="sum(sold)",
+        total_revenue=from_cents(total_cents("paid")),
+        total_profit=from_cents(total_cents("earned")),
+        profit_margin_pct=margin_pct(total_cents("earned"), total_cents("paid")),
     )
-    return totals.withColumnRenamed("total_units_sold", "units_sold")
 
 
 def mart_omnichannel_performance(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.models.lineage import MODELS
 from tillhouse.models.lines import MONTH
-from tillhouse.operators.relational import aggregate, project, stack, text_literal
+from tillhouse.operators.relational import aggregate, dealt_by, project, stack, text_literal
 from tillhouse.session import side_by_side
 from tillhouse.storage.warehouse import DEV, STAGING, Warehouse, without_stamps
 
@@ -30,11 +30,13 @@ def differences(released: DataFrame, candidate: DataFrame, key: str) -> DataFram
     """The rows that one table has more often than the other.
 
     ``surplus`` is how many more copies the candidate has, or if negative the released table.
-    ``paired`` says that the other table has a different row with the same ``key``. Copies are
-    counted before the shuffle, and null equals null.
+    ``paired`` says that the other table has a different row with the same ``key``. Null
+    equals null.
     """
     both = stack([project(released, "*", surplus="-1L"), project(candidate, "*", surplus="1L")])
-    unequal = aggregate(both, *released.columns, surplus="sum(surplus)").where("surplus != 0")
+    # An order's lines have much in common, so they compress well if they travel together.
+    dealt = dealt_by(both, *(["order_id"] if "order_id" in both.columns else released.columns))
+    unequal = aggregate(dealt, *released.columns, surplus="sum(surplus)").where("surplus != 0")
     of_key = f"OVER (PARTITION BY {key})"
     paired = f"min(surplus) {of_key} < 0 AND max(surplus) {of_key} > 0" if key else "false"
     return project(unequal, "*", paired=paired)
