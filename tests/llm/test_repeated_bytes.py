@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from tillhouse.llm import repeated_bytes
 from tillhouse.llm.frames import read_table
 from tillhouse.llm.jobs import repeated_byte_strings
 from tillhouse.llm.repeated_bytes import remove_repeated_bytes, segments_of
@@ -80,6 +81,23 @@ def test_removal_equals_a_plain_search(spark, options):
     assert summary == plain_removal(dict(zip(ids, texts)), size)
 
 
+def test_a_crowd_is_searched_in_runs_and_not_window_by_window(spark):
+    # Made up for the test: one phrase between ever different words, all under one anchor.
+    phrase = prose(1, 30).encode()[:32]
+    sides = [prose(seed, 60).encode()[:68] for seed in range(10, 70)]
+    contents = [sides[number // 2] + phrase + sides[-number] for number in range(40)]
+    rows = [(0, content, doc_id, 0) for doc_id, content in enumerate(contents)]
+    segments = spark.createDataFrame(rows, "key LONG, bytes BINARY, doc_id LONG, start INT")
+    runs = repeated_bytes._first_occurrences(segments, 100, 2**21, crowd=8).collect()
+    firsts = {}
+    for doc_id, content in enumerate(contents):
+        for start in range(len(content) - 99):
+            firsts.setdefault(content[start : start + 100], (doc_id, start))
+    found = [(doc_id, at) for doc_id, start, stop in runs for at in range(start, stop)]
+    assert sorted(found) == sorted(firsts.values())
+    assert len(runs) < len(found) / 4
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_bytes(documents(spark, [])).collect() == []
 

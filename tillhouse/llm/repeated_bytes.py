@@ -6,28 +6,39 @@ anchor form a segment, and segments are dealt to shards by their anchor. Each sh
 then finds the first occurrence of each of its windows in the whole corpus.
 
 Two reductions keep the shards small and lose nothing. A segment whose anchor occurs only once
-holds no repeat, and of identical segments only the earliest can hold a first occurrence.
+holds no repeat, and of identical segments only the earliest can hold a first occurrence. Where too
+many different segments share an anchor, a longer anchor parts them, at last the whole window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import Ragged, bytes_of, changes, eight_bytes, in_blocks, mix, unroll
+from tillhouse.llm.arrays import (
+    Ragged,
+    bounds_of,
+    bytes_of,
+    changes,
+    eight_bytes,
+    in_blocks,
+    mix,
+    unroll,
+)
 from tillhouse.llm.frames import require, stored, texts_by_id
 from tillhouse.llm.repeats import rows_with_repeated_keys
 from tillhouse.llm.spans import covered, gaps, merged, subtracted, total_length
 from tillhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillhouse.llm.words import GOLDEN
 from tillhouse.operators.lookup import lookup
-from tillhouse.operators.relational import aggregate, project
+from tillhouse.operators.relational import aggregate, project, stack
 from tillhouse.storage.scratch import temporary_copies
 
-# The most bytes that an anchor is a hash of. Longer anchors are rarer, but make more segments.
+# The most bytes that a first anchor is a hash of. Longer ones are rarer, but make more segments.
 ANCHOR_BYTES = 32
 
 # A longer run of windows with one anchor, as in periodic text, is cut into several segments.
@@ -54,7 +65,7 @@ def remove_repeated_bytes(
     cross documents, may overlap, and are judged on the input. The result has ``doc_id``,
     ``n_bytes``, ``n_removed``, the maximal removed ``spans`` and the ``kept`` bytes, which may
     end or begin within a character. ``shard_bytes`` and ``crowd`` do not change it: an anchor
-    with more than ``crowd`` different segments is split into single windows, grouped exactly.
+    with more than ``crowd`` different segments gives way to a longer one.
 
     A null text is empty. Rows that repeat an id are one document, with their greatest text. Rows
     without an id have no place in the order and come back whole. Other columns are ignored.
@@ -87,14 +98,23 @@ def remove_repeated_bytes(
     )
 
 
-def segments_of(block: pa.RecordBatch, min_bytes: int) -> dict:
+def _anchor_lengths(min_bytes: int) -> list[int]:
+    """The bytes of the first anchor, and of each longer one for the segments still in a crowd."""
+    lengths = [8 * max(min(ANCHOR_BYTES, min_bytes // 2) // 8, 1)]
+    while lengths[-1] < min_bytes:
+        lengths.append(min_bytes - (min_bytes - lengths[-1]) // 5)
+    return lengths
+
+
+def segments_of(block: pa.RecordBatch, min_bytes: int, anchor_bytes: int | None = None) -> dict:
     """The segments of a block, each as its anchor and its interval of window starts."""
+    anchor_bytes = anchor_bytes or _anchor_lengths(min_bytes)[0]
     contents = bytes_of(block["content"])
     anchors = np.empty(max(len(contents.values) - min_bytes + 1, 0), np.uint64)
     at_the_end = np.empty(len(anchors), bool)
     for first in range(0, len(anchors), STRIP):
         strip, part = contents.values[first:][: STRIP + min_bytes - 1], slice(first, first + STRIP)
-        anchors[part], at_the_end[part] = _least_hashes(strip, min_bytes)
+        anchors[part], at_the_end[part] = _least_hashes(strip, min_bytes, anchor_bytes)
 
     opens = changes(anchors)
     opens[contents.bounds[contents.bounds < len(anchors)]] = True
@@ -117,12 +137,13 @@ def segments_of(block: pa.RecordBatch, min_bytes: int) -> dict:
     }
 
 
-def _least_hashes(strip: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _least_hashes(
+    strip: np.ndarray, min_bytes: int, anchor_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of every window within ``strip``, and whether the window ends with it."""
-    anchor_bytes = 8 * max(min(ANCHOR_BYTES, min_bytes // 2) // 8, 1)
     chunks = eight_bytes(strip).copy()
     least = np.zeros(len(strip) - anchor_bytes + 1, np.uint64)
-    for offset in range(0, anchor_bytes, 8):
+    for offset in (*range(0, anchor_bytes - 8, 8), anchor_bytes - 8):
         least += chunks[offset : offset + len(least)]
         least *= np.uint64(GOLDEN)
 
@@ -154,24 +175,44 @@ def _first_occurrences(
     segments: DataFrame, min_bytes: int, shard_bytes: int, crowd: int
 ) -> DataFrame:
     """The windows of ``segments`` that no equal window precedes."""
-    crowded = aggregate(segments, "key", members="count(*)").where(f"members > {crowd}")
-    marked = lookup(segments, stored(crowded, "crowded-anchors"), "key", "left")
+    parted = []
+    for anchor_bytes in _anchor_lengths(min_bytes)[1:]:
+        sizes = aggregate(segments, "key", members="count(*)")
+        crowded = stored(sizes.where(f"members > {crowd}"), "crowded-anchors")
+        if crowded.isEmpty():
+            break
+        marked = lookup(segments, crowded, "key", "left")
+        parted.append(marked.where("members IS NULL").drop("members"))
+        shorter = marked.where("members IS NOT NULL").mapInArrow(
+            partial(_anchored_anew, min_bytes=min_bytes, anchor_bytes=anchor_bytes),
+            "key LONG, doc_id LONG, start INT, bytes BINARY",
+        )
+        segments = stored(_earliest(shorter, "key", "bytes"), "segments")
 
     def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_search_shard(shard, min_bytes) for shard in _shards(batches, shard_bytes))
 
-    dealt = marked.where("members IS NULL").drop("members").repartition("key")
-    in_shards = dealt.sortWithinPartitions("key").mapInArrow(search_shards, WINDOWS)
-
-    steps = f"explode(sequence(0, length(bytes) - {min_bytes})) AS step"
-    singles = project(
-        marked.where("members IS NOT NULL").selectExpr("*", steps),
-        "doc_id",
-        start="start + step",
-        bytes=f"substring(bytes, step + 1, {min_bytes})",
-    )
-    in_crowds = project(_earliest(singles, "bytes"), "doc_id", "start", stop="start + 1")
-    return in_shards.union(in_crowds)
+    dealt = stack([*parted, segments]).repartition("key")
+    return dealt.sortWithinPartitions("key").mapInArrow(search_shards, WINDOWS)
+
+
+def _anchored_anew(
+    batches: Iterable[pa.RecordBatch], min_bytes: int, anchor_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut segments into those of a longer anchor. Every window is in exactly one of them."""
+    for block in in_blocks(batches, "bytes", STRIP):
+        numbered = pa.record_batch({"doc_id": np.arange(len(block)), "content": block["bytes"]})
+        parts, whole = segments_of(numbered, min_bytes, anchor_bytes), bytes_of(block["bytes"])
+        rows, lengths = parts["doc_id"].to_numpy(), parts["stop"] - parts["start"] + min_bytes - 1
+        owners, steps = unroll(lengths)
+        content = whole.values[(whole.bounds[rows] + parts["start"])[owners] + steps]
+        columns = {
+            "key": parts["key"],
+            "doc_id": block["doc_id"].take(rows),
+            "start": block["start"].to_numpy()[rows] + parts["start"],
+            "bytes": Ragged(content, bounds_of(lengths)).to_binary().cast(block["bytes"].type),
+        }
+        yield pa.record_batch(columns)
 
 
 def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
