@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words_of
+from tillhouse.llm import passage_search
 from tillhouse.llm.arrays import Ragged, bounds_of
 from tillhouse.llm.passages import PassageRules, compact_windows, remove_repeated_passages
 
@@ -137,6 +138,26 @@ def test_filled_in_templates_lose_the_words_that_brute_force_finds(spark, no_bro
     assert cut_words(spark, texts, rules) == wanted
 
 
+def test_working_copies_are_removed_once_no_later_step_reads_them(spark, tmp_path, monkeypatch):
+    on_disk, probes = set(), passage_search._probes
+
+    def watching(sought):
+        on_disk.update(path.name.rpartition("-")[0] for path in tmp_path.glob("*/temporary-*/*"))
+        return probes(sought)
+
+    monkeypatch.setattr("tillhouse.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(passage_search, "_probes", watching)
+    monkeypatch.setattr(passage_search, "PAIRS_PER_TURN", 1)
+    originals = [words_of(prose(seed, 50)) for seed in range(100, 105)]
+    parts = [words[part] for words in originals for part in (slice(40), slice(10, 50))]
+    decoys = [f"{prose(n, 46)} {' '.join(p)} {prose(50 + n, 46)}" for n, p in enumerate(parts * 3)]
+    changed = [edited(" ".join(words), [25], mark) for words in originals for mark in "xyz"]
+    found = cut_words(spark, [*decoys, *map(" ".join, originals), *changed], PassageRules())
+    assert found[-len(changed) :] == [set(range(50))] * len(changed)
+    assert "sources" in on_disk
+    assert on_disk.isdisjoint({"windows", "aligned-windows", "tokens", "overlaps", "old-tokens"})
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.relational import aggregate, quoted
-from tillhouse.session import apply_defaults
+from tillhouse.session import temporary_defaults
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, temporary_copies
 
 # Once a step's result is written, nothing reads its shuffle files again.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -42,12 +46,16 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def stored(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Write a step's result to the shared folder, free its shuffle files and go on from it."""
-    changed = apply_defaults(rows.sparkSession, RELEASE_SHUFFLES)
-    try:
+    with temporary_defaults(rows.sparkSession, RELEASE_SHUFFLES):
         return materialize(rows, purpose, lasting)
-    finally:
-        for name in changed:
-            rows.sparkSession.conf.unset(name)
+
+
+@contextmanager
+def phase(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove what the block has stored when it ends, but for what the yielded function stores."""
+    outside = copy_context()
+    with temporary_copies(spark):
+        yield partial(outside.run, stored)
 
 
 def one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

@@ -18,11 +18,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import Ragged, bounds_of, in_blocks, items_of
-from tillhouse.llm.frames import stored
+from tillhouse.llm.frames import phase, stored
 from tillhouse.llm.spans import covered
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.relational import aggregate, project
+from tillhouse.operators.relational import aggregate, project, stack
 
 if TYPE_CHECKING:
     from tillhouse.llm.passages import PassageRules
@@ -33,28 +33,41 @@ PIECE_STARTS = 128
 # Pairs of pieces are compared in blocks of about so many tokens.
 COMPARED_TOKENS = 2**15
 
+# A row per token is several times the size of its piece. Tokens meet their holders in so many
+# turns, and only one turn's shuffle is on disk at a time.
+TURNS = 3
+
+# A pair is shuffled with its source's tokens. A turn verifies about so many pairs, or one per
+# source if that is more.
+PAIRS_PER_TURN = 2**20
+
 PIECE = ["doc_id", "start"]
 
 
-def further_cuts(
+def pieces_of(
     stretches: DataFrame, tokens: DataFrame, cuts: DataFrame, rules: PassageRules
 ) -> DataFrame:
-    """The words to cut besides ``cuts``, among the passages that start within ``stretches``."""
-    pieces = stored(_with_cuts(_pieces(stretches, tokens, rules), cuts, rules), "pieces")
+    """The passages that start within ``stretches``, in pieces that know what is cut from them."""
+    return _with_cuts(_pieces(stretches, tokens, rules), cuts, rules)
+
+
+def further_cuts(pieces: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The words to cut besides ``cuts``, among the passages of the stored ``pieces``."""
     contents = project(pieces, *PIECE, "tokens", content="xxhash64(tokens)")
     folded = top_per_group(contents, ["content"], "doc_id, start", 1, "rank")
     held = stored(project(folded, source_id="doc_id", origin="start", theirs="tokens"), "sources")
     members = project(held, "*", fewest=f"{rules.width} - {_repeats('theirs')}").selectExpr(
         "source_id", "origin", "fewest", "explode(array_distinct(theirs)) AS token"
     )
-    sought = stored(_with_probes(_with_holders(pieces, members, rules), rules), "sought-pieces")
+    with phase(pieces.sparkSession) as keep:
+        sought = keep(_with_probes(_with_holders(pieces, members, rules), rules), "sought-pieces")
     if sought.isEmpty():
         return cuts.limit(0)
     probed = stored(_probes(sought).select("token").distinct(), "probed-tokens")
     postings = stored(lookup(members, probed, "token"), "postings")
 
     pivots = top_per_group(postings, ["token"], "source_id, origin", rules.pivots, "rank")
-    early = stored(_matched(sought, pivots.drop("rank"), held, rules), "early-cuts")
+    early = _matched(sought, pivots.drop("rank"), held, rules)
     unsettled = _with_probes(_with_cuts(sought, cuts.union(early), rules), rules)
     return early.union(_matched(stored(unsettled, "unsettled-pieces"), postings, held, rules))
 
@@ -85,10 +98,18 @@ def _with_cuts(pieces: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataF
 
 def _with_holders(pieces: DataFrame, members: DataFrame, rules: PassageRules) -> DataFrame:
     """Open pieces with their ``old`` tokens, which an earlier document has, and their holders."""
-    counts = aggregate(members, "token", holders="count(*)", first_id="min(source_id)")
     places = pieces.where("open").selectExpr(*PIECE, "posexplode(tokens) AS (place, token)")
-    older = lookup(places, counts, "token", repeats=PIECE_STARTS).where("first_id < doc_id")
-    old = aggregate(older, *PIECE, old="sort_array(collect_list(struct(place, holders)))")
+
+    def old_in(turn: int) -> DataFrame:
+        due = f"pmod(token, {TURNS}) = {turn}"
+        held, sought = members.where(due), places.where(due)
+        counts = aggregate(held, "token", holders="count(*)", first_id="min(source_id)")
+        older = lookup(sought, counts, "token", repeats=PIECE_STARTS).where("first_id < doc_id")
+        found = aggregate(older, *PIECE, old="collect_list(struct(place, holders))")
+        return stored(found, "old-tokens")
+
+    parts = stack(map(old_in, range(TURNS)))
+    old = aggregate(parts, *PIECE, old="sort_array(flatten(collect_list(old)))")
     enough = f"size(old) + {_repeats('tokens')} >= {int(rules.similarity * rules.width)}"
     return pieces.join(old, PIECE).where(enough)
 
@@ -175,6 +196,18 @@ def _matched(
     met = lookup(_probes(sought), postings, "token")
     possible = met.where("source_id < doc_id AND fewest <= most")
     pairs = stored(possible.select(*PIECE, "source_id", "origin", "fewest").distinct(), "pairs")
+    turns = 1 + pairs.count() // max(PAIRS_PER_TURN, held.count())
+    dues = (f"pmod(xxhash64(doc_id), {turns}) = {turn}" for turn in range(turns))
+    return stack(
+        stored(_new_cuts(pairs.where(due), sought.where(due), held, rules), "new-cuts")
+        for due in dues
+    )
+
+
+def _new_cuts(
+    pairs: DataFrame, sought: DataFrame, held: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """Verify ``pairs``, which are all that their later documents have."""
     half = lookup(pairs, held, ["source_id", "origin"])
     both = lookup(half, sought.select(*PIECE, "tokens", "starts", "cut"), PIECE, census=pairs)
     kept = [*PIECE, "source_id", "cut"]

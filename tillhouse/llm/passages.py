@@ -24,13 +24,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.arrays import Ragged, bounds_of, in_blocks, items_of, mix, unroll
-from tillhouse.llm.frames import require, stored, texts_by_id
-from tillhouse.llm.passage_search import further_cuts
+from tillhouse.llm.frames import RELEASE_SHUFFLES, phase, require, stored, texts_by_id
+from tillhouse.llm.passage_search import further_cuts, pieces_of
 from tillhouse.llm.repeats import rows_with_repeated_keys
 from tillhouse.llm.spans import covered, gaps, merged, subtracted, total_length
 from tillhouse.llm.words import BLANK, GOLDEN, WORD, folded_shingles
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, project, text_literal
+from tillhouse.session import temporary_defaults
 from tillhouse.storage.scratch import temporary_copies
 
 # An odd multiplier that shuffles 32-bit places, and the one that undoes it.
@@ -87,29 +88,40 @@ def remove_repeated_passages(
     require(1 <= rules.min_agreeing <= rules.hashes, "min_agreeing must be from 1 to hashes")
     require(0 < rules.similarity <= 1, "similarity must be above 0 and at most 1")
     require(rules.pivots >= 1, "pivots start at 1")
-    texts = texts_by_id(docs, id_col, text_col)
-    with temporary_copies(docs.sparkSession):
+    spark, texts = docs.sparkSession, texts_by_id(docs, id_col, text_col)
+    # The searches for hot keys shuffle as well, between the stored steps.
+    with temporary_copies(spark), temporary_defaults(spark, RELEASE_SHUFFLES):
         cuts = stored(_cuts(texts.where("doc_id IS NOT NULL"), rules), "cuts", lasting=True)
     return _without_words(texts, cuts)
 
 
 def _cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Intervals of words to cut from ``doc_id``, each with the ``source_id`` that has them too."""
-    windows = stored(_repeated_windows(texts, rules), "windows")
-    aligned = stored(_aligned_with_earliest(windows), "aligned-windows")
-    borrowed = aligned.where("source_id < doc_id")
-
-    candidates = stored(_candidates(borrowed, rules), "candidates")
-    shared = stored(covered(aligned, "doc_id", depth=rules.hashes), "shared-passages")
-    involved = aligned.groupBy("doc_id").count().where(f"count >= {rules.min_agreeing}")
-    tokens = stored(_tokens(texts.join(involved, "doc_id", "left_semi"), rules), "tokens")
-    near = stored(_verified(candidates, tokens, rules), "near-passages")
-    unconfirmed = covered(subtracted(borrowed, merged(near)), "doc_id", depth=rules.hashes)
-    exact = _exact_repeats(unconfirmed, shared, tokens, rules)
-
-    cuts = stored(_cut_words(near).union(exact), "first-cuts")
-    stretches = covered(_unsettled_passages(windows, cuts, rules), "doc_id")
-    return cuts.union(further_cuts(stretches, tokens, cuts, rules))
+    with phase(texts.sparkSession) as keep:
+        windows = stored(_repeated_windows(texts, rules), "windows")
+        found, tokens = _first_cuts(texts, windows, rules)
+        cuts = keep(found, "first-cuts")
+        stretches = covered(_unsettled_passages(windows, cuts, rules), "doc_id")
+        pieces = keep(pieces_of(stored(stretches, "stretches"), tokens, cuts, rules), "pieces")
+    return cuts.union(further_cuts(pieces, cuts, rules))
+
+
+def _first_cuts(
+    texts: DataFrame, windows: DataFrame, rules: PassageRules
+) -> tuple[DataFrame, DataFrame]:
+    """The cuts from the earliest holders of min-hashes and from exact repeats, and the tokens."""
+    with phase(texts.sparkSession) as keep:
+        aligned = stored(_aligned_with_earliest(windows), "aligned-windows")
+        borrowed = aligned.where("source_id < doc_id")
+
+        candidates = stored(_candidates(borrowed, rules), "candidates")
+        shared = stored(covered(aligned, "doc_id", depth=rules.hashes), "shared-passages")
+        involved = aligned.groupBy("doc_id").count().where(f"count >= {rules.min_agreeing}")
+        tokens = keep(_tokens(texts.join(involved, "doc_id", "left_semi"), rules), "tokens")
+        near = stored(_verified(candidates, tokens, rules), "near-passages")
+        unconfirmed = covered(subtracted(borrowed, merged(near)), "doc_id", depth=rules.hashes)
+        exact = _exact_repeats(unconfirmed, shared, tokens, rules)
+        return keep(_cut_words(near).union(exact), "confirmed-passages"), tokens
 
 
 def _candidates(borrowed: DataFrame, rules: PassageRules) -> DataFrame:
