@@ -1,19 +1,25 @@
 """The nightly refresh, backfills and the comparison of two targets."""
 
 from datetime import date
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_matches_sql, bag, files_of, run_sql
 from tests.support.datasets import altered_copy, utc
 from tests.support.faults import stopped_while_writing
 from tillhouse.models import expected_sql
+from tillhouse.models.facts import WAREHOUSE
+from tillhouse.models.lineage import Lineage
+from tillhouse.plans import refresh
+from tillhouse.plans.layer_job import LayerJob
 from tillhouse.plans.rebuild import warehouse_build
 from tillhouse.plans.refresh import FACTS, MARTS, Target, backfill_fact_months, warehouse_refresh
 from tillhouse.quality.checks import QualityFailure
 from tillhouse.quality.environments import compare_environments
 from tillhouse.sources.columns import MissingColumns
-from tillhouse.sources.landing import ArrivedBefore, LandingFolder
+from tillhouse.sources.landing import ArrivedBefore, LandingFolder, WithTables
 from tillhouse.storage.warehouse import STAGING, without_stamps
 
 
@@ -108,3 +114,45 @@ def test_two_targets_are_paired_by_key_or_copy_by_copy(spark, warehouse):
     }
     review = spark.table("review.fct_sales_clean_differences").select("outcome", "copies")
     assert set(bag(review)) == {("only_dev", 2), ("only_stg", 1)}
+
+
+def test_stamps_get_statistics_in_a_session_with_default_settings(spark, small, warehouse):
+    setting, tables = "spark.sql.parquet.outputTimestampType", Lineage(spark, small)
+    usual = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        LayerJob(["stg_store_sales"]).run(tables, warehouse)
+        assert spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, usual)
+    footer = pq.read_metadata(urlparse(tables["stg_store_sales"].inputFiles()[0]).path)
+    stamps = footer.row_group(0).column(footer.schema.names.index("_ingested_at"))
+    assert stamps.physical_type == "INT64" and stamps.statistics.has_min_max
+
+
+def test_segments_are_revised_from_a_copy_of_the_changed_orders(spark, small):
+    tables = Lineage(spark, small)
+    built = tables[refresh.ALL_TIME_MART]
+    revised = refresh._with_new_purchases(built.limit(0), tables, refresh.NEVER)
+    assert not [path for path in revised.inputFiles() if "store_sales" in path]
+    totals = ("sum(total_orders)", "round(sum(total_spend), 2)")
+    assert bag(revised.selectExpr(*totals)) == bag(built.selectExpr(*totals))
+
+
+def test_a_late_count_revises_only_its_own_date_of_the_stock_mart(spark, small):
+    counts = spark.range(1, 3).selectExpr(
+        "id AS item_id",
+        "make_date(2024, 5, int(id)) AS inventory_date",
+        "2024 AS inventory_year",
+        "5 AS inventory_month",
+        *(f"'x' AS {name}" for name in (*WAREHOUSE, "category")),
+        "1.5D AS unit_price",
+        "4 AS quantity_on_hand",
+        "timestamp_micros(id) AS _transformed_at",
+    )
+    sources = WithTables(LandingFolder(spark, small), {"fct_inventory_balance": counts})
+    tables = Lineage(spark, sources)
+    old = tables.compose(refresh.DAILY_MART, stock_facts=counts.replace(4, 3, "quantity_on_hand"))
+    revised = refresh._with_fresh_days(old, tables, [202405], position=1)
+    units = revised.selectExpr("day(inventory_date)", "total_units_in_stock")
+    assert bag(units) == {(1, 3): 1, (2, 4): 1}

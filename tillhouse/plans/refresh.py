@@ -22,10 +22,11 @@ from tillhouse.operators.relational import aggregate, project, report_frame, sta
 from tillhouse.plans.rebuild import WAREHOUSE
 from tillhouse.quality.checks import require_passed, run_checks
 from tillhouse.quality.suites import WAREHOUSE_CHECKS
-from tillhouse.session import side_by_side
+from tillhouse.session import WRITE_DEFAULTS, side_by_side, temporary_defaults
 from tillhouse.sources.base import Source, Sources
 from tillhouse.sources.landing import StoredTables, WithTables, open_sources
 from tillhouse.sources.schemas import OPTIONAL_SOURCES
+from tillhouse.storage.scratch import materialize, temporary_copies
 from tillhouse.storage.table import WHOLE_TABLE, Partitioning, Table
 from tillhouse.storage.warehouse import STAGING, Layer, Warehouse, without_stamps
 from tillhouse.streaming.novelty import fingerprint
@@ -39,6 +40,7 @@ FACTS = {
 }
 MARTS = WAREHOUSE.steps[-1]
 ALL_TIME_MART = "mart_customer_segmentation"
+DAILY_MART = "mart_inventory_health"
 
 # The position, in microseconds, of a table that has taken in nothing.
 NEVER = -(2**62)
@@ -83,11 +85,12 @@ def warehouse_refresh(
     def changed_by(step, names: Collection[str]) -> list[str]:
         return [name for name, did in zip(names, side_by_side(spark, step, names)) if did]
 
-    changed = changed_by(lambda name: _load_bronze(stored, name, landed[name]), landed)
-    built = stored.sources()
-    for step in WAREHOUSE.steps[1:-1]:
-        changed += changed_by(lambda name: _load_silver(stored, name, built), step)
-    changed += changed_by(lambda name: _load_gold(stored, name, built), MARTS)
+    with temporary_defaults(spark, WRITE_DEFAULTS):
+        changed = changed_by(lambda name: _load_bronze(stored, name, landed[name]), landed)
+        built = stored.sources()
+        for step in WAREHOUSE.steps[1:-1]:
+            changed += changed_by(lambda name: _load_silver(stored, name, built), step)
+        changed += changed_by(lambda name: _load_gold(stored, name, built), MARTS)
     require_passed(run_checks(Lineage(spark, built), WAREHOUSE_CHECKS))
     return _report(stored, changed)
 
@@ -219,13 +222,16 @@ def _load_gold(stored: Target, name: str, built: Sources) -> bool:
         return False
 
     def revised(old: DataFrame) -> DataFrame:
+        if name == DAILY_MART and not redone:
+            return _with_fresh_days(old, tables, months, position)
         if name != ALL_TIME_MART:
             return _with_fresh_months(old, tables, name, months)
         if redone or stamps["customers"] > position:
             return tables.compose(name)
         return _with_new_purchases(old, tables, position)
 
-    return table.rewrite({WHOLE_TABLE}, revised, notes={"position": seen, "replaced": replaced})
+    with temporary_copies(spark, within=table.path):
+        return table.rewrite({WHOLE_TABLE}, revised, notes={"position": seen, "replaced": replaced})
 
 
 def _monthly_stamps(tables: Lineage, fact: str, position: int) -> DataFrame:
@@ -253,10 +259,32 @@ def _with_fresh_months(old: DataFrame, tables: Lineage, name: str, months: list[
     return stack([fresh, old.where(f"{_month_of(old)} NOT {chosen}")])
 
 
+def _with_fresh_days(
+    old: DataFrame, tables: Lineage, months: list[int], position: int
+) -> DataFrame:
+    """The stock health mart, in which only the dates that have new counts are computed again."""
+    counts, day = tables["fct_inventory_balance"], "coalesce(unix_date(inventory_date), 0)"
+    new = project(counts.where(_within("_transformed_at", position)), day=day).distinct()
+    days = ", ".join(str(row.day) for row in new.collect())
+    chosen = f"{_month_of(old)} IN ({', '.join(map(str, months))}) AND {day} IN ({days})"
+    fresh = tables.compose(DAILY_MART, stock_facts=counts.where(chosen))
+    return stack([fresh, old.where(f"NOT ({chosen})")])
+
+
+def _lines_of_orders(sales: DataFrame, is_new: str) -> DataFrame:
+    """A copy of all lines of the orders that have a new one, for which the fact is joined once."""
+    orders = materialize(project(sales.where(is_new), "order_id").distinct(), "new-orders")
+    low, high = aggregate(orders, low="min(order_id)", high="max(order_id)").fillna(0).first()
+    # The range of order keys reaches the scan, where it can skip whole files.
+    near = sales.where(f"order_id BETWEEN {low}L AND {high}L")
+    narrow = project(near, "order_id", "customer_id", "net_revenue", "_transformed_at")
+    return materialize(lookup(narrow, orders, "order_id"), "order-lines")
+
+
 def _with_new_purchases(old: DataFrame, tables: Lineage, position: int) -> DataFrame:
     """Add to each segment what the orders with new lines count for now, less what they did."""
-    sales, is_new = tables["fct_sales_clean"], _within("_transformed_at", position)
-    lines = lookup(sales, project(sales.where(is_new), "order_id").distinct(), "order_id")
+    is_new = _within("_transformed_at", position)
+    lines = _lines_of_orders(tables["fct_sales_clean"], is_new)
 
     def totals(rows: DataFrame, sign: str) -> DataFrame:
         mart = tables.compose(ALL_TIME_MART, sales_facts=rows).where("total_orders > 0")

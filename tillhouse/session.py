@@ -34,6 +34,8 @@ SQL_DEFAULTS = {
 WRITE_DEFAULTS = {
     # A task whose rows fall in a few months writes them without sorting, and so without spilling.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Spark's default type has no statistics, so a search for new rows could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 CONCURRENT_JOBS = 8

@@ -42,9 +42,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_copies(spark: SparkSession) -> Iterator[None]:
-    """Put what the block materializes in a new folder, and remove that folder when it ends."""
-    own = Folder(spark, scratch_folder(spark, "temporary"))
+def temporary_copies(spark: SparkSession, within: str | None = None) -> Iterator[None]:
+    """Put what the block materializes in a new folder, and remove that folder when it ends.
+
+    The new folder is made in the shared one, or ``within`` another that every executor reaches.
+    """
+    fresh = f"{within}/temporary-{uuid4().hex}" if within else scratch_folder(spark, "temporary")
+    own = Folder(spark, fresh)
     token = _temporary_folder.set(own.path)
     try:
         yield
