@@ -158,6 +158,41 @@ def test_working_copies_are_removed_once_no_later_step_reads_them(spark, tmp_pat
     assert on_disk.isdisjoint({"windows", "aligned-windows", "tokens", "overlaps", "old-tokens"})
 
 
+def test_windows_do_not_cost_a_spark_row_each(spark, monkeypatch):
+    texts = [prose(seed, 20_000) for seed in (100, 101, 100)]
+    frame, made = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame.mapInArrow
+
+    def counting(rows, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                made.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, counted, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", counting)
+    assert cut_words(spark, texts, PassageRules()) == [set(), set(), set(range(20_000))]
+    # These texts have about 15,000 windows.
+    assert 0 < made.value < 5_000
+
+
+def test_near_copies_with_uncut_words_do_not_meet_their_whole_group(spark, monkeypatch):
+    original, sizes, new_cuts = prose(100, 80), [], passage_search._new_cuts
+
+    def counting(pairs, *rest):
+        sizes.append(pairs.count())
+        return new_cuts(pairs, *rest)
+
+    monkeypatch.setattr(passage_search, "_new_cuts", counting)
+    texts = [original]
+    for number in range(30):
+        variant = edited(original, [21], f"x{number}")
+        texts += [edited(variant, [20, 30], f"y{number}"), edited(variant, [20], f"z{number}")]
+    assert cut_words(spark, texts, PassageRules()) == cut_by_brute_force(texts, PassageRules())
+    assert 0 < sum(sizes) < 5 * len(texts)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

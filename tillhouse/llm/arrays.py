@@ -54,6 +54,31 @@ def items_of(lists: pa.Array) -> Ragged:
     return Ragged(lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lengths))
 
 
+def records(kind: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
+    """An array of records from its fields, each an array or one number for all."""
+    filled = np.empty(np.broadcast(*fields.values()).shape, kind)
+    for name in kind.names:
+        filled[name] = fields[name]
+    return filled
+
+
+def packed(rows: Ragged) -> pa.LargeBinaryArray:
+    """Each row's numbers or records as one binary value, which Spark moves without reading it."""
+    return Ragged(rows.values.view(np.uint8), rows.bounds * rows.values.itemsize).to_binary()
+
+
+def unpacked(column: pa.Array, kind: np.dtype) -> Ragged:
+    """The numbers or records in a :func:`packed` column."""
+    content, bounds = bytes_of(column)
+    return Ragged(content.view(kind), bounds // kind.itemsize)
+
+
+def record_lists(rows: np.ndarray, count: int, **fields: np.ndarray) -> pa.ListArray:
+    """For each of ``count`` rows, the structs that the ascending ``rows`` assign to it."""
+    structs = pa.record_batch(fields).to_struct_array()
+    return Ragged(structs, np.searchsorted(rows, np.arange(count + 1))).to_lists()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

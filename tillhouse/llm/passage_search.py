@@ -17,9 +17,28 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import Ragged, bounds_of, in_blocks, items_of
-from tillhouse.llm.frames import phase, stored
-from tillhouse.llm.spans import covered
+from tillhouse.llm.arrays import (
+    BLOCK_BYTES,
+    Ragged,
+    bounds_of,
+    in_blocks,
+    items_of,
+    packed,
+    records,
+    unpacked,
+    unroll,
+)
+from tillhouse.llm.frames import stored
+from tillhouse.llm.spans import SPANS, covered, spans_of, within_a_span
+from tillhouse.llm.tallies import (
+    NOT_OFFERED,
+    NOT_SOUGHT,
+    OFFERED_EARLIER,
+    Find,
+    Sender,
+    Tally,
+    with_totals,
+)
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.relational import aggregate, project, stack
@@ -33,9 +52,8 @@ PIECE_STARTS = 128
 # Pairs of pieces are compared in blocks of about so many tokens.
 COMPARED_TOKENS = 2**15
 
-# A row per token is several times the size of its piece. Tokens meet their holders in so many
-# turns, and only one turn's shuffle is on disk at a time.
-TURNS = 3
+# So many pieces look up their tokens together.
+BLOCK_PIECES = 2**11
 
 # A pair is shuffled with its source's tokens. A turn verifies about so many pairs, or one per
 # source if that is more.
@@ -43,119 +61,223 @@ PAIRS_PER_TURN = 2**20
 
 PIECE = ["doc_id", "start"]
 
+# How ``tokens`` are packed, and SQL for their number.
+TOKEN = np.dtype("<i4")
+TOKEN_COUNT = f"int(length(tokens) DIV {TOKEN.itemsize})"
+
+# How many sources have a token, and how many of these have some token twice.
+COUNTS = np.dtype([("holders", "<i8"), ("repetitive", "<i8")])
+
+# A token, the first source that has it and the last document that seeks it.
+POSTED = np.dtype([("key", TOKEN), ("first_id", "<i8"), ("last_id", "<i8")])
+HELD = np.dtype(POSTED.descr + COUNTS.descr)
+
+PROBED_COLUMNS = f"""doc_id LONG, start INT, tokens BINARY, holders BINARY, cut {SPANS},
+    starts ARRAY<INT>, probes ARRAY<INT>, most ARRAY<INT>"""
+
+
+def pieces_of(stretches: DataFrame, tokens: DataFrame, rules: PassageRules) -> DataFrame:
+    """The passages that start within ``stretches``, in pieces."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (split_into_pieces(block, rules) for block in in_blocks(batches, "tokens"))
+
+    joined = stretches.join(tokens.select("doc_id", "tokens"), "doc_id")
+    return joined.mapInArrow(split, "doc_id LONG, start INT, tokens BINARY")
+
+
+def split_into_pieces(docs: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
+    """The pieces of the ``tokens`` of some documents, for the passage starts in their ``spans``."""
+    tokens = unpacked(docs["tokens"], TOKEN)
+    owners, lows, highs = spans_of(docs["spans"])
+    spans, steps = unroll((highs - lows - 1) // PIECE_STARTS + 1)
+    rows, starts = owners[spans], lows[spans] + steps * PIECE_STARTS
+    lengths = np.minimum(highs[spans] - starts, PIECE_STARTS) + rules.width - 1
+    bounds = bounds_of(lengths)
+    places = np.arange(bounds[-1]) + np.repeat(tokens.bounds[rows] + starts - bounds[:-1], lengths)
+    own = {"doc_id": docs["doc_id"].take(rows), "start": starts.astype(np.int32)}
+    return pa.record_batch(own | {"tokens": packed(Ragged(tokens.values[places], bounds))})
 
-def pieces_of(
-    stretches: DataFrame, tokens: DataFrame, cuts: DataFrame, rules: PassageRules
-) -> DataFrame:
-    """The passages that start within ``stretches``, in pieces that know what is cut from them."""
-    return _with_cuts(_pieces(stretches, tokens, rules), cuts, rules)
+
+def with_blocks(pieces: DataFrame) -> DataFrame:
+    """Number runs of pieces as a ``block``. The numbers hold once the result is stored."""
+    return project(pieces, "*", block=f"monotonically_increasing_id() DIV {BLOCK_PIECES}")
+
+
+def with_cuts(pieces: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Set ``cut``, the spans of cut words that reach into a piece, and whether it is ``open``."""
+    stop = f"start + {TOKEN_COUNT} + {rules.shingle_words - 1}"
+    return project(
+        pieces.drop("cut", "open").join(covered(cuts, "doc_id"), "doc_id", "left"),
+        "*",
+        cut=f"filter(spans, span -> span.start < {stop} AND start < span.stop)",
+        open=f"exists(spans, span -> span.start <= start AND {stop} <= span.stop) IS NOT TRUE",
+    ).drop("spans")
 
 
 def further_cuts(pieces: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
     """The words to cut besides ``cuts``, among the passages of the stored ``pieces``."""
     contents = project(pieces, *PIECE, "tokens", content="xxhash64(tokens)")
     folded = top_per_group(contents, ["content"], "doc_id, start", 1, "rank")
-    held = stored(project(folded, source_id="doc_id", origin="start", theirs="tokens"), "sources")
-    members = project(held, "*", fewest=f"{rules.width} - {_repeats('theirs')}").selectExpr(
-        "source_id", "origin", "fewest", "explode(array_distinct(theirs)) AS token"
-    )
-    with phase(pieces.sparkSession) as keep:
-        sought = keep(_with_probes(_with_holders(pieces, members, rules), rules), "sought-pieces")
+    named = project(folded, source_id="doc_id", origin="start", theirs="tokens")
+    sources = stored(with_blocks(named), "sources")
+    held = sources.drop("block")
+    sought = stored(_sought(pieces.where("open"), held, rules), "sought-pieces")
     if sought.isEmpty():
         return cuts.limit(0)
-    probed = stored(_probes(sought).select("token").distinct(), "probed-tokens")
-    postings = stored(lookup(members, probed, "token"), "postings")
+    postings = stored(_postings(sources, sought, rules), "postings")
 
     pivots = top_per_group(postings, ["token"], "source_id, origin", rules.pivots, "rank")
     early = _matched(sought, pivots.drop("rank"), held, rules)
-    unsettled = _with_probes(_with_cuts(sought, cuts.union(early), rules), rules)
-    return early.union(_matched(stored(unsettled, "unsettled-pieces"), postings, held, rules))
+    probed = with_cuts(sought, cuts.union(early), rules).mapInArrow(
+        lambda batches: (pa.record_batch(_probed(rows, rules, sparing=True)) for rows in batches),
+        PROBED_COLUMNS,
+    )
+    unsettled = stored(probed, "unsettled-pieces")
+    # These probes need not be among the first ones, so they get postings of their own.
+    postings = stored(_postings(sources, unsettled, rules), "postings")
+    return early.union(_matched(unsettled, postings, held, rules))
 
 
-def _pieces(stretches: DataFrame, tokens: DataFrame, rules: PassageRules) -> DataFrame:
-    length = f"least(span.stop - start, {PIECE_STARTS}) + {rules.width - 1}"
-    piece = f"named_struct('start', start, 'tokens', slice(tokens, start + 1, {length}))"
-    starts = f"sequence(span.start, span.stop - 1, {PIECE_STARTS})"
-    pieces = f"flatten(transform(spans, span -> transform({starts}, start -> {piece})))"
-    return stretches.join(tokens, "doc_id").selectExpr("doc_id", f"inline({pieces})")
+def _first_in_row(tokens: Ragged) -> np.ndarray:
+    """Whether each token differs from all before it in its piece."""
+    return ~pd.Index((tokens.rows() << 32) + tokens.values).duplicated()
 
 
-def _repeats(tokens: str) -> str:
-    """SQL for how many tokens of a piece equal one before them."""
-    return f"(size({tokens}) - size(array_distinct({tokens})))"
+def _sought(pieces: DataFrame, held: DataFrame, rules: PassageRules) -> DataFrame:
+    """The pieces that may still lose a word, with their probes and the number of ``holders`` of
+    each token, which is 0 unless an earlier document has it.
+    """
 
+    def asked(block: pa.RecordBatch) -> np.ndarray:
+        tokens = unpacked(block["tokens"], TOKEN)
+        ids = np.repeat(block["doc_id"].to_numpy(), tokens.lengths)
+        counts = dict.fromkeys(COUNTS.names, 0)
+        return records(HELD, key=tokens.values, first_id=NOT_OFFERED, last_id=ids, **counts)
+
+    def offered(block: pa.RecordBatch) -> np.ndarray:
+        tokens = unpacked(block["theirs"], TOKEN)
+        ids, once = np.repeat(block["source_id"].to_numpy(), tokens.lengths), _first_in_row(tokens)
+        repetitive = np.repeat(np.diff(bounds_of(~once)[tokens.bounds]) > 0, tokens.lengths)
+        counts = {"holders": once, "repetitive": once & repetitive}
+        return records(HELD, key=tokens.values, first_id=ids, last_id=NOT_SOUGHT, **counts)
+
+    def combine(entries: np.ndarray, heads: np.ndarray) -> dict:
+        counts = {name: np.add.reduceat(entries[name], heads) for name in COUNTS.names}
+        return counts | OFFERED_EARLIER.combine(entries, heads)
+
+    def probe(block: pa.RecordBatch, find: Find) -> dict:
+        tokens = unpacked(block["tokens"], TOKEN)
+        places, totals = find(tokens.values)
+        older = totals["first_id"] < block["doc_id"].to_numpy()[tokens.rows()[places]]
+        counts = np.zeros(len(tokens.values), COUNTS)
+        for name in COUNTS.names:
+            counts[name][places[older]] = totals[name][older]
+        counted = block.append_column("holders", packed(Ragged(counts, tokens.bounds)))
+        return _probed(counted.take(_worth_probing(block, counts["holders"] > 0, rules)), rules)
+
+    senders = [Sender(pieces, "tokens", asked), Sender(held, "theirs", offered, BLOCK_BYTES)]
+    tally = Tally(HELD, combine, OFFERED_EARLIER.wanted)
+    return with_totals(pieces, senders, tally, probe, PROBED_COLUMNS)
+
+
+def _worth_probing(pieces: pa.RecordBatch, old: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The pieces with a passage that has enough ``old`` tokens, and not only those of one cut span.
+
+    No piece for which :func:`_probe` has an answer fails this.
+    """
+    tokens = unpacked(pieces["tokens"], TOKEN)
+    rows, starts = unroll(tokens.lengths - rules.width + 1)
+    edges = tokens.bounds[rows] + starts + np.array([[0], [rules.width]])
+    before, through = bounds_of(old)[edges]
+    lacking = np.diff(bounds_of(~old & _first_in_row(tokens))[edges], axis=0)[0]
+    common = through - before
+    kept = np.flatnonzero(common / (common + lacking).clip(min=1) >= rules.similarity)
+    places = np.flatnonzero(old)
+    firsts, lasts = places[before[kept]], places[through[kept] - 1]
+    return np.unique(rows[kept][_uncut(pieces, tokens, rows[kept], firsts, lasts, rules)])
+
+
+def _uncut(
+    pieces: pa.RecordBatch,
+    tokens: Ragged,
+    rows: np.ndarray,
+    firsts: np.ndarray,
+    lasts: np.ndarray,
+    rules: PassageRules,
+) -> np.ndarray:
+    """Whether a word is still uncut between two places of ``tokens``, for some ``rows``."""
+    shift = (pieces["start"].to_numpy() - tokens.bounds[:-1])[rows]
+    return ~within_a_span(pieces["cut"], rows, firsts + shift, lasts + shift + rules.shingle_words)
 
-def _with_cuts(pieces: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Set ``cut``, the spans of cut words that reach into a piece, and whether it is ``open``."""
-    stop = f"start + size(tokens) + {rules.shingle_words - 1}"
-    return project(
-        pieces.drop("cut", "open").join(covered(cuts, "doc_id"), "doc_id", "left"),
-        "*",
-        cut=f"filter(spans, span -> span.start < {stop} AND start < span.stop)",
-        open=f"exists(spans, span -> span.start <= start AND {stop} <= span.stop) IS NOT TRUE",
-    ).drop("spans")
 
+def _postings(sources: DataFrame, sought: DataFrame, rules: PassageRules) -> DataFrame:
+    """A row per source and ``token`` of it that a later document probes with. No passage of the
+    source has less than ``fewest`` distinct tokens.
+    """
 
-def _with_holders(pieces: DataFrame, members: DataFrame, rules: PassageRules) -> DataFrame:
-    """Open pieces with their ``old`` tokens, which an earlier document has, and their holders."""
-    places = pieces.where("open").selectExpr(*PIECE, "posexplode(tokens) AS (place, token)")
+    def offered(block: pa.RecordBatch) -> np.ndarray:
+        tokens = unpacked(block["theirs"], TOKEN)
+        ids = np.repeat(block["source_id"].to_numpy(), tokens.lengths)
+        return records(POSTED, key=tokens.values, first_id=ids, last_id=NOT_SOUGHT)
 
-    def old_in(turn: int) -> DataFrame:
-        due = f"pmod(token, {TURNS}) = {turn}"
-        held, sought = members.where(due), places.where(due)
-        counts = aggregate(held, "token", holders="count(*)", first_id="min(source_id)")
-        older = lookup(sought, counts, "token", repeats=PIECE_STARTS).where("first_id < doc_id")
-        found = aggregate(older, *PIECE, old="collect_list(struct(place, holders))")
-        return stored(found, "old-tokens")
+    def asked(block: pa.RecordBatch) -> np.ndarray:
+        probes = items_of(block["probes"])
+        ids = np.repeat(block["doc_id"].to_numpy(), probes.lengths)
+        return records(POSTED, key=probes.values, first_id=NOT_OFFERED, last_id=ids)
 
-    parts = stack(map(old_in, range(TURNS)))
-    old = aggregate(parts, *PIECE, old="sort_array(flatten(collect_list(old)))")
-    enough = f"size(old) + {_repeats('tokens')} >= {int(rules.similarity * rules.width)}"
-    return pieces.join(old, PIECE).where(enough)
+    def post(block: pa.RecordBatch, find: Find) -> dict:
+        tokens = unpacked(block["theirs"], TOKEN)
+        rows, once = tokens.rows(), _first_in_row(tokens)
+        places, totals = find(tokens.values)
+        earlier = block["source_id"].to_numpy()[rows[places]] < totals["last_id"]
+        kept = places[earlier & once[places]]
+        fewest = (rules.width - np.diff(bounds_of(~once)[tokens.bounds])).astype(np.int32)
+        own = {name: block[name].take(rows[kept]) for name in ("source_id", "origin")}
+        return own | {"fewest": fewest[rows[kept]], "token": tokens.values[kept]}
 
+    probes = sought.select("doc_id", "probes")
+    senders = [Sender(sources, "theirs", offered), Sender(probes, "probes", asked)]
+    columns = "source_id LONG, origin INT, fewest INT, token INT"
+    return with_totals(sources, senders, OFFERED_EARLIER._replace(entry=POSTED), post, columns)
 
-def _arrays(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple[np.ndarray, ...]]:
-    """Row by row, the numbers in some list columns."""
-    lists = [items_of(batch[name]) for name in columns]
-    for row in range(len(batch)):
-        yield tuple(values[bounds[row] : bounds[row + 1]] for values, bounds in lists)
 
+def _by_row(*columns: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row by row, the numbers in some columns."""
+    for row in range(len(columns[0].lengths)):
+        yield tuple(values[bounds[row] : bounds[row + 1]] for values, bounds in columns)
 
-def _with_probes(pieces: DataFrame, rules: PassageRules) -> DataFrame:
+
+def _probed(pieces: pa.RecordBatch, rules: PassageRules, sparing: bool = False) -> dict:
     """The pieces that may still lose a word, with what :func:`_probe` says of them."""
-    kept, added = [*PIECE, "tokens", "old", "cut"], ("starts", "probes", "most")
-    given = {
-        "places": "old.place",
-        "holders": "old.holders",
-        "lows": "transform(cut, span -> span.start - start)",
-        "highs": "transform(cut, span -> span.stop - start)",
+    owners, *ends = spans_of(pieces["cut"])
+    bounds = np.searchsorted(owners, np.arange(len(pieces) + 1))
+    lows, highs = (Ragged(end - pieces["start"].to_numpy()[owners], bounds) for end in ends)
+    tokens, holders = unpacked(pieces["tokens"], TOKEN), unpacked(pieces["holders"], COUNTS)
+    found = [_probe(*piece, rules, sparing) for piece in _by_row(tokens, holders, lows, highs)]
+    rows = np.flatnonzero([answer is not None for answer in found])
+    own = {name: pieces[name].take(rows) for name in (*PIECE, "tokens", "holders", "cut")}
+    return own | {
+        name: pa.array([found[row][part] for row in rows], pa.list_(pa.int32()))
+        for part, name in enumerate(("starts", "probes", "most"))
     }
 
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_probe(*piece, rules) for piece in _arrays(batch, "tokens", *given)]
-            if rows := [row for row, answer in enumerate(found) if answer]:
-                lists = (pa.array(part, pa.list_(pa.int32())) for part in zip(*filter(None, found)))
-                own = {name: batch[name].take(rows) for name in kept}
-                yield pa.record_batch(own | dict(zip(added, lists)))
-
-    schema = project(pieces, *kept, **dict.fromkeys(added, "CAST(NULL AS ARRAY<INT>)")).schema
-    return project(pieces, *kept, **given).mapInArrow(describe, schema)
-
 
 def _probe(
     tokens: np.ndarray,
-    places: np.ndarray,
     holders: np.ndarray,
     lows: np.ndarray,
     highs: np.ndarray,
     rules: PassageRules,
+    sparing: bool,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """The starts of the passages that may lose a word, the tokens of which a source must have one,
     and for each of these the most distinct tokens that the source's passage can have.
+
+    A token with a limit below the width only meets repetitive sources. A ``sparing`` choice, for
+    tokens that go on to meet all their holders, reckons with that.
     """
-    counts = np.zeros(len(tokens), np.int64)
-    counts[places] = holders
+    counts = holders["holders"]
     span_at = np.full(len(tokens), -1)
     for number, (low, high) in enumerate(zip(lows, highs)):
         span_at[max(low, 0) : max(high - rules.shingle_words + 1, 0)] = number
@@ -172,13 +294,17 @@ def _probe(
     # A source that shares only tokens of one cut span adds nothing, so the others serve as well.
     # At the edge of a very common passage, they have far fewer holders.
     outside = (costs > 0) & ((spans < 0) | (spans != spans[:, [rules.width // 2]]))
-    cheaper = ((costs * outside).sum(axis=1) < (costs * prefix).sum(axis=1))[:, None]
+    limits = (rest / rules.similarity + 1e-9 + rest - size).clip(max=rules.width)
+    widest = limits.max(axis=1, keepdims=True)
+    fewer = holders["repetitive"][ranked] if sparing else costs
+    by_outside = (np.where(widest < rules.width, fewer, costs) * outside).sum(axis=1)
+    by_prefix = (np.where(limits < rules.width, fewer, costs) * prefix).sum(axis=1)
+    cheaper = (by_outside < by_prefix)[:, None]
     settled = (spans[:, -1] >= 0) & ((costs == 0) | (spans == spans[:, -1:])).all(axis=1)
     chosen = np.where(cheaper, outside, prefix) & ~settled[:, None]
     if not chosen.any():
         return None
-    common = np.where(cheaper, rest.max(axis=1, keepdims=True), rest)
-    largest = (common / rules.similarity + 1e-9 + common - size).clip(max=rules.width)
+    largest = np.where(cheaper, widest, limits)
     probes, which = np.unique(values[chosen], return_inverse=True)
     most = np.zeros(len(probes), np.int32)
     np.maximum.at(most, which, largest[chosen].astype(np.int32))
@@ -213,11 +339,12 @@ def _new_cuts(
     kept = [*PIECE, "source_id", "cut"]
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, "tokens", COMPARED_TOKENS):
+        for batch in in_blocks(batches, "tokens", COMPARED_TOKENS * TOKEN.itemsize):
             batch = _hopeful(batch, rules)
+            ours, theirs = unpacked(batch["tokens"], TOKEN), unpacked(batch["theirs"], TOKEN)
             found = [
                 (row, *words)
-                for row, pair in enumerate(_arrays(batch, "tokens", "hopeful", "theirs"))
+                for row, pair in enumerate(_by_row(ours, items_of(batch["hopeful"]), theirs))
                 for words in _shared_words(*pair, rules)
             ]
             rows, lows, highs = np.array(found, np.int32).reshape(-1, 3).T
@@ -236,7 +363,8 @@ def _hopeful(pairs: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     """The pairs with ``hopeful`` starts, at which the other piece as a whole has enough of our
     tokens, and not only those of one cut span. No passage that can lose a word fails this.
     """
-    ours, theirs, starts = (items_of(pairs[name]) for name in ("tokens", "theirs", "starts"))
+    ours, theirs = unpacked(pairs["tokens"], TOKEN), unpacked(pairs["theirs"], TOKEN)
+    starts = items_of(pairs["starts"])
     own, other = (pd.Index((side.rows() << 32) + side.values) for side in (ours, theirs))
     shared, rows = own.isin(other), starts.rows()
     edges = ours.bounds[rows] + starts.values + np.array([[0], [rules.width]])
@@ -245,13 +373,9 @@ def _hopeful(pairs: pa.RecordBatch, rules: PassageRules) -> pa.RecordBatch:
     union = lacking + np.maximum(through - before, pairs["fewest"].to_numpy()[rows].clip(min=1))
     kept = np.flatnonzero((through - before) / union >= rules.similarity)
 
-    shift = (np.arange(len(pairs)) << 32) + pairs["start"].to_numpy() - ours.bounds[:-1]
-    places = np.flatnonzero(shared) + shift[ours.rows()[shared]]
-    owners = pairs["cut"].value_parent_indices().to_numpy() << 32
-    spans = pairs["cut"].flatten()
-    lows, highs = (np.append(-1, owners + spans.field(end).to_numpy()) for end in ("start", "stop"))
-    reach = highs[np.searchsorted(lows, places[before[kept]], side="right") - 1]
-    kept = kept[reach < places[through[kept] - 1] + rules.shingle_words]
+    places = np.flatnonzero(shared)
+    firsts, lasts = places[before[kept]], places[through[kept] - 1]
+    kept = kept[_uncut(pairs, ours, rows[kept], firsts, lasts, rules)]
     hopeful = Ragged(starts.values[kept], np.searchsorted(kept, starts.bounds))
     return pairs.append_column("hopeful", hopeful.to_lists()).filter(hopeful.lengths > 0)
 

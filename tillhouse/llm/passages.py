@@ -23,12 +23,41 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import Ragged, bounds_of, in_blocks, items_of, mix, unroll
+from tillhouse.llm.arrays import (
+    BLOCK_BYTES,
+    Ragged,
+    bounds_of,
+    changes,
+    in_blocks,
+    mix,
+    packed,
+    record_lists,
+    records,
+    unpacked,
+    unroll,
+)
 from tillhouse.llm.frames import RELEASE_SHUFFLES, phase, require, stored, texts_by_id
-from tillhouse.llm.passage_search import further_cuts, pieces_of
-from tillhouse.llm.repeats import rows_with_repeated_keys
-from tillhouse.llm.spans import covered, gaps, merged, subtracted, total_length
-from tillhouse.llm.words import BLANK, GOLDEN, WORD, folded_shingles
+from tillhouse.llm.passage_search import (
+    TOKEN,
+    TOKEN_COUNT,
+    further_cuts,
+    pieces_of,
+    split_into_pieces,
+    with_blocks,
+    with_cuts,
+)
+from tillhouse.llm.spans import (
+    SPANS,
+    covered,
+    covered_in_groups,
+    gaps,
+    merged,
+    subtracted,
+    total_length,
+    within_a_span,
+)
+from tillhouse.llm.tallies import NOT_SOUGHT, OFFERED_EARLIER, Find, Sender, Tally, with_totals
+from tillhouse.llm.words import BLANK, GOLDEN, WORD, folded_shingles, shingle_hashes
 from tillhouse.operators.lookup import lookup
 from tillhouse.operators.relational import aggregate, project, text_literal
 from tillhouse.session import temporary_defaults
@@ -44,8 +73,11 @@ COMPARED_AT_ONCE = 4096
 # Candidates are verified in blocks of about so many tokens.
 VERIFIED_TOKENS = 2**16
 
-# Windows are paired in blocks of about so many.
-PAIRED_WINDOWS = 2**16
+# The documents of about so much text look up their min-hashes together.
+ALIGNED_BYTES = 2**22
+
+# A min-hash with its earliest window, and whether several documents have it.
+HOLDER = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("root", "<i4"), ("several", "?")])
 
 
 class PassageRules(NamedTuple):
@@ -98,37 +130,23 @@ def remove_repeated_passages(
 def _cuts(texts: DataFrame, rules: PassageRules) -> DataFrame:
     """Intervals of words to cut from ``doc_id``, each with the ``source_id`` that has them too."""
     with phase(texts.sparkSession) as keep:
-        windows = stored(_repeated_windows(texts, rules), "windows")
-        found, tokens = _first_cuts(texts, windows, rules)
-        cuts = keep(found, "first-cuts")
-        stretches = covered(_unsettled_passages(windows, cuts, rules), "doc_id")
-        pieces = keep(pieces_of(stored(stretches, "stretches"), tokens, cuts, rules), "pieces")
+        aligned = _aligned_with_earliest(texts, rules)
+        involved = aligned.where(f"n_windows >= {rules.min_agreeing}").select("doc_id", "shared")
+        tokens = stored(_tokens(texts.join(involved, "doc_id"), rules), "tokens")
+        cuts = keep(_first_cuts(aligned, tokens, rules), "first-cuts")
+        stretches = stored(_unsettled_passages(aligned, cuts, rules), "stretches")
+        marked = with_cuts(pieces_of(stretches, tokens, rules), cuts, rules)
+        pieces = keep(with_blocks(marked), "pieces")
     return cuts.union(further_cuts(pieces, cuts, rules))
 
 
-def _first_cuts(
-    texts: DataFrame, windows: DataFrame, rules: PassageRules
-) -> tuple[DataFrame, DataFrame]:
-    """The cuts from the earliest holders of min-hashes and from exact repeats, and the tokens."""
-    with phase(texts.sparkSession) as keep:
-        aligned = stored(_aligned_with_earliest(windows), "aligned-windows")
-        borrowed = aligned.where("source_id < doc_id")
-
-        candidates = stored(_candidates(borrowed, rules), "candidates")
-        shared = stored(covered(aligned, "doc_id", depth=rules.hashes), "shared-passages")
-        involved = aligned.groupBy("doc_id").count().where(f"count >= {rules.min_agreeing}")
-        tokens = keep(_tokens(texts.join(involved, "doc_id", "left_semi"), rules), "tokens")
-        near = stored(_verified(candidates, tokens, rules), "near-passages")
-        unconfirmed = covered(subtracted(borrowed, merged(near)), "doc_id", depth=rules.hashes)
-        exact = _exact_repeats(unconfirmed, shared, tokens, rules)
-        return keep(_cut_words(near).union(exact), "confirmed-passages"), tokens
-
-
-def _candidates(borrowed: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per alignment, the passage starts from the first to the last that enough windows cover."""
-    agreeing = covered(borrowed, "doc_id", "source_id", "shift", depth=rules.min_agreeing)
-    hull = {"start": "spans[0].start", "stop": "element_at(spans, -1).stop"}
-    return project(agreeing, "doc_id", "source_id", "shift", **hull)
+def _first_cuts(aligned: DataFrame, tokens: DataFrame, rules: PassageRules) -> DataFrame:
+    """The cuts from the earliest holders of min-hashes and from exact repeats."""
+    candidates = aligned.selectExpr("doc_id", "inline(candidates)")
+    near = stored(_verified(candidates, tokens.drop("shared"), rules), "near-passages")
+    borrowed = aligned.selectExpr("doc_id", "inline(borrowed)")
+    unconfirmed = covered(subtracted(borrowed, merged(near)), "doc_id")
+    return _cut_words(near).union(_exact_repeats(unconfirmed, tokens, rules))
 
 
 def _cut_words(verified: DataFrame) -> DataFrame:
@@ -161,9 +179,20 @@ def _interleaved(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.column_stack([even, odd]).ravel()
 
 
-def _windows(block: pa.RecordBatch, rules: PassageRules) -> dict:
-    """A row per compact window: its min-hash, its root and the passage starts it stands for."""
-    tokens = folded_shingles(block["text"], rules.shingle_words)
+def _window_type(rules: PassageRules) -> np.dtype:
+    """A min-hash, its root, and the ``length`` passage starts from ``lead`` before the root on."""
+    short = np.min_scalar_type(rules.width)
+    return np.dtype([("key", "<i8"), ("root", "<i4"), ("lead", short), ("length", short)])
+
+
+def _starts_and_stops(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = windows["root"] - windows["lead"]
+    return starts, starts + windows["length"]
+
+
+def _windows_of(texts: pa.Array, rules: PassageRules) -> Ragged:
+    """The compact windows of each text under all hash functions, by their first passage start."""
+    tokens = folded_shingles(texts, rules.shingle_words)
     found = []
     for seed in mix(np.arange(1, rules.hashes + 1, dtype=np.uint64)):
         hashes = mix(tokens.values + seed)
@@ -171,66 +200,137 @@ def _windows(block: pa.RecordBatch, rules: PassageRules) -> dict:
         starts = np.maximum(lefts, roots - rules.width + 1)
         stops = np.minimum(roots, rights - rules.width) + 1
         found.append(np.stack([hashes[roots].view(np.int64), roots, starts, stops]))
-    keys, *places = np.concatenate(found, axis=1)
-    rows = tokens.row_at(places[0])
-    within = (np.array(places) - tokens.bounds[rows]).astype(np.int32)
-    named = dict(zip(("root", "start", "stop"), within))
-    return {"key": keys, "doc_id": block["doc_id"].take(rows), **named}
-
+    keys, roots, starts, stops = np.concatenate(found, axis=1)
+    order, reach = starts.argsort(), {"lead": roots - starts, "length": stops - starts}
+    ascending = records(_window_type(rules), key=keys, root=roots, **reach).take(order)
+    windows = Ragged(ascending, np.searchsorted(starts[order], tokens.bounds))
+    ascending["root"] -= np.repeat(tokens.bounds[:-1], windows.lengths)
+    return windows
 
-def _repeated_windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    columns = "key LONG, doc_id LONG, root INT, start INT, stop INT"
-    return rows_with_repeated_keys(texts, "text", lambda rows: _windows(rows, rules), columns)
 
+def _windows(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The ``windows`` of each document. A ``block`` is named after its first document."""
 
-def _aligned_with_earliest(windows: DataFrame) -> DataFrame:
-    """Windows whose min-hash is in several documents, with the first one and the shift to it."""
-    holders = aggregate(windows, "key", head="min(struct(doc_id, root))", last_id="max(doc_id)")
-    several = holders.where("head.doc_id < last_id")
-    heads = project(several, "key", source_id="head.doc_id", source_root="head.root")
-    return _alignments(lookup(windows, heads, "key"))
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, "text", ALIGNED_BYTES):
+            for part in in_blocks([block], "text"):
+                ids = {"block": pa.repeat(block["doc_id"][0], len(part)), "doc_id": part["doc_id"]}
+                yield pa.record_batch(ids | {"windows": packed(_windows_of(part["text"], rules))})
 
+    return texts.mapInArrow(describe, "block LONG, doc_id LONG, windows BINARY")
 
-def _unsettled_passages(windows: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Starts of passages whose min-hashes agree, on both sides, where the later has uncut words."""
-    within = f"span -> span.start <= start AND stop + {rules.min_words - 1} <= span.stop"
-    last_uncut = f"max(doc_id) FILTER (WHERE exists(spans, {within}) IS NOT TRUE)"
 
-    def unsettled(seats: DataFrame) -> DataFrame:
-        marked = seats.join(covered(cuts, "doc_id"), "doc_id", "left")
-        groups = aggregate(marked, "key", first_id="min(doc_id)", last_id=last_uncut)
-        wanted = groups.where("first_id < last_id").drop("first_id")
-        return lookup(seats, wanted, "key").where("doc_id <= last_id")
+def _earliest(holders: np.ndarray, heads: np.ndarray) -> dict:
+    first_id = np.minimum.reduceat(holders["doc_id"], heads)
+    later = holders["doc_id"] > np.repeat(first_id, np.diff(heads, append=len(holders)))
+    return {
+        "doc_id": first_id,
+        "root": np.minimum.reduceat(np.where(later, 2**31 - 1, holders["root"]), heads),
+        "several": np.logical_or.reduceat(later | holders["several"], heads),
+    }
 
-    single = unsettled(windows)
-    return single if rules.min_agreeing == 1 else unsettled(stored(_overlaps(single), "overlaps"))
 
+def _aligned_with_earliest(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Stored per document: the ``windows`` whose min-hash is in several documents, the starts of
+    the passages whose min-hashes all are (``shared``) or are all older (``borrowed``), and the
+    ``candidates`` from aligning the windows with their earliest holders.
+    """
+    kind = _window_type(rules)
+
+    def holders(block: pa.RecordBatch) -> np.ndarray:
+        own, bounds = unpacked(block["windows"], kind)
+        ids = np.repeat(block["doc_id"].to_numpy(), np.diff(bounds))
+        return records(HOLDER, key=own["key"], doc_id=ids, root=own["root"], several=False)
+
+    def align(block: pa.RecordBatch, find: Find) -> dict:
+        every = unpacked(block["windows"], kind)
+        places, heads = find(every.values["key"])
+        own = Ragged(every.values.take(places), np.searchsorted(places, every.bounds))
+        rows = own.rows()
+        later = np.flatnonzero(heads["doc_id"] < block["doc_id"].to_numpy()[rows])
+        borrowed = Ragged(own.values.take(later), np.searchsorted(later, own.bounds))
+        return {
+            "block": block["block"],
+            "doc_id": block["doc_id"],
+            "n_windows": own.lengths,
+            "windows": packed(own),
+            "shared": _under_all_hashes(own, rules),
+            "borrowed": _under_all_hashes(borrowed, rules),
+            "candidates": _candidates(borrowed, heads.take(later), rules),
+        }
+
+    columns = f"""block LONG, doc_id LONG, n_windows LONG, windows BINARY,
+        shared {SPANS}, borrowed {SPANS},
+        candidates ARRAY<STRUCT<source_id: LONG, shift: INT, start: INT, stop: INT>>"""
+    tally = Tally(HOLDER, _earliest, lambda totals: totals["several"])
+    with phase(texts.sparkSession) as keep:
+        windows = stored(_windows(texts, rules), "windows")
+        aligned = with_totals(windows, [Sender(windows, "windows", holders)], tally, align, columns)
+        return keep(aligned.where("n_windows > 0"), "aligned-windows")
 
-def _overlaps(windows: DataFrame) -> DataFrame:
-    """The passage starts that two windows of a document have in common, with a key for the two."""
 
-    def pair(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, "key", PAIRED_WINDOWS):
-            keys, starts, stops = (items_of(block[n]).values for n in ("key", "start", "stop"))
-            rows = items_of(block["key"]).rows()
-            beyond = np.searchsorted((rows << 32) + starts, (rows << 32) + stops)
-            one, steps = unroll(beyond - np.arange(len(rows)) - 1)
-            other, mixed = one + steps + 1, mix(keys.view(np.uint64))
-            columns = {
-                "key": (mixed[one] + mixed[other]).view(np.int64),
-                "doc_id": block["doc_id"].take(rows[one]),
-                "start": starts[other],
-                "stop": np.minimum(stops[one], stops[other]),
-            }
-            yield pa.record_batch(columns)
+def _under_all_hashes(windows: Ragged, rules: PassageRules) -> pa.ListArray:
+    """Per document, the passage starts for which every hash function has one of ``windows``."""
+    ends = _starts_and_stops(windows.values)
+    rows, starts, stops = covered_in_groups(windows.rows(), *ends, rules.hashes)
+    return record_lists(rows, len(windows.lengths), start=starts, stop=stops)
 
-    by_doc = aggregate(windows, "doc_id", own="sort_array(collect_list(struct(start, stop, key)))")
-    listed = by_doc.select("doc_id", "own.key", "own.start", "own.stop")
-    return listed.mapInArrow(pair, "key LONG, doc_id LONG, start INT, stop INT")
 
+def _candidates(borrowed: Ragged, heads: np.ndarray, rules: PassageRules) -> pa.ListArray:
+    """Per alignment, the passage starts from the first to the last that enough windows cover."""
+    rows, sources = borrowed.rows(), heads["doc_id"]
+    shifts = heads["root"] - borrowed.values["root"]
+    order = np.lexsort((shifts, sources, rows))
+    new = changes(rows[order]) | changes(sources[order]) | changes(shifts[order])
+    ends = _starts_and_stops(borrowed.values.take(order))
+    alignments, starts, stops = covered_in_groups(new.cumsum() - 1, *ends, rules.min_agreeing)
+    firsts = np.flatnonzero(changes(alignments))
+    one = order[new][alignments[firsts]]
+    hull = {"start": starts[firsts], "stop": np.maximum.reduceat(stops, firsts)}
+    count = len(borrowed.lengths)
+    return record_lists(rows[one], count, source_id=sources[one], shift=shifts[one], **hull)
+
+
+def _unsettled_passages(aligned: DataFrame, cuts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Starts of passages whose min-hashes agree, on both sides, where the later has uncut words."""
 
-def _alignments(met: DataFrame) -> DataFrame:
-    return project(met, "doc_id", "source_id", "start", "stop", shift="source_root - root")
+    def entries(block: pa.RecordBatch) -> np.ndarray:
+        keys, rows, starts, stops = _agreements(block, rules)
+        ids = block["doc_id"].to_numpy()[rows]
+        cut = within_a_span(block["spans"], rows, starts, stops + rules.min_words - 1)
+        seekers = np.where(cut, NOT_SOUGHT, ids)
+        return records(OFFERED_EARLIER.entry, key=keys, first_id=ids, last_id=seekers)
+
+    def unsettled(block: pa.RecordBatch, find: Find) -> dict:
+        keys, rows, starts, stops = _agreements(block, rules)
+        places, totals = find(keys)
+        kept = places[block["doc_id"].to_numpy()[rows[places]] <= totals["last_id"]]
+        rows, starts, stops = covered_in_groups(rows[kept], starts[kept], stops[kept])
+        spans = record_lists(rows, len(block), start=starts, stop=stops)
+        return {"doc_id": block["doc_id"], "spans": spans}
+
+    windows = aligned.select("block", "doc_id", "windows")
+    marked = windows.join(covered(cuts, "doc_id"), "doc_id", "left")
+    sender = Sender(marked.repartition("block").sortWithinPartitions("block"), "windows", entries)
+    columns = f"doc_id LONG, spans {SPANS}"
+    stretches = with_totals(windows, [sender], OFFERED_EARLIER, unsettled, columns)
+    return stretches.where("size(spans) > 0")
+
+
+def _agreements(block: pa.RecordBatch, rules: PassageRules) -> tuple[np.ndarray, ...]:
+    """What passages must share to be compared, as keys with their row and their passage starts:
+    one window if that is enough, else the overlap of two.
+    """
+    windows = unpacked(block["windows"], _window_type(rules))
+    keys, rows = windows.values["key"], windows.rows()
+    starts, stops = _starts_and_stops(windows.values)
+    if rules.min_agreeing == 1:
+        return keys, rows, starts, stops
+    beyond = np.searchsorted((rows << 32) + starts, (rows << 32) + stops)
+    one, steps = unroll(beyond - np.arange(len(rows)) - 1)
+    other, mixed = one + steps + 1, mix(keys.view(np.uint64))
+    both = (mixed[one] + mixed[other]).view(np.int64)
+    return both, rows[one], starts[other], np.minimum(stops[one], stops[other])
 
 
 def _tokens(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -239,15 +339,15 @@ def _tokens(texts: DataFrame, rules: PassageRules) -> DataFrame:
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "text"):
             hashes, bounds = folded_shingles(block["text"], rules.shingle_words)
-            tokens = Ragged(hashes.astype(np.int32), bounds).to_lists()
-            yield pa.record_batch({"doc_id": block["doc_id"], "tokens": tokens})
+            tokens = packed(Ragged(hashes.astype(TOKEN), bounds))
+            yield block.select(["doc_id", "shared"]).append_column("tokens", tokens)
 
-    return texts.mapInArrow(tokenize, "doc_id LONG, tokens ARRAY<INT>")
+    return texts.mapInArrow(tokenize, f"doc_id LONG, shared {SPANS}, tokens BINARY")
 
 
 def _verified(candidates: DataFrame, tokens: DataFrame, rules: PassageRules) -> DataFrame:
     """Runs of confirmed passage starts, with the words from the first to the last shared token."""
-    length = f"stop - start + {rules.width - 1}"
+    length = f"{TOKEN.itemsize} * (stop - start + {rules.width - 1})"
     with_source = lookup(candidates, tokens.toDF("source_id", "tokens"), "source_id")
     within_source = project(
         with_source,
@@ -256,17 +356,17 @@ def _verified(candidates: DataFrame, tokens: DataFrame, rules: PassageRules) ->
         "shift",
         "tokens",
         start="greatest(start, -shift)",
-        stop=f"least(stop, size(tokens) - {rules.width - 1} - shift)",
+        stop=f"least(stop, {TOKEN_COUNT} - {rules.width - 1} - shift)",
     ).where("start < stop")
-    theirs = f"slice(tokens, start + shift + 1, {length})"
+    theirs = f"substring(tokens, {TOKEN.itemsize} * (start + shift) + 1, {length})"
     half = project(within_source, "doc_id", "source_id", "start", "stop", theirs=theirs)
-    ours = f"slice(tokens, start + 1, {length})"
-    both = project(half.join(tokens, "doc_id"), "doc_id", "source_id", "start", "theirs", ours=ours)
+    ours = f"substring(tokens, {TOKEN.itemsize} * start + 1, {length})"
+    both = project(tokens.join(half, "doc_id"), "doc_id", "source_id", "start", "theirs", ours=ours)
     places = ("start", "stop", "first_word", "stop_word")
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_blocks(batches, "ours", VERIFIED_TOKENS):
-            own, other = items_of(batch["ours"]), items_of(batch["theirs"])
+        for batch in in_blocks(batches, "ours", VERIFIED_TOKENS * TOKEN.itemsize):
+            own, other = unpacked(batch["ours"], TOKEN), unpacked(batch["theirs"], TOKEN)
             hopeful = _may_be_similar(own, other, rules)
             found = [
                 (row, *run)
@@ -322,22 +422,37 @@ def _distinct(rows: np.ndarray) -> np.ndarray:
     return 1 + (ascending[:, 1:] != ascending[:, :-1]).sum(axis=1)
 
 
-def _exact_repeats(
-    unconfirmed: DataFrame, shared: DataFrame, tokens: DataFrame, rules: PassageRules
-) -> DataFrame:
+def _exact_repeats(unconfirmed: DataFrame, tokens: DataFrame, rules: PassageRules) -> DataFrame:
     """The unconfirmed passages that an earlier document has word for word."""
 
-    def passages(stretches: DataFrame) -> DataFrame:
-        starts = "flatten(transform(spans, span -> sequence(span.start, span.stop - 1)))"
-        each = stretches.join(tokens, "doc_id").selectExpr("*", f"explode({starts}) AS start")
-        content = f"xxhash64(slice(tokens, start + 1, {rules.width}))"
-        return project(each, "doc_id", "start", content=content)
-
-    sought = stored(passages(unconfirmed), "sought-passages")
-    held = lookup(passages(shared), sought.select("content").distinct(), "content", census=sought)
-    found = lookup(sought, aggregate(held, "content", source_id="min(doc_id)"), "content")
-    repeats = found.where("source_id < doc_id")
-    return project(repeats, "doc_id", "source_id", "start", stop=f"start + {rules.min_words}")
+    def contents(pieces: pa.RecordBatch) -> Ragged:
+        values, bounds = unpacked(pieces["tokens"], TOKEN)
+        hashes, bounds = shingle_hashes(Ragged(mix(values.astype(np.uint64)), bounds), rules.width)
+        return Ragged(hashes.view(np.int64), bounds)
+
+    def entries(pieces: pa.RecordBatch, seeking: bool = True) -> np.ndarray:
+        keys = contents(pieces)
+        ids = np.repeat(pieces["doc_id"].to_numpy(), keys.lengths)
+        seekers = ids if seeking else NOT_SOUGHT
+        return records(OFFERED_EARLIER.entry, key=keys.values, first_id=ids, last_id=seekers)
+
+    def offered(block: pa.RecordBatch) -> np.ndarray:
+        return entries(split_into_pieces(block, rules), seeking=False)
+
+    def repeats(pieces: pa.RecordBatch, find: Find) -> dict:
+        keys = contents(pieces)
+        places, totals = find(keys.values)
+        rows = keys.row_at(places)
+        starts = (pieces["start"].to_numpy()[rows] + places - keys.bounds[rows]).astype(np.int32)
+        ids = {"doc_id": pieces["doc_id"].take(rows), "source_id": totals["first_id"].copy()}
+        return ids | {"start": starts, "stop": starts + rules.min_words}
+
+    sought = stored(with_blocks(pieces_of(unconfirmed, tokens, rules)), "sought-passages")
+    held = project(tokens.where("size(shared) > 0"), "doc_id", "tokens", spans="shared")
+    senders = [Sender(sought, "tokens", entries), Sender(held, "tokens", offered, BLOCK_BYTES)]
+    columns = "doc_id LONG, source_id LONG, start INT, stop INT"
+    found = with_totals(sought, senders, OFFERED_EARLIER, repeats, columns)
+    return found.where("source_id < doc_id")
 
 
 def _without_words(texts: DataFrame, cuts: DataFrame) -> DataFrame:

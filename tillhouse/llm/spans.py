@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.relational import aggregate, project
 
+SPANS = "ARRAY<STRUCT<start: INT, stop: INT>>"
+
 
 def covered(intervals: DataFrame, *keys: str, depth: int = 1) -> DataFrame:
     """Per ``keys``, the ascending, maximal ``spans`` that ``depth`` or more intervals cover.
@@ -32,6 +36,37 @@ def covered(intervals: DataFrame, *keys: str, depth: int = 1) -> DataFrame:
     return project(deep.where("size(parts) > 0"), *keys, spans=maximal)
 
 
+def covered_in_groups(
+    groups: np.ndarray, starts: np.ndarray, stops: np.ndarray, depth: int = 1
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`covered` within a task: the group, start and stop of each span, ascending."""
+    lows = np.sort((groups << 32) + starts)[depth - 1 :]
+    highs = np.sort((groups << 32) + stops)[: len(lows)]
+    deep = lows < highs
+    lows, highs = lows[deep], highs[deep]
+    apart = np.ones(len(lows) + 1, bool)
+    apart[1:-1] = highs[:-1] < lows[1:]
+    lows, highs = lows[apart[:-1]], highs[apart[1:]]
+    return lows >> 32, lows.astype(np.int32), highs.astype(np.int32)
+
+
+def spans_of(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and stop of each span in a column. Null reads as empty."""
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    spans = lists.flatten()
+    return rows, spans.field("start").to_numpy(), spans.field("stop").to_numpy()
+
+
+def within_a_span(
+    lists: pa.Array, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> np.ndarray:
+    """Whether each interval lies in one of the ascending, maximal spans of its row."""
+    owners, *ends = spans_of(lists)
+    lows, highs = (np.append(-1, (owners << 32) + end) for end in ends)
+    reach = highs[np.searchsorted(lows, (rows << 32) + starts, side="right") - 1]
+    return (rows << 32) + stops <= reach
+
+
 def merged(intervals: DataFrame) -> DataFrame:
     """The maximal intervals that some intervals cover, by ``doc_id``."""
     return covered(intervals, "doc_id").selectExpr("doc_id", "inline(spans)")
